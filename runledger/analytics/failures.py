@@ -114,8 +114,8 @@ def shared_outages(runs: DataFrame, min_failed_jobs: int = 3, min_failed_share:
 
     has_failed = F.col("failure_count") > 0
     is_bad = F.count_if(has_failed) >= F.greatest(F.lit(min_failed_jobs), F.count("*") * min_failed_share)
-    bad_hours = materialize(cells.groupBy("hour").agg(is_bad.alias("is_bad")).filter("is_bad"))
-    numbered = ordered.scan(bad_hours, [], ["hour"], number=ordered.position())
+    bad_hours = cells.groupBy("hour").agg(is_bad.alias("is_bad")).filter("is_bad")
+    numbered = ordered.number_rows(bad_hours, ["hour"], "number")
     outage_hours = numbered.select("hour", (F.col("hour") - F.col("number")).alias("outage"))
 
     outages = join_lookup(cells, outage_hours, ["hour"]).groupBy("outage")

@@ -35,23 +35,25 @@ def run_table_quality(runs: DataFrame, as_of: datetime) -> DataFrame:
 
 def reconcile(runs: DataFrame, records: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataFrame:
     """Runs on which the table and the job service disagree: 'missing', 'orphan', or 'stale' in the named fields."""
-    current = map_records(current_records(records, *mapping.record_columns), mapping, F.lit(True).alias("recorded"))
+    current = map_records(current_records(records, *mapping.record_columns), mapping)
     compared = [field for field in mapping.fields if field.column != RUN_ID]
-    stored = runs.select(RUN_ID, F.struct(*[field.column for field in compared]).alias("stored"))
-    differences = {
-        field.column: overflows(field, current.schema[field.column].dataType)
-        | ~stored_value(field).eqNullSafe(F.col("stored")[field.column])
-        for field in compared
-    }
-    finding = F.when(F.col("stored").isNull(), "missing").when(F.col("recorded").isNull(), "orphan")
-    finding = finding.when(names_where(differences) != "", "stale")
-    findings = stored.join(current, RUN_ID, "full").withColumn("finding", finding).dropna(subset=["finding"])
-    return findings.select(
+    too_big = [overflows(field, current.schema[field.column].dataType).alias(field.column) for field in compared]
+    sides = runs.select(RUN_ID, F.struct(*[field.column for field in compared]).alias("stored")).join(
+        current.select(RUN_ID, F.struct(*map(stored_value, compared)).alias("record"), F.struct(*too_big).alias("unfit")),
+        RUN_ID,
+        "full",
+    )
+
+    stored, record, unfit = F.col("stored"), F.col("record"), F.col("unfit")
+    names = [field.column for field in compared]
+    differing = names_where({name: unfit[name] | ~record[name].eqNullSafe(stored[name]) for name in names})
+    finding = F.when(stored.isNull(), "missing").when(record.isNull(), "orphan").otherwise("stale")
+    return sides.filter((finding != "stale") | (differing != "")).select(
         RUN_ID,
-        "finding",
-        F.when(F.col("finding") == "stale", names_where(differences)).alias("differing_fields"),
-        F.col("stored.job_state").alias("stored_state"),
-        F.col("job_state").alias("current_state"),
+        finding.alias("finding"),
+        F.when(finding == "stale", differing).alias("differing_fields"),
+        stored["job_state"].alias("stored_state"),
+        record["job_state"].alias("current_state"),
     )
 
 

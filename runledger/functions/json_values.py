@@ -1,7 +1,7 @@
 """Strict JSON parsing, and lenient coercion of the loosely typed values inside.
 
-Loose values are variants, which keep the number 4.8 apart from the text "4.8". In every coercion
-an absent value and a JSON null give null.
+The numeric coercions take variants, which keep the number 4.8 apart from the text "4.8". In every
+coercion an absent value and a JSON null give null.
 """
 
 from pyspark.sql import Column
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from runledger.functions.numbers import finite
 from runledger.functions.times import parse_iso_time
 
-_DECIMAL_TEXT = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
-_WHOLE_TEXT = r"^ *[+-]?\d++ *\z"
+# Patterns over JSON text: a boolean, a number, or a string that spells a number between optional spaces.
+_NUMERIC = r'^(true|false|-?\d|" *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *")'
+_COUNTABLE = r'^(true|false|-?\d|" *[+-]?\d++ *")'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -45,41 +46,48 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, family), F.lit("number"))
 
 
-def is_present(value: Column) -> Column:
-    """Whether there is a value other than JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def to_text(value: Column) -> Column:
     """A string as it is, and any other value as its JSON text."""
     return value.try_cast("string")
 
 
+def is_present(value: Column) -> Column:
+    """Whether there is a value other than JSON null."""
+    return to_text(value).isNotNull()
+
+
 def to_timestamp(value: Column) -> Column:
     """ISO text as an instant, and null for anything else, numbers included."""
     return parse_iso_time(to_text(value))
 
 
 def is_numeric(value: Column) -> Column:
-    """Whether the value is a number, a boolean, or text in decimal or exponent notation."""
-    return _is_number_or_text_like(value, _DECIMAL_TEXT)
+    """Whether a variant is a number, a boolean, or text in decimal or exponent notation."""
+    return _is_like(value, _NUMERIC)
 
 
 def is_countable(value: Column) -> Column:
-    """Whether the value is a number, a boolean, or text that spells a whole number."""
-    return _is_number_or_text_like(value, _WHOLE_TEXT)
+    """Whether a variant is a number, a boolean, or text that spells a whole number."""
+    return _is_like(value, _COUNTABLE)
 
 
 def to_double(value: Column) -> Column:
-    """A numeric value as a double, with booleans as 1 and 0. Null for the rest and on overflow."""
-    return finite(F.when(is_numeric(value), value.try_cast("double")))
+    """A numeric variant as a double, with booleans as 1 and 0. Null for the rest and on overflow."""
+    return finite(_digits(value, _NUMERIC).try_cast("double"))
 
 
 def to_bigint(value: Column) -> Column:
-    """A countable value cut toward zero, with booleans as 1 and 0. Null for the rest and on overflow."""
-    return F.when(is_countable(value), value.try_cast("bigint"))
+    """A countable variant cut toward zero, with booleans as 1 and 0. Null for the rest and on overflow."""
+    return _digits(value, _COUNTABLE).try_cast("decimal(38,18)").try_cast("bigint")
+
+
+def _digits(value: Column, pattern: str) -> Column:
+    # Working on the JSON text is several times faster than casting the variant.
+    text = F.to_json(value)
+    return F.when(text == "true", "1").when(text == "false", "0").when(text.rlike(pattern), F.btrim(text, F.lit('" ')))
 
 
-def _is_number_or_text_like(value: Column, pattern: str) -> Column:
-    spelled = F.coalesce(to_text(value).rlike(pattern), F.lit(False))
-    return spelled | json_type(value).isin("number", "boolean")
+def _is_like(value: Column, pattern: str) -> Column:
+    text = F.coalesce(F.to_json(value), F.lit("null"))
+    # A number beyond the range of a double is printed as the string "Infinity".
+    return text.rlike(pattern) | (text.endswith('Infinity"') & (F.schema_of_variant(value) == "DOUBLE"))

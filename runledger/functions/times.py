@@ -70,11 +70,13 @@ def parse_iso_time(text: Column) -> Column:
 
     A bare cast would also take a lone year or time of day, and would apply the session's zone.
     """
-    with_seconds = F.regexp_replace(text, rf"({_ISO_MINUTE})(?!:)", "$1:00")
-    zoneless = with_seconds.rlike(rf"{_ISO_MINUTE}{_ISO_SECONDS}\z")
-    well_formed = text.rlike(rf"{_ISO_MINUTE}({_ISO_SECONDS})?{_ISO_ZONE}?\z")
-    zoned = F.concat(with_seconds, F.when(zoneless, "Z").otherwise(""))
-    return F.when(well_formed, zoned.try_cast("timestamp"))
+    zoned = (
+        F.when(text.rlike(rf"{_ISO_MINUTE}{_ISO_SECONDS}{_ISO_ZONE}\z"), text)
+        .when(text.rlike(rf"{_ISO_MINUTE}{_ISO_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_ISO_MINUTE}{_ISO_ZONE}\z"), F.regexp_replace(text, _ISO_MINUTE, "$0:00"))
+        .when(text.rlike(rf"{_ISO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+    )
+    return zoned.try_cast("timestamp")
 
 
 def format_time(time: Column | str) -> Column:

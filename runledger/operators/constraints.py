@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
+from pyspark.sql.types import DataType, DecimalType, DoubleType
 
 from runledger.functions.text import names_where
 from runledger.operators.mapping import RUN_FIELDS, Field, FieldMapping
@@ -18,15 +18,19 @@ def overflows(field: Field, given_type: DataType) -> Column:
     value = F.col(field.column)
     if given_type == field.stored_type:
         return F.lit(False)
-    lost = value.isNotNull() & stored_value(field).isNull()
-    return lost & ~F.isnan(value) if isinstance(given_type, DoubleType | FloatType) else lost
+    does_not_fit = stored_value(field).isNull()
+    if isinstance(given_type, DoubleType) and isinstance(field.stored_type, DecimalType):
+        # The cast is slow, so it is tried only on values that come near the limit.
+        near_limit = F.abs(value) >= 10.0 ** (field.stored_type.precision - field.stored_type.scale) / 2
+        return near_limit & ~F.isnan(value) & does_not_fit
+    return value.isNotNull() & does_not_fit
 
 
 def with_violations(rows: DataFrame, mapping: FieldMapping = RUN_FIELDS, unfit: Column | None = None) -> DataFrame:
     """Add ``violations``: the broken columns' names, or empty text if the row may be stored.
 
-    The values stay raw, so that a refused row can be quarantined as it came. ``unfit`` is an array
-    of further column names to count as broken.
+    The values stay raw, so that a refused row can be quarantined as it came. ``unfit`` is a struct
+    that flags further columns as broken.
     """
     broken = {}
     for field in mapping.fields:
@@ -37,7 +41,7 @@ def with_violations(rows: DataFrame, mapping: FieldMapping = RUN_FIELDS, unfit:
         if field.max_length is not None:
             condition |= F.length(value) > field.max_length
         if unfit is not None:
-            condition |= F.array_contains(unfit, field.column)
+            condition |= unfit[field.column]
         broken[field.column] = condition
     return rows.withColumn("violations", names_where(broken))
 

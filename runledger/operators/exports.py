@@ -15,31 +15,29 @@ def exported_run(run_type: str) -> Column:
 
 
 def unwrap_exports(exports: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataFrame:
-    """Add ``run``: the mapped keys' values as variants, or null if the payload is unreadable."""
-    keys = ", ".join(f"`{key}` VARIANT" for key in mapping.source_keys)
+    """Add ``run``: a struct of the mapped keys' loose values, or null if the payload is unreadable."""
+    typed_keys = {field.source_key for field in mapping.fields if field.coercion.needs_json_type}
+    keys = ", ".join(f"`{key}` {'VARIANT' if key in typed_keys else 'STRING'}" for key in mapping.source_keys)
     return exports.withColumn("run", exported_run(f"STRUCT<{keys}>"))
 
 
 def map_exports(exports: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataFrame:
     """Add the mapped fields, coerced but not yet rounded or checked.
 
-    ``readable`` tells whether the payload holds a run at all. ``unfit_fields`` names the columns
-    that are null because their value could not be represented.
+    ``readable`` tells whether the payload holds a run at all. The struct ``unfit`` tells for each
+    column whether it is null because its value could not be represented.
     """
     values, unfit = [], []
     for field in mapping.fields:
         loose = F.col("run")[field.source_key]
         typed = field.coercion.convert(loose)
         values.append(field.converted(typed))
-        unfit.append(F.when(typed.isNull() & field.coercion.claims(loose), field.column))
+        unfit.append((typed.isNull() & field.coercion.claims(loose)).alias(field.column))
     return unwrap_exports(exports, mapping).select(
-        *exports.columns,
-        F.col("run").isNotNull().alias("readable"),
-        *values,
-        F.array_compact(F.array(*unfit)).alias("unfit_fields"),
+        *exports.columns, F.col("run").isNotNull().alias("readable"), *values, F.struct(*unfit).alias("unfit")
     )
 
 
 def has_bad_time(mapping: FieldMapping = RUN_FIELDS) -> Column:
     """Whether a mapped export holds a time that is not ISO text."""
-    return F.exists("unfit_fields", lambda column: column.isin(mapping.columns_with(TIME)))
+    return F.lit(True).isin([F.col("unfit")[column] for column in mapping.columns_with(TIME)])

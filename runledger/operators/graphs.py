@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.numbers import floor_div
 from runledger.operators import ordered
-from runledger.operators.joins import SkewedRows, join_lookup
+from runledger.operators.joins import SkewedRows
 from runledger.sources.scratch import materialize
 
 _WORD_BITS = 64
@@ -48,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     whatever its shape, and never gains an edge.
     """
     forward = links.filter(F.col("node") != F.col("parent")).select("node", F.col("parent").alias("neighbour"))
-    edges = materialize(forward.union(forward.select("neighbour", "node")).distinct())
+    edges = materialize(forward.union(forward.select("neighbour", "node")))
     merges = []
     while (remaining := SkewedRows.measure(edges, ["node"])).count:
         leaders = materialize(_elect_leaders(edges, seed=len(merges)))
@@ -58,10 +58,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = replace(remaining, rows=swapped).join(leaders).select(F.col("leader").alias("node"), "neighbour")
         edges = materialize(merged.filter(F.col("node") != F.col("neighbour")).distinct())
 
+    # Both sides of these joins are plain shuffles, so adaptive execution splits a leader with many followers.
     labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
-        relabelled = join_lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = materialize(relabelled.select("node", F.coalesce("component", "leader").alias("component")))
+        relabelled = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        labels = relabelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
@@ -114,11 +115,11 @@ def descendant_counts(links: DataFrame) -> DataFrame:
     """
     edges = materialize(links.filter(F.col("node") != F.col("parent")).select("node", "parent").distinct())
     # Origins with a child in common share all its descendants, so they are put into the same word.
-    origins = materialize(edges.groupBy("parent").agg(F.min("node").alias("child")))
-    origins = ordered.scan(origins, [], ["child", "parent"], number=ordered.position())
+    origins = edges.groupBy("parent").agg(F.min("node").alias("child"))
+    origins = ordered.number_rows(origins, ["child", "parent"], "number")
     number = F.col("number")
     place = [floor_div(number, _WORD_BITS).alias("word"), (number % _WORD_BITS).cast("int").alias("bit")]
-    origins = materialize(origins.select(F.col("parent").alias("node"), *place))
+    origins = origins.select(F.col("parent").alias("node"), *place)
 
     searches = F.expr("shiftleft(1L, bit)").alias("searches")
     frontiers = [origins.select("node", "word", searches, F.lit(0).alias("hops"))]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runledger.functions.times import EXACT_JSON_TIMES, seconds_between
 from runledger.operators.constraints import is_accepted, with_violations
 from runledger.operators.events import JOB_STATE_CHANGES, RUN_KEYS, EventPattern, accepted_events, has_run_keys
-from runledger.operators.joins import join_lookup, key_filter
+from runledger.operators.joins import fits_broadcast, join_lookup, key_filter
 from runledger.operators.latest import current_records
 from runledger.operators.mapping import RUN_FIELDS, RUN_ID, FieldMapping, map_records
 
@@ -57,7 +57,11 @@ def rejected_events(events: DataFrame, lookups: DataFrame, pattern: EventPattern
 
     outcome = F.col("outcome")
     failures = lookups.filter(outcome != Outcome.WRITTEN).select(*RUN_KEYS, outcome.alias("reason"), "violations")
-    unanswered = join_lookup(accepted_events(events, pattern), failures, RUN_KEYS)
+    accepted = accepted_events(events, pattern)
+    if fits_broadcast(failures):
+        unanswered = accepted.join(F.broadcast(failures), list(RUN_KEYS))
+    else:
+        unanswered = join_lookup(accepted, failures, RUN_KEYS)
     return malformed.unionByName(unanswered, allowMissingColumns=True)
 
 

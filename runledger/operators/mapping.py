@@ -29,18 +29,20 @@ class Coercion:
     """How a loosely typed JSON value becomes a value of ``data_type``.
 
     A value that the coercion does not ``claim`` silently becomes null. One that it claims but
-    cannot ``convert``, such as an unreadable time, makes its record unfit to store.
+    cannot ``convert``, such as an unreadable time, makes its record unfit to store. Both functions
+    get a variant if the coercion ``needs_json_type``, and may otherwise get plain text.
     """
 
     data_type: DataType
     convert: Callable[[Column], Column]
     claims: Callable[[Column], Column] = json_values.is_present
+    needs_json_type: bool = False
 
 
 TEXT = Coercion(StringType(), json_values.to_text)
 TIME = Coercion(TimestampType(), json_values.to_timestamp)
-REAL = Coercion(DoubleType(), json_values.to_double, json_values.is_numeric)
-WHOLE = Coercion(LongType(), json_values.to_bigint, json_values.is_countable)
+REAL = Coercion(DoubleType(), json_values.to_double, json_values.is_numeric, needs_json_type=True)
+WHOLE = Coercion(LongType(), json_values.to_bigint, json_values.is_countable, needs_json_type=True)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.numbers import rounded_mean
@@ -130,6 +130,8 @@ def rank_order() -> list[Column]:
 
 def rank_jobs(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``job_rank``, from 1 within each group, without passing a group through one task."""
+    if not within:
+        return ordered.number_rows(metrics, rank_order(), "job_rank")
     return ordered.scan(materialize(metrics), within, rank_order(), job_rank=ordered.position())
 
 
@@ -143,10 +145,12 @@ def rolling_metrics(runs: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     return rank_jobs(_report_columns(rolling_tally(runs, days), "report_date"), ["report_date"])
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column], count: int, rank_column: str) -> DataFrame:
-    """The first ``count`` rows, numbered. Each task keeps only its own best, so nothing is sorted whole."""
-    rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(count).select(rank.alias(rank_column), "*")
+def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str, ascending: bool = True) -> DataFrame:
+    """The first ``count`` rows, numbered in column ``name``. Each task sends on only its own first ``count``."""
+    head = rows.orderBy(*order, ascending=ascending).limit(count)
+    listed = F.sort_array(F.collect_list(F.struct(*order, F.struct(*rows.columns).alias("row"))), ascending)
+    numbered = head.agg(listed["row"].alias("rows")).select(F.posexplode("rows").alias("index", "row"))
+    return numbered.select((F.col("index") + 1).cast("bigint").alias(name), "row.*")
 
 
 def top_failed_jobs(metrics: DataFrame, count: int = TOP_JOBS) -> DataFrame:
@@ -157,7 +161,7 @@ def top_failed_jobs(metrics: DataFrame, count: int = TOP_JOBS) -> DataFrame:
 
 def recently_recorded(runs: DataFrame, count: int = 5) -> DataFrame:
     """The most recently written runs: a quick check that the ingest is alive."""
-    return first_rows(runs, [F.desc("recorded_at"), F.desc("job_run_id")], count, "recency_rank")
+    return first_rows(runs, [F.col("recorded_at"), F.col("job_run_id")], count, "recency_rank", ascending=False)
 
 
 def latest_run_per_job(runs: DataFrame) -> DataFrame:

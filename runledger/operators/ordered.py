@@ -11,8 +11,10 @@ partition sends everything. :func:`scan` gives the same results while spreading
 A row's slice depends on nothing but its values, so a retried task gives the same answer.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,10 +23,13 @@ from pyspark.sql.types import ArrayType
 from runledger.functions.times import EXACT_JSON_TIMES
 from runledger.operators.joins import join_null_safe
 from runledger.session import shuffle_partitions
+from runledger.sources.scratch import materialize
 
 MIN_SLICES = 48
 MAX_SLICES = 16_000
 _SAMPLES_PER_SLICE = 16
+# monotonically_increasing_id counts a task's rows in its lowest 33 bits.
+_IDS_PER_TASK = 1 << 33
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
@@ -99,8 +104,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **
         *[measure.across_slices(F.col(name), slices).alias(f"_other_{name}") for name, measure in measures.items()],
     )
 
-    sort_columns = [f"_key.order_{index}" for index in range(len(order))]
-    own_slice = Window.partitionBy(*slice_keys).orderBy(*sort_columns)
+    own_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     windowed = sliced.withColumns({name: measure.within_slice(own_slice) for name, measure in measures.items()})
     return join_null_safe(windowed, F.broadcast(carried), slice_keys, "left").select(
         *rows.columns,
@@ -108,6 +112,19 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **
     )
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 along a unique ``order``. The result is stored, and cheap to read again.
+
+    Every task of a distributed sort numbers its own rows, and one count per task lines them up.
+    """
+    counter = F.monotonically_increasing_id() % _IDS_PER_TASK
+    placed = materialize(rows.orderBy(*order).withColumns({"_task": F.spark_partition_id(), "_counter": counter}))
+    sizes = dict(placed.groupBy("_task").count().collect())
+    firsts = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=1)
+    first_numbers = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")
+    return placed.select(*rows.columns, (F.get(first_numbers, "_task") + F.col("_counter")).alias(name))
+
+
 def _running(
     aggregate: Callable[..., Column], value: Column | str, inclusive: bool, combine: Callable[..., Column]
 ) -> Measure:

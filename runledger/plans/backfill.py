@@ -13,7 +13,7 @@ from runledger.operators.latest import current_records, latest_per_key
 from runledger.operators.mapping import RUN_FIELDS, RUN_ID, FieldMapping, map_records
 from runledger.operators.upsert import stamp_recorded_at
 from runledger.plans.ingest import IngestTarget
-from runledger.sources.scratch import cached, materialize
+from runledger.sources.scratch import materialize
 from runledger.sources.sinks import BatchId, log_batch
 from runledger.sources.tables import read_or_empty
 from runledger.storage.run_table import RunTable
@@ -24,7 +24,7 @@ _FEED_WRITER = "record-feed"
 def backfill_exports(exports: DataFrame, target: IngestTarget) -> None:
     """Map, coerce and check JSON exports, and upsert each run's newest acceptable one."""
     mapping = target.table.mapping
-    checked = with_violations(map_exports(exports, mapping), mapping, unfit=F.col("unfit_fields"))
+    checked = with_violations(map_exports(exports, mapping), mapping, unfit=F.col("unfit")).drop("unfit")
     # Parsing is the costly part, so it is done once; only a refused payload is needed afterwards.
     checked = materialize(checked.withColumn("payload", F.when(~is_accepted(), F.col("payload"))))
 
@@ -55,13 +55,17 @@ def apply_record_feed(records: DataFrame, target: IngestTarget, change_log_path:
     The last write wins and is recorded at its own ``observed_at``. With each batch the table notes
     how far the feed has been applied, and a later call goes on from there, in mid-week too.
     """
+    mapping = target.table.mapping
+    checked = with_violations(map_records(records, mapping, "record_id", "observed_at"), mapping)
     applied = target.table.last_batch(_FEED_WRITER)
     weeks = records.filter(_observed_after(applied)).groupBy(F.trunc(utc_date("observed_at"), "week"))
     for week_start, last_observed in sorted(weeks.agg(F.unix_micros(F.max("observed_at"))).collect()):
-        week = records.filter(_observed_after(applied) & ~_observed_after(last_observed))
+        week = checked.filter(_observed_after(applied) & ~_observed_after(last_observed))
         # The label says where the batch begins, which stays true if the feed grows before a retry.
         label = f"{_FEED_WRITER}-after-{applied or 0}"
-        _apply_week(week, week_start, target, change_log_path, label, BatchId(_FEED_WRITER, last_observed))
+        log_batch(_refused(week).distinct(), target.quarantine_path, label)
+        changes = log_batch(_changes_of_week(week, week_start, target.table), change_log_path, label)
+        target.table.merge(changes.drop("week_start", "previous_state"), BatchId(_FEED_WRITER, last_observed))
         applied = last_observed
 
 
@@ -73,19 +77,11 @@ def read_change_log(table: RunTable, change_log_path: str) -> DataFrame:
     return read_or_empty(table.spark, change_log_path, schema)
 
 
-def _apply_week(
-    records: DataFrame, week_start: date, target: IngestTarget, change_log_path: str, label: str, batch: BatchId
-) -> None:
-    mapping = target.table.mapping
-    checked = with_violations(map_records(records, mapping, "record_id", "observed_at"), mapping)
-    log_batch(_refused(checked).distinct(), target.quarantine_path, label)
-
+def _changes_of_week(checked: DataFrame, week_start: date, table: RunTable) -> DataFrame:
     accepted = checked.filter(is_accepted()).drop("violations").withColumnRenamed("observed_at", "recorded_at")
-    winners = latest_per_key(accepted, [RUN_ID], ["record_id"])
-    with cached(target.table.resolve(winners, previous=["job_state"])) as written:
-        changes = written.withColumns({"week_start": F.lit(week_start), "previous_state": F.col("previous.job_state")})
-        log_batch(changes.drop("previous"), change_log_path, label)
-        target.table.merge(written.drop("previous"), batch)
+    written = table.resolve(materialize(latest_per_key(accepted, [RUN_ID], ["record_id"])), previous=["job_state"])
+    context = {"week_start": F.lit(week_start), "previous_state": F.col("previous.job_state")}
+    return written.withColumns(context).drop("previous")
 
 
 def _observed_after(micros: int | None) -> Column:

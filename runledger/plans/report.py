@@ -57,7 +57,7 @@ def publish_daily_report(runs: DataFrame, window: ReportWindow, folder: ReportFo
 
     The runs are scanned once. The digest goes last, so a date that has one is complete.
     """
-    metrics = materialize(job_metrics(runs, window))
+    metrics = job_metrics(runs, window)
     if not write_report_csv(metrics, folder.csv_path(window.report_date)):
         return False
     folder.publish(METRICS, metrics.withColumn("report_date", F.lit(window.report_date)))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.session import preferring
 from runledger.sources import files
 from runledger.sources.sinks import write_table
 
@@ -43,7 +44,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` between the actions of a block and leave nothing behind, as endless streams need."""
+    # Otherwise even a tiny batch would keep all its shuffle partitions, and be written as that many files.
+    with preferring(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.session import preferring
+from runledger.sources.tables import read_or_empty
 
 # Spark's default timestamp encoding has no min/max statistics, so time filters could skip nothing.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -35,9 +36,10 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
     _replace_partitions(_gathered(rows, partition_by), path, partition_by)
 
 
-def log_batch(rows: DataFrame, path: str, label: str) -> None:
-    """Add a batch to a log, as partition ``batch=<label>``. Repeating the batch doubles nothing."""
+def log_batch(rows: DataFrame, path: str, label: str) -> DataFrame:
+    """Add a batch to a log, as partition ``batch=<label>``, and return it as logged. A repeat doubles nothing."""
     _replace_partitions(rows.withColumn("batch", F.lit(label)), path, ["batch"])
+    return read_or_empty(rows.sparkSession, f"{path}/batch={label}", rows.schema)
 
 
 def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -55,7 +55,7 @@ class Monitor(ABC):
 
     def _handle(self, rows: DataFrame, batch: BatchId) -> None:
         # Counting runs the streaming part exactly once, which commits its state even on a repeat.
-        with cached(rows) as changes:
+        with cached(rows.hint("rebalance")) as changes:
             if changes.count():
                 self._store(changes, batch)
 
