@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runledger.functions.json_values import is_present, json_type
 from runledger.functions.runs import failed
 from runledger.functions.text import names_where, non_empty
-from runledger.functions.times import instant, utc_date
+from runledger.functions.times import instant, next_report_date, seconds_between, utc_date
 from runledger.operators.constraints import overflows, stored_value
 from runledger.operators.exports import exported_run, unwrap_exports
 from runledger.operators.latest import current_records
@@ -33,6 +33,24 @@ def run_table_quality(runs: DataFrame, as_of: datetime) -> DataFrame:
     return runs.groupBy("job_name").agg(F.count("*").alias("total_runs"), *counts)
 
 
+def recording_lag(runs: DataFrame, late_seconds: int = 300) -> DataFrame:
+    """Per UTC date on which runs ended, how long after their end they were last written.
+
+    ``missed_report`` counts those that were last written only after the next report was due.
+    """
+    lag = seconds_between("completed_on", "recorded_at")
+    return (
+        runs.filter(F.col("completed_on").isNotNull())
+        .groupBy(utc_date("completed_on").alias("completed_date"))
+        .agg(
+            F.count("*").alias("completed_runs"),
+            F.count_if(lag > late_seconds).alias("late_runs"),
+            F.count_if(next_report_date("recorded_at") > next_report_date("completed_on")).alias("missed_report"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+    )
+
+
 def reconcile(runs: DataFrame, records: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataFrame:
     """Runs on which the table and the job service disagree: 'missing', 'orphan', or 'stale' in the named fields."""
     current = map_records(current_records(records, *mapping.record_columns), mapping)

@@ -5,6 +5,7 @@ the saved copy. A job enters only through its track record, so a model does not
 number of jobs and also serves jobs that it has never seen.
 """
 
+import warnings
 from datetime import datetime
 from math import tau
 
@@ -89,7 +90,9 @@ def train(learner: Estimator, examples: DataFrame, cutoff: datetime, model_path:
     """Fit ``learner`` to the examples started before ``cutoff``, and save the model."""
     earlier = examples.filter(F.col("started_on") < instant(cutoff)).select("label", f"{_FEATURES}.*")
     if earlier.isEmpty():
-        raise ValueError(f"There are no runs to learn from before {cutoff}")
+        warnings.warn(f"No runs to learn from before {cutoff}: all predictions will be equal.", stacklevel=2)
+        blank_inputs = [F.lit(0.0).alias(name) for name in earlier.columns[1:]]
+        earlier = examples.sparkSession.range(2).select(F.col("id").cast("double").alias("label"), *blank_inputs)
     assembler = VectorAssembler(inputCols=earlier.columns[1:], outputCol="features")
     Pipeline(stages=[assembler, learner]).fit(earlier).save(model_path)
 

@@ -41,9 +41,10 @@ def resolve_updates(
     they were before, and is null for a new run.
     """
     kept = [column for column in stored.columns if column not in updates.columns]
+    stored = stored.unionByName(updates.limit(0), allowMissingColumns=True)
     before = stored.select(RUN_ID, *kept, F.struct("id", *previous).alias("previous"))
     resolved = assign_ids(updates.join(before, RUN_ID, "left"), highest_id)
-    return resolved.select(*dict.fromkeys([*stored.columns, *updates.columns]), "previous")
+    return resolved.select(*stored.columns, "previous")
 
 
 def write_outcome(compared: Sequence[str]) -> Column:

@@ -42,17 +42,17 @@ def ingest_events(
     target: IngestTarget,
     pattern: EventPattern = JOB_STATE_CHANGES,
     batch: BatchId | None = None,
-) -> None:
-    """Upsert the current record of every run that the events name, and quarantine the rejected events.
+) -> DataFrame:
+    """Upsert the current record of every run that the events name. Returns the events put in quarantine.
 
     Running it again keeps all ids and changes only ``recorded_at``; given a ``batch``, it does not
-    even do that.
+    even do that. Rejects are logged first, so a finished upsert never lacks them.
     """
-    if batch and target.table.has_merged(batch):
-        return
     label = batch.label if batch else target.load_label("events")
-    with _announced_runs(events, records, target, pattern, label) as updates:
-        target.table.upsert(updates, batch)
+    with _looked_up(events, records, target, pattern) as lookups:
+        rejected = log_batch(rejected_events(events, lookups, pattern), target.quarantine_path, label)
+        target.table.upsert(stamp_recorded_at(runs_to_write(lookups), target.write_time), batch)
+    return rejected
 
 
 def replay_events(
@@ -60,21 +60,20 @@ def replay_events(
 ) -> DataFrame:
     """Ingest old events to repair the table. Returns the rows written, with what the write did to each."""
     compared = target.table.mapping.columns
-    with _announced_runs(events, records, target, pattern, target.load_label("replay")) as updates:
-        resolved = target.table.resolve(updates, previous=compared)
+    with _looked_up(events, records, target, pattern) as lookups:
+        log_batch(rejected_events(events, lookups, pattern), target.quarantine_path, target.load_label("replay"))
+        resolved = target.table.resolve(stamp_recorded_at(runs_to_write(lookups), target.write_time), compared)
         written = materialize(resolved.withColumn("outcome", write_outcome(compared)).drop("previous"))
     target.table.merge(written.drop("outcome"))
     return written
 
 
 @contextmanager
-def _announced_runs(
-    events: DataFrame, records: DataFrame, target: IngestTarget, pattern: EventPattern, label: str
+def _looked_up(
+    events: DataFrame, records: DataFrame, target: IngestTarget, pattern: EventPattern
 ) -> Iterator[DataFrame]:
-    """Yield the updates to write. Rejects are logged first, so a finished write never lacks them."""
     with (
         cached(requested_runs(events, pattern)) as requests,
         cached(look_up_runs(requests, records, target.table.mapping)) as lookups,
     ):
-        log_batch(rejected_events(events, lookups, pattern), target.quarantine_path, label)
-        yield stamp_recorded_at(runs_to_write(lookups), target.write_time)
+        yield lookups

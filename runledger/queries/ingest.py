@@ -37,6 +37,13 @@ def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.table.read()
 
 
+def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a first load leaves in the quarantine: each rejected delivery, why, and any constraints broken."""
+    target = new_target(spark)
+    rejected = ingest.ingest_events(events(spark, data_dir), RUN_RECORDS.load(spark, data_dir), target)
+    return rejected.select("event_id", "received_at", "job_name", RUN_ID, "reason", "violations")
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into a run table that does not exist yet."""
     return _stream_into(new_target(spark), spark, data_dir)

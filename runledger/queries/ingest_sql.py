@@ -1,6 +1,17 @@
 """The run table queries in DuckDB SQL. Wherever new runs get ids, which may be any, ``id`` is left out."""
 
-from runledger.queries.common_sql import NOW, RUN_FIELDS, announced, checked, current, upserted, with_outcomes
+from runledger.queries.common_sql import (
+    EVENTS,
+    HAS_KEYS,
+    IS_STATE_CHANGE,
+    NOW,
+    RUN_FIELDS,
+    announced,
+    checked,
+    current,
+    upserted,
+    with_outcomes,
+)
 from runledger.queries.fields_sql import MAP_RUN_FIELDS
 
 _ACCEPTED_RECORDS = f"(SELECT *, {NOW} AS recorded_at FROM {checked(current())} WHERE violations = '')"
@@ -9,10 +20,22 @@ _ACCEPTED_EXPORTS = f"""(
     QUALIFY row_number() OVER (PARTITION BY job_run_id ORDER BY export_id DESC) = 1
 )"""
 
-STORED_RUNS = "SELECT * FROM job_runs"
+RUN_TABLE_SCAN = "SELECT * FROM job_runs"
+
+ENSURE_RUN_TABLE = RUN_TABLE_SCAN
 
 INGEST_FIRST_LOAD = f"SELECT * FROM {announced()}"
 
+QUARANTINED_EVENTS = f"""
+SELECT event_id, received_at, job_name, job_run_id,
+       CASE WHEN NOT {HAS_KEYS} THEN 'invalid' WHEN record_id IS NULL THEN 'not_found' ELSE 'refused' END AS reason,
+       CASE WHEN reason = 'refused' THEN record.violations END AS violations
+FROM {EVENTS} LEFT JOIN {checked(current())} record USING (job_name, job_run_id)
+WHERE {IS_STATE_CHANGE} AND (reason <> 'refused' OR record.violations <> '')
+"""
+
+STREAM_INGEST = INGEST_FIRST_LOAD
+
 INGEST_EVENT_STREAM = f"SELECT * FROM {upserted(announced())}"
 
 REPLAY_EVENTS = f"SELECT * FROM {with_outcomes(announced())}"

@@ -18,6 +18,11 @@ def run_table_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_table_quality(JOB_RUNS.load(spark, data_dir), AS_OF)
 
 
+def recording_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the run table lags behind the runs' ends, day by day."""
+    return quality.recording_lag(JOB_RUNS.load(spark, data_dir))
+
+
 def run_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each run's successive states, with the period in which each held, and return them."""
     return write_state_history(RUN_RECORDS.load(spark, data_dir), workspace(spark, "history"))

@@ -48,6 +48,15 @@ SELECT job_name, count(*) AS total_runs, count(*) FILTER (started_on IS NULL) AS
 FROM job_runs GROUP BY job_name
 """
 
+RECORDING_LAG = f"""
+SELECT completed_on::DATE AS completed_date, count(*) AS completed_runs,
+       count(*) FILTER (recorded_at > completed_on + INTERVAL 5 MINUTES) AS late_runs,
+       count(*) FILTER ((recorded_at - INTERVAL 7 HOURS)::DATE > (completed_on - INTERVAL 7 HOURS)::DATE)
+           AS missed_report,
+       max({seconds("completed_on", "recorded_at")}) AS max_lag_seconds
+FROM job_runs WHERE completed_on IS NOT NULL GROUP BY ALL
+"""
+
 RUN_STATE_HISTORY = """
 WITH marked AS (
     SELECT *, [job_name, job_state] IS DISTINCT FROM lag([job_name, job_state]) OVER run AS begins

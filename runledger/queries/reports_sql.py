@@ -103,6 +103,8 @@ SELECT DISTINCT (started_on + INTERVAL 17 HOURS)::DATE AS report_date, {_LABELS}
 FROM job_runs WHERE started_on IS NOT NULL
 """
 
+DAILY_REPORT = REPORT_DIGEST
+
 PUBLISH_DAILY_REPORT = f"SELECT DATE '2024-01-31' AS report_date, * FROM ({JOB_METRICS})"
 
 DAILY_REPORT_CSV = f"""

@@ -8,15 +8,15 @@ Either source gives ``event_id``, ``event_time``, ``source``, ``detail_type``, `
 from collections.abc import Mapping
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.json_values import parse_object
+from runledger.functions.json_values import json_type, parse_object, to_text
 from runledger.functions.times import parse_iso_time
 from runledger.sources.tables import BOUNDED_BATCHES, STATE_EVENTS, watchable
 
-EVENT_JSON_SCHEMA = """id STRING, time STRING, source STRING, `detail-type` STRING,
-                       detail STRUCT<jobName: STRING, jobRunId: STRING, state: STRING>"""
+_JSON_SCHEMA = """id STRING, time STRING, source STRING, `detail-type` STRING,
+                  detail STRUCT<jobName: {key_type}, jobRunId: {key_type}, state: STRING>"""
 
 
 class EventFormat(StrEnum):
@@ -29,7 +29,7 @@ class EventFormat(StrEnum):
 def read_events(spark: SparkSession, path: str, event_format: EventFormat = EventFormat.PARQUET) -> DataFrame:
     """The events that are at ``path`` now."""
     if event_format == EventFormat.JSON:
-        return parse_event_lines(spark.read.text(path, recursiveFileLookup=True))
+        return parse_event_lines(spark.read.text(path, recursiveFileLookup=True), strict_keys=True)
     return flatten_events(STATE_EVENTS.read(spark, path))
 
 
@@ -42,31 +42,41 @@ def stream_events(
     """The events at ``path``, as they arrive."""
     if event_format == EventFormat.JSON:
         reader = spark.readStream.options(**options)
-        return parse_event_lines(reader.text(watchable(spark, path), recursiveFileLookup=True))
+        return parse_event_lines(reader.text(watchable(spark, path), recursiveFileLookup=True), strict_keys=True)
     return flatten_events(STATE_EVENTS.stream(spark, path, options))
 
 
+def read_event_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON-lines files at ``path`` as a typed table that keeps corrupt lines and mistyped keys."""
+    return parse_event_lines(spark.read.text(path, recursiveFileLookup=True))
+
+
 def flatten_events(events: DataFrame) -> DataFrame:
     """Lift the run's keys and state out of ``detail``. Without a detail they are null."""
     return events.select("*", "detail.*").drop("detail")
 
 
-def parse_event_lines(lines: DataFrame) -> DataFrame:
+def parse_event_lines(lines: DataFrame, strict_keys: bool = False) -> DataFrame:
     """Parse the JSON in column ``value``. Blank lines are skipped.
 
     A line that is not a whole JSON object, or whose detail is neither an object nor null, is kept
-    in ``corrupt_line`` with every other column null.
+    in ``corrupt_line`` with every other column null. A value that should be a string but is not
+    gives its JSON text. With ``strict_keys`` such a job name or run id gives null, as it names no run.
     """
-    line = F.col("value")
-    parsed = lines.filter(F.trim(line) != "").withColumn("event", parse_object(line, EVENT_JSON_SCHEMA))
-    event = F.col("event")
+
+    def key(value: Column) -> Column:
+        return F.when(json_type(value) == "string", to_text(value)) if strict_keys else value
+
+    line, event = F.col("value"), F.col("event")
+    schema = _JSON_SCHEMA.format(key_type="VARIANT" if strict_keys else "STRING")
+    parsed = lines.filter(F.trim(line) != "").withColumn("event", parse_object(line, schema))
     return parsed.select(
         event["id"].alias("event_id"),
         parse_iso_time(event["time"]).alias("event_time"),
         event["source"].alias("source"),
         event["detail-type"].alias("detail_type"),
-        event["detail"]["jobName"].alias("job_name"),
-        event["detail"]["jobRunId"].alias("job_run_id"),
+        key(event["detail"]["jobName"]).alias("job_name"),
+        key(event["detail"]["jobRunId"]).alias("job_run_id"),
         event["detail"]["state"].alias("state"),
         F.when(event.isNull(), line).alias("corrupt_line"),
     )

@@ -8,6 +8,7 @@ from runledger.operators.constraints import to_stored_types
 from runledger.operators.mapping import RUN_FIELDS, RUN_ID, FieldMapping
 from runledger.operators.upsert import resolve_updates
 from runledger.sources.sinks import BatchId
+from runledger.sources.tables import JOB_RUNS
 from runledger.storage.keyed_table import KeyedTable
 
 
@@ -39,3 +40,9 @@ class RunTable(KeyedTable):
     def upsert(self, updates: DataFrame, batch: BatchId | None = None) -> None:
         """Insert or overwrite runs. ``updates`` hold checked mapped fields and ``recorded_at``, once per run."""
         self.merge(self.resolve(updates).drop("previous"), batch)
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The runs at ``path``, which is either a run table or a plain Parquet copy of one."""
+    table = RunTable(spark, path)
+    return table.read() if table.exists() else JOB_RUNS.read(spark, path)

@@ -26,7 +26,8 @@ def start_ingest(
     """
 
     def ingest(rows: DataFrame, batch: BatchId) -> None:
-        ingest_events(rows, read_records(), target, pattern, batch)
+        if not target.table.has_merged(batch):
+            ingest_events(rows, read_records(), target, pattern, batch)
 
     target.table.ensure()
     return start_batches(events, checkpoint_path, ingest, interval)
