@@ -9,15 +9,15 @@ from runledger.functions.runs import usage
 from runledger.functions.times import instant, utc_date
 
 HISTORY_DAYS = 21
-HALF_LIFE_DAYS = 7
-SAME_WEEKDAY_WEIGHT = 6
+# The target's weekday outweighs the other six together, so it decides wherever its days agree.
+SAME_WEEKDAY_WEIGHT = 7
 
 
 def capacity_forecast(runs: DataFrame, first_date: date, days: int = 7) -> DataFrame:
     """Every known job's forecast use on ``days`` dates, from earlier runs only, beside its actual use.
 
     The forecast is a weighted median of the job's recent days, idle ones included, in which later
-    days and the same weekday weigh more. Unlike a mean, it gives a weekly job nothing on its days
+    weeks and the same weekday weigh more. Unlike a mean, it gives a weekly job nothing on its days
     off, and one runaway run does not move it.
     """
     end = datetime.combine(first_date + timedelta(days=days), time())
@@ -33,7 +33,7 @@ def capacity_forecast(runs: DataFrame, first_date: date, days: int = 7) -> DataF
     )
 
     target, past = F.col("target"), F.col("past")
-    weight = F.pow(2.0, past / HALF_LIFE_DAYS) * F.when((target - past) % 7 == 0, SAME_WEEKDAY_WEIGHT).otherwise(1)
+    weight = F.pow(2.0, F.floor(past / 7)) * F.when((target - past) % 7 == 0, SAME_WEEKDAY_WEIGHT).otherwise(1)
     votes = (
         jobs.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("past", F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(-1))))

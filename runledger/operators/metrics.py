@@ -161,7 +161,11 @@ def top_failed_jobs(metrics: DataFrame, count: int = TOP_JOBS) -> DataFrame:
 
 def recently_recorded(runs: DataFrame, count: int = 5) -> DataFrame:
     """The most recently written runs: a quick check that the ingest is alive."""
-    return first_rows(runs, [F.col("recorded_at"), F.col("job_run_id")], count, "recency_rank", ascending=False)
+    recorded_at = F.col("recorded_at")
+    # Finding the threshold reads one column, and lets the scan of all the others skip nearly every file.
+    threshold = runs.select(recorded_at).orderBy(recorded_at.desc()).limit(count).agg(F.min(recorded_at)).scalar()
+    newest = runs.filter(recorded_at >= threshold)
+    return first_rows(newest, [recorded_at, F.col("job_run_id")], count, "recency_rank", ascending=False)
 
 
 def latest_run_per_job(runs: DataFrame) -> DataFrame:

@@ -91,25 +91,14 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **
 
     The order is ascending with nulls first; negate a number to descend. Rows that tie cannot be
     spread, so make the order unique or count copies beforehand. ``rows`` are read several times,
-    which suits a table; materialize anything costlier first.
+    which suits a table; materialize anything else first.
     """
     sliced = _slice(rows, keys, order)
-    slice_keys = [*keys, "_slice"]
-
-    summaries = sliced.filter("_is_cut").groupBy("_is_cut", *slice_keys)
-    summaries = summaries.agg(*[measure.summary.alias(name) for name, measure in measures.items()])
-    slices = Window.partitionBy("_is_cut", *keys).orderBy("_slice")
-    carried = summaries.select(
-        *slice_keys,
-        *[measure.across_slices(F.col(name), slices).alias(f"_other_{name}") for name, measure in measures.items()],
-    )
-
-    own_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    own_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     windowed = sliced.withColumns({name: measure.within_slice(own_slice) for name, measure in measures.items()})
-    return join_null_safe(windowed, F.broadcast(carried), slice_keys, "left").select(
-        *rows.columns,
-        *[measure.combine(F.col(name), F.col(f"_other_{name}")).alias(name) for name, measure in measures.items()],
-    )
+    joined = join_null_safe(windowed, F.broadcast(_other_slices(sliced, keys, measures)), [*keys, "_slice"], "left")
+    results = [measure.combine(F.col(name), F.col("_other")[name]).alias(name) for name, measure in measures.items()]
+    return joined.select(*rows.columns, *results)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -148,6 +137,15 @@ def _neighbour(shift: Callable[..., Column], edge: Callable[..., Column], value:
     )
 
 
+def _other_slices(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """For each slice of a group that was cut, what the group's other slices add to each measure, as ``_other``."""
+    summaries = [measure.summary.alias(name) for name, measure in measures.items()]
+    slices = sliced.filter("_is_cut").groupBy(*keys, "_slice").agg(F.max("_key.group").alias("_group"), *summaries)
+    in_order = Window.partitionBy("_group", *keys).orderBy("_slice")
+    others = [measure.across_slices(F.col(name), in_order).alias(name) for name, measure in measures.items()]
+    return slices.select(*keys, "_slice", F.struct(*others).alias("_other"))
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add the sort ``_key``, whether the row's group ``_is_cut``, and the row's ``_slice`` of that group."""
     group = F.xxhash64(*keys) if keys else F.lit(0)

@@ -36,9 +36,13 @@ class _Version:
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def folders(self) -> list[str]:
+        return self.snapshots + self.change_sets
+
 
 class KeyedTable:
-    """The table at ``path``, unique on ``keys``. Null is a key value like any other.
+    """The table at ``path``, unique on ``keys``. Null is a key like any other; without keys, rows only add up.
 
     Snapshots are stored in the order of the time column ``cluster_by``, so that filters on it skip most files.
     """
@@ -69,8 +73,10 @@ class KeyedTable:
         then be joined to the table without the table being shuffled.
         """
         _, version = self._latest()
-        snapshot, changes = self._snapshot(version), self._changes(version)
-        if around is not None and (version.snapshots or version.change_sets):
+        if not self.keys:
+            return self._all_written(version)
+        snapshot, changes = self._scan(version.snapshots, version.struct), self._changes(version)
+        if around is not None and version.folders:
             if self._cluster_by in self.keys:
                 near = within_range_of(around, self._cluster_by)
                 snapshot, changes = snapshot.filter(near), changes.filter(near)
@@ -87,8 +93,7 @@ class KeyedTable:
     def highest(self, column: str) -> DataFrame:
         """One row with the maximum of a column that no upsert lowers. Reads that column alone."""
         _, version = self._latest()
-        written = self._scan(version.snapshots + version.change_sets, version.struct)
-        return written.agg(F.max(column).alias(column))
+        return self._all_written(version).agg(F.max(column).alias(column))
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch that ``writer`` has merged, if any."""
@@ -112,7 +117,7 @@ class KeyedTable:
         known = version.struct
         added = [column for column in rows.schema.toNullable() if column.name not in known.names]
         changes = rows.withColumn("_deleted", F.lit(False))
-        if removed is not None and (version.snapshots or version.change_sets):
+        if removed is not None and version.folders:
             tombstones = removed.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         change_set = self._write(changes.withColumn("_version", F.lit(number + 1)))
@@ -140,9 +145,8 @@ class KeyedTable:
         The table never removes them, as a reader or writer may still be at work there.
         """
         _, version = self._latest()
-        used = {*version.snapshots, *version.change_sets}
         names = files.list_names(self.spark, self._log.data_path)
-        return [self._log.locate(name) for name in names if name not in used]
+        return [self._log.locate(name) for name in names if name not in version.folders]
 
     def _tidy(self) -> None:
         """Shorten the list of change sets, rewriting as little as possible."""
@@ -156,7 +160,7 @@ class KeyedTable:
         while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
             first += 1
         newer = self._changes(replace(version, change_sets=version.change_sets[first:]))
-        combined = self._write(latest_per_key(newer, self.keys, ["_version"]))
+        combined = self._write(latest_per_key(newer, self.keys, ["_version"]) if self.keys else newer)
         tidied = replace(version, change_sets=[*version.change_sets[:first], combined])
         self._log.publish(number + 1, asdict(tidied))
 
@@ -164,8 +168,8 @@ class KeyedTable:
         number, content = self._log.latest()
         return number, _Version(**content)
 
-    def _snapshot(self, version: _Version) -> DataFrame:
-        return self._scan(version.snapshots, version.struct)
+    def _all_written(self, version: _Version) -> DataFrame:
+        return self._scan(version.folders, version.struct)
 
     def _changes(self, version: _Version) -> DataFrame:
         schema = version.struct.add("_version", "integer").add("_deleted", "boolean")

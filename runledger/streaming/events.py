@@ -14,7 +14,7 @@ class CleanEventLog(Monitor):
     """Every valid event exactly once. Events that name no run go to the folder ``quarantine``."""
 
     schema = "event_id STRING, event_time TIMESTAMP, account STRING, job_name STRING, job_run_id STRING, state STRING"
-    keys = EVENT_IDENTITY
+    keys = ()
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return first_sightings(stream.filter(JOB_STATE_CHANGES.matches()).select(*EVENT_IDENTITY))

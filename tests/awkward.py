@@ -12,7 +12,7 @@ from random import Random
 
 from runledger.sources import tables
 from runledger.vocabulary import ENDED_STATES, EVENT_DETAIL_TYPE, EVENT_SOURCE, OPEN_STATES
-from tests.support import utc
+from tests.support import run, utc
 
 JOBS = ["hot"] * 9 + ["Hot", " hot", "", 'a,"b"', "line\nbreak", "￮", "\U0001f69a", "é" * 255, "x/y=1"]
 STATES = ["SUCCEEDED"] * 14 + ["FAILED"] * 12 + [*OPEN_STATES, *ENDED_STATES, "RUNNING", "FAILED ", "succeeded", ""]
@@ -89,6 +89,10 @@ def _runs(random: Random) -> list[dict]:
                 "recorded_at": _time(random),
             }
         )
+    # Jobs that ran hourly until three hours before the report: one is overdue by a microsecond, one just is not.
+    for job, last_start in (("silent", utc("2024-01-31 04:00") - _TICK), ("quiet", utc("2024-01-31 04:00"))):
+        for hours in range(4):
+            rows.append(run(f"{job}{hours}", job, start=last_start - timedelta(hours=hours), id=3 * len(rows) + 1))
     return rows
 
 

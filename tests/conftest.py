@@ -1,13 +1,14 @@
 """The shared Spark session and folders of input tables."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from runledger.session import build_session
+from runledger.session import build_session, preferring
 from runledger.sources.tables import ALL_TABLES
 from tests.awkward import awkward_tables
 from tests.support import write_rows
@@ -32,6 +33,13 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Applies Spark settings until the test ends."""
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(preferring(spark, values))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with a few thousand runs."""

@@ -1,10 +1,13 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from runledger.sources.events import flatten_events
 from runledger.sources.tables import ALL_TABLES, JOB_RUNS, RUN_RECORDS, STATE_EVENTS
+from runledger.storage.versions import VersionLog
 from runledger.vocabulary import EVENT_DETAIL_TYPE, EVENT_SOURCE
 
 Rows = Iterable[dict[str, Any] | tuple]
@@ -101,9 +105,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows. Only ids and JSON layout may be left open."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     open_columns = {"id", "event_json"} - set(expected.column_names)
     fixed = [(field.name, field.type) for field in actual.schema if field.name not in open_columns]
     assert fixed == [(field.name, field.type) for field in expected.schema], (fixed, expected.schema)
@@ -121,5 +125,21 @@ def _agree(found: Any, wanted: Any) -> bool:
     return found == wanted
 
 
+@contextmanager
+def crash_at_commit(number: int, committed: bool = False) -> Iterator[None]:
+    """Make the ``number``-th change to any stored table fail, just before it becomes visible or just after."""
+    publish, calls = VersionLog.publish, count(1)
+
+    def crashing(*arguments) -> None:
+        is_due = next(calls) == number
+        if committed or not is_due:
+            publish(*arguments)
+        if is_due:
+            raise OSError("made-up crash")
+
+    with patch.object(VersionLog, "publish", crashing):
+        yield
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,11 +1,14 @@
 """Every query that SQL can state, held to that statement."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from runledger.queries.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 QUERIES = all_queries()
 
@@ -27,11 +30,31 @@ def sql_of(name: str) -> str:
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results of all selected cases. They run side by side, as a tiny job mostly plans, on one core."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["tables"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+def test_query_matches_its_sql(request, results, tables, name):
+    assert_matches_sql(results[tables, name].result(), sql_of(name), request.getfixturevalue(tables))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
+def test_awkward_tables_give_every_query_something_to_find(awkward_dir, name):
+    assert run_sql(sql_of(name), awkward_dir).num_rows > 0
 
 
 @pytest.mark.filterwarnings("ignore:No runs to learn from")
