@@ -55,15 +55,13 @@ def reconcile(runs: DataFrame, records: DataFrame, mapping: FieldMapping = RUN_F
     """Runs on which the table and the job service disagree: 'missing', 'orphan', or 'stale' in the named fields."""
     current = map_records(current_records(records, *mapping.record_columns), mapping)
     compared = [field for field in mapping.fields if field.column != RUN_ID]
+    names = [field.column for field in compared]
     too_big = [overflows(field, current.schema[field.column].dataType).alias(field.column) for field in compared]
-    sides = runs.select(RUN_ID, F.struct(*[field.column for field in compared]).alias("stored")).join(
-        current.select(RUN_ID, F.struct(*map(stored_value, compared)).alias("record"), F.struct(*too_big).alias("unfit")),
-        RUN_ID,
-        "full",
-    )
+    typed = F.struct(*map(stored_value, compared))
+    current = current.select(RUN_ID, typed.alias("record"), F.struct(*too_big).alias("unfit"))
+    sides = runs.select(RUN_ID, F.struct(*names).alias("stored")).join(current, RUN_ID, "full")
 
     stored, record, unfit = F.col("stored"), F.col("record"), F.col("unfit")
-    names = [field.column for field in compared]
     differing = names_where({name: unfit[name] | ~record[name].eqNullSafe(stored[name]) for name in names})
     finding = F.when(stored.isNull(), "missing").when(record.isNull(), "orphan").otherwise("stale")
     return sides.filter((finding != "stale") | (differing != "")).select(

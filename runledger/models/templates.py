@@ -34,7 +34,7 @@ def mine_error_templates(runs: DataFrame, min_variants: int = 3) -> DataFrame:
     """
     masked = mask(F.col("error_message"))
     failures = runs.filter(failed()).select("job_run_id", "job_name", masked.alias("message"))
-    failures = materialize(failures.withColumn("message_id", _fingerprint("message")))
+    failures = materialize(failures.withColumn("message_id", F.md5("message")))
 
     messages = failures.select("message_id", "message").distinct()
     lines = materialize(messages.select("message_id", F.posexplode(F.split("message", "\n")).alias("line_no", "line")))
@@ -45,7 +45,7 @@ def mine_error_templates(runs: DataFrame, min_variants: int = 3) -> DataFrame:
     unrepeated = F.filter("patterns", lambda pattern, index: ~pattern.eqNullSafe(F.get("patterns", index - 1)))
     templates = drafts.select("message_id", F.array_join(unrepeated, "\n").alias("template"))
     templates = templates.join(failures.groupBy("message_id").count(), "message_id")
-    templates = materialize(templates.withColumn("template_id", _fingerprint("template")))
+    templates = materialize(templates.withColumn("template_id", F.md5("template")))
     sizes = templates.groupBy("template_id").agg(F.sum("count").alias("template_runs"))
 
     assigned = join_lookup(failures, join_lookup(templates, sizes, ["template_id"]), ["message_id"])
@@ -56,11 +56,12 @@ def _line_patterns(lines: DataFrame, min_variants: int) -> DataFrame:
     """The ``pattern`` of each distinct masked ``line``."""
     layout = F.xxhash64(F.regexp_replace("line", _WORD_PATTERN, "w"))
     words = F.regexp_extract_all("line", F.lit(_WORD_PATTERN), 0)
-    lines = materialize(lines.withColumns({"line_id": _fingerprint("line"), "layout": layout}))
+    lines = materialize(lines.withColumns({"line_id": F.md5("line"), "layout": layout}))
     placed = lines.select("line_id", "layout", F.posexplode(words).alias("place", "word"))
     spot = ["layout", "place", "word"]
     counted = join_lookup(placed, placed.groupBy(*spot).agg(F.count("*").alias("support")), spot)
-    tokens = counted.groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("tokens"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word", "support")))
+    tokens = counted.groupBy("line_id").agg(in_order.alias("tokens"))
 
     # The median support is that of a fixed word, as long as most of a line's words are fixed.
     supports = F.sort_array("tokens.support")
@@ -76,7 +77,3 @@ def _line_patterns(lines: DataFrame, min_variants: int) -> DataFrame:
     backed = join_lookup(proposals, proposals.groupBy("proposal").count(), ["proposal"])
     pattern = F.when(F.col("count") >= min_variants, F.col("proposal")).otherwise(F.col("line"))
     return backed.select("line", pattern.alias("pattern"))
-
-
-def _fingerprint(text: str) -> Column:
-    return F.md5(text)

@@ -27,7 +27,8 @@ def with_track_record(runs: DataFrame, outcome: Column, origin: datetime) -> Dat
 
     is_end = F.col("outcome").isNotNull()
     half_lives = (F.unix_micros("at") - F.unix_micros(instant(origin))) / (HALF_LIFE_DAYS * DAY)
-    weight = F.when(is_end, F.pow(2.0, F.greatest(F.least(half_lives, F.lit(_MAX_HALF_LIVES)), F.lit(-_MAX_HALF_LIVES))))
+    half_lives = F.greatest(F.least(half_lives, F.lit(_MAX_HALF_LIVES)), F.lit(-_MAX_HALF_LIVES))
+    weight = F.when(is_end, F.pow(2.0, half_lives))
     scanned = ordered.scan(
         timeline,
         ["job_name"],

@@ -7,7 +7,8 @@ _DECIMAL_TEXT = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _WHOLE_TEXT = r"[+-]?\d+"
 
 _EXPORTS = """(
-    SELECT export_id, exported_at, CASE WHEN json_type(document, '$.JobRun') = 'OBJECT' THEN document->'JobRun' END AS run
+    SELECT export_id, exported_at,
+           CASE WHEN json_type(document, '$.JobRun') = 'OBJECT' THEN document->'JobRun' END AS run
     FROM (SELECT *, TRY_CAST(payload AS JSON) AS document FROM run_exports)
 )"""
 

@@ -19,7 +19,9 @@ SELECT job_name, {COUNTS}, {LAST_RUN},
 FROM {current()} WHERE job_name IS NOT NULL AND started_on >= {CUTOFF} GROUP BY job_name
 """
 
-STREAM_EVENT_DEDUP = f"SELECT DISTINCT event_id, event_time, account, job_name, job_run_id, state FROM {ACCEPTED_EVENTS}"
+STREAM_EVENT_DEDUP = f"""
+SELECT DISTINCT event_id, event_time, account, job_name, job_run_id, state FROM {ACCEPTED_EVENTS}
+"""
 
 STREAM_HOURLY_STATE_COUNTS = f"""
 SELECT date_trunc('hour', event_time) AS hour_start, state, count(*) AS event_count,
@@ -55,7 +57,9 @@ WITH marked AS (
     SELECT *, event_time > lag(event_time) OVER (PARTITION BY job_name ORDER BY event_time) + INTERVAL 30 MINUTES
                   AS begins
     FROM {ACCEPTED_EVENTS} WHERE state = 'FAILED'
-), numbered AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY job_name ORDER BY event_time) AS burst FROM marked)
+), numbered AS (
+    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY job_name ORDER BY event_time) AS burst FROM marked
+)
 SELECT job_name, min(event_time) AS first_failed_at, max(event_time) AS last_failed_at,
        count(DISTINCT job_run_id) AS failed_runs
 FROM numbered GROUP BY job_name, burst

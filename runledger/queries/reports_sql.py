@@ -30,7 +30,8 @@ def _time_text(time: str) -> str:
 
 
 def _field(text: str) -> str:
-    return rf"""if(regexp_matches({text}, '[,"\r\n]'), '"' || replace({text}, '"', '""') || '"', coalesce({text}, ''))"""
+    return rf"""CASE WHEN regexp_matches({text}, '[,"\r\n]') THEN '"' || replace({text}, '"', '""') || '"'
+                     ELSE coalesce({text}, '') END"""
 
 
 JOB_METRICS = _ranked("job_runs")
@@ -197,7 +198,8 @@ WITH jobs AS (
     SELECT *, row_number() OVER (PARTITION BY report_date ORDER BY {RANK_ORDER}) AS job_rank
     FROM jobs QUALIFY job_rank <= 5
 ), stays AS (
-    SELECT *, report_date - (row_number() OVER (PARTITION BY job_name ORDER BY report_date))::INTEGER AS stay FROM listed
+    SELECT *, report_date - (row_number() OVER (PARTITION BY job_name ORDER BY report_date))::INTEGER AS stay
+    FROM listed
 )
 SELECT job_name, count(*) AS days_listed, min(report_date) AS first_listed, max(report_date) AS last_listed,
        min(job_rank) AS best_rank, list_max(map_values(histogram(stay)))::BIGINT AS longest_stay

@@ -63,7 +63,9 @@ def test_iso_times_need_a_date_and_a_time(spark):
         "2024-01-30T10:00:00.123456789-0530": utc("2024-01-30 15:30:00.123456"),
         "2024-01-30T10:00": utc("2024-01-30 10:00"),
         "2024-01-30T10:00+01": utc("2024-01-30 09:00"),
-    } | dict.fromkeys(["2024", "2024-01-30", "10:00:00", "2024-02-30T10:00:00", "2024-01-30T10:00:00\n", "now", "", None])
+    }
+    unreadable = ["2024", "2024-01-30", "10:00:00", "2024-02-30T10:00:00", "2024-01-30T10:00:00\n", "now", "", None]
+    cases |= dict.fromkeys(unreadable)
     assert evaluate(spark, times.parse_iso_time(F.col("x")), "STRING", cases) == list(cases.values())
 
 

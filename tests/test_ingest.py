@@ -113,11 +113,12 @@ def test_batches_too_large_to_broadcast_give_the_same_table(spark, settings, mon
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = query(spark, awkward_dir).toArrow()
     assert_matches_sql(result, getattr(ingest_sql, query.__name__.upper()), awkward_dir)
-    assert set(rows_of(JOB_RUNS.load(spark, awkward_dir), "id", "job_run_id")) < set(rows_of(result, "id", "job_run_id"))
+    stored_ids = rows_of(JOB_RUNS.load(spark, awkward_dir), "id", "job_run_id")
+    assert set(stored_ids) < set(rows_of(result, "id", "job_run_id"))
 
 
 def test_a_changed_mapping_widens_the_table_and_keeps_dropped_fields(spark, target, tmp_path):
-    old = [record(1, "a", "kept", "RUNNING", allocated_capacity=1), record(2, "a", "r2", "RUNNING", allocated_capacity=2)]
+    old = [record(number, "a", f"r{number}", "RUNNING", allocated_capacity=number) for number in (1, 2)]
     backfill.sync_records(records_frame(spark, old), target)
 
     mapping = RUN_FIELDS.without("allocated_capacity").adding(Field("WorkerType", "worker_type", TEXT))
@@ -126,7 +127,7 @@ def test_a_changed_mapping_widens_the_table_and_keeps_dropped_fields(spark, targ
     replay_events(events_frame(spark, [event("a", "r2"), event("a", "r3")]), records_frame(spark, new), evolved)
 
     found = rows_of(target.table.read(), "job_run_id", "allocated_capacity", "worker_type")
-    assert found == [("kept", 1, None), ("r2", 2, "W.2X"), ("r3", None, "W.2X")]
+    assert found == [("r1", 1, None), ("r2", 2, "W.2X"), ("r3", None, "W.2X")]
 
 
 def test_a_second_backfill_changes_only_the_write_time(spark, target, awkward_dir):

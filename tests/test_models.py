@@ -127,7 +127,7 @@ def test_templates_get_slots_where_messages_vary_and_nowhere_else(spark):
     # Made-up error messages.
     cases = {None: "", " \r\n": "", "Disk is full": "Disk is full", "Queue is full": "Queue is full", "?!": "?!"}
     for number, (table, column) in enumerate([("orders", "total"), ("käufe", "preis"), ("users", "e_mail")]):
-        cases[f'No column "{column}" in table {table} at row {number}'] = 'No column "<name>" in table <name> at row <num>'
+        cases[f'No column "{column}" in {table} at row {number}'] = 'No column "<name>" in <name> at row <num>'
         cases[f" Cannot  open store://lake/{table}/part-{number} "] = "Cannot open <path>"
         frames = "".join(f"\n  in step {table}, line {line}" for line in range(1 + 700 * number))
         cases[f"Exit 0x1F{frames}\nGiving up"] = "Exit <num>\nin step <name>, line <num>\nGiving up"

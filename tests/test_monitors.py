@@ -73,7 +73,8 @@ def test_another_runs_event_makes_a_silent_run_overdue_and_a_late_end_clears_it(
     feed = Feed(spark, tmp_path, RunLifecycles)
     assert rows_of(feed.catch_up(event("a", "r1"), event("b", "r2", None, minute(120))), "overdue") == [(False,)]
     assert rows_of(feed.catch_up(event("b", "r2", None, minute(121))), "overdue") == [(True,)]
-    assert rows_of(feed.catch_up(event("a", "r1", "STOPPED", minute(3))), "elapsed_seconds", "overdue") == [(180, False)]
+    ended = feed.catch_up(event("a", "r1", "STOPPED", minute(3)))
+    assert rows_of(ended, "elapsed_seconds", "overdue") == [(180, False)]
 
 
 def test_late_successes_withdraw_an_alert(spark, tmp_path):

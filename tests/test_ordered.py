@@ -18,11 +18,11 @@ SCHEMA = "job STRING, at TIMESTAMP, name STRING, value BIGINT"
 
 def skewed_rows(count: int) -> list[tuple]:
     """Half of the rows have one job, and a third share one microsecond."""
-    random = Random(count)
+    random, tick = Random(count), timedelta(microseconds=1)
     return [
         (
             random.choice(["hot", "hot", None, f"job{random.randrange(40)}"]),
-            random.choice([None, NOON + timedelta(microseconds=7), NOON + timedelta(microseconds=random.randrange(99))]),
+            random.choice([None, NOON + 7 * tick, NOON + random.randrange(99) * tick]),
             f"{random.choice('aé￮🚚')}{number}",
             random.choice([None, random.randrange(-50, 50), random.randrange(9)]),
         )
