@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from runledger.functions.times import seconds_between, utc_date
 from runledger.operators import ordered
 from runledger.operators.events import EVENT_IDENTITY, RUN_KEYS, accepted_events, open_state_order
+from runledger.operators.groups import Groups, analyse_groups
 from runledger.operators.mapping import RUN_ID
-from runledger.sources.scratch import materialize
 
 
 def event_delivery_quality(events: DataFrame, late_seconds: int = 300) -> DataFrame:
     """Per account and day, how many events came twice, late, or after a later event of their run."""
-    distinct = (
-        accepted_events(events)
-        .groupBy(*EVENT_IDENTITY)
-        .agg(F.min("received_at").alias("arrival"), F.count("*").alias("deliveries"))
-        .select(*RUN_KEYS, "event_id", "account", "event_time", "arrival", "deliveries")
-    )
-    # Newest first. Among equal times the later arrivals come first, so they cannot count as overtaking.
-    newest_first = [-F.unix_micros("event_time"), -F.unix_micros("arrival"), "event_id"]
-    compared = ordered.scan(materialize(distinct), RUN_KEYS, newest_first, soonest=ordered.running_min("arrival"))
 
+    def with_soonest_successor(deliveries: DataFrame, runs: Groups) -> DataFrame:
+        arrivals = deliveries.groupBy(*EVENT_IDENTITY).agg(
+            F.min("received_at").alias("arrival"), F.count("*").alias("deliveries")
+        )
+        # Newest first. Among equal times the later arrivals come first, so they cannot count as overtaking.
+        newest_first = [-F.unix_micros("event_time"), -F.unix_micros("arrival"), "event_id"]
+        return runs.scan(arrivals, newest_first, soonest=ordered.running_min("arrival"))
+
+    compared = analyse_groups(accepted_events(events), RUN_KEYS, with_soonest_successor)
     delay = seconds_between("event_time", "arrival")
     return compared.groupBy("account", utc_date("event_time").alias("event_date")).agg(
         F.sum("deliveries").alias("deliveries"),
@@ -68,12 +68,15 @@ def event_record_disagreement(events: DataFrame, records: DataFrame) -> DataFram
     observed = records.filter(F.col(RUN_ID).isNotNull()).select(RUN_ID, F.col("observed_at").alias("at"), record)
     delivered = accepted_events(events).select(*RUN_KEYS, F.col("received_at").alias("at"), "state")
 
-    # Only deliveries have a job_name here, so at equal times the records sort first and are visible.
-    order = ["at", "job_name", "state"]
-    moments = observed.unionByName(delivered, allowMissingColumns=True).groupBy(RUN_ID, *order)
-    timeline = materialize(moments.agg(F.max("record").alias("record"), F.count("job_name").alias("deliveries")))
-    looked_up = ordered.scan(timeline, [RUN_ID], order, visible=ordered.running_max("record"))
+    def with_visible_record(timeline: DataFrame, runs: Groups) -> DataFrame:
+        # Only deliveries have a job_name here, so at equal times the records sort first and are visible.
+        order = ["at", "job_name", "state"]
+        moments = timeline.groupBy(RUN_ID, *order).agg(
+            F.max("record").alias("record"), F.count("job_name").alias("deliveries")
+        )
+        return runs.scan(moments, order, visible=ordered.running_max("record"))
 
+    looked_up = analyse_groups(observed.unionByName(delivered, allowMissingColumns=True), [RUN_ID], with_visible_record)
     found = F.col("visible.job_name").eqNullSafe(F.col("job_name"))
     return (
         looked_up.filter(F.col("deliveries") > 0)

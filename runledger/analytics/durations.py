@@ -1,5 +1,6 @@
 """What the report's mean duration hides: tails, outliers, drift and sudden shifts."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +10,7 @@ from runledger.functions.numbers import floor_div
 from runledger.functions.runs import RUN_ORDER, timed_success
 from runledger.functions.times import DAY, instant
 from runledger.operators import ordered, quantiles
-from runledger.operators.joins import SkewedRows
-from runledger.sources.scratch import materialize
+from runledger.operators.groups import Groups, analyse_groups
 
 DURATION = "execution_time_seconds"
 _BASELINES_PER_BLOCK = 100
@@ -19,30 +19,34 @@ _BASELINES_PER_BLOCK = 100
 def duration_percentiles(runs: DataFrame) -> DataFrame:
     """Each job's exact duration percentiles. They are values that occur; nothing is interpolated."""
     percents = {"min_seconds": 0, "p50": 50, "p90": 90, "p99": 99, "max_seconds": 100}
-    return quantiles.distribution(runs, ["job_name"], F.col(DURATION)).agg(
-        quantiles.size().alias("timed_runs"),
-        *[quantiles.nearest_rank(percent).alias(name) for name, percent in percents.items()],
-    )
+
+    def summarize(rows: DataFrame, jobs: Groups) -> DataFrame:
+        return quantiles.distribution(rows, jobs, F.col(DURATION)).agg(
+            quantiles.size().alias("timed_runs"),
+            *[quantiles.nearest_rank(percent).alias(name) for name, percent in percents.items()],
+        )
+
+    return analyse_groups(runs.select("job_name", DURATION), ["job_name"], summarize)
 
 
 def duration_outliers(runs: DataFrame, threshold: int = 6, min_runs: int = 10) -> DataFrame:
     """Successful runs more than ``threshold`` median absolute deviations from their job's median duration."""
-    timed = runs.filter(timed_success()).select("job_run_id", "job_name", DURATION)
-    by_job = SkewedRows.measure(timed, ["job_name"])
-    medians = quantiles.distribution(timed, ["job_name"], F.col(DURATION)).agg(
-        quantiles.median().alias("median"), quantiles.size().alias("runs")
-    )
-    centred = by_job.join(materialize(medians.filter(F.col("runs") >= min_runs)))
+    deviation, mad = F.col(DURATION) - F.col("median"), F.col("mad")
 
-    deviation = F.col(DURATION) - F.col("median")
-    distances = quantiles.distribution(centred, ["job_name", "median"], F.abs(deviation))
-    spreads = materialize(distances.agg(quantiles.median().alias("mad")).filter(F.col("mad") > 0))
-    outliers = by_job.join(spreads).filter(F.abs(deviation) > F.col("mad") * threshold)
-    return outliers.select(
+    def with_median_and_mad(rows: DataFrame, jobs: Groups) -> DataFrame:
+        durations = quantiles.distribution(rows, jobs, F.col(DURATION))
+        medians = durations.agg(quantiles.median().alias("median"), quantiles.size().alias("runs"))
+        centred = jobs.attach(rows, medians.filter(F.col("runs") >= min_runs))
+        distances = quantiles.distribution(centred, replace(jobs, keys=["job_name", "median"]), F.abs(deviation))
+        return jobs.attach(rows, distances.agg(quantiles.median().alias("mad")))
+
+    timed = runs.filter(timed_success()).select("job_run_id", "job_name", DURATION)
+    measured = analyse_groups(timed, ["job_name"], with_median_and_mad)
+    return measured.filter((mad > 0) & (F.abs(deviation) > mad * threshold)).select(
         *timed.columns,
         F.col("median").cast("double").alias("median_seconds"),
-        F.col("mad").cast("double").alias("mad_seconds"),
-        (deviation.cast("double") / F.col("mad").cast("double")).alias("score"),
+        mad.cast("double").alias("mad_seconds"),
+        (deviation.cast("double") / mad.cast("double")).alias("score"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runledger.functions.runs import RUN_ORDER, failed, succeeded
 from runledger.functions.times import SECOND, instant, seconds_between
 from runledger.operators import ordered, quantiles
+from runledger.operators.groups import Groups, analyse_groups
 from runledger.operators.joins import join_lookup, key_filter
 from runledger.operators.latest import current_records
 from runledger.operators.mapping import RUN_ID
@@ -63,16 +64,18 @@ def stuck_runs(runs: DataFrame, records: DataFrame, as_of: datetime) -> DataFram
 
 def overdue_jobs(runs: DataFrame, as_of: datetime, patience: int = 3, min_starts: int = 4) -> DataFrame:
     """Jobs that have been silent for more than ``patience`` times the median gap between their starts."""
-    starts = materialize(runs.filter(F.col("started_on") <= instant(as_of)).select("job_name", "started_on").distinct())
-    paired = ordered.scan(starts, ["job_name"], ["started_on"], start_before=ordered.previous("started_on"))
-    gaps = quantiles.distribution(paired, ["job_name"], F.unix_micros("started_on") - F.unix_micros("start_before"))
-    jobs = starts.groupBy("job_name").agg(F.max("started_on").alias("last_run_time"), F.count("*").alias("starts"))
 
+    def rhythms(rows: DataFrame, jobs: Groups) -> DataFrame:
+        paired = jobs.scan(rows.distinct(), ["started_on"], start_before=ordered.previous("started_on"))
+        gaps = quantiles.distribution(paired, jobs, F.unix_micros("started_on") - F.unix_micros("start_before"))
+        usual = gaps.agg(quantiles.median().alias("usual_gap"), (quantiles.size() + 1).alias("starts"))
+        return usual.join(rows.groupBy("job_name").agg(F.max("started_on").alias("last_run_time")), "job_name")
+
+    past = runs.filter(F.col("started_on") <= instant(as_of)).select("job_name", "started_on")
     silence = F.unix_micros(instant(as_of)) - F.unix_micros("last_run_time")
     return (
-        jobs.filter(F.col("starts") >= min_starts)
-        .join(gaps.agg(quantiles.median().alias("usual_gap")), "job_name")
-        .filter(silence > F.col("usual_gap") * patience)
+        analyse_groups(past, ["job_name"], rhythms)
+        .filter((F.col("starts") >= min_starts) & (silence > F.col("usual_gap") * patience))
         .select(
             "job_name",
             "last_run_time",

@@ -7,31 +7,33 @@ from pyspark.sql import functions as F
 
 from runledger.functions.times import next_report_date
 from runledger.operators import ordered
+from runledger.operators.groups import Groups, analyse_groups
 from runledger.operators.mapping import RUN_ID
 from runledger.operators.metrics import outcome_counts
-from runledger.sources.scratch import materialize
 from runledger.vocabulary import WINDOW_DAYS
 
 
 def run_state_history(records: DataFrame) -> DataFrame:
     """Each run's versions and the period in which each held. A change of job name or state begins one."""
-    keyed = records.filter(F.col(RUN_ID).isNotNull())
     content = F.struct("job_name", "job_state")
-    numbered = ordered.scan(
-        materialize(keyed.select(RUN_ID, "record_id", "observed_at", "job_name", "job_state").distinct()),
-        [RUN_ID],
-        ["record_id"],
-        record_no=ordered.position(),
-        run_records=ordered.group_sum(F.lit(1)),
-        before=ordered.previous(content),
-    )
-    versions = ordered.scan(
-        materialize(numbered.filter(~content.eqNullSafe(F.col("before"))).drop("before", "record_id")),
-        [RUN_ID],
-        ["record_no"],
-        version_no=ordered.position(),
-        successor=ordered.following(F.struct("record_no", "observed_at")),
-    )
+
+    def first_records_of_versions(rows: DataFrame, runs: Groups) -> DataFrame:
+        numbered = runs.scan(
+            rows.distinct(),
+            ["record_id"],
+            record_no=ordered.position(),
+            run_records=ordered.group_sum(F.lit(1)),
+            before=ordered.previous(content),
+        )
+        return runs.scan(
+            numbered.filter(~content.eqNullSafe(F.col("before"))).drop("before"),
+            ["record_id"],
+            version_no=ordered.position(),
+            successor=ordered.following(F.struct("record_no", "observed_at")),
+        )
+
+    keyed = records.dropna(subset=[RUN_ID]).select(RUN_ID, "record_id", "observed_at", "job_name", "job_state")
+    versions = analyse_groups(keyed, [RUN_ID], first_records_of_versions)
     end_no = F.coalesce("successor.record_no", F.col("run_records") + 1)
     return versions.select(
         RUN_ID,

@@ -18,22 +18,34 @@ from runledger.sources.scratch import materialize
 
 def retry_chains(records: DataFrame) -> DataFrame:
     """Every run's first try, the number of retries between them, and the size of their chain."""
-    runs = materialize(_with_first_tries(records, "job_name"))
-    sizes = runs.groupBy("first_run_id").agg(F.count("*").alias("chain_runs"))
-    return join_lookup(runs, sizes, ["first_run_id"]).select(*runs.columns, "chain_runs")
+    runs = _current_runs(records, "job_name", "attempt", "previous_run_id")
+    retries = _retries(runs)
+    # Chains are sized from the retries alone, which are few; every other run is a chain of one.
+    sizes = retries.groupBy("first_run_id").agg((F.count("*") + 1).alias("chain_runs"))
+    first_tries = sizes.withColumnRenamed("first_run_id", RUN_ID)
+    members = join_lookup(retries, sizes, ["first_run_id"]).unionByName(first_tries, allowMissingColumns=True)
+    return runs.join(members, RUN_ID, "left").select(
+        RUN_ID,
+        "job_name",
+        F.coalesce("first_run_id", RUN_ID).alias("first_run_id"),
+        F.zeroifnull("retry_depth").alias("retry_depth"),
+        F.coalesce("chain_runs", F.lit(1)).alias("chain_runs"),
+    )
 
 
 def retry_adjusted_metrics(records: DataFrame, window: ReportWindow) -> DataFrame:
     """Per job, the outcome of the work begun in the window, counting a run and its retries as one."""
-    is_first = F.col("retry_depth") == 0
+    runs = _current_runs(records, "job_name", "job_state", "started_on", "attempt", "previous_run_id")
+    is_first = F.col("first_run_id").isNull()
     chains = (
-        _with_first_tries(records, "job_name", "job_state", "started_on")
+        runs.filter(window.covers() | F.col("previous_run_id").isNotNull())
+        .join(_retries(runs), RUN_ID, "left")
         .filter(~is_first | window.covers())
-        .groupBy("first_run_id")
+        .groupBy(F.coalesce("first_run_id", RUN_ID))
         .agg(
             F.max(F.when(is_first, F.col("job_name"))).alias("job_name"),
             F.count_if(~is_first).alias("retries"),
-            F.min(F.when(succeeded(), F.col("retry_depth"))).alias("success_depth"),
+            F.min(F.when(succeeded(), F.zeroifnull("retry_depth"))).alias("success_depth"),
         )
     )
     depth = F.col("success_depth")
@@ -156,10 +168,7 @@ def _with_starts(steps: DataFrame, runs: DataFrame, value: Column) -> DataFrame:
     return steps.unionByName(starts, allowMissingColumns=True)
 
 
-def _with_first_tries(records: DataFrame, *columns: str) -> DataFrame:
-    """Current runs with ``first_run_id`` and ``retry_depth``. Only a higher attempt retries, so chains end."""
-    runs = _current_runs(records, *columns, "attempt", "previous_run_id")
-    roots = graphs.trace_roots(_links(runs, F.array("previous_run_id"), earlier_by="attempt"))
-    return runs.join(roots.withColumnRenamed("node", RUN_ID), RUN_ID, "left").select(
-        RUN_ID, *columns, F.coalesce("root", RUN_ID).alias("first_run_id"), F.zeroifnull("depth").alias("retry_depth")
-    )
+def _retries(runs: DataFrame) -> DataFrame:
+    """The ``first_run_id`` and ``retry_depth`` of each retry. Only a higher attempt retries, so chains end."""
+    links = _links(runs, F.array("previous_run_id"), earlier_by="attempt")
+    return graphs.trace_roots(links).toDF(RUN_ID, "first_run_id", "retry_depth")

@@ -9,13 +9,15 @@ from runledger.functions.runs import failed
 from runledger.functions.text import non_empty
 from runledger.functions.times import next_report_date
 from runledger.operators.events import accepted_events
-from runledger.operators.joins import frequent_keys
 from runledger.operators.metrics import into_windows
+from runledger.sources.scratch import materialize
 from runledger.vocabulary import WINDOW_DAYS
 
 # KLL size for a rank error of about 0.07%, and HyperLogLog size for a standard error of about 0.6%.
 _KLL_SIZE = 4096
 _HLL_LOG_SIZE = 15
+_TRACKED_PER_NOMINEE = 6
+_MAX_SKETCHES = 8192
 
 
 def approx_duration_quantiles(
@@ -67,7 +69,14 @@ def frequent_errors(runs: DataFrame, one_in: int = 500) -> DataFrame:
     messages is never shuffled.
     """
     messages = runs.filter(failed() & non_empty(F.col("error_message")))
-    total, is_nominee = frequent_keys(messages, ["error_message"], one_in)
-    counted = messages.filter(F.lit(False) if is_nominee is None else is_nominee).groupBy("error_message")
-    counted = counted.agg(F.count("*").alias("estimated_count"), F.lit(total).cast("bigint").alias("all_failures"))
-    return counted.filter(F.col("estimated_count") * one_in > total)
+    hashed = messages.select("error_message", F.xxhash64("error_message").alias("item"))
+    nominees = 2 * one_in
+    sketch = F.call_function("approx_top_k", F.col("item"), F.lit(nominees), F.lit(_TRACKED_PER_NOMINEE * nominees))
+    # Every task's sketch goes to one last task, so the number of tasks is bounded.
+    summary = materialize(hashed.coalesce(_MAX_SKETCHES).agg(F.count("*").alias("all_failures"), sketch.alias("top")))
+
+    nominated = hashed.join(F.broadcast(summary.select("all_failures", F.inline("top"))), "item")
+    counted = nominated.groupBy("error_message").agg(
+        F.count("*").alias("estimated_count"), F.max("all_failures").alias("all_failures")
+    )
+    return counted.filter(F.col("estimated_count") * one_in > F.col("all_failures"))

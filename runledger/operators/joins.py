@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from runledger.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-MAX_HOT_KEYS = 1024
+MAX_HOT_KEYS = 8192
 _ROW_OVERHEAD_BYTES = 32
-_TRACKED_PER_FREQUENT_KEY = 16
+_SAMPLES_PER_HOT_KEY = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -58,19 +58,6 @@ def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFra
     return untouched.unionByName(changes, allowMissingColumns=True)
 
 
-def frequent_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> tuple[int, Column | None]:
-    """Count the rows, and find the keys that more than one in ``one_in`` of them have, in one pass.
-
-    The second result is a condition that holds for those keys, or None if there are none. It rests
-    on a sketch of key hashes, so it may also hold for keys just under the mark, up to ``one_in`` in all.
-    """
-    key_hash = F.xxhash64(*keys)
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(one_in), F.lit(_TRACKED_PER_FREQUENT_KEY * one_in))
-    total, candidates = rows.agg(F.count("*"), sketch).first()
-    hashes = [candidate for candidate, estimate in candidates if estimate * one_in > total]
-    return total, key_hash.isin(hashes) if hashes else None
-
-
 @dataclass(frozen=True)
 class SkewedRows:
     """Rows about to be joined on ``keys``, with their number and their hot keys.
@@ -87,9 +74,18 @@ class SkewedRows:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "SkewedRows":
-        """Read the keys of ``rows`` once."""
-        one_in = min(shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-        return cls(rows, list(keys), *frequent_keys(rows, keys, one_in))
+        """Count ``rows``, and pick the hot keys from a sample of bounded size. The pick affects only speed."""
+        count = rows.count()
+        limit = min(shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+        sample_size = limit * _SAMPLES_PER_HOT_KEY
+        if count <= _SAMPLES_PER_HOT_KEY:
+            return cls(rows, list(keys), count, None)
+
+        key_hash = F.xxhash64(*keys)
+        sample = rows.select(*keys).sample(fraction=min(sample_size / count, 1.0), seed=0)
+        hits = sample.groupBy(key_hash).count().filter(F.col("count") > _SAMPLES_PER_HOT_KEY)
+        hashes = [row[0] for row in hits.orderBy(F.desc("count")).head(limit)]
+        return cls(rows, list(keys), count, key_hash.isin(hashes) if hashes else None)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join with a ``lookup`` that has one row per key, or a small fixed number.

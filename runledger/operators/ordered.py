@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from runledger.functions.times import EXACT_JSON_TIMES
 from runledger.operators.joins import join_null_safe
-from runledger.session import shuffle_partitions
+from runledger.session import shuffle_partitions, tasks_for
 from runledger.sources.scratch import materialize
 
 MIN_SLICES = 48
@@ -38,13 +38,24 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, taken apart so that it can be computed slice by slice."""
+    """A window function, taken apart so that it can be computed slice by slice.
+
+    Attributes:
+        within_slice: Its value if the row's slice were the whole group.
+        summary: An aggregate of a slice: all that other slices need to know about it.
+        across_slices: What a slice takes from the summaries, given a window over its group's slices.
+        combine: The result, from the first and the third. The third is null in an uncut group.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summary: Column
     across_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec) -> Column:
+        """The measure as a plain window function, for groups known to be small."""
+        return self.combine(self.within_slice(window), F.lit(None))
+
 
 def position() -> Measure:
     """The row's number in its group, from 1."""
@@ -93,9 +104,11 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **
     spread, so make the order unique or count copies beforehand. ``rows`` are read several times,
     which suits a table; materialize anything else first.
     """
-    sliced = _slice(rows, keys, order)
+    row_count = rows.count()
+    sliced = _slice(rows, row_count, keys, order)
+    spread = sliced.repartition(tasks_for(rows.sparkSession, row_count), *keys, "_slice")
     own_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    windowed = sliced.withColumns({name: measure.within_slice(own_slice) for name, measure in measures.items()})
+    windowed = spread.withColumns({name: measure.within_slice(own_slice) for name, measure in measures.items()})
     joined = join_null_safe(windowed, F.broadcast(_other_slices(sliced, keys, measures)), [*keys, "_slice"], "left")
     results = [measure.combine(F.col(name), F.col("_other")[name]).alias(name) for name, measure in measures.items()]
     return joined.select(*rows.columns, *results)
@@ -146,15 +159,17 @@ def _other_slices(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Me
     return slices.select(*keys, "_slice", F.struct(*others).alias("_other"))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _slice(rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add the sort ``_key``, whether the row's group ``_is_cut``, and the row's ``_slice`` of that group."""
     group = F.xxhash64(*keys) if keys else F.lit(0)
     terms = [F.col(term) if isinstance(term, str) else term for term in order]
     key = F.struct(group.alias("group"), *[term.alias(f"order_{index}") for index, term in enumerate(terms)])
-    keyed = rows.withColumn("_key", key)
+    # With exactly the cut points' type, the key needs no conversion in each comparison.
+    key_type = rows.select(key).schema.toNullable()[0].dataType
+    keyed = rows.withColumn("_key", key.cast(key_type))
 
-    cuts_json, cut_groups = _cut_points(keyed.select("_key"))
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(keyed.schema["_key"].dataType), EXACT_JSON_TIMES)
+    cuts_json, cut_groups = _cut_points(keyed.select("_key"), row_count)
+    cuts = F.from_json(F.lit(cuts_json), ArrayType(key_type), EXACT_JSON_TIMES)
     is_cut = F.col("_key.group").isin(sorted(set(cut_groups)))
 
     def advance(found: Column, step: Column) -> Column:
@@ -166,11 +181,11 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return keyed.withColumns({"_is_cut": is_cut, "_slice": found})
 
 
-def _cut_points(sort_keys: DataFrame) -> tuple[str, list[int]]:
+def _cut_points(sort_keys: DataFrame, row_count: int) -> tuple[str, list[int]]:
     """Evenly spaced sort keys within the groups that are larger than a slice, as JSON, and the group of each."""
     slices = min(max(2 * shuffle_partitions(sort_keys.sparkSession), MIN_SLICES), MAX_SLICES)
     sample_size = slices * _SAMPLES_PER_SLICE
-    sample = sort_keys.sample(fraction=sample_size / max(sort_keys.count(), sample_size), seed=0)
+    sample = sort_keys.sample(fraction=sample_size / max(row_count, sample_size), seed=0)
 
     def ends_a_slice(key: Column, index: Column) -> Column:
         slice_start = F.get("sample", index - _SAMPLES_PER_SLICE)

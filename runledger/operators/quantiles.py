@@ -1,10 +1,9 @@
 """Exact order statistics per group.
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task's memory.
-Here equal values are counted first, and the counts are added up along the sort order in slices.
+Here equal values are counted first, and the counts are added up along the sort order.
 """
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -12,17 +11,15 @@ from pyspark.sql import functions as F
 
 from runledger.functions.numbers import floor_div
 from runledger.operators import ordered
-from runledger.sources.scratch import materialize
+from runledger.operators.groups import Groups
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: Column) -> GroupedData:
+def distribution(rows: DataFrame, groups: Groups, value: Column) -> GroupedData:
     """The non-null values of each group, ready for this module's aggregates."""
-    present = rows.select(*keys, value.alias("_value")).filter(F.col("_value").isNotNull())
-    counts = materialize(present.groupBy(*keys, "_value").agg(F.count("*").alias("_count")))
-    ranked = ordered.scan(
-        counts, keys, ["_value"], _last_position=ordered.running_sum("_count"), _size=ordered.group_sum("_count")
-    )
-    return ranked.groupBy(*keys)
+    present = rows.select(*groups.keys, value.alias("_value")).filter(F.col("_value").isNotNull())
+    counts = present.groupBy(*groups.keys, "_value").agg(F.count("*").alias("_count"))
+    positions = {"_last_position": ordered.running_sum("_count"), "_size": ordered.group_sum("_count")}
+    return groups.scan(counts, ["_value"], **positions).groupBy(*groups.keys)
 
 
 def size() -> Column:

@@ -14,7 +14,7 @@ from runledger.operators.metrics import REPORT_SCHEMA, ReportWindow, job_metrics
 from runledger.plans.ingest import IngestTarget, ingest_events
 from runledger.plans.report_csv import write_report_csv
 from runledger.sources.scratch import materialize
-from runledger.sources.sinks import write_partitions
+from runledger.sources.sinks import gathered_by, write_partitions
 from runledger.sources.tables import Table, read_or_empty
 from runledger.vocabulary import TOP_JOBS, WINDOW_DAYS
 
@@ -41,7 +41,7 @@ class ReportFolder:
 
     def publish(self, output: Table, rows: DataFrame) -> None:
         """Write an output for the report dates that ``rows`` have."""
-        write_partitions(rows, f"{self.path}/{output.name}", ["report_date"])
+        write_partitions(rows, f"{self.path}/{output.name}", "report_date")
 
     def read(self, output: Table) -> DataFrame:
         """An output, for all dates published so far."""
@@ -80,7 +80,7 @@ def ingest_then_report(
 
 def publish_rolling_metrics(runs: DataFrame, folder: ReportFolder, days: int = WINDOW_DAYS) -> None:
     """Backfill the metrics of every report date, from the runs' present states."""
-    folder.publish(METRICS, rolling_metrics(runs, days))
+    folder.publish(METRICS, gathered_by(rolling_metrics(runs, days), "report_date"))
 
 
 def publish_scheduled_reports(

@@ -12,6 +12,7 @@ _SETTINGS = {
     # Recording a Python call site for every column operation slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MIN_ROWS_PER_TASK = 10_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,6 +26,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share the sorting of ``row_count`` rows.
+
+    Adaptive execution goes by compressed bytes, and would give one task millions of a hot group's similar rows.
+    """
+    return min(shuffle_partitions(spark), 2 + row_count // _MIN_ROWS_PER_TASK)
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings for which the session's owner chose nothing."""

@@ -28,26 +28,21 @@ class BatchId(NamedTuple):
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new table. Fails if something is at ``path`` already."""
     with preferring(rows.sparkSession, _PARQUET_SETTINGS):
-        _gathered(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write the partitions that ``rows`` fall into afresh, and leave all others as they are."""
-    _replace_partitions(_gathered(rows, partition_by), path, partition_by)
+def write_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Write the partitions by ``column`` that ``rows`` fall into afresh, and leave all others as they are."""
+    with preferring(rows.sparkSession, _PARQUET_SETTINGS):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def log_batch(rows: DataFrame, path: str, label: str) -> DataFrame:
     """Add a batch to a log, as partition ``batch=<label>``, and return it as logged. A repeat doubles nothing."""
-    _replace_partitions(rows.withColumn("batch", F.lit(label)), path, ["batch"])
+    write_partitions(rows.withColumn("batch", F.lit(label)), path, "batch")
     return read_or_empty(rows.sparkSession, f"{path}/batch={label}", rows.schema)
 
 
-def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Keep each task from writing into every folder. Unlike ``repartition``, this splits large ones."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
-def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with preferring(rows.sparkSession, _PARQUET_SETTINGS):
-        writer.partitionBy(*partition_by).parquet(path)
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Keep each task from writing into every partition. Unlike ``repartition``, this splits large ones."""
+    return rows.hint("rebalance", column)

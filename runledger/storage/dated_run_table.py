@@ -16,7 +16,7 @@ from runledger.operators.mapping import RUN_FIELDS, RUN_ID
 from runledger.operators.upsert import resolve_updates
 from runledger.sources import files
 from runledger.sources.scratch import materialize
-from runledger.sources.sinks import write_table
+from runledger.sources.sinks import gathered_by, write_table
 from runledger.sources.tables import no_rows
 from runledger.storage.versions import VersionLog, new_folder_name
 
@@ -67,9 +67,20 @@ class DatedRunTable:
         self._log.publish(number + 1, untouched | rewritten)
         return written.select(RUN_ID, (~new_date.eqNullSafe(old_date)).alias("moved"), inserted.alias("inserted"))
 
+    def unused_folders(self) -> list[str]:
+        """Date folders that the newest version does not list. They are left in place for running readers."""
+        used = set(self._log.latest()[1].values())
+        return [
+            self._log.locate(f"{parent}/{name}")
+            for parent in files.list_names(self._spark, self._log.data_path)
+            for name in files.list_names(self._spark, self._log.locate(parent))
+            if f"{parent}/{name}" not in used
+        ]
+
     def _write(self, runs: DataFrame) -> dict[str, str]:
         parent = new_folder_name()
-        write_table(runs.withColumn("start_date", utc_date("started_on")), self._log.locate(parent), ["start_date"])
+        dated = gathered_by(runs.withColumn("start_date", utc_date("started_on")), "start_date")
+        write_table(dated, self._log.locate(parent), ["start_date"])
         names = files.list_names(self._spark, self._log.locate(parent))
         return {name.removeprefix("start_date="): f"{parent}/{name}" for name in names}
 

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from runledger.operators import ordered, quantiles
+from runledger.operators.groups import analyse_groups
 from runledger.sources.scratch import materialize
 from tests.support import NOON, frame, rows_of
 
@@ -70,11 +71,23 @@ def test_rows_are_numbered_across_many_tasks(spark, settings):
     assert rows_of(numbered, "number", "name") == list(enumerate(sorted(names), 1))
 
 
-def test_quantiles_are_exact(spark):
+def test_only_hot_groups_take_the_costly_way(spark):
+    def label(rows, groups):
+        return rows.groupBy("job").agg(F.count("*").alias("size"), F.lit(groups.are_hot).alias("is_hot"))
+
+    labelled = rows_of(analyse_groups(frame(spark, SCHEMA, skewed_rows(3000)), ["job"], label))
+    assert {job for job, _, is_hot in labelled if is_hot} == {"hot", None}
+    assert sum(size for _, size, _ in labelled) == 3000
+
+
+def test_quantiles_are_exact_in_hot_and_ordinary_groups(spark):
+    def summarize(rows, groups):
+        values = quantiles.distribution(rows, groups, F.col("value"))
+        ranks = [quantiles.nearest_rank(percent).alias(f"p{percent}") for percent in (0, 90, 100)]
+        return values.agg(quantiles.size().alias("size"), quantiles.median().alias("median"), *ranks)
+
     rows = skewed_rows(3000)
-    found = quantiles.distribution(frame(spark, SCHEMA, rows), ["job"], F.col("value")).agg(
-        quantiles.size(), quantiles.median(), *map(quantiles.nearest_rank, (0, 90, 100))
-    )
+    found = analyse_groups(frame(spark, SCHEMA, rows), ["job"], summarize)
     summaries = {job: summary for job, *summary in found.collect()}
     for job in {row[0] for row in rows}:
         values = sorted(Decimal(row[3]) for row in rows if row[0] == job and row[3] is not None)

@@ -127,6 +127,7 @@ def test_a_dated_table_moves_runs_and_rewrites_only_the_dates_touched(spark, tmp
     kept_files = files_before & set(table.read().inputFiles())
     assert [Path(file).parent.name for file in kept_files] == ["start_date=2024-01-01"]
     assert table.read().count() == 4
+    assert len(table.unused_folders()) == 2
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
