@@ -7,15 +7,13 @@ stay short and a lost executor costs one pass at most.
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.numbers import floor_div
 from runledger.operators import ordered
-from runledger.operators.joins import SkewedRows
+from runledger.operators.joins import SkewedRows, join_lookup
 from runledger.sources.scratch import materialize
 
 _WORD_BITS = 64
@@ -43,34 +41,37 @@ def trace_roots(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` label, itself one of the component's nodes, for every ``node`` linked to another.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
-    its neighbourhood with the lowest hash. The graph shrinks by a constant share in each pass,
-    whatever its shape, and never gains an edge.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the nearby
+    node with the lowest hash. The graph shrinks by a constant share in each pass, whatever its
+    shape, and never gains an edge.
     """
     forward = links.filter(F.col("node") != F.col("parent")).select("node", F.col("parent").alias("neighbour"))
     edges = materialize(forward.union(forward.select("neighbour", "node")))
     merges = []
     while (remaining := SkewedRows.measure(edges, ["node"])).count:
-        leaders = materialize(_elect_leaders(edges, seed=len(merges)))
+        leaders = materialize(_elect_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
         # Edges are stored in both directions, so relabelling one end, swapping, and repeating does both.
         swapped = remaining.join(leaders).select(F.col("neighbour").alias("node"), F.col("leader").alias("neighbour"))
         merged = replace(remaining, rows=swapped).join(leaders).select(F.col("leader").alias("node"), "neighbour")
         edges = materialize(merged.filter(F.col("node") != F.col("neighbour")).distinct())
 
-    # Both sides of these joins are plain shuffles, so adaptive execution splits a leader with many followers.
     labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
-        relabelled = leaders.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = relabelled.select("node", F.coalesce("component", "leader").alias("component"))
+        relabelled = join_lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+        labels = materialize(relabelled.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _elect_leaders(edges: SkewedRows, seed: int) -> DataFrame:
+    """For each node, the one with the lowest hash within two links. Looking that far folds a star at once."""
+
     def ticket(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("holder"))
 
-    return edges.groupBy("node").agg(F.min(F.least(ticket("node"), ticket("neighbour")))["holder"].alias("leader"))
+    within_one = edges.rows.groupBy("node").agg(F.min(F.least(ticket("node"), ticket("neighbour"))).alias("best"))
+    within_two = edges.join(within_one).groupBy(F.col("neighbour").alias("node"))
+    return within_two.agg(F.min("best")["holder"].alias("leader"))
 
 
 def best_paths(
@@ -121,22 +122,22 @@ def descendant_counts(links: DataFrame) -> DataFrame:
     place = [floor_div(number, _WORD_BITS).alias("word"), (number % _WORD_BITS).cast("int").alias("bit")]
     origins = origins.select(F.col("parent").alias("node"), *place)
 
-    searches = F.expr("shiftleft(1L, bit)").alias("searches")
-    frontiers = [origins.select("node", "word", searches, F.lit(0).alias("hops"))]
-    for hops in count(1):
-        frontiers.append(materialize(_next_frontier(frontiers, edges).withColumn("hops", F.lit(hops))))
-        if frontiers[-1].isEmpty():
-            break
+    hops = 0
+    visits = origins.select("node", "word", F.expr("shiftleft(1L, bit)").alias("searches"), F.lit(hops).alias("hops"))
+    while not (frontier := visits.filter(F.col("hops") == hops)).isEmpty():
+        visits = materialize(visits.unionByName(_first_visits(frontier, edges, visits)))
+        hops += 1
 
-    arrivals = reduce(DataFrame.unionByName, frontiers[1:]).groupBy("word", "searches", "hops").count()
+    arrivals = visits.filter(F.col("hops") > 0).groupBy("word", "searches", "hops").count()
     bits = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda bit: F.getbit("searches", bit) == 1)
     counts = arrivals.withColumn("bit", F.explode(bits)).groupBy("word", "bit", "hops")
     counts = counts.agg(F.sum("count").alias("descendants"))
     return counts.join(origins, ["word", "bit"]).select("node", "hops", "descendants")
 
 
-def _next_frontier(frontiers: list[DataFrame], edges: DataFrame) -> DataFrame:
-    stepped = frontiers[-1].select(F.col("node").alias("parent"), "word", F.col("searches").alias("arriving"))
-    visits = reduce(DataFrame.unionByName, frontiers).unionByName(stepped.join(edges, "parent"), True)
+def _first_visits(frontier: DataFrame, edges: DataFrame, visits: DataFrame) -> DataFrame:
+    """Take the frontier's searches one link further, and keep those that have not visited their new node yet."""
+    leaving = frontier.withColumnsRenamed({"node": "parent", "searches": "arriving"})
+    old_and_new = visits.unionByName(leaving.join(edges, "parent"), allowMissingColumns=True).groupBy("node", "word")
     first_time = F.bit_or("arriving").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("searches"))))
-    return visits.groupBy("node", "word").agg(first_time.alias("searches")).filter(F.col("searches") != 0)
+    return old_and_new.agg(first_time.alias("searches"), (F.max("hops") + 1).alias("hops")).filter("searches != 0")

@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch or a pass over a graph compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,7 +38,10 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings for which the session's owner chose nothing."""
+    """Apply, for the length of a block, those settings for which the session's owner chose nothing.
+
+    Other threads see them too, so this is only for settings that never change a result.
+    """
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
