@@ -1,6 +1,7 @@
 """Writing to the run table straight from run records or exports, without events."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,8 +65,8 @@ def apply_record_feed(records: DataFrame, target: IngestTarget, change_log_path:
         # The label says where the batch begins, which stays true if the feed grows before a retry.
         label = f"{_FEED_WRITER}-after-{applied or 0}"
         log_batch(_refused(week).distinct(), target.quarantine_path, label)
-        changes = log_batch(_changes_of_week(week, week_start, target.table), change_log_path, label)
-        target.table.merge(changes.drop("week_start", "previous_state"), BatchId(_FEED_WRITER, last_observed))
+        log = partial(_log_changes, week_start=week_start, path=change_log_path, label=label)
+        target.table.upsert_and_log(_last_writes(week), ["job_state"], log, BatchId(_FEED_WRITER, last_observed))
         applied = last_observed
 
 
@@ -77,11 +78,14 @@ def read_change_log(table: RunTable, change_log_path: str) -> DataFrame:
     return read_or_empty(table.spark, change_log_path, schema)
 
 
-def _changes_of_week(checked: DataFrame, week_start: date, table: RunTable) -> DataFrame:
+def _last_writes(checked: DataFrame) -> DataFrame:
     accepted = checked.filter(is_accepted()).drop("violations").withColumnRenamed("observed_at", "recorded_at")
-    written = table.resolve(materialize(latest_per_key(accepted, [RUN_ID], ["record_id"])), previous=["job_state"])
+    return materialize(latest_per_key(accepted, [RUN_ID], ["record_id"]))
+
+
+def _log_changes(resolved: DataFrame, week_start: date, path: str, label: str) -> DataFrame:
     context = {"week_start": F.lit(week_start), "previous_state": F.col("previous.job_state")}
-    return written.withColumns(context).drop("previous")
+    return log_batch(resolved.withColumns(context).drop("previous"), path, label)
 
 
 def _observed_after(micros: int | None) -> Column:

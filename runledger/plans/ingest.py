@@ -60,12 +60,14 @@ def replay_events(
 ) -> DataFrame:
     """Ingest old events to repair the table. Returns the rows written, with what the write did to each."""
     compared = target.table.mapping.columns
+
+    def with_outcomes(resolved: DataFrame) -> DataFrame:
+        return materialize(resolved.withColumn("outcome", write_outcome(compared)).drop("previous"))
+
     with _looked_up(events, records, target, pattern) as lookups:
         log_batch(rejected_events(events, lookups, pattern), target.quarantine_path, target.load_label("replay"))
-        resolved = target.table.resolve(stamp_recorded_at(runs_to_write(lookups), target.write_time), compared)
-        written = materialize(resolved.withColumn("outcome", write_outcome(compared)).drop("previous"))
-    target.table.merge(written.drop("outcome"))
-    return written
+        updates = stamp_recorded_at(runs_to_write(lookups), target.write_time)
+        return target.table.upsert_and_log(updates, compared, with_outcomes)
 
 
 @contextmanager

@@ -35,7 +35,7 @@ class DatedRunTable:
         self._log = VersionLog(spark, path)
 
     def create_from(self, runs: DataFrame) -> None:
-        """Create the table as a copy of ``runs``. Raises ``FileExistsError`` if it exists."""
+        """Create the table as a copy of ``runs``. Raises ``VersionConflict`` if it exists."""
         self._log.publish(1, self._write(runs))
 
     def read(self) -> DataFrame:

@@ -18,7 +18,7 @@ from runledger.operators.latest import latest_per_key
 from runledger.sources import files
 from runledger.sources.sinks import BatchId, write_table
 from runledger.sources.tables import no_rows
-from runledger.storage.versions import VersionLog, new_folder_name
+from runledger.storage.versions import VersionConflict, VersionLog, new_folder_name
 
 MAX_CHANGE_SETS = 16
 # Rewriting the snapshot only after it has grown by this share keeps the cost per written row constant.
@@ -53,9 +53,13 @@ class KeyedTable:
         self._cluster_by = cluster_by
         self._log = VersionLog(spark, path)
 
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._log.latest_number()
+
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._log.latest_number() > 0
+        return self.version() > 0
 
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table, empty. An existing table stays as it is."""
@@ -63,7 +67,7 @@ class KeyedTable:
             self._log.publish(1, asdict(_Version(schema.toNullable().jsonValue())))
 
     def create_from(self, rows: DataFrame) -> None:
-        """Create the table as a copy of ``rows``. Raises ``FileExistsError`` if it exists."""
+        """Create the table as a copy of ``rows``. Raises ``VersionConflict`` if it exists."""
         self._log.publish(1, asdict(_Version(rows.schema.toNullable().jsonValue(), [self._write(rows)])))
 
     def read(self, around: DataFrame | None = None) -> DataFrame:
@@ -104,18 +108,26 @@ class KeyedTable:
         last = self.last_batch(batch.writer)
         return last is not None and batch.number <= last
 
-    def merge(self, rows: DataFrame, batch: BatchId | None = None, removed: DataFrame | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        batch: BatchId | None = None,
+        removed: DataFrame | None = None,
+        based_on: int | None = None,
+    ) -> None:
         """Insert or replace ``rows`` and take out the keys of ``removed``, in one step.
 
         No key may come twice in the two together. A missing table is created, new columns widen
-        the table, and a ``batch`` that was merged before is skipped.
+        the table, and a ``batch`` that was merged before is skipped. Rows that are ``based_on`` a
+        version are refused if the table has changed since.
         """
         if batch and self.has_merged(batch):
             return
         self.create_if_absent(rows.schema)
         number, version = self._latest()
-        known = version.struct
-        added = [column for column in rows.schema.toNullable() if column.name not in known.names]
+        if based_on not in (None, number):
+            raise VersionConflict(f"The rows are based on version {based_on}, but the table is at {number}")
+        schema = _widened(version.struct, rows.schema)
         changes = rows.withColumn("_deleted", F.lit(False))
         if removed is not None and version.folders:
             tombstones = removed.select(*self.keys, F.lit(True).alias("_deleted"))
@@ -123,7 +135,7 @@ class KeyedTable:
         change_set = self._write(changes.withColumn("_version", F.lit(number + 1)))
         merged = replace(
             version,
-            schema=StructType(known.fields + added).jsonValue(),
+            schema=schema.jsonValue(),
             change_sets=[*version.change_sets, change_set],
             last_batches=version.last_batches | ({batch.writer: batch.number} if batch else {}),
         )
@@ -187,3 +199,12 @@ class KeyedTable:
 
     def _size(self, folder: str) -> int:
         return files.size_of(self.spark, self._log.locate(folder))
+
+
+def _widened(stored: StructType, given: StructType) -> StructType:
+    """``stored`` plus the new columns of ``given``. A changed type would leave old files unreadable."""
+    columns = given.toNullable().fields
+    for column in columns:
+        if column.name in stored.names and column.dataType != stored[column.name].dataType:
+            raise TypeError(f"Cannot write {column.simpleString()} into {stored[column.name].simpleString()}")
+    return StructType(stored.fields + [column for column in columns if column.name not in stored.names])

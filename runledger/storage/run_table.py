@@ -1,6 +1,6 @@
 """The run table: one current row per run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +33,28 @@ class RunTable(KeyedTable):
         The stored rows are scanned for the ids of known runs, but not shuffled unless the updates
         are many.
         """
-        self.ensure()
         typed = to_stored_types(updates.select(*self.mapping.columns, "recorded_at"), self.mapping)
         return resolve_updates(self.read(around=typed), typed, self.highest("id").scalar(), previous)
 
     def upsert(self, updates: DataFrame, batch: BatchId | None = None) -> None:
         """Insert or overwrite runs. ``updates`` hold checked mapped fields and ``recorded_at``, once per run."""
-        self.merge(self.resolve(updates).drop("previous"), batch)
+        self.upsert_and_log(updates, previous=(), log=lambda resolved: resolved, batch=batch)
+
+    def upsert_and_log(
+        self,
+        updates: DataFrame,
+        previous: Sequence[str],
+        log: Callable[[DataFrame], DataFrame],
+        batch: BatchId | None = None,
+    ) -> DataFrame:
+        """Upsert by way of ``log``, which stores the result of :meth:`resolve` and returns the stored copy."""
+        self.ensure()
+        # New ids continue from this version's, so they must not be written into any later one.
+        version = self.version()
+        resolved = self.resolve(updates, previous)
+        logged = log(resolved)
+        self.merge(logged.select(*resolved.drop("previous").columns), batch, based_on=version)
+        return logged
 
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Data is only ever written to new folders under ``data/``. A version file, created last, lists the
 folders that make up the table, so a reader sees the table before a change or after it, and a crash
-leaves nothing but an unlisted folder. A table has one writer at a time.
+leaves nothing but an unlisted folder. Of two overlapping writers the later one fails; that is
+certain only on file systems such as HDFS, whose rename never replaces a file.
 """
 
 import json
@@ -14,6 +15,10 @@ from pyspark.sql import SparkSession
 from runledger.sources import files
 
 
+class VersionConflict(Exception):
+    """Another writer changed the table first. Nothing was changed, and the write can be tried again."""
+
+
 class VersionLog:
     """The versions of the table at ``path``, numbered from 1 without gaps."""
 
@@ -46,8 +51,11 @@ class VersionLog:
         return number, json.loads(files.read_text(self._spark, self._file(number)))
 
     def publish(self, number: int, content: dict[str, Any]) -> None:
-        """Make a version visible. Raises ``FileExistsError`` if another writer got there first."""
-        files.create_text(self._spark, self._file(number), json.dumps(content))
+        """Make a version visible. Raises :class:`VersionConflict` if another writer got there first."""
+        try:
+            files.create_text(self._spark, self._file(number), json.dumps(content))
+        except FileExistsError as error:
+            raise VersionConflict(f"The table at {self._path} has a version {number} already") from error
 
     def locate(self, folder: str) -> str:
         """The full path of a data folder."""

@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from runledger.plans import backfill, extracts
 from runledger.plans.ingest import IngestTarget, ingest_events, replay_events
 from runledger.queries import ingest, ingest_sql
 from runledger.sources.events import EventFormat, read_event_archive, read_events, stream_events
+from runledger.sources.sinks import BatchId
 from runledger.sources.tables import JOB_RUNS, RUN_EXPORTS, RUN_RECORDS, STATE_EVENTS, TRIGGER_RULES
 from runledger.storage.run_table import RunTable
 from runledger.streaming.ingest import start_ingest
@@ -194,6 +196,24 @@ def test_a_stream_resumes_after_a_crash_and_sees_new_records(spark, target, tmp_
     assert rows_of(spark.read.parquet(target.quarantine_path), "job_run_id") == [("early",), ("unknown",)]
 
 
+def test_a_running_stream_looks_runs_up_as_they_are_in_each_micro_batch(spark, target, tmp_path):
+    inbox, records_path = tmp_path / "events", tmp_path / "records"
+    inbox.mkdir()
+    read_records = partial(RUN_RECORDS.read, spark, str(records_path))
+    stream = stream_events(spark, str(inbox))
+    query = start_ingest(stream, read_records, target, str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    try:
+        for number, state in enumerate(["RUNNING", "FAILED"]):
+            write_rows([record(number, "a", "r1", state)], RUN_RECORDS.schema, records_path / f"{number}.parquet")
+            write_rows([event("a", "r1")], STATE_EVENTS.schema, tmp_path / "whole.parquet")
+            (tmp_path / "whole.parquet").rename(inbox / f"{number}.parquet")
+            while not target.table.has_merged(BatchId(query.id, number)):
+                query.processAllAvailable()
+            assert rows_of(target.table.read(), "job_state") == [(state,)]
+    finally:
+        query.stop()
+
+
 def test_json_lines_are_ingested_and_corrupt_ones_quarantined(spark, target, tmp_path):
     def line(run_id):
         detail = {"jobName": "a", "jobRunId": run_id}

@@ -15,6 +15,8 @@ from runledger.sources.sinks import BatchId, write_table
 from runledger.storage import keyed_table
 from runledger.storage.dated_run_table import DatedRunTable
 from runledger.storage.keyed_table import KeyedTable
+from runledger.storage.run_table import RunTable
+from runledger.storage.versions import VersionConflict
 from tests.support import frame, rows_of, run, runs_frame, utc
 
 SCHEMA = "key INT, value STRING"
@@ -100,13 +102,39 @@ def test_a_repeated_batch_is_skipped_but_another_writer_counts_for_itself(spark,
 
 
 def test_nothing_is_created_over_what_exists(spark, table, tmp_path):
-    with pytest.raises(FileExistsError):
+    with pytest.raises(VersionConflict):
         table.create_from(frame(spark, SCHEMA, []))
     with pytest.raises(PySparkException, match="already exists"):
         write_table(frame(spark, SCHEMA, []), str(tmp_path))
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_a_column_cannot_change_its_type(spark, table):
+    with pytest.raises(TypeError, match="value:int into value:string"):
+        table.merge(frame(spark, "key INT, value INT", [(1, 1)]))
+
+
+def test_an_upsert_that_another_overtakes_fails_instead_of_reusing_its_ids(spark, tmp_path):
+    slow, fast = RunTable(spark, str(tmp_path)), RunTable(spark, str(tmp_path))
+
+    def overtake(resolved):
+        fast.upsert(runs_frame(spark, [run("fast", "a")]))
+        return resolved
+
+    with pytest.raises(VersionConflict):
+        slow.upsert_and_log(runs_frame(spark, [run("slow", "a")]), previous=(), log=overtake)
+    assert rows_of(slow.read(), "job_run_id") == [("fast",)]
+
+
+def test_a_table_without_keys_keeps_every_row_through_tidying(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_REWRITE_SHARE", 100)
+    log = KeyedTable(spark, str(tmp_path), keys=[])
+    for _ in range(4):
+        log.merge(frame(spark, SCHEMA, [(1, "a")]))
+    assert rows_of(log.read()) == [(1, "a")] * 4
+
+
 def test_a_dated_table_moves_runs_and_rewrites_only_the_dates_touched(spark, tmp_path):
     days = [utc(f"2024-01-0{day} 23:00") for day in range(1, 5)]
     table = DatedRunTable(spark, str(tmp_path))
