@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from runledger.functions.numbers import floor_div
 from runledger.operators import ordered
 from runledger.operators.joins import SkewedRows, join_lookup
-from runledger.sources.scratch import materialize
+from runledger.sources.scratch import materialize, scratch_path
+from runledger.sources.sinks import write_table
 
 _WORD_BITS = 64
 
@@ -122,11 +123,8 @@ def descendant_counts(links: DataFrame) -> DataFrame:
     place = [floor_div(number, _WORD_BITS).alias("word"), (number % _WORD_BITS).cast("int").alias("bit")]
     origins = origins.select(F.col("parent").alias("node"), *place)
 
-    hops = 0
-    visits = origins.select("node", "word", F.expr("shiftleft(1L, bit)").alias("searches"), F.lit(hops).alias("hops"))
-    while not (frontier := visits.filter(F.col("hops") == hops)).isEmpty():
-        visits = materialize(visits.unionByName(_first_visits(frontier, edges, visits)))
-        hops += 1
+    starts = origins.select("node", "word", F.expr("shiftleft(1L, bit)").alias("searches"))
+    visits = _breadth_first(starts, SkewedRows.measure(edges, ["parent"]))
 
     arrivals = visits.filter(F.col("hops") > 0).groupBy("word", "searches", "hops").count()
     bits = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda bit: F.getbit("searches", bit) == 1)
@@ -135,9 +133,18 @@ def descendant_counts(links: DataFrame) -> DataFrame:
     return counts.join(origins, ["word", "bit"]).select("node", "hops", "descendants")
 
 
-def _first_visits(frontier: DataFrame, edges: DataFrame, visits: DataFrame) -> DataFrame:
-    """Take the frontier's searches one link further, and keep those that have not visited their new node yet."""
-    leaving = frontier.withColumnsRenamed({"node": "parent", "searches": "arriving"})
-    old_and_new = visits.unionByName(leaving.join(edges, "parent"), allowMissingColumns=True).groupBy("node", "word")
+def _breadth_first(starts: DataFrame, edges: SkewedRows) -> DataFrame:
+    """Which ``searches`` of each ``word`` first reach each ``node`` after how many ``hops``."""
+    spark = starts.sparkSession
+    path, schema = scratch_path(spark), starts.withColumn("hops", F.lit(0)).schema
     first_time = F.bit_or("arriving").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("searches"))))
-    return old_and_new.agg(first_time.alias("searches"), (F.max("hops") + 1).alias("hops")).filter("searches != 0")
+    reached, hops = starts, 0
+    while True:
+        write_table(reached, f"{path}/hops={hops}")
+        visits = spark.read.schema(schema).parquet(path)
+        frontier = visits.filter(F.col("hops") == hops)
+        if frontier.isEmpty():
+            return visits
+        arrivals = edges.join_many(frontier.withColumnsRenamed({"node": "parent", "searches": "arriving"}))
+        old_and_new = visits.unionByName(arrivals, allowMissingColumns=True).groupBy("node", "word")
+        reached, hops = old_and_new.agg(first_time.alias("searches")).filter(F.col("searches") != 0), hops + 1

@@ -98,6 +98,18 @@ class SkewedRows:
         hot = self.rows.filter(self.is_hot).join(F.broadcast(lookup.filter(self.is_hot)), self.keys, how)
         return self.rows.filter(~self.is_hot).join(lookup, self.keys, how).unionByName(hot)
 
+    def join_many(self, other: DataFrame) -> DataFrame:
+        """Inner join with any number of ``other`` rows per key.
+
+        The distinct rows of a hot key are salted over all tasks, and their partners copied to each.
+        """
+        if self.is_hot is None:
+            return self.rows.join(other, self.keys)
+        salts = F.when(self.is_hot, shuffle_partitions(other.sparkSession)).otherwise(1)
+        salted = self.rows.withColumn("_salt", F.pmod(F.xxhash64(*self.rows.columns), salts))
+        copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copied, [*self.keys, "_salt"]).drop("_salt")
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A many-to-one join that no hot key can unbalance. See :class:`SkewedRows`."""

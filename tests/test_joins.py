@@ -27,6 +27,13 @@ def test_a_lookup_with_hot_and_null_keys_is_whole_and_balanced(spark, facts, how
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
 
 
+def test_a_hot_key_with_many_partners_is_whole_and_balanced(spark, facts):
+    partners = spark.range(30).select((F.col("id") % 3).alias("key"), F.col("id").alias("partner"))
+    joined = joins.SkewedRows.measure(facts, ["key"]).join_many(partners)
+    assert rows_of(joined) == rows_of(facts.join(partners, "key"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < joined.count() / 2
+
+
 def test_a_key_filter_keeps_matching_rows_without_a_shuffle(spark, facts):
     kept = joins.key_filter(frame(spark, "key BIGINT", [(7,), (None,)]))(facts)
     assert "hashpartitioning" not in physical_plan(kept)
