@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -153,8 +154,10 @@ def _view(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a folder of input tables."""
-    _deliver(all_queries()[args.name](spark, args.data_dir), args.output)
+    """Run a named query over a folder of input tables. Those that have a window take it from the options."""
+    query = all_queries()[args.name]
+    options = {"window": _window(args)} if "window" in signature(query).parameters else {}
+    _deliver(query(spark, args.data_dir, **options), args.output)
 
 
 _COMMANDS = {
@@ -172,7 +175,7 @@ _COMMANDS = {
     "scheduled-reports": (_scheduled_reports, ("--table", "--firings", "--reports", "--days")),
     "monitor": (_monitor, ("view", "--input", "--path", "--interval")),
     "view": (_view, ("view", "--path", "--output")),
-    "query": (_query, ("name", "--data-dir", "--output")),
+    "query": (_query, ("name", "--data-dir", "--as-of", "--days", "--output")),
 }
 
 

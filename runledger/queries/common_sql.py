@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that several statements share. They expect the connection's time zone to be UTC."""
 
+from runledger.vocabulary import EVENT_DETAIL_TYPE, EVENT_SOURCE
+
 NOW = "TIMESTAMPTZ '2024-01-31 07:00:00+00'"
 CUTOFF = "TIMESTAMPTZ '2024-01-24 07:00:00+00'"
 OPEN = "('STARTING', 'WAITING', 'RUNNING', 'STOPPING')"
@@ -20,7 +22,7 @@ LAST_RUN = """first(job_state ORDER BY started_on DESC, job_run_id DESC) AS last
 LAST_ERROR = "first(error_message ORDER BY started_on DESC, job_run_id DESC) AS last_error_message"
 
 EVENTS = "(SELECT * EXCLUDE (detail), detail.job_name, detail.job_run_id, detail.state FROM state_events)"
-IS_STATE_CHANGE = "coalesce(source = 'aws.glue' AND detail_type = 'Glue Job State Change', false)"
+IS_STATE_CHANGE = f"coalesce(source = '{EVENT_SOURCE}' AND detail_type = '{EVENT_DETAIL_TYPE}', false)"
 HAS_KEYS = "coalesce(job_name <> '' AND job_run_id <> '', false)"
 ACCEPTED_EVENTS = f"(FROM {EVENTS} WHERE {IS_STATE_CHANGE} AND {HAS_KEYS})"
 RECENT_RUNS = f"(FROM job_runs WHERE started_on >= {CUTOFF})"

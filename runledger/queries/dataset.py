@@ -1,6 +1,6 @@
 """The period that the queries look at, and their access to a folder of input tables."""
 
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,11 @@ from runledger.plans.ingest import IngestTarget
 from runledger.sources.events import read_events, stream_events
 from runledger.sources.scratch import shared_folder
 from runledger.sources.tables import JOB_RUNS, STATE_EVENTS
-from runledger.storage.run_table import RunTable
+from runledger.storage.run_table import RunTable, read_runs
 
-# The queries use a fixed present so that their results can be reproduced.
+# Unless given another window, the queries use a fixed present, so that their results can be reproduced.
 AS_OF = datetime(2024, 1, 31, 7, tzinfo=timezone.utc)
 WINDOW = ReportWindow(AS_OF)
-FIRST_REPORT_DATE = date(2024, 1, 1)
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +28,14 @@ def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_events(spark, STATE_EVENTS.path_in(data_dir))
 
 
-def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All runs, from a run table or a plain Parquet copy of one."""
+    return read_runs(spark, JOB_RUNS.path_in(data_dir))
+
+
+def recent_runs(spark: SparkSession, data_dir: str, window: ReportWindow) -> DataFrame:
     """The stored runs in the report window."""
-    return trailing_window(JOB_RUNS.load(spark, data_dir), WINDOW)
+    return trailing_window(stored_runs(spark, data_dir), window)
 
 
 def workspace(spark: SparkSession, purpose: str) -> str:
@@ -48,5 +52,5 @@ def new_target(spark: SparkSession, mapping: FieldMapping = RUN_FIELDS) -> Inges
 def copied_target(spark: SparkSession, data_dir: str, mapping: FieldMapping = RUN_FIELDS) -> IngestTarget:
     """A place to ingest into, whose run table starts as a copy of the stored runs."""
     target = new_target(spark, mapping)
-    target.table.create_from(JOB_RUNS.load(spark, data_dir))
+    target.table.create_from(stored_runs(spark, data_dir))
     return target

@@ -9,23 +9,23 @@ from runledger.operators import upsert
 from runledger.operators.constraints import is_accepted
 from runledger.operators.mapping import RUN_FIELDS, RUN_ID, TEXT, WHOLE, Field
 from runledger.plans import backfill, ingest
-from runledger.queries.dataset import AS_OF, copied_target, event_stream, events, new_target, workspace
+from runledger.queries.dataset import AS_OF, copied_target, event_stream, events, new_target, stored_runs, workspace
 from runledger.sources.scratch import materialize
-from runledger.sources.tables import JOB_RUNS, RUN_EXPORTS, RUN_RECORDS
+from runledger.sources.tables import RUN_EXPORTS, RUN_RECORDS
 from runledger.storage.dated_run_table import DatedRunTable
 from runledger.streaming.ingest import start_ingest
 
 
 def run_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored runs, read with the declared schema."""
-    return JOB_RUNS.load(spark, data_dir)
+    return stored_runs(spark, data_dir)
 
 
 def ensure_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the run table, fill it with the stored runs, and ask for it again, which must change nothing."""
     table = new_target(spark).table
     table.ensure()
-    table.merge(JOB_RUNS.load(spark, data_dir))
+    table.merge(stored_runs(spark, data_dir))
     table.ensure()
     return table.read()
 
@@ -80,7 +80,7 @@ def stamp_recorded_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_run_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every run that has a record: the stored one, or else a new one."""
-    stored = JOB_RUNS.load(spark, data_dir).select("id", RUN_ID)
+    stored = stored_runs(spark, data_dir).select("id", RUN_ID)
     known = RUN_RECORDS.load(spark, data_dir).select(RUN_ID).dropna().distinct()
     resolved = upsert.resolve_updates(stored, known, stored.agg(F.max("id")).scalar())
     return resolved.select("id", RUN_ID, F.col("previous").isNull().alias("is_new"))
@@ -104,7 +104,7 @@ def upsert_run_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_partitioned_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the runs in folders by start date and upsert the current records. Returns where each run ends up."""
     table = DatedRunTable(spark, workspace(spark, "dated-runs"))
-    table.create_from(JOB_RUNS.load(spark, data_dir))
+    table.create_from(stored_runs(spark, data_dir))
     accepted = backfill.checked_current_records(RUN_RECORDS.load(spark, data_dir)).filter(is_accepted())
     moves = table.upsert(materialize(upsert.stamp_recorded_at(accepted, AS_OF)))
     runs = table.read().join(moves, RUN_ID, "left").fillna(False, ["moved", "inserted"])

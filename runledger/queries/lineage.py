@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.analytics import lineage
+from runledger.operators.metrics import ReportWindow
 from runledger.queries.dataset import WINDOW
 from runledger.sources.tables import RUN_RECORDS
 
@@ -12,9 +13,9 @@ def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.retry_chains(RUN_RECORDS.load(spark, data_dir))
 
 
-def retry_adjusted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_adjusted_metrics(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """The report with a run and all its retries counted as one piece of work."""
-    return lineage.retry_adjusted_metrics(RUN_RECORDS.load(spark, data_dir), WINDOW)
+    return lineage.retry_adjusted_metrics(RUN_RECORDS.load(spark, data_dir), window)
 
 
 def workflow_executions(spark: SparkSession, data_dir: str) -> DataFrame:

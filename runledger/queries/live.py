@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.queries.dataset import AS_OF, event_stream, workspace
+from runledger.operators.metrics import ReportWindow
+from runledger.queries.dataset import WINDOW, event_stream, workspace
 from runledger.sources.tables import RUN_RECORDS
 from runledger.streaming.events import CleanEventLog, HourlyStateCounts
 from runledger.streaming.failures import FailureBursts, FailureRateAlerts
@@ -10,10 +11,10 @@ from runledger.streaming.metrics import LiveJobMetrics
 from runledger.streaming.runs import ActiveRuns, RunLifecycles
 
 
-def stream_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_job_metrics(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """The per-job metrics from a stream of run records, counting each run once."""
     records = RUN_RECORDS.stream(spark, RUN_RECORDS.path_in(data_dir))
-    return LiveJobMetrics(spark, workspace(spark, "live-metrics"), AS_OF).catch_up(records)
+    return LiveJobMetrics(spark, workspace(spark, "live-metrics"), window.as_of, window.days).catch_up(records)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,60 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.analytics import capacity, durations, sketches
-from runledger.queries.dataset import AS_OF, recent_runs
-from runledger.sources.tables import JOB_RUNS
+from runledger.operators.metrics import ReportWindow
+from runledger.queries.dataset import WINDOW, recent_runs, stored_runs
 
 
-def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_percentiles(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Exact duration percentiles per job in the report window."""
-    return durations.duration_percentiles(recent_runs(spark, data_dir))
+    return durations.duration_percentiles(recent_runs(spark, data_dir, window))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate duration quantiles over all jobs, for every report date."""
-    return sketches.approx_duration_quantiles(JOB_RUNS.load(spark, data_dir))
+    return sketches.approx_duration_quantiles(stored_runs(spark, data_dir))
 
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful runs far slower or faster than is usual for their job."""
-    return durations.duration_outliers(JOB_RUNS.load(spark, data_dir))
+    return durations.duration_outliers(stored_runs(spark, data_dir))
 
 
 def slow_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that took more than twice as long as their job's recent runs."""
-    return durations.slow_run_alerts(JOB_RUNS.load(spark, data_dir))
+    return durations.slow_run_alerts(stored_runs(spark, data_dir))
 
 
-def duration_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_trends(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """How many seconds each job gains per day."""
-    return durations.duration_trends(JOB_RUNS.load(spark, data_dir), AS_OF)
+    return durations.duration_trends(stored_runs(spark, data_dir), window.as_of)
 
 
 def duration_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run at which each job's typical duration shifted most."""
-    return durations.duration_change_points(JOB_RUNS.load(spark, data_dir))
+    return durations.duration_change_points(stored_runs(spark, data_dir))
 
 
 def capacity_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity used, and spent on failures, by job and day with subtotals."""
-    return capacity.capacity_usage_rollup(JOB_RUNS.load(spark, data_dir))
+    return capacity.capacity_usage_rollup(stored_runs(spark, data_dir))
 
 
-def costliest_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def costliest_jobs(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """All jobs ranked by the capacity that they used in the report window."""
-    return capacity.costliest_jobs(recent_runs(spark, data_dir))
+    return capacity.costliest_jobs(recent_runs(spark, data_dir, window))
 
 
 def hourly_capacity_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load on the shared capacity, hour by hour."""
-    return capacity.hourly_capacity_load(JOB_RUNS.load(spark, data_dir))
+    return capacity.hourly_capacity_load(stored_runs(spark, data_dir))
 
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's peak of simultaneous runs and of capacity held."""
-    return capacity.peak_concurrency(JOB_RUNS.load(spark, data_dir))
+    return capacity.peak_concurrency(stored_runs(spark, data_dir))
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that began while other runs of the same job were still going."""
-    return capacity.overlapping_runs(JOB_RUNS.load(spark, data_dir))
+    return capacity.overlapping_runs(stored_runs(spark, data_dir))

@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.analytics import failures, health, quality, sketches
+from runledger.operators.metrics import ReportWindow
 from runledger.plans.extracts import write_state_history
-from runledger.queries.dataset import AS_OF, WINDOW, workspace
-from runledger.sources.tables import JOB_RUNS, RUN_RECORDS
+from runledger.queries.dataset import WINDOW, stored_runs, workspace
+from runledger.sources.tables import RUN_RECORDS
 
 
 def reconcile_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that are missing, orphaned or stale compared with the job service's records."""
-    return quality.reconcile(JOB_RUNS.load(spark, data_dir), RUN_RECORDS.load(spark, data_dir))
+    return quality.reconcile(stored_runs(spark, data_dir), RUN_RECORDS.load(spark, data_dir))
 
 
-def run_table_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_table_quality(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Each job's stored runs with gaps or contradictions."""
-    return quality.run_table_quality(JOB_RUNS.load(spark, data_dir), AS_OF)
+    return quality.run_table_quality(stored_runs(spark, data_dir), window.as_of)
 
 
 def recording_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the run table lags behind the runs' ends, day by day."""
-    return quality.recording_lag(JOB_RUNS.load(spark, data_dir))
+    return quality.recording_lag(stored_runs(spark, data_dir))
 
 
 def run_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,41 +29,41 @@ def run_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_state_history(RUN_RECORDS.load(spark, data_dir), workspace(spark, "history"))
 
 
-def job_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_status_board(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """How every known job last ended and when it last succeeded."""
-    return health.job_status_board(JOB_RUNS.load(spark, data_dir), WINDOW)
+    return health.job_status_board(stored_runs(spark, data_dir), window)
 
 
-def stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_runs(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Runs still open past their time limit: hung ones, and rows that missed their last event."""
-    return health.stuck_runs(JOB_RUNS.load(spark, data_dir), RUN_RECORDS.load(spark, data_dir), AS_OF)
+    return health.stuck_runs(stored_runs(spark, data_dir), RUN_RECORDS.load(spark, data_dir), window.as_of)
 
 
-def overdue_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_jobs(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Jobs that have gone silent."""
-    return health.overdue_jobs(JOB_RUNS.load(spark, data_dir), AS_OF)
+    return health.overdue_jobs(stored_runs(spark, data_dir), window.as_of)
 
 
 def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's consecutive failures as incidents, with the time to recovery."""
-    return failures.failure_incidents(JOB_RUNS.load(spark, data_dir))
+    return failures.failure_incidents(stored_runs(spark, data_dir))
 
 
 def flaky_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each job flips between success and failure."""
-    return failures.flaky_jobs(JOB_RUNS.load(spark, data_dir))
+    return failures.flaky_jobs(stored_runs(spark, data_dir))
 
 
-def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_signatures(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Failures grouped by their error without its numbers, marking the errors that are new this week."""
-    return failures.error_signatures(JOB_RUNS.load(spark, data_dir), WINDOW)
+    return failures.error_signatures(stored_runs(spark, data_dir), window)
 
 
 def shared_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which many jobs failed together."""
-    return failures.shared_outages(JOB_RUNS.load(spark, data_dir))
+    return failures.shared_outages(stored_runs(spark, data_dir))
 
 
 def approx_frequent_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error messages that make up a large share of all failures."""
-    return sketches.frequent_errors(JOB_RUNS.load(spark, data_dir))
+    return sketches.frequent_errors(stored_runs(spark, data_dir))

@@ -1,5 +1,7 @@
 """The daily report: its figures one by one, its published outputs, and its history."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,110 +12,111 @@ from runledger.operators import digest, metrics
 from runledger.operators.metrics import ReportWindow
 from runledger.plans import report
 from runledger.plans.report_csv import read_csv_records, read_report_csv, write_report_csv
-from runledger.queries.dataset import AS_OF, FIRST_REPORT_DATE, WINDOW, copied_target, events, recent_runs, workspace
+from runledger.queries.dataset import WINDOW, copied_target, events, recent_runs, stored_runs, workspace
 from runledger.sources.scratch import materialize
-from runledger.sources.tables import JOB_RUNS, REPORT_FIRINGS, RUN_RECORDS
+from runledger.sources.tables import REPORT_FIRINGS, RUN_RECORDS
 
 
 def job_metrics(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Which jobs failed most in the window, and how did each last end?"""
-    return metrics.job_metrics(JOB_RUNS.load(spark, data_dir), window).orderBy("job_rank")
+    return metrics.job_metrics(stored_runs(spark, data_dir), window).orderBy("job_rank")
 
 
-def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_window(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """The runs that the report covers."""
-    return recent_runs(spark, data_dir)
+    return recent_runs(spark, data_dir, window)
 
 
-def report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_columns(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Each job's eight report columns, in the order of the CSV file."""
-    return metrics.summarize_jobs(recent_runs(spark, data_dir))
+    return metrics.summarize_jobs(recent_runs(spark, data_dir, window))
 
 
-def runs_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def runs_per_job(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Each job's runs in the window, of any state."""
-    return report_columns(spark, data_dir).select("job_name", "total_runs")
+    return report_columns(spark, data_dir, window).select("job_name", "total_runs")
 
 
-def successes_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def successes_per_job(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Each job's successes in the window."""
-    return report_columns(spark, data_dir).select("job_name", "success_count")
+    return report_columns(spark, data_dir, window).select("job_name", "success_count")
 
 
-def failures_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def failures_per_job(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Each job's failures in the window."""
-    return report_columns(spark, data_dir).select("job_name", "failure_count")
+    return report_columns(spark, data_dir, window).select("job_name", "failure_count")
 
 
-def mean_duration_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_duration_per_job(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Each job's mean duration in the window, exact to two places."""
-    return report_columns(spark, data_dir).select("job_name", "avg_execution_time_seconds")
+    return report_columns(spark, data_dir, window).select("job_name", "avg_execution_time_seconds")
 
 
-def latest_run_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_run_per_job(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """How each job's latest run in the window stands."""
-    return metrics.latest_run_per_job(recent_runs(spark, data_dir))
+    return metrics.latest_run_per_job(recent_runs(spark, data_dir, window))
 
 
-def attach_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_latest_run(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Every run in the window, beside the latest run of its job."""
-    return metrics.attach_latest_run(recent_runs(spark, data_dir))
+    return metrics.attach_latest_run(recent_runs(spark, data_dir, window))
 
 
-def last_failure_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_failure_per_job(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Each job's latest failure in the window, even if a later run hides it from the report."""
-    return metrics.last_failure_per_job(recent_runs(spark, data_dir))
+    return metrics.last_failure_per_job(recent_runs(spark, data_dir, window))
 
 
-def rank_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_jobs(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Each job's place by failures, then runs, then name."""
-    return metrics.rank_jobs(report_columns(spark, data_dir).select("job_name", "failure_count", "total_runs"))
+    return metrics.rank_jobs(report_columns(spark, data_dir, window).select("job_name", "failure_count", "total_runs"))
 
 
-def top_failed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_failed_jobs(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """The five jobs at the head of the ranking."""
-    return metrics.top_failed_jobs(report_columns(spark, data_dir))
+    return metrics.top_failed_jobs(report_columns(spark, data_dir, window))
 
 
 def recently_recorded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most recently written runs."""
-    return metrics.recently_recorded(JOB_RUNS.load(spark, data_dir))
+    return metrics.recently_recorded(stored_runs(spark, data_dir))
 
 
-def overall_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_totals(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Runs, successes and failures of all jobs together."""
-    return digest.overall_summary(report_columns(spark, data_dir)).select("all_runs", "all_successes", "all_failures")
+    summary = digest.overall_summary(report_columns(spark, data_dir, window))
+    return summary.select("all_runs", "all_successes", "all_failures")
 
 
-def overall_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_success_rate(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Successes as a percentage of all runs in the window."""
-    return digest.overall_summary(report_columns(spark, data_dir)).select("success_rate")
+    return digest.overall_summary(report_columns(spark, data_dir, window)).select("success_rate")
 
 
-def distinct_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_jobs(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """The number of jobs with a run in the window."""
-    return digest.overall_summary(report_columns(spark, data_dir)).select("distinct_jobs")
+    return digest.overall_summary(report_columns(spark, data_dir, window)).select("distinct_jobs")
 
 
-def report_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_digest(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """The digest as it would be published, without writing anything."""
-    return digest.report_digest(materialize(report_columns(spark, data_dir)), WINDOW.report_date)
+    return digest.report_digest(materialize(report_columns(spark, data_dir, window)), window.report_date)
 
 
 def format_run_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored run's start, written as the CSV file writes times."""
-    return JOB_RUNS.load(spark, data_dir).select("job_run_id", format_time("started_on").alias("started_on_text"))
+    return stored_runs(spark, data_dir).select("job_run_id", format_time("started_on").alias("started_on_text"))
 
 
-def format_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_success_rate(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Each job's success rate, written as the digest writes rates."""
-    rate = percentage(F.col("success_count"), F.col("total_runs"))
-    return report_columns(spark, data_dir).select("job_name", format_percentage(rate).alias("success_rate_text"))
+    rate = format_percentage(percentage(F.col("success_count"), F.col("total_runs")))
+    return report_columns(spark, data_dir, window).select("job_name", rate.alias("success_rate_text"))
 
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file name and title for each date whose report is the first to cover some stored run."""
-    dates = JOB_RUNS.load(spark, data_dir).select(next_report_date("started_on").alias("report_date"))
+    dates = stored_runs(spark, data_dir).select(next_report_date("started_on").alias("report_date"))
     return dates.dropna().distinct().select("report_date", *digest.report_labels(F.col("report_date")))
 
 
@@ -122,60 +125,64 @@ def daily_report(spark: SparkSession, data_dir: str, window: ReportWindow = WIND
     return _published(spark, data_dir, window).read(report.DIGESTS)
 
 
-def publish_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_daily_report(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Publish the daily report, and return all jobs' metrics as published."""
-    return _published(spark, data_dir, WINDOW).read(report.METRICS)
+    return _published(spark, data_dir, window).read(report.METRICS)
 
 
-def daily_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_report_csv(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Write the report's CSV file, and return its records as text."""
-    return read_csv_records(spark, _exported(spark, data_dir))
+    return read_csv_records(spark, _exported(spark, data_dir, window))
 
 
-def metrics_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_csv_export(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Write the report's CSV file, and return the metrics that a CSV parser gets from it."""
-    return read_report_csv(spark, _exported(spark, data_dir))
+    return read_report_csv(spark, _exported(spark, data_dir, window))
 
 
-def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_then_report(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Bring a copy of the stored runs up to date from the events, publish its report, and return the metrics."""
     folder, records = _new_folder(spark), RUN_RECORDS.load(spark, data_dir)
-    report.ingest_then_report(events(spark, data_dir), records, copied_target(spark, data_dir), WINDOW, folder)
+    report.ingest_then_report(events(spark, data_dir), records, copied_target(spark, data_dir), window, folder)
     return folder.read(report.METRICS).drop("report_date")
 
 
 def scheduled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off every call of the report schedule, and return the digest that stands for each date."""
     folder = _new_folder(spark)
-    report.publish_scheduled_reports(JOB_RUNS.load(spark, data_dir), REPORT_FIRINGS.load(spark, data_dir), folder)
+    report.publish_scheduled_reports(stored_runs(spark, data_dir), REPORT_FIRINGS.load(spark, data_dir), folder)
     return folder.read(report.FIRING_DIGESTS)
 
 
 def rolling_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the metrics of every report date in one job, and return them."""
     folder = _new_folder(spark)
-    report.publish_rolling_metrics(JOB_RUNS.load(spark, data_dir), folder)
+    report.publish_rolling_metrics(stored_runs(spark, data_dir), folder)
     return folder.read(report.METRICS)
 
 
-def reports_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each morning's counts from what was known then, and the runs whose state has changed since."""
-    return history.reports_as_known(RUN_RECORDS.load(spark, data_dir), FIRST_REPORT_DATE, WINDOW.report_date)
+def reports_as_known(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
+    """Each morning's counts of the past month from what was known then, and the runs whose state has changed since."""
+    return history.reports_as_known(RUN_RECORDS.load(spark, data_dir), *_past_month(window))
 
 
-def multi_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_window_metrics(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """The report's figures over one, seven and thirty days, per job and overall."""
-    return trends.multi_window_metrics(JOB_RUNS.load(spark, data_dir), AS_OF)
+    return trends.multi_window_metrics(stored_runs(spark, data_dir), window.as_of)
 
 
-def week_over_week_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_over_week_changes(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Which jobs got worse, improved, appeared or vanished since last week."""
-    return trends.week_over_week_changes(JOB_RUNS.load(spark, data_dir), WINDOW)
+    return trends.week_over_week_changes(stored_runs(spark, data_dir), window)
+
+
+def chronic_top_failures(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
+    """The jobs that turned up in the report's top five in the past month, and for how long."""
+    return trends.chronic_top_failures(stored_runs(spark, data_dir), *_past_month(window))
 
 
-def chronic_top_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs that keep turning up in the report's top five."""
-    return trends.chronic_top_failures(JOB_RUNS.load(spark, data_dir), FIRST_REPORT_DATE, WINDOW.report_date)
+def _past_month(window: ReportWindow) -> tuple[date, date]:
+    return window.report_date - timedelta(days=30), window.report_date
 
 
 def _new_folder(spark: SparkSession) -> report.ReportFolder:
@@ -184,11 +191,11 @@ def _new_folder(spark: SparkSession) -> report.ReportFolder:
 
 def _published(spark: SparkSession, data_dir: str, window: ReportWindow) -> report.ReportFolder:
     folder = _new_folder(spark)
-    report.publish_daily_report(JOB_RUNS.load(spark, data_dir), window, folder)
+    report.publish_daily_report(stored_runs(spark, data_dir), window, folder)
     return folder
 
 
-def _exported(spark: SparkSession, data_dir: str) -> str:
-    path = _new_folder(spark).csv_path(WINDOW.report_date)
-    write_report_csv(materialize(report_columns(spark, data_dir)), path)
+def _exported(spark: SparkSession, data_dir: str, window: ReportWindow) -> str:
+    path = _new_folder(spark).csv_path(window.report_date)
+    write_report_csv(materialize(report_columns(spark, data_dir, window)), path)
     return path

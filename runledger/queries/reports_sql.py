@@ -13,10 +13,11 @@ from runledger.queries.common_sql import (
     current,
     upserted,
 )
+from runledger.vocabulary import REPORT_FILE_PREFIX
 
 _WEEK = "INTERVAL 168 HOURS"
 _MORNINGS = f"(SELECT unnest(generate_series(TIMESTAMPTZ '2024-01-01 07:00:00+00', {NOW}, INTERVAL 24 HOURS)) AS due)"
-_LABELS = "'glue_job_report_' || report_date || '.csv' AS csv_name, 'Job run report for ' || report_date AS title"
+_LABELS = f"'{REPORT_FILE_PREFIX}' || report_date || '.csv' AS csv_name, 'Job run report for ' || report_date AS title"
 
 
 def _ranked(runs: str) -> str:

@@ -70,8 +70,13 @@ def test_report_history_from_a_plain_copy_of_the_table(spark, tmp_path, command)
     assert spark.read.parquet(f"{tmp_path}/reports/firing_digests").count() == 1
 
 
-def test_live_views_and_queries(spark, tmp_path, command):
+def test_a_live_view_is_kept_and_shown(command):
     command("monitor active-runs --input {0}/state_events.parquet --path {0}/active")
     assert "unknown" in command("view active-runs --path {0}/active")
-    command("query distinct_jobs --data-dir {0} --output {0}/answer")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(1,)]
+
+
+@pytest.mark.parametrize(("days", "jobs"), [(1, 0), (5, 1)])
+def test_a_query_reads_a_live_run_table_through_the_window_given(spark, tmp_path, command, days, jobs):
+    command("import-runs --input {0}/job_runs.parquet --table {0}/live/job_runs.parquet")
+    command(f"query distinct_jobs --data-dir {{0}}/live --as-of 2024-02-03 --days {days} --output {{0}}/answer")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(jobs,)]
