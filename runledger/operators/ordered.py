@@ -185,7 +185,7 @@ def _cut_points(sort_keys: DataFrame, row_count: int) -> tuple[str, list[int]]:
     """Evenly spaced sort keys within the groups that are larger than a slice, as JSON, and the group of each."""
     slices = min(max(2 * shuffle_partitions(sort_keys.sparkSession), MIN_SLICES), MAX_SLICES)
     sample_size = slices * _SAMPLES_PER_SLICE
-    sample = sort_keys.sample(fraction=sample_size / max(row_count, sample_size), seed=0)
+    sample = sort_keys.sample(fraction=sample_size / max(row_count, sample_size), seed=0).limit(2 * sample_size)
 
     def ends_a_slice(key: Column, index: Column) -> Column:
         slice_start = F.get("sample", index - _SAMPLES_PER_SLICE)
