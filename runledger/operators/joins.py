@@ -12,6 +12,8 @@ from runledger.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_HOT_KEYS = 8192
+# One task is done with this many rows sooner than their hot keys could be found.
+MIN_ROWS_TO_BALANCE = 4000
 _ROW_OVERHEAD_BYTES = 32
 _SAMPLES_PER_HOT_KEY = 64
 
@@ -76,13 +78,12 @@ class SkewedRows:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "SkewedRows":
         """Count ``rows``, and pick the hot keys from a sample of bounded size. The pick affects only speed."""
         count = rows.count()
-        limit = min(shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-        sample_size = limit * _SAMPLES_PER_HOT_KEY
-        if count <= _SAMPLES_PER_HOT_KEY:
+        if count < MIN_ROWS_TO_BALANCE:
             return cls(rows, list(keys), count, None)
 
+        limit = min(shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
         key_hash = F.xxhash64(*keys)
-        sample = rows.select(*keys).sample(fraction=min(sample_size / count, 1.0), seed=0)
+        sample = rows.select(*keys).sample(fraction=min(limit * _SAMPLES_PER_HOT_KEY / count, 1.0), seed=0)
         hits = sample.groupBy(key_hash).count().filter(F.col("count") > _SAMPLES_PER_HOT_KEY)
         hashes = [row[0] for row in hits.orderBy(F.desc("count")).head(limit)]
         return cls(rows, list(keys), count, key_hash.isin(hashes) if hashes else None)

@@ -4,10 +4,12 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
+from runledger.operators import joins
 from runledger.session import build_session, preferring
 from runledger.sources.tables import ALL_TABLES
 from tests.awkward import awkward_tables
@@ -24,12 +26,14 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.ui.retainedExecutions": "10",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    # Test tables are far smaller than those that need help with hot keys, so let them ask for it too.
+    with patch.object(joins, "MIN_ROWS_TO_BALANCE", 64):
+        yield session
     session.stop()
 
 
