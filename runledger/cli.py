@@ -1,6 +1,6 @@
 """Keep and report on a table of ETL job runs."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from inspect import signature
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.operators.events import JOB_STATE_CHANGES, EventPattern
 from runledger.operators.metrics import ReportWindow
 from runledger.plans import backfill, extracts, ingest, report
-from runledger.queries.catalog import all_queries
+from runledger.queries.catalog import all_queries, describe_queries
 from runledger.session import build_session
 from runledger.sources.events import EventFormat, read_events, stream_events
 from runledger.sources.sinks import write_table
@@ -56,7 +56,7 @@ _OPTIONS = {
     "--data-dir": {"required": True, "help": "a folder with all input tables"},
     "--output": {"help": "an unused path for the whole result (default: show its first rows)"},
     "view": {"choices": _MONITORS, "help": "job-metrics reads run records, all others read events"},
-    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries listed below"},
 }
 _TARGET = ("--table", "--quarantine", "--write-time")
 _INGEST = ("--events", "--format", "--sources", "--detail-types", "--records", *_TARGET)
@@ -189,6 +189,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.choices["query"].epilog = describe_queries()
+    commands.choices["query"].formatter_class = RawDescriptionHelpFormatter
     args = parser.parse_args(argv)
     args.run(SparkSession.getActiveSession() or build_session(), args)
 

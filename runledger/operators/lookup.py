@@ -52,17 +52,15 @@ def rejected_events(events: DataFrame, lookups: DataFrame, pattern: EventPattern
     Events of other kinds are somebody else's and are not listed.
     """
     corrupt = F.col("corrupt_line").isNotNull() if "corrupt_line" in events.columns else F.lit(False)
-    malformed = events.filter(corrupt | (pattern.matches() & ~has_run_keys()))
-    malformed = malformed.withColumn("reason", F.when(corrupt, Outcome.CORRUPT).otherwise(Outcome.INVALID))
-
-    outcome = F.col("outcome")
-    failures = lookups.filter(outcome != Outcome.WRITTEN).select(*RUN_KEYS, outcome.alias("reason"), "violations")
-    accepted = accepted_events(events, pattern)
+    meant = events.filter(corrupt | pattern.matches())
+    failures = lookups.filter(F.col("outcome") != Outcome.WRITTEN).drop("run")
     if fits_broadcast(failures):
-        unanswered = accepted.join(F.broadcast(failures), list(RUN_KEYS))
+        answered = meant.join(F.broadcast(failures), list(RUN_KEYS), "left")
     else:
-        unanswered = join_lookup(accepted, failures, RUN_KEYS)
-    return malformed.unionByName(unanswered, allowMissingColumns=True)
+        answered = join_lookup(meant, failures, RUN_KEYS, "left")
+
+    reason = F.when(corrupt, Outcome.CORRUPT).when(~has_run_keys(), Outcome.INVALID).otherwise(F.col("outcome"))
+    return answered.filter(reason.isNotNull()).select(*events.columns, reason.alias("reason"), "violations")
 
 
 def audit_events(
@@ -70,13 +68,10 @@ def audit_events(
 ) -> DataFrame:
     """Every delivery as JSON, with its outcome and the state that it wrote."""
     answers = _checked_records(records, mapping).select(RUN_ID, "record_job_name", "violations", "run.job_state")
-    looked_up = join_lookup(accepted_events(events, pattern), answers, [RUN_ID], "left")
-    turned_away = events.filter(~(pattern.matches() & has_run_keys()))
-
     outcome = F.when(~pattern.matches(), Outcome.FILTERED).when(~has_run_keys(), Outcome.INVALID)
     outcome = outcome.otherwise(_lookup_outcome())
     layout = EXACT_JSON_TIMES | {"ignoreNullFields": "false"}
-    return looked_up.unionByName(turned_away, allowMissingColumns=True).select(
+    return join_lookup(events, answers, [RUN_ID], "left").select(
         "event_id",
         "received_at",
         *RUN_KEYS,

@@ -20,3 +20,8 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """One line for each query: its name, and what it is for."""
+    return "\n".join(f"{name:28}{query.__doc__}" for name, query in all_queries().items())

@@ -69,7 +69,8 @@ def parse_event_lines(lines: DataFrame, strict_keys: bool = False) -> DataFrame:
 
     line, event = F.col("value"), F.col("event")
     schema = _JSON_SCHEMA.format(key_type="VARIANT" if strict_keys else "STRING")
-    parsed = lines.filter(F.trim(line) != "").withColumn("event", parse_object(line, schema))
+    # A later filter would be pushed through a plain projection, and parse the line anew for each field it tests.
+    parsed = lines.filter(F.trim(line) != "").withColumn("event", F.explode(F.array(parse_object(line, schema))))
     return parsed.select(
         event["id"].alias("event_id"),
         parse_iso_time(event["time"]).alias("event_time"),

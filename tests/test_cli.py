@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from runledger.cli import main
+from runledger.queries.catalog import all_queries
 from runledger.sources.tables import JOB_RUNS, REPORT_FIRINGS, RUN_EXPORTS, RUN_RECORDS, STATE_EVENTS
 from runledger.storage.run_table import read_runs
 from tests.support import NOON, event, record, rows_of, run, write_rows
@@ -70,6 +71,13 @@ def test_report_history_from_a_plain_copy_of_the_table(spark, tmp_path, command)
     assert spark.read.parquet(f"{tmp_path}/reports/firing_digests").count() == 1
 
 
+def test_the_help_says_what_every_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(name in printed and query.__doc__ in printed for name, query in all_queries().items())
+
+
 def test_a_live_view_is_kept_and_shown(command):
     command("monitor active-runs --input {0}/state_events.parquet --path {0}/active")
     assert "unknown" in command("view active-runs --path {0}/active")

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from runledger.operators.events import accepted_events
 from runledger.operators.metrics import summarize_jobs, trailing_window
 from runledger.queries import events, fields, performance, reliability, reports
 from runledger.queries.dataset import WINDOW, copied_target
+from runledger.sources.events import EventFormat, read_events
 from tests.support import physical_plan, run, runs_frame
 
 
@@ -45,6 +47,11 @@ def test_an_export_is_parsed_once(spark, sample_dir, query):
     assert physical_plan(query(spark, sample_dir)).count("from_json(") == 1
 
 
+def test_an_event_line_is_parsed_once_however_it_is_filtered(spark, tmp_path):
+    accepted = accepted_events(read_events(spark, str(tmp_path), EventFormat.JSON))
+    assert physical_plan(accepted).count("from_json(") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
