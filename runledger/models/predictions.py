@@ -24,6 +24,7 @@ from runledger.operators.joins import broadcast_if_small
 from runledger.sources.scratch import materialize
 
 _FEATURES = "inputs"
+# Failures across all jobs in the last half hour hint at a shared outage.
 _SLOT = 5 * MINUTE
 _RECENT_SLOTS = 6
 
@@ -36,6 +37,7 @@ def failure_features(runs: DataFrame, cutoff: datetime) -> DataFrame:
 
     failures, idle = F.col("past_sum"), F.log1p("idle_seconds")
     inputs = {
+        # A job without history starts at odds of one to six.
         "log_odds": F.log((failures + 0.5) / (F.col("past_runs") - failures + 3)),
         "experience": F.log1p("past_runs"),
         "recent_share": F.col("recent_mean"),

@@ -45,13 +45,14 @@ class LiveJobMetrics(Monitor):
 
     def _store(self, changes: DataFrame, batch: BatchId) -> None:
         cutoff = F.timestamp_micros(F.lit(changes.select(F.unix_micros("cutoff")).first()[0]))
-        counts = F.col("job_name").isNotNull() & (F.col("started_on") >= cutoff)
-        entering = changes.filter(counts).select(*_RUN_COLUMNS)
+        is_counted = F.col("job_name").isNotNull() & (F.col("started_on") >= cutoff)
+        entering = changes.filter(is_counted).select(*_RUN_COLUMNS)
         self._runs.create_if_absent(entering.schema)
         stored = self._runs.read()
-        replaced = self._runs.read(around=changes).join(changes, RUN_ID, "left_semi").filter(counts)
+        replaced = self._runs.read(around=changes).join(changes, RUN_ID, "left_semi").filter(is_counted)
+        expired = stored.filter(~is_counted)
 
-        with cached(replaced.union(stored.filter(~counts)).select(RUN_ID, "job_name")) as leaving:
+        with cached(replaced.unionByName(expired).select(RUN_ID, "job_name")) as leaving:
             jobs = leaving.select("job_name").union(entering.select("job_name")).distinct()
             staying = key_filter(jobs)(stored).join(leaving, RUN_ID, "left_anti")
             with cached(_summarize(staying.unionByName(entering))) as metrics:
