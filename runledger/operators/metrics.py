@@ -11,7 +11,7 @@ from runledger.functions.numbers import rounded_mean
 from runledger.functions.runs import RUN_ORDER, failed, succeeded
 from runledger.functions.times import as_utc, instant, next_report_date
 from runledger.operators import ordered
-from runledger.operators.joins import join_lookup
+from runledger.operators.joins import broadcast_if_small, join_lookup
 from runledger.sources.scratch import materialize
 from runledger.vocabulary import TOP_JOBS, WINDOW_DAYS
 
@@ -106,11 +106,13 @@ def tally(runs: DataFrame, *keys: Column | str) -> DataFrame:
 def rolling_tally(runs: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The :func:`tally` of every job for every ``report_date``, over the ``days`` before that day's report.
 
-    Runs are tallied per day first, so that only daily tallies are copied into the windows.
+    Runs are tallied per day first. That leaves few enough rows per job to bring them together, so
+    their copies for the windows are never shuffled.
     """
     daily = tally(runs.filter(F.col("started_on").isNotNull()), "job_name", next_report_date("started_on").alias("day"))
     sums = [F.sum(column).alias(column) for column in (*COUNT_COLUMNS, "duration_sum", "timed_runs")]
-    return into_windows(daily, days).groupBy("report_date", "job_name").agg(*sums, F.max("last_run").alias("last_run"))
+    windows = into_windows(daily.repartition("job_name"), days)
+    return windows.groupBy("report_date", "job_name").agg(*sums, F.max("last_run").alias("last_run"))
 
 
 def into_windows(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
@@ -130,9 +132,12 @@ def rank_order() -> list[Column]:
 
 def rank_jobs(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``job_rank``, from 1 within each group, without passing a group through one task."""
+    ranked = ordered.number_rows(metrics, [*within, *rank_order()], "job_rank")
     if not within:
-        return ordered.number_rows(metrics, rank_order(), "job_rank")
-    return ordered.scan(materialize(metrics), within, rank_order(), job_rank=ordered.position())
+        return ranked
+    offsets = ranked.groupBy(*within).agg((F.min("job_rank") - 1).alias("_offset"))
+    ranked = ranked.join(broadcast_if_small(offsets), list(within))
+    return ranked.withColumn("job_rank", F.col("job_rank") - F.col("_offset")).drop("_offset")
 
 
 def job_metrics(runs: DataFrame, window: ReportWindow) -> DataFrame:
@@ -142,7 +147,8 @@ def job_metrics(runs: DataFrame, window: ReportWindow) -> DataFrame:
 
 def rolling_metrics(runs: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Every day's ranked metrics at once. Each window ends when that day's report is due."""
-    return rank_jobs(_report_columns(rolling_tally(runs, days), "report_date"), ["report_date"])
+    # Stored first, because a distributed sort reads its input twice.
+    return rank_jobs(materialize(_report_columns(rolling_tally(runs, days), "report_date")), ["report_date"])
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str, ascending: bool = True) -> DataFrame:
