@@ -115,3 +115,10 @@ class SkewedRows:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A many-to-one join that no hot key can unbalance. See :class:`SkewedRows`."""
     return SkewedRows.measure(rows, keys).join(lookup, how)
+
+
+def join_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_lookup` for a ``lookup`` that is cheap to measure: if it is small, ``rows`` are not shuffled."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_lookup(rows, lookup, keys, how)

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from runledger.session import preferring
 from runledger.sources.tables import read_or_empty
 
-# Spark's default timestamp encoding has no min/max statistics, so time filters could skip nothing.
-_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_PARQUET_SETTINGS = {
+    # Spark's default timestamp encoding has no min/max statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The shuffles behind a written table are never read again, so they need not wait for garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 class BatchId(NamedTuple):
