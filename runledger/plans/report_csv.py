@@ -27,7 +27,7 @@ def write_report_csv(metrics: DataFrame, path: str) -> bool:
         return False
     spark = metrics.sparkSession
     draft = scratch_path(spark)
-    files.create_text(spark, f"{draft}/header", ",".join(REPORT_COLUMNS) + "\n")
+    files.create_bytes(spark, f"{draft}/header", ",".join(REPORT_COLUMNS).encode() + b"\n")
     metrics.orderBy(*rank_order()).select(csv_record()).write.text(f"{draft}/parts", compression="none", lineSep="\n")
     parts = sorted(files.list_names(spark, f"{draft}/parts"), key=lambda name: int(name.split("-")[1]))
     files.concatenate(spark, [f"{draft}/header", *[f"{draft}/parts/{name}" for name in parts]], path)

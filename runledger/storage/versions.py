@@ -48,12 +48,12 @@ class VersionLog:
         number = self.latest_number()
         if not number:
             raise FileNotFoundError(f"There is no table at {self._path}")
-        return number, json.loads(files.read_text(self._spark, self._file(number)))
+        return number, json.loads(files.read_bytes(self._spark, self._file(number)))
 
     def publish(self, number: int, content: dict[str, Any]) -> None:
         """Make a version visible. Raises :class:`VersionConflict` if another writer got there first."""
         try:
-            files.create_text(self._spark, self._file(number), json.dumps(content))
+            files.create_bytes(self._spark, self._file(number), json.dumps(content).encode())
         except FileExistsError as error:
             raise VersionConflict(f"The table at {self._path} has a version {number} already") from error
 

@@ -33,7 +33,7 @@ def start_batches(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # A new checkpoint counts from 0 again, so its query id is part of the batch's identity.
-        query_id = json.loads(files.read_text(spark, f"{checkpoint_path}/metadata"))["id"]
+        query_id = json.loads(files.read_bytes(spark, f"{checkpoint_path}/metadata"))["id"]
         # The union moves the rows out of the stream's own session, where adaptive execution is off.
         handle(no_rows(spark, rows.schema).union(rows), BatchId(query_id, number))
 
