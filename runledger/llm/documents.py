@@ -37,11 +37,6 @@ def attach(docs: DataFrame, results: DataFrame, name: str, how: str) -> DataFram
     return docs.join(broadcast_if_small(results.select(F.struct("*").alias(name))), same_document, how)
 
 
-def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``KEY`` is among ``keys``."""
-    return attach(docs, keys.select(*KEY), unused_name(docs, "key"), "left_semi")
-
-
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``KEY`` is not among ``keys``."""
     return attach(docs, keys.select(*KEY), unused_name(docs, "key"), "left_anti")
