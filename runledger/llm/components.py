@@ -1,0 +1,39 @@
+"""Connected components of a graph of numbered nodes."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from runledger.llm.batches import Batches, map_partitions
+from runledger.operators.graphs import connected_components
+from runledger.sources.scratch import materialize
+
+LINKS_PER_TASK = 1_000_000
+
+
+def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """A ``component``, named by one of its nodes, for both ends of all stored links from ``node`` to ``parent``.
+
+    The links are counted. More than one task should hold are contracted by rounds of joins, and fewer
+    are spared those rounds. The components are the same either way.
+    """
+    if links.count() > links_per_task:
+        return connected_components(links)
+    return materialize(map_partitions(links.coalesce(1), _label, "node BIGINT, component BIGINT"))
+
+
+def _label(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Hook the greater root of every link under the lesser and flatten the trees, until no link joins two."""
+    pairs = [np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]) for batch in batches]
+    if not pairs:
+        return
+    nodes, places = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
+    ends, roots = places.reshape(2, -1), np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
