@@ -4,17 +4,80 @@
 ``spark.checkpoint.dir``, and returns what it reads back from there.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import quality, sharding
-from runledger.llm.tables import DOCUMENTS
+from runledger.llm import (
+    bpe,
+    decontamination,
+    licenses,
+    near_duplicates,
+    quality,
+    sharding,
+    substrings,
+    token_store,
+    toxicity,
+)
+from runledger.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from runledger.sources.scratch import scratch_path
 
+END_ID = 2
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
 
+def is_held_out() -> Column:
+    """Whether a document belongs to the third whose labels no model may learn from. A null id does not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
+def round_trip_digests(docs: DataFrame) -> DataFrame:
+    """Encode and decode every text. Gives the packed ``ids``, and the SHA-256 of them and of the decoded text."""
+    return bpe.decode_documents(bpe.encode_documents(docs, packed=True)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    return round_trip_digests(DOCUMENTS.load(spark, data_dir)).drop("ids")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, where it does, and the strictest kind among them."""
+    return licenses.scan_licenses(DOCUMENTS.load(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the held-out third."""
+    docs = DOCUMENTS.load(spark, data_dir)
+    model = toxicity.train(docs, LABELS.load(spark, data_dir).filter(~is_held_out()))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return toxicity.score_documents(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and how faithfully."""
+    return decontamination.contamination_report(DOCUMENTS.load(spark, data_dir), BENCHMARK.load(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_groups(DOCUMENTS.load(spark, data_dir))
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' ids into a token store, and give each one's place, length and checksum from the files."""
+    path = scratch_path(spark)
+    token_store.write_token_store(DOCUMENTS.load(spark, data_dir), path, END_ID)
+    stored = token_store.read_token_store(spark, path, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it is kept once its source's boilerplate lines are gone."""
     return quality.apply_quality_rules(DOCUMENTS.load(spark, data_dir)).drop("text")
@@ -33,3 +96,8 @@ def jump_hash_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         sharding.shard_of(stored, SHARDS + 1).alias("grown_shard"),
     )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier document has too."""
+    return substrings.deduplicate_substrings(DOCUMENTS.load(spark, data_dir))
