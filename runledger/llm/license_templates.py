@@ -1,6 +1,7 @@
 """The notices by which common licenses are recognised."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # From the fewest restrictions to the most.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
@@ -64,6 +65,6 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     for code, name, category in _CREATIVE_COMMONS:
         wordings = (f"under CC {code} 4.0", f"Creative Commons {name} 4.0")
         templates += [(f"CC-{code}-4.0", category, text) for text in wordings]
-    values = ", ".join(["(?, ?, ?)"] * len(templates))
-    arguments = [value for template in templates for value in template]
-    return spark.sql(f"SELECT * FROM VALUES {values} AS templates(license, category, text)", arguments)
+    columns = ("license", "category", "text")
+    rows = [F.struct(*[F.lit(value).alias(name) for name, value in zip(columns, template)]) for template in templates]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
