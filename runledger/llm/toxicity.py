@@ -28,6 +28,8 @@ THRESHOLD = 0.7
 SHORTEST_SUBWORD, LONGEST_SUBWORD = 3, 6
 BUCKET_BITS = 21
 BUCKETS = 1 << BUCKET_BITS
+# Smaller bags are filled up with zero vectors, so that one chance n-gram cannot decide on a text of a few words.
+SMALLEST_BAG = 256
 
 _SPACE = ord(" ")
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
@@ -74,7 +76,7 @@ class ToxicityModel:
         buckets, offsets = subwords(words.distinct)
         totals = sums_between(sums_between(margins[buckets].astype(float), offsets)[words.numbers], words.offsets)
         sizes = sums_between(np.diff(offsets)[words.numbers], words.offsets)
-        return _toxic_share(totals / np.maximum(sizes, 1) + _margin(self.bias))
+        return _toxic_share(totals / np.maximum(sizes, SMALLEST_BAG) + _margin(self.bias))
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
@@ -198,7 +200,7 @@ def _bags(batch: pa.RecordBatch, known: np.ndarray) -> pa.RecordBatch:
     for bag in _each_bag(batch["text"]):
         counts = np.bincount(places[bag], minlength=len(known))[: len(known)]
         found.append(np.flatnonzero(counts))
-        shares.append(counts[found[-1]] / max(len(bag), 1))
+        shares.append(counts[found[-1]] / max(len(bag), SMALLEST_BAG))
     columns = {"subwords": pa.array(found, pa.list_(pa.int16())), "shares": pa.array(shares, pa.list_(pa.float32()))}
     return pa.record_batch({"draw": batch["draw"], "toxic": batch["toxic"]} | columns)
 
