@@ -96,7 +96,7 @@ def coercion_losses(exports: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> D
 def export_schema_drift(exports: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataFrame:
     """Every key that exports really hold, with each JSON type it takes, and whether the mapping knows it."""
     entries = F.transform(
-        F.map_entries(exported_run("MAP<STRING, VARIANT>")),
+        F.map_entries(exported_run("MAP<STRING, STRING>")),
         lambda entry: F.struct(entry["key"].alias("source_key"), json_type(entry["value"]).alias("json_type")),
     )
     return (

@@ -1,7 +1,9 @@
 """Strict JSON parsing, and lenient coercion of the loosely typed values inside.
 
-The numeric coercions take variants, which keep the number 4.8 apart from the text "4.8". In every
-coercion an absent value and a JSON null give null.
+Read as text, the number 4.8 and the string "4.8" would look alike, and 1.50 would lose a digit. So
+before a document is parsed, every scalar in it is turned into a string that tells what it was: a string
+gets a colon in front, and a number or boolean one behind. Such a string, or the JSON text of an
+object or array of them, is a *loose value*. In every coercion an absent value and a JSON null give null.
 """
 
 from pyspark.sql import Column
@@ -10,28 +12,41 @@ from pyspark.sql import functions as F
 from runledger.functions.numbers import finite
 from runledger.functions.times import parse_iso_time
 
-# Patterns over JSON text: a boolean, a number, or a string that spells a number between optional spaces.
-_NUMERIC = r'^(true|false|-?\d|" *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *")'
-_COUNTABLE = r'^(true|false|-?\d|" *[+-]?\d++ *")'
+# Patterns over JSON text. Each match begins where the last one ended, so none can begin inside a string.
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_LITERAL = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false"
+_UP_TO_A_SCALAR = rf'\G((?:[\s{{}}\[\],:]++|null|"{_CHARACTERS}"(?=\s*+:))*+)'
+_SCALAR = rf'{_UP_TO_A_SCALAR}(?:({_LITERAL})(?!\s*+:)|"({_CHARACTERS})")'
+_LOOSE_SCALAR = rf'{_UP_TO_A_SCALAR}(?:("):({_CHARACTERS}")|"([^:]++):")'
+
+# Patterns over loose values: a boolean, a number, or a string that spells a number between optional spaces.
+_NUMERIC = r"^(true|false|-?\d|: *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z)"
+_COUNTABLE = r"^(true|false|-?\d|: *[+-]?\d++ *\z)"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# No document can forge this, because every bare true of its own has become a string.
+_MARKER = '{"is_marker":true}'
 
 
 def parse_object(text: Column, schema: str) -> Column:
     """Parse text that is exactly one JSON object fitting the DDL ``schema``; give null otherwise.
 
-    ``from_json`` alone ignores whatever follows the object and keeps the readable part of a
-    cut-off one. Parsing the text as the only item of an enclosing list exposes both.
+    The schema's leaves are of type STRING, and come back as loose values. ``from_json`` alone ignores
+    whatever follows the object and keeps the readable part of a cut-off one. Parsing the text as the
+    only item between two markers exposes both.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    envelope = f"items ARRAY<STRUCT<{schema}>>, closed BOOLEAN, corrupt STRING"
+    loose = F.regexp_replace(text, _SCALAR, '$1"$2:$3"')
+    enclosed = F.concat(F.lit(f'{{"items":[{_MARKER},'), loose, F.lit(f",{_MARKER}]}}"))
+    envelope = f"items ARRAY<STRUCT<{schema}, is_marker STRING>>, corrupt STRING"
 
     def only_item(parsed: Column) -> Column:
-        complete = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-        return F.when(complete, parsed["items"][0])
+        items = parsed["items"]
+        is_enclosed = (F.get(items, 0)["is_marker"] == "true") & (F.get(items, 2)["is_marker"] == "true")
+        return F.when(parsed["corrupt"].isNull() & is_enclosed, items[1].dropFields("is_marker"))
 
     # Binding the result to a lambda argument parses the text once, however often it is used.
     return F.transform(F.array(F.from_json(enclosed, envelope, _STRICT_JSON)), only_item)[0]
@@ -39,55 +54,60 @@ def parse_object(text: Column, schema: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of 'string', 'number', 'boolean', 'null', 'array' and 'object'. Absent counts as 'null'."""
-    names = F.expr(
-        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object')"
-    )
-    family = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    return F.coalesce(F.try_element_at(names, family), F.lit("number"))
+    names = F.expr("map(':', 'string', 't', 'boolean', 'f', 'boolean', '[', 'array', '{', 'object')")
+    name = F.coalesce(F.try_element_at(names, value.substr(1, 1)), F.lit("number"))
+    return F.when(value.isNull(), "null").otherwise(name)
+
+
+def is_present(value: Column) -> Column:
+    """Whether there is a value other than JSON null."""
+    return value.isNotNull()
+
+
+def only_string(value: Column) -> Column:
+    """A string as it is, and null for any other value."""
+    return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
 
 
 def to_text(value: Column) -> Column:
-    """A string as it is, and any other value as its JSON text."""
-    return value.try_cast("string")
+    """A string as it is, and any other value as its JSON text, with numbers exactly as they were written."""
+    literal = F.when(value.endswith(":"), F.substring_index(value, ":", 1))
+    return F.coalesce(only_string(value), literal, F.regexp_replace(value, _LOOSE_SCALAR, "$1$2$3$4"))
 
 
-def is_present(value: Column) -> Column:
-    """Whether there is a value other than JSON null."""
-    return to_text(value).isNotNull()
+def to_json_text(value: Column) -> Column:
+    """Any value as JSON text, and so a string in its quotes."""
+    quoted = F.btrim(F.to_json(F.array(only_string(value))), F.lit("[]"))
+    return F.when(value.startswith(":"), quoted).otherwise(to_text(value))
 
 
 def to_timestamp(value: Column) -> Column:
     """ISO text as an instant, and null for anything else, numbers included."""
-    return parse_iso_time(to_text(value))
+    return parse_iso_time(only_string(value))
 
 
 def is_numeric(value: Column) -> Column:
-    """Whether a variant is a number, a boolean, or text in decimal or exponent notation."""
-    return _is_like(value, _NUMERIC)
+    """Whether a value is a number, a boolean, or text in decimal or exponent notation."""
+    return value.isNotNull() & value.rlike(_NUMERIC)
 
 
 def is_countable(value: Column) -> Column:
-    """Whether a variant is a number, a boolean, or text that spells a whole number."""
-    return _is_like(value, _COUNTABLE)
+    """Whether a value is a number, a boolean, or text that spells a whole number."""
+    return value.isNotNull() & value.rlike(_COUNTABLE)
 
 
 def to_double(value: Column) -> Column:
-    """A numeric variant as a double, with booleans as 1 and 0. Null for the rest and on overflow."""
+    """A numeric value as a double, with booleans as 1 and 0. Null for the rest and on overflow."""
     return finite(_digits(value, _NUMERIC).try_cast("double"))
 
 
 def to_bigint(value: Column) -> Column:
-    """A countable variant cut toward zero, with booleans as 1 and 0. Null for the rest and on overflow."""
-    return _digits(value, _COUNTABLE).try_cast("decimal(38,18)").try_cast("bigint")
+    """A countable value cut toward zero, with booleans as 1 and 0. Null for the rest and on overflow."""
+    digits = _digits(value, _COUNTABLE)
+    with_exponent = F.when(value.rlike(r"\d[eE]"), digits.try_cast("double").try_cast("bigint"))
+    return with_exponent.otherwise(F.substring_index(digits, ".", 1).try_cast("bigint"))
 
 
 def _digits(value: Column, pattern: str) -> Column:
-    # Working on the JSON text is several times faster than casting the variant.
-    text = F.to_json(value)
-    return F.when(text == "true", "1").when(text == "false", "0").when(text.rlike(pattern), F.btrim(text, F.lit('" ')))
-
-
-def _is_like(value: Column, pattern: str) -> Column:
-    text = F.coalesce(F.to_json(value), F.lit("null"))
-    # A number beyond the range of a double is printed as the string "Infinity".
-    return text.rlike(pattern) | (text.endswith('Infinity"') & (F.schema_of_variant(value) == "DOUBLE"))
+    spelled = F.when(value.rlike(pattern), F.btrim(value, F.lit(": ")))
+    return F.when(value == "true:", "1").when(value == "false:", "0").otherwise(spelled)

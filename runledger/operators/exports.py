@@ -16,8 +16,7 @@ def exported_run(run_type: str) -> Column:
 
 def unwrap_exports(exports: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataFrame:
     """Add ``run``: a struct of the mapped keys' loose values, or null if the payload is unreadable."""
-    typed_keys = {field.source_key for field in mapping.fields if field.coercion.needs_json_type}
-    keys = ", ".join(f"`{key}` {'VARIANT' if key in typed_keys else 'STRING'}" for key in mapping.source_keys)
+    keys = ", ".join(f"`{key}` STRING" for key in mapping.source_keys)
     return exports.withColumn("run", exported_run(f"STRUCT<{keys}>"))
 
 

@@ -8,15 +8,14 @@ Either source gives ``event_id``, ``event_time``, ``source``, ``detail_type``, `
 from collections.abc import Mapping
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.json_values import json_type, parse_object, to_text
-from runledger.functions.times import parse_iso_time
+from runledger.functions.json_values import only_string, parse_object, to_text, to_timestamp
 from runledger.sources.tables import BOUNDED_BATCHES, STATE_EVENTS, watchable
 
 _JSON_SCHEMA = """id STRING, time STRING, source STRING, `detail-type` STRING,
-                  detail STRUCT<jobName: {key_type}, jobRunId: {key_type}, state: STRING>"""
+                  detail STRUCT<jobName: STRING, jobRunId: STRING, state: STRING>"""
 
 
 class EventFormat(StrEnum):
@@ -63,21 +62,16 @@ def parse_event_lines(lines: DataFrame, strict_keys: bool = False) -> DataFrame:
     in ``corrupt_line`` with every other column null. A value that should be a string but is not
     gives its JSON text. With ``strict_keys`` such a job name or run id gives null, as it names no run.
     """
-
-    def key(value: Column) -> Column:
-        return F.when(json_type(value) == "string", to_text(value)) if strict_keys else value
-
-    line, event = F.col("value"), F.col("event")
-    schema = _JSON_SCHEMA.format(key_type="VARIANT" if strict_keys else "STRING")
+    line, event, key = F.col("value"), F.col("event"), only_string if strict_keys else to_text
     # A later filter would be pushed through a plain projection, and parse the line anew for each field it tests.
-    parsed = lines.filter(F.trim(line) != "").withColumn("event", F.explode(F.array(parse_object(line, schema))))
+    parsed = lines.filter(F.trim(line) != "").withColumn("event", F.explode(F.array(parse_object(line, _JSON_SCHEMA))))
     return parsed.select(
-        event["id"].alias("event_id"),
-        parse_iso_time(event["time"]).alias("event_time"),
-        event["source"].alias("source"),
-        event["detail-type"].alias("detail_type"),
+        to_text(event["id"]).alias("event_id"),
+        to_timestamp(event["time"]).alias("event_time"),
+        to_text(event["source"]).alias("source"),
+        to_text(event["detail-type"]).alias("detail_type"),
         key(event["detail"]["jobName"]).alias("job_name"),
         key(event["detail"]["jobRunId"]).alias("job_run_id"),
-        event["detail"]["state"].alias("state"),
+        to_text(event["detail"]["state"]).alias("state"),
         F.when(event.isNull(), line).alias("corrupt_line"),
     )

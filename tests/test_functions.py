@@ -2,8 +2,10 @@
 
 import csv
 import io
+import json
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,20 +79,45 @@ def test_csv_fields_are_quoted_as_python_quotes_them(spark):
 
 
 def test_only_one_whole_json_object_is_parsed(spark):
-    whole = {'{"a":"x"}': {"a": "x"}, ' {"A":1} ': {"a": None}, '{"a":1,"a":2}': {"a": "2"}}
+    whole = {'{"a":"x"}': "x", ' {"A":1} ': None, '{"a":1,"a":2}': "2", '{"is_marker":true, "a" : "b\\":"}': 'b":'}
     broken = ['{"a":"x"', '{"a":"x"} junk', '{"a":"x"}]', "{},{}", '[{"a":"x"}]', "{'a':'x'}", "null", "7", "", None]
-    parsed = evaluate(spark, json_values.parse_object(F.col("x"), "a STRING"), "STRING", [*whole, *broken])
-    assert parsed == [*whole.values(), *[None] * len(broken)]
+    broken += ['{"id":"a"}],"x":[1', '{"id":"b"}],"closed":true} junk', '{},{"is_marker":true}]} junk', "{1:2}"]
+    broken += ['{}],"items":[{"is_marker":true},{}', '{"a":01}', '{"a":1.}', '{"a":truetrue}', '{"a":NaN}', '{"a":"\n"}']
+    parsed = json_values.parse_object(F.col("x"), "a STRING")
+    assert evaluate(spark, parsed.isNull(), "STRING", [*whole, *broken]) == [False] * len(whole) + [True] * len(broken)
+    assert evaluate(spark, json_values.to_text(parsed["a"]), "STRING", whole) == list(whole.values())
+
+
+def test_damaged_documents_are_judged_and_read_as_python_does(spark):
+    def as_python_reads(text):
+        try:
+            document = json.loads(text)
+        except ValueError:
+            return None
+        return [document.get("a")] if isinstance(document, dict) else None
+
+    random, texts = Random(1), ['{"a":"' + "\\n" * 50_000 + '"}']
+    for _ in range(4000):
+        characters = list('{"b": -1.5e3, "a": [true, {"k" : "v:\\"", "1": null}, 20, ":"], "c": ""}')
+        for _ in range(random.randint(1, 2)):
+            characters[random.randrange(len(characters))] = random.choice([*'{}[]",:\\0.e- ', "", '"a":'])
+        texts.append("".join(characters))
+    parsed = json_values.parse_object(F.col("x"), "a STRING")
+    value = F.when(parsed.isNotNull(), F.coalesce(json_values.to_json_text(parsed["a"]), F.lit("null")))
+    found = [text and [json.loads(text)] for text in evaluate(spark, value, "STRING", texts)]
+    assert found == list(map(as_python_reads, texts)) and 300 < sum(map(bool, found)) < 1000
 
 
 @pytest.mark.parametrize(
     ("coerce", "cases"),
     [
         (json_values.to_text, {'" a "': " a ", '""': "", "42": "42", "null": None}),
+        (json_values.to_text, {same: same for same in ["12345678901234567890.5", "1.50", '[-0,"a:",{"b":1E2}]']}),
         (
             json_values.to_double,
             {"2.675": 2.675, '" 12.5 "': 12.5, '"1.5e2"': 150.0, "5e-05": 5e-05, "true": 1.0, "false": 0.0}
-            | dict.fromkeys(['"1d"', '"NaN"', '"Infinity"', '"1,200"', '"true"', '""', "[1]", "1e400", "null"]),
+            | dict.fromkeys(['"1d"', '"NaN"', '"Infinity"', '"1,200"', '"true"', '""', "[1]", "1e400", "null"])
+            | {'{"k":1,"k":2}': None},
         ),
         (
             json_values.to_bigint,
@@ -104,4 +131,6 @@ def test_only_one_whole_json_object_is_parsed(spark):
     ],
 )
 def test_coercion_of_loose_values(spark, coerce, cases):
-    assert evaluate(spark, coerce(F.parse_json("x")), "STRING", cases) == list(cases.values())
+    parsed = json_values.parse_object(F.format_string('{"a":%s}', "x"), "a STRING")
+    assert all(evaluate(spark, parsed.isNotNull(), "STRING", cases))
+    assert evaluate(spark, coerce(parsed["a"]), "STRING", cases) == list(cases.values())
