@@ -1,5 +1,6 @@
 """Keep and report on a table of ETL job runs."""
 
+import runpy
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -8,13 +9,14 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.operators.events import JOB_STATE_CHANGES, EventPattern
+from runledger.operators.mapping import RUN_FIELDS, FieldMapping
 from runledger.operators.metrics import ReportWindow
-from runledger.plans import backfill, extracts, ingest, report
+from runledger.plans import archive, backfill, extracts, ingest, report
 from runledger.queries.catalog import all_queries, describe_queries
 from runledger.session import build_session
 from runledger.sources.events import EventFormat, read_events, stream_events
 from runledger.sources.sinks import write_table
-from runledger.sources.tables import JOB_RUNS, REPORT_FIRINGS, RUN_EXPORTS, RUN_RECORDS
+from runledger.sources.tables import JOB_RUNS, REPORT_FIRINGS, RUN_EXPORTS, RUN_RECORDS, Table
 from runledger.storage.run_table import RunTable, read_runs
 from runledger.streaming.events import CleanEventLog, HourlyStateCounts
 from runledger.streaming.failures import FailureBursts, FailureRateAlerts
@@ -39,11 +41,16 @@ _OPTIONS = {
     "--sources": {"nargs": "+", "default": JOB_STATE_CHANGES.sources, "help": "event sources to accept"},
     "--detail-types": {"nargs": "+", "default": JOB_STATE_CHANGES.detail_types, "help": "event kinds to accept"},
     "--records": {"required": True, "help": "the job service's run records"},
+    "--loose": {"action": "store_true", "help": "the records are JSON exports"},
+    "--mapping": {"help": "a Python file that defines the field mapping as MAPPING (default: the ten run fields)"},
     "--exports": {"required": True, "help": "JSON exports of run records"},
     "--firings": {"required": True, "help": "calls of the report schedule"},
     "--table": {"required": True, "help": "the run table"},
     "--quarantine": {"required": True, "help": "the log of rejected input"},
     "--write-time": {"type": datetime.fromisoformat, "help": "recorded_at of the rows written (default: now)"},
+    "--load-id": {"help": "a name for this load, so that a rerun does not quarantine its rejects twice"},
+    "--archive": {"required": True, "help": "the archive of old runs"},
+    "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "ended runs before this time are moved"},
     "--change-log": {"required": True, "help": "the log of all writes"},
     "--queues": {"required": True, "help": "an unused folder for the events to retry and the dead ones"},
     "--checkpoint": {"required": True, "help": "where the stream keeps its progress"},
@@ -58,8 +65,8 @@ _OPTIONS = {
     "view": {"choices": _MONITORS, "help": "job-metrics reads run records, all others read events"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries listed below"},
 }
-_TARGET = ("--table", "--quarantine", "--write-time")
-_INGEST = ("--events", "--format", "--sources", "--detail-types", "--records", *_TARGET)
+_TARGET = ("--table", "--mapping", "--quarantine", "--write-time", "--load-id")
+_INGEST = ("--events", "--format", "--sources", "--detail-types", "--records", "--loose", *_TARGET)
 _REPORT = ("--reports", "--as-of", "--days")
 
 
@@ -73,7 +80,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Upsert runs as their events arrive."""
     start_ingest(
         stream_events(spark, args.events, args.format),
-        lambda: RUN_RECORDS.read(spark, args.records),
+        _records(spark, args).stream(spark, args.records),
         _target(spark, args),
         args.checkpoint,
         _pattern(args),
@@ -101,7 +108,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _apply_feed(spark: SparkSession, args: Namespace) -> None:
     """Upsert run records week by week, and log every write."""
-    backfill.apply_record_feed(RUN_RECORDS.read(spark, args.records), _target(spark, args), args.change_log)
+    records = _records(spark, args).read(spark, args.records)
+    backfill.apply_record_feed(records, _target(spark, args), args.change_log)
 
 
 def _import_runs(spark: SparkSession, args: Namespace) -> None:
@@ -116,6 +124,11 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(*table.unused_folders(), sep="\n")
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old, ended runs out of the run table into a dated archive."""
+    archive.archive_runs(RunTable(spark, args.table), args.cutoff, args.archive)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the daily report."""
     window, folder = _window(args), report.ReportFolder(spark, args.reports)
@@ -166,9 +179,10 @@ _COMMANDS = {
     "replay": (_replay, _INGEST),
     "redrive": (_redrive, ("--events", "--records", "--queues", *_TARGET)),
     "backfill": (_backfill, ("--exports", *_TARGET)),
-    "apply-feed": (_apply_feed, ("--records", "--table", "--quarantine", "--change-log")),
+    "apply-feed": (_apply_feed, ("--records", "--table", "--mapping", "--quarantine", "--change-log")),
     "import-runs": (_import_runs, ("--input", "--table")),
     "compact": (_compact, ("--table",)),
+    "archive": (_archive, ("--table", "--archive", "--cutoff")),
     "report": (_report, ("--table", *_REPORT)),
     "ingest-and-report": (_ingest_and_report, (*_INGEST, *_REPORT)),
     "backfill-reports": (_backfill_reports, ("--table", "--reports", "--days")),
@@ -182,7 +196,7 @@ _COMMANDS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session if there is one."""
     parser = ArgumentParser(prog="runledger", description=__doc__, epilog="Times without a zone are UTC.")
-    parser.set_defaults(format=EventFormat.PARQUET, write_time=None)
+    parser.set_defaults(format=EventFormat.PARQUET, loose=False, write_time=None, load_id=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -196,11 +210,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _events_and_records(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_events(spark, args.events, args.format), RUN_RECORDS.read(spark, args.records)
+    return read_events(spark, args.events, args.format), _records(spark, args).read(spark, args.records)
+
+
+def _records(spark: SparkSession, args: Namespace) -> Table:
+    return RUN_EXPORTS if args.loose else ingest.records_for(spark, args.records, _mapping(args))
+
+
+def _mapping(args: Namespace) -> FieldMapping:
+    return runpy.run_path(args.mapping)["MAPPING"] if args.mapping else RUN_FIELDS
 
 
 def _target(spark: SparkSession, args: Namespace) -> ingest.IngestTarget:
-    return ingest.IngestTarget(RunTable(spark, args.table), args.quarantine, args.write_time)
+    table = RunTable(spark, args.table, _mapping(args))
+    return ingest.IngestTarget(table, args.quarantine, args.write_time, args.load_id)
 
 
 def _pattern(args: Namespace) -> EventPattern:

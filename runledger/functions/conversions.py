@@ -7,26 +7,34 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 
 def python_conversion(convert: Callable[[Any], Any], result_type: DataType) -> Callable[[Column], Column]:
     """Wrap a one-argument function so that it runs on the executors, over Arrow batches.
 
     Null stays null without a call. A ``ValueError`` or ``TypeError`` marks the value as
-    unconvertible and gives null; any other error is a bug and fails the job.
+    unconvertible and gives null; any other error is a bug and fails the job. Where a string is
+    wanted, any other result is written out as one.
     """
-    arrow_type = to_arrow_type(result_type)
+    arrow_type, wants_text = to_arrow_type(result_type), isinstance(result_type, StringType)
 
     def leniently(value: Any) -> Any:
-        if value is None:
-            return None
         try:
-            return convert(value)
+            result = None if value is None else convert(value)
         except (ValueError, TypeError):
             return None
+        return str(result) if wants_text and result is not None else result
 
     def convert_batch(values: pa.Array) -> pa.Array:
-        return pa.array([leniently(value) for value in values.to_pylist()], arrow_type)
+        return pa.array([leniently(value) for value in values.to_pylist(maps_as_pydicts="lossy")], arrow_type)
 
     return F.arrow_udf(convert_batch, result_type)
+
+
+def carrier_of(stored_type: DataType) -> DataType:
+    """The type in which Python hands back values bound for ``stored_type``.
+
+    Python's numbers have no limit. As text, one that is too large reaches the constraints instead of failing the job.
+    """
+    return StringType() if isinstance(stored_type, NumericType) else stored_type

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.json_values import parse_object
-from runledger.operators.mapping import RUN_FIELDS, TIME, FieldMapping
+from runledger.functions.json_values import parse_object, to_text
+from runledger.operators.mapping import RUN_FIELDS, RUN_ID, TIME, FieldMapping
 
 _ENVELOPE_KEY = "JobRun"
 
@@ -20,6 +20,14 @@ def unwrap_exports(exports: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> Da
     return exports.withColumn("run", exported_run(f"STRUCT<{keys}>"))
 
 
+def identify_exports(exports: DataFrame) -> DataFrame:
+    """The ``payload`` of each export, its id as ``record_id``, and the job and run that it is about."""
+    # A later filter would be pushed through a plain projection, and parse the payload anew.
+    parsed = exports.withColumn("run", F.explode(F.array(exported_run("STRUCT<JobName STRING, Id STRING>"))))
+    keys = to_text(F.col("run.Id")).alias(RUN_ID), to_text(F.col("run.JobName")).alias("job_name")
+    return parsed.select(*keys, F.col("export_id").alias("record_id"), "payload")
+
+
 def map_exports(exports: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataFrame:
     """Add the mapped fields, coerced but not yet rounded or checked.
 
@@ -29,9 +37,8 @@ def map_exports(exports: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataF
     values, unfit = [], []
     for field in mapping.fields:
         loose = F.col("run")[field.source_key]
-        typed = field.coercion.convert(loose)
-        values.append(field.converted(typed))
-        unfit.append((typed.isNull() & field.coercion.claims(loose)).alias(field.column))
+        values.append(field.from_json(loose))
+        unfit.append((field.reader.convert(loose).isNull() & field.reader.claims(loose)).alias(field.column))
     return unwrap_exports(exports, mapping).select(
         *exports.columns, F.col("run").isNotNull().alias("readable"), *values, F.struct(*unfit).alias("unfit")
     )

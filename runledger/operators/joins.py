@@ -29,11 +29,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which null keys match each other."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
+) -> DataFrame:
+    """An inner or left join in which null keys match each other, if any further ``condition`` holds."""
     aliases = {key: f"_right_{key}" for key in keys}
     equal = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
-    return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+    matches = equal if condition is None else equal & condition
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:

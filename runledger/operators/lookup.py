@@ -1,7 +1,8 @@
 """From events to the run records they announce.
 
 An event contributes only its keys. The state that gets stored is that of the run's current record,
-so a late or repeated event can never undo a newer state.
+so a late or repeated event can never undo a newer state. Wherever ``records`` are asked for, they may
+be typed run records or the job service's loose JSON exports.
 """
 
 from enum import StrEnum
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from runledger.functions.times import EXACT_JSON_TIMES, seconds_between
 from runledger.operators.constraints import is_accepted, with_violations
 from runledger.operators.events import JOB_STATE_CHANGES, RUN_KEYS, EventPattern, accepted_events, has_run_keys
-from runledger.operators.joins import fits_broadcast, join_lookup, key_filter
-from runledger.operators.latest import current_records
+from runledger.operators.exports import identify_exports, map_exports
+from runledger.operators.joins import join_lookup, join_measured, key_filter
+from runledger.operators.latest import latest_per_key
 from runledger.operators.mapping import RUN_FIELDS, RUN_ID, FieldMapping, map_records
 
+_RAW = "_payload"
+
 
 class Outcome(StrEnum):
     """What the ingest makes of an event: the first of these that applies."""
@@ -33,10 +37,24 @@ def requested_runs(events: DataFrame, pattern: EventPattern = JOB_STATE_CHANGES)
     return accepted_events(events, pattern).select(*RUN_KEYS).distinct()
 
 
+def keyed_records(records: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataFrame:
+    """All that a lookup needs of the records that name a run: the keys, ``record_id`` and what the mapping reads."""
+    if "export_id" in records.columns:
+        keyed = identify_exports(records).withColumnRenamed("payload", _RAW)
+    else:
+        keyed = records.select(*dict.fromkeys([RUN_ID, "job_name", "record_id", *mapping.record_columns]))
+    return keyed.filter(F.col(RUN_ID).isNotNull())
+
+
 def look_up_runs(requests: DataFrame, records: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataFrame:
     """Answer each pair of keys with an ``outcome``, the ``violations``, and the mapped fields as ``run``."""
-    wanted = key_filter(requests.select(RUN_ID))
-    found = requests.join(_checked_records(wanted(records), mapping), RUN_ID, "left")
+    wanted = key_filter(requests.select(RUN_ID))(keyed_records(records, mapping))
+    return answer_requests(requests, latest_per_key(wanted, [RUN_ID], ["record_id"]), mapping)
+
+
+def answer_requests(requests: DataFrame, current: DataFrame, mapping: FieldMapping = RUN_FIELDS) -> DataFrame:
+    """:func:`look_up_runs`, given just the ``current`` one of each run's :func:`keyed_records`."""
+    found = requests.join(_checked(current, mapping), RUN_ID, "left")
     answer = [F.when(_is_found(), F.col(column)).alias(column) for column in ("violations", "run")]
     return found.select(*RUN_KEYS, _lookup_outcome().alias("outcome"), *answer)
 
@@ -54,11 +72,7 @@ def rejected_events(events: DataFrame, lookups: DataFrame, pattern: EventPattern
     corrupt = F.col("corrupt_line").isNotNull() if "corrupt_line" in events.columns else F.lit(False)
     meant = events.filter(corrupt | pattern.matches())
     failures = lookups.filter(F.col("outcome") != Outcome.WRITTEN).drop("run")
-    if fits_broadcast(failures):
-        answered = meant.join(F.broadcast(failures), list(RUN_KEYS), "left")
-    else:
-        answered = join_lookup(meant, failures, RUN_KEYS, "left")
-
+    answered = join_measured(meant, failures, RUN_KEYS, "left")
     reason = F.when(corrupt, Outcome.CORRUPT).when(~has_run_keys(), Outcome.INVALID).otherwise(F.col("outcome"))
     return answered.filter(reason.isNotNull()).select(*events.columns, reason.alias("reason"), "violations")
 
@@ -67,7 +81,8 @@ def audit_events(
     events: DataFrame, records: DataFrame, pattern: EventPattern = JOB_STATE_CHANGES, mapping: FieldMapping = RUN_FIELDS
 ) -> DataFrame:
     """Every delivery as JSON, with its outcome and the state that it wrote."""
-    answers = _checked_records(records, mapping).select(RUN_ID, "record_job_name", "violations", "run.job_state")
+    current = latest_per_key(keyed_records(records, mapping), [RUN_ID], ["record_id"])
+    answers = _checked(current, mapping).select(RUN_ID, "record_job_name", "violations", "run.job_state")
     outcome = F.when(~pattern.matches(), Outcome.FILTERED).when(~has_run_keys(), Outcome.INVALID)
     outcome = outcome.otherwise(_lookup_outcome())
     layout = EXACT_JSON_TIMES | {"ignoreNullFields": "false"}
@@ -102,9 +117,13 @@ def failed_lookups(events: DataFrame, records: DataFrame, pattern: EventPattern
     )
 
 
-def _checked_records(records: DataFrame, mapping: FieldMapping) -> DataFrame:
-    current = current_records(records, "job_name", *mapping.record_columns)
-    checked = with_violations(map_records(current, mapping, F.col("job_name").alias("record_job_name")), mapping)
+def _checked(current: DataFrame, mapping: FieldMapping) -> DataFrame:
+    name = F.col("job_name").alias("record_job_name")
+    if _RAW in current.columns:
+        mapped = map_exports(current.select(name, F.col(_RAW).alias("payload")), mapping)
+        checked = with_violations(mapped, mapping, unfit=F.col("unfit"))
+    else:
+        checked = with_violations(map_records(current, mapping, name), mapping)
     return checked.select(RUN_ID, "record_job_name", "violations", F.struct(*mapping.columns).alias("run"))
 
 

@@ -3,23 +3,28 @@
 Column names, coercions, constraints and the run table's schema all follow from it.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
 
 from runledger.functions import json_values
+from runledger.functions.conversions import carrier_of, python_conversion
 
 RUN_ID = "job_run_id"
 
@@ -42,41 +47,72 @@ TIME = Coercion(TimestampType(), json_values.to_timestamp)
 REAL = Coercion(DoubleType(), json_values.to_double, json_values.is_numeric)
 WHOLE = Coercion(LongType(), json_values.to_bigint, json_values.is_countable)
 
+# The column types that go without saying when one of Python's own constructors is the conversion.
+_CONSTRUCTED_TYPES = ((int, LongType()), (float, DoubleType()), (bool, BooleanType()))
+
 
 @dataclass(frozen=True)
 class Field:
     """One mapped field.
 
+    A plain function is never called for null. Its ``ValueError`` or ``TypeError`` gives null, and any
+    other error fails the job.
+
     Attributes:
         source_key: Its key in a JSON export.
         column: Its column in the run table.
-        coercion: How to read its JSON value.
-        stored_as: The column's type, if that differs from the coercion's.
+        coercion: How to read its value: a built-in :class:`Coercion`, or any plain function of the value
+            as it was sent, such as ``str.upper``.
+        stored_as: The column's type, if that differs from the coercion's. A plain function's is text.
         required: Whether a null is refused.
         max_length: The most code points that its text may have.
-        conversion: Any further one-argument conversion, as a column function. Wrap a plain Python
-            function with :func:`runledger.functions.conversions.python_conversion`.
+        conversion: A further plain function, of the coerced value.
+        expression: A last step as a column function, which stays in the JVM. It should give null for a bad
+            value, as ``try_cast`` does, since an error there fails the job.
         record_column: Its column in typed run records, if that differs from ``column``.
     """
 
     source_key: str
     column: str
-    coercion: Coercion
+    coercion: Coercion | Callable[[Any], Any] = TEXT
     stored_as: DataType | None = None
     required: bool = False
     max_length: int | None = None
-    conversion: Callable[[Column], Column] | None = None
+    conversion: Callable[[Any], Any] | None = None
+    expression: Callable[[Column], Column] | None = None
     record_column: str | None = None
 
+    @property
+    def reader(self) -> Coercion:
+        """The built-in coercion, or for a plain function the one that takes any value."""
+        return self.coercion if isinstance(self.coercion, Coercion) else TEXT
+
     @property
     def stored_type(self) -> DataType:
         """The type of the field's column in the run table."""
-        return self.stored_as or self.coercion.data_type
-
-    def converted(self, value: Column) -> Column:
-        """A typed value after the field's own conversion, named for its column. Null stays null."""
-        if self.conversion:
-            value = F.when(value.isNotNull(), self.conversion(value))
+        last_step = self.conversion or self.coercion
+        implied = (data_type for constructor, data_type in _CONSTRUCTED_TYPES if constructor is last_step)
+        return self.stored_as or next(implied, self.reader.data_type)
+
+    def from_json(self, loose: Column) -> Column:
+        """The field, named for its column, from a loose JSON value."""
+        if self.coercion is self.reader:
+            return self.from_typed(self.reader.convert(loose))
+        return self.from_typed(json_values.to_json_text(loose), json.loads)
+
+    def from_typed(self, value: Column, *decoding: Callable[[Any], Any]) -> Column:
+        """The field, named for its column, from a typed value. Null stays null."""
+        steps = [step for step in (*decoding, self.coercion, self.conversion) if callable(step)]
+
+        def convert(current: Any) -> Any:
+            for step in steps:
+                current = None if current is None else step(current)
+            return current
+
+        if steps:
+            value = python_conversion(convert, carrier_of(self.stored_type))(value)
+        if self.expression:
+            value = F.when(value.isNotNull(), self.expression(value))
         return value.alias(self.column)
 
 
@@ -102,10 +138,16 @@ class FieldMapping:
         """The JSON keys that the mapping reads."""
         return list(dict.fromkeys(field.source_key for field in self.fields))
 
+    @property
+    def record_schema(self) -> StructType:
+        """The columns of typed run records that the mapping reads, with the types that it expects."""
+        types = {field.record_column or field.column: field.reader.data_type for field in self.fields}
+        return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
     @property
     def record_columns(self) -> list[str]:
-        """The columns of typed run records that the mapping reads."""
-        return list(dict.fromkeys(field.record_column or field.column for field in self.fields))
+        """The names in :attr:`record_schema`."""
+        return self.record_schema.names
 
     @property
     def table_schema(self) -> StructType:
@@ -123,6 +165,10 @@ class FieldMapping:
         """This mapping with more fields."""
         return FieldMapping(self.fields + fields)
 
+    def only(self, *columns: str) -> "FieldMapping":
+        """Just some of this mapping's columns."""
+        return FieldMapping(tuple(self.fields[self.columns.index(column)] for column in columns))
+
     def without(self, *columns: str) -> "FieldMapping":
         """This mapping less some of its columns."""
         if unknown := set(columns) - set(self.columns):
@@ -149,5 +195,5 @@ RUN_FIELDS = FieldMapping(
 
 def map_records(records: DataFrame, mapping: FieldMapping, *carried: Column | str) -> DataFrame:
     """The ``carried`` columns and the mapped fields of typed run records; all else is dropped."""
-    values = [field.converted(F.col(field.record_column or field.column)) for field in mapping.fields]
+    values = [field.from_typed(F.col(field.record_column or field.column)) for field in mapping.fields]
     return records.select(*carried, *values)

@@ -18,17 +18,17 @@ def stamp_recorded_at(updates: DataFrame, write_time: datetime | None = None) ->
     return updates.withColumn("recorded_at", instant(write_time or datetime.now(timezone.utc)))
 
 
-def assign_ids(rows: DataFrame, highest_id: Column) -> DataFrame:
-    """Give each run whose ``id`` is null a distinct one above ``highest_id``.
+def assign_ids(new_runs: DataFrame, highest_id: Column) -> DataFrame:
+    """The key of each of the distinct ``new_runs``, with an ``id`` of its own above ``highest_id``.
 
     Runs are hashed into lanes, and lane k of n hands out k, k + n, k + 2n and so on. That needs no
     global order, leaves only small gaps, and gives the same ids when a task is retried.
     """
-    lanes = _ID_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    lanes = _ID_LANES_PER_PARTITION * shuffle_partitions(new_runs.sparkSession)
     lane = F.pmod(F.xxhash64(RUN_ID), lanes)
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy("id", RUN_ID)).cast("bigint") - 1
-    first_free = F.greatest(highest_id, F.lit(0)) + 1
-    return rows.withColumn("id", F.coalesce("id", first_free + turn * lanes + lane))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(RUN_ID)).cast("bigint") - 1
+    first_free = F.greatest(highest_id, F.lit(0)).cast("bigint") + 1
+    return new_runs.select(RUN_ID, (first_free + turn * lanes + lane).alias("id"))
 
 
 def resolve_updates(
@@ -43,7 +43,8 @@ def resolve_updates(
     kept = [column for column in stored.columns if column not in updates.columns]
     stored = stored.unionByName(updates.limit(0), allowMissingColumns=True)
     before = stored.select(RUN_ID, *kept, F.struct("id", *previous).alias("previous"))
-    resolved = assign_ids(updates.join(before, RUN_ID, "left"), highest_id)
+    numbered = assign_ids(updates.join(stored, RUN_ID, "left_anti"), highest_id)
+    resolved = updates.join(before.unionByName(numbered, allowMissingColumns=True), RUN_ID)
     return resolved.select(*stored.columns, "previous")
 
 

@@ -1,25 +1,26 @@
 """Writing to the run table straight from run records or exports, without events."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from runledger.functions.times import utc_date
+from runledger.functions.times import instant, utc_date
 from runledger.operators.constraints import is_accepted, with_violations
 from runledger.operators.exports import map_exports
 from runledger.operators.latest import current_records, latest_per_key
 from runledger.operators.mapping import RUN_FIELDS, RUN_ID, FieldMapping, map_records
 from runledger.operators.upsert import stamp_recorded_at
-from runledger.plans.ingest import IngestTarget
+from runledger.plans.ingest import IngestTarget, InputKind
 from runledger.sources.scratch import materialize
-from runledger.sources.sinks import BatchId, log_batch
+from runledger.sources.sinks import BatchId, append_rows, log_batch
 from runledger.sources.tables import read_or_empty
 from runledger.storage.run_table import RunTable
 
 _FEED_WRITER = "record-feed"
+_MEMBERS = "record_id BIGINT, week_start DATE, number BIGINT"
 
 
 def backfill_exports(exports: DataFrame, target: IngestTarget) -> None:
@@ -31,7 +32,7 @@ def backfill_exports(exports: DataFrame, target: IngestTarget) -> None:
 
     reason = F.when(F.col("readable"), "refused").otherwise("unreadable").alias("reason")
     refused = checked.filter(~is_accepted()).select(*exports.columns, reason, "violations")
-    log_batch(refused, target.quarantine_path, target.load_label("exports"))
+    target.quarantine(InputKind.EXPORTS, refused)
 
     accepted = checked.filter(is_accepted()).select("export_id", *mapping.columns)
     target.table.upsert(stamp_recorded_at(latest_per_key(accepted, [RUN_ID], ["export_id"]), target.write_time))
@@ -43,31 +44,34 @@ def checked_current_records(records: DataFrame, mapping: FieldMapping = RUN_FIEL
     return with_violations(map_records(current, mapping, "record_id"), mapping)
 
 
-def sync_records(records: DataFrame, target: IngestTarget) -> None:
-    """Upsert every run's current record, as after a change of the mapping."""
+def sync_records(records: DataFrame, target: IngestTarget) -> DataFrame:
+    """Upsert every run's current record, as after a change of the mapping. Returns the keys of the runs written."""
     checked = materialize(checked_current_records(records, target.table.mapping))
-    log_batch(_refused(checked), target.quarantine_path, target.load_label("records"))
-    target.table.upsert(stamp_recorded_at(checked.filter(is_accepted()), target.write_time))
+    target.quarantine(InputKind.RECORDS, _refused(checked))
+    accepted = checked.filter(is_accepted())
+    target.table.upsert(stamp_recorded_at(accepted, target.write_time))
+    return accepted.select(RUN_ID)
 
 
 def apply_record_feed(records: DataFrame, target: IngestTarget, change_log_path: str) -> None:
     """Upsert the records in one batch per UTC week of ``observed_at``, oldest first, and log every write.
 
-    The last write wins and is recorded at its own ``observed_at``. With each batch the table notes
-    how far the feed has been applied, and a later call goes on from there, in mid-week too.
+    The last write wins and is recorded at its own ``observed_at``. Which records make up a batch is noted
+    beside the log before it is applied. So a later call finishes the open batches as they were, and
+    then takes every record that none has had, however early it was observed.
     """
     mapping = target.table.mapping
     checked = with_violations(map_records(records, mapping, "record_id", "observed_at"), mapping)
-    applied = target.table.last_batch(_FEED_WRITER)
-    weeks = records.filter(_observed_after(applied)).groupBy(F.trunc(utc_date("observed_at"), "week"))
-    for week_start, last_observed in sorted(weeks.agg(F.unix_micros(F.max("observed_at"))).collect()):
-        week = checked.filter(_observed_after(applied) & ~_observed_after(last_observed))
-        # The label says where the batch begins, which stays true if the feed grows before a retry.
-        label = f"{_FEED_WRITER}-after-{applied or 0}"
-        log_batch(_refused(week).distinct(), target.quarantine_path, label)
-        log = partial(_log_changes, week_start=week_start, path=change_log_path, label=label)
-        target.table.upsert_and_log(_last_writes(week), ["job_state"], log, BatchId(_FEED_WRITER, last_observed))
-        applied = last_observed
+    applied = target.table.last_batch(_FEED_WRITER) or 0
+    members = _assign_batches(records, f"{change_log_path}/_progress/members", applied)
+    open_batches = members.filter(F.col("number") > applied).select("number", "week_start").distinct()
+    for number, week_start in sorted(open_batches.collect()):
+        batch, monday = BatchId(_FEED_WRITER, number), datetime.combine(week_start, time())
+        week = checked.filter(F.col("observed_at").between(instant(monday), instant(monday + timedelta(days=7))))
+        own = materialize(week.join(members.filter(F.col("number") == number), "record_id", "left_semi"))
+        target.quarantine(InputKind.RECORDS, _refused(own).distinct(), batch)
+        log = partial(_log_changes, week_start=week_start, path=change_log_path, label=batch.label)
+        target.table.upsert_and_log(_last_writes(own), ["job_state"], log, batch)
 
 
 def read_change_log(table: RunTable, change_log_path: str) -> DataFrame:
@@ -88,8 +92,16 @@ def _log_changes(resolved: DataFrame, week_start: date, path: str, label: str) -
     return log_batch(resolved.withColumns(context).drop("previous"), path, label)
 
 
-def _observed_after(micros: int | None) -> Column:
-    return F.lit(True) if micros is None else F.col("observed_at") > F.timestamp_micros(F.lit(micros))
+def _assign_batches(records: DataFrame, path: str, applied: int) -> DataFrame:
+    """Give each record that has none the ``number`` of a new batch for its week. Returns all that have one."""
+    spark, schema = records.sparkSession, StructType.fromDDL(_MEMBERS)
+    assigned = read_or_empty(spark, path, schema)
+    weekly = records.select("record_id", F.trunc(utc_date("observed_at"), "week").alias("week_start")).distinct()
+    waiting = materialize(weekly.join(assigned, "record_id", "left_anti"))
+    last_number = F.greatest(assigned.agg(F.max("number")).scalar(), F.lit(applied))
+    later = F.date_diff("week_start", waiting.agg(F.min("week_start")).scalar())
+    append_rows(waiting.withColumn("number", last_number + 1 + (later / 7).cast("bigint")), path, ["number"])
+    return read_or_empty(spark, path, schema)
 
 
 def _refused(checked: DataFrame) -> DataFrame:

@@ -3,18 +3,35 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
+from enum import StrEnum
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from runledger.functions.times import as_utc
 from runledger.operators.events import JOB_STATE_CHANGES, EventPattern
-from runledger.operators.lookup import look_up_runs, rejected_events, requested_runs, runs_to_write
+from runledger.operators.lookup import answer_requests, look_up_runs, rejected_events, requested_runs, runs_to_write
+from runledger.operators.mapping import FieldMapping
 from runledger.operators.upsert import stamp_recorded_at, write_outcome
+from runledger.sources import files
 from runledger.sources.scratch import cached, materialize
 from runledger.sources.sinks import BatchId, log_batch
+from runledger.sources.tables import RUN_RECORDS, Table, no_rows
+from runledger.storage.keyed_table import KeyedTable
 from runledger.storage.run_table import RunTable
 
+# Typed run records or JSON exports, or else a table that holds the current one of each run.
+Records = DataFrame | KeyedTable
+
+
+class InputKind(StrEnum):
+    """The kinds of input that can be rejected. Each has columns, and so a part of the quarantine, of its own."""
+
+    EVENTS = "events"
+    EXPORTS = "exports"
+    RECORDS = "records"
+
 
 @dataclass(frozen=True)
 class IngestTarget:
@@ -25,20 +42,36 @@ class IngestTarget:
         quarantine_path: The log of rejected input, with a ``reason`` for each row. Bad input never
             stops a job.
         write_time: The ``recorded_at`` of the rows written; by default the moment of each write.
+        load_id: Names a one-off load, in letters, digits and ``-_.``, so that its rerun replaces its rejects
+            instead of adding them again. By default every load is a new one.
     """
 
     table: RunTable
     quarantine_path: str
     write_time: datetime | None = None
+    load_id: str | None = None
+
+    def quarantine(self, kind: InputKind, rejects: DataFrame, batch: BatchId | None = None) -> DataFrame:
+        """Log the rejects of one load or ``batch``, and return them as logged."""
+        label = batch.label if batch else f"load-{self.load_id or uuid4().hex}"
+        return log_batch(rejects, f"{self.quarantine_path}/{kind}", label)
+
+    def read_quarantine(self, kind: InputKind) -> DataFrame:
+        """All rejected input of one kind, with its ``reason``, ``violations`` and ``batch``."""
+        spark, path = self.table.spark, f"{self.quarantine_path}/{kind}"
+        if not files.list_names(spark, path):
+            return no_rows(spark, StructType.fromDDL("reason STRING, violations STRING, batch STRING"))
+        return spark.read.option("mergeSchema", True).parquet(path)
+
 
-    def load_label(self, job: str) -> str:
-        """Names a one-off load in the quarantine. A rerun with the same write time has the same name."""
-        return f"{job}-{as_utc(self.write_time or datetime.now(timezone.utc)):%Y%m%dT%H%M%S%f}"
+def records_for(spark: SparkSession, path: str, mapping: FieldMapping) -> Table:
+    """The typed run records at ``path``, with every column that ``mapping`` reads."""
+    return RUN_RECORDS.including(spark, path, mapping.record_schema.fields)
 
 
 def ingest_events(
     events: DataFrame,
-    records: DataFrame,
+    records: Records,
     target: IngestTarget,
     pattern: EventPattern = JOB_STATE_CHANGES,
     batch: BatchId | None = None,
@@ -48,15 +81,14 @@ def ingest_events(
     Running it again keeps all ids and changes only ``recorded_at``; given a ``batch``, it does not
     even do that. Rejects are logged first, so a finished upsert never lacks them.
     """
-    label = batch.label if batch else target.load_label("events")
     with _looked_up(events, records, target, pattern) as lookups:
-        rejected = log_batch(rejected_events(events, lookups, pattern), target.quarantine_path, label)
+        rejected = target.quarantine(InputKind.EVENTS, rejected_events(events, lookups, pattern), batch)
         target.table.upsert(stamp_recorded_at(runs_to_write(lookups), target.write_time), batch)
     return rejected
 
 
 def replay_events(
-    events: DataFrame, records: DataFrame, target: IngestTarget, pattern: EventPattern = JOB_STATE_CHANGES
+    events: DataFrame, records: Records, target: IngestTarget, pattern: EventPattern = JOB_STATE_CHANGES
 ) -> DataFrame:
     """Ingest old events to repair the table. Returns the rows written, with what the write did to each."""
     compared = target.table.mapping.columns
@@ -65,17 +97,17 @@ def replay_events(
         return materialize(resolved.withColumn("outcome", write_outcome(compared)).drop("previous"))
 
     with _looked_up(events, records, target, pattern) as lookups:
-        log_batch(rejected_events(events, lookups, pattern), target.quarantine_path, target.load_label("replay"))
+        target.quarantine(InputKind.EVENTS, rejected_events(events, lookups, pattern))
         updates = stamp_recorded_at(runs_to_write(lookups), target.write_time)
         return target.table.upsert_and_log(updates, compared, with_outcomes)
 
 
 @contextmanager
-def _looked_up(
-    events: DataFrame, records: DataFrame, target: IngestTarget, pattern: EventPattern
-) -> Iterator[DataFrame]:
-    with (
-        cached(requested_runs(events, pattern)) as requests,
-        cached(look_up_runs(requests, records, target.table.mapping)) as lookups,
-    ):
-        yield lookups
+def _looked_up(events: DataFrame, records: Records, target: IngestTarget, pattern: EventPattern) -> Iterator[DataFrame]:
+    with cached(requested_runs(events, pattern)) as requests:
+        if isinstance(records, KeyedTable):
+            answers = answer_requests(requests, records.read(around=requests), target.table.mapping)
+        else:
+            answers = look_up_runs(requests, records, target.table.mapping)
+        with cached(answers) as lookups:
+            yield lookups

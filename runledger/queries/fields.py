@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from runledger.analytics import quality
-from runledger.functions.conversions import python_conversion
 from runledger.functions.text import first_line
 from runledger.operators.constraints import is_accepted, to_stored_types
 from runledger.operators.exports import has_bad_time, map_exports
@@ -74,11 +73,10 @@ def custom_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     def headline(message: Column) -> Column:
         return F.coalesce(F.nullif(F.trim(first_line(message)), F.lit("")), F.lit("(blank)"))
 
-    sized = python_conversion(worker_size, IntegerType())
     fields = (
         Field("Id", "job_run_id", TEXT),
-        Field("WorkerType", "worker_size", TEXT, IntegerType(), conversion=sized, record_column="worker_type"),
-        Field("ErrorMessage", "error_headline", TEXT, conversion=headline, record_column="error_message"),
+        Field("WorkerType", "worker_size", worker_size, IntegerType(), record_column="worker_type"),
+        Field("ErrorMessage", "error_headline", TEXT, expression=headline, record_column="error_message"),
     )
     return map_records(RUN_RECORDS.load(spark, data_dir), FieldMapping(fields), "record_id").distinct()
 

@@ -6,7 +6,7 @@ _NUMBER_KINDS = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 _DECIMAL_TEXT = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _WHOLE_TEXT = r"[+-]?\d+"
 
-_EXPORTS = """(
+EXPORTED_RUNS = """(
     SELECT export_id, exported_at,
            CASE WHEN json_type(document, '$.JobRun') = 'OBJECT' THEN document->'JobRun' END AS run
     FROM (SELECT *, TRY_CAST(payload AS JSON) AS document FROM run_exports)
@@ -34,7 +34,7 @@ SELECT export_id, run IS NOT NULL AS readable,
        {_real("DPUSeconds")} AS dpu_seconds,
        ((run->>'StartedOn') IS NOT NULL AND started_on IS NULL)
            OR ((run->>'CompletedOn') IS NOT NULL AND completed_on IS NULL) AS bad_time
-FROM {_EXPORTS}
+FROM {EXPORTED_RUNS}
 """
 
 COERCE_STRING = f"SELECT export_id, job_name, job_run_id, job_state, error_message FROM ({MAP_RUN_FIELDS})"
@@ -68,7 +68,7 @@ COERCION_LOSSES = f"""
 WITH fields AS (
     SELECT exported_at::DATE AS export_date, run,
            unnest(['ExecutionTime', 'MaxCapacity', 'DPUSeconds', 'AllocatedCapacity']) AS source_key
-    FROM {_EXPORTS} WHERE run IS NOT NULL
+    FROM {EXPORTED_RUNS} WHERE run IS NOT NULL
 ), judged AS (
     SELECT *, trim(run->>source_key, ' ') AS content,
            json_type(run->source_key) IN {_NUMBER_KINDS} OR json_type(run->source_key) = 'BOOLEAN'
@@ -88,5 +88,5 @@ SELECT entry.key AS source_key,
        count(DISTINCT export_id) AS export_count, min(exported_at) AS first_seen, max(exported_at) AS last_seen,
        entry.key IN ('JobName', 'Id', 'JobRunState', 'StartedOn', 'CompletedOn', 'ExecutionTime', 'ErrorMessage',
                      'MaxCapacity', 'AllocatedCapacity', 'DPUSeconds') AS mapped
-FROM {_EXPORTS}, json_each(run) entry GROUP BY ALL
+FROM {EXPORTED_RUNS}, json_each(run) entry GROUP BY ALL
 """

@@ -1,17 +1,29 @@
 """Keeping the run table. Unless it says otherwise, a query returns the table that it leaves."""
 
+import re
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from runledger.functions.times import instant
 from runledger.operators import upsert
 from runledger.operators.constraints import is_accepted
 from runledger.operators.mapping import RUN_FIELDS, RUN_ID, TEXT, WHOLE, Field
-from runledger.plans import backfill, ingest
-from runledger.queries.dataset import AS_OF, copied_target, event_stream, events, new_target, stored_runs, workspace
+from runledger.operators.metrics import ReportWindow
+from runledger.plans import archive, backfill, ingest
+from runledger.queries.dataset import (
+    AS_OF,
+    WINDOW,
+    copied_target,
+    event_stream,
+    events,
+    new_target,
+    stored_runs,
+    workspace,
+)
 from runledger.sources.scratch import materialize
-from runledger.sources.tables import RUN_EXPORTS, RUN_RECORDS
+from runledger.sources.tables import RUN_EXPORTS, RUN_RECORDS, Table
 from runledger.storage.dated_run_table import DatedRunTable
 from runledger.streaming.ingest import start_ingest
 
@@ -54,6 +66,32 @@ def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_into(copied_target(spark, data_dir), spark, data_dir)
 
 
+def ingest_loose_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the events into a copy of the stored runs, looking each run up among the JSON exports."""
+    return _stream_into(copied_target(spark, data_dir), spark, data_dir, RUN_EXPORTS)
+
+
+def ingest_custom_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new run table from events and JSON exports, under a mapping with plain Python conversions."""
+
+    def run_mode(arguments: Any) -> str | None:
+        mode = dict.get(arguments, "--mode")
+        return mode if isinstance(mode, str) else None
+
+    def worker_size(worker_type: str) -> int | None:
+        size = re.fullmatch(r"W\.([0-9]{1,4})X", worker_type)
+        return size and int(size[1])
+
+    mapping = RUN_FIELDS.only("job_name", RUN_ID, "job_state").adding(
+        Field("QueueClass", "queue_class", str.upper),
+        Field("Arguments", "run_mode", run_mode, record_column="arguments"),
+        Field("WorkerType", "worker_size", worker_size, IntegerType(), record_column="worker_type"),
+    )
+    target = new_target(spark, mapping)
+    ingest.ingest_events(events(spark, data_dir), RUN_EXPORTS.load(spark, data_dir), target)
+    return target.table.read()
+
+
 def replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all events, old and repeated ones too, into a copy of the stored runs. Returns the rows written."""
     records = RUN_RECORDS.load(spark, data_dir)
@@ -73,9 +111,10 @@ def upsert_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_recorded_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's write time after :func:`upsert_runs`, and whether it is that upsert's."""
-    written = F.col("recorded_at") == instant(AS_OF)
-    return upsert_runs(spark, data_dir).select(RUN_ID, "recorded_at", written.alias("written"))
+    """Each run's write time after :func:`upsert_runs`, and whether that upsert wrote the run."""
+    target = copied_target(spark, data_dir)
+    written = backfill.sync_records(RUN_RECORDS.load(spark, data_dir), target).withColumn("written", F.lit(True))
+    return target.table.read().select(RUN_ID, "recorded_at").join(written, RUN_ID, "left").fillna(False, ["written"])
 
 
 def assign_run_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +150,19 @@ def upsert_partitioned_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("id", RUN_ID, "job_name", "job_state", "started_on", "start_date", "moved", "inserted")
 
 
-def _stream_into(target: ingest.IngestTarget, spark: SparkSession, data_dir: str) -> DataFrame:
-    stream, checkpoint_path = event_stream(spark, data_dir), workspace(spark, "checkpoint")
-    start_ingest(stream, lambda: RUN_RECORDS.load(spark, data_dir), target, checkpoint_path).awaitTermination()
+def archive_old_runs(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
+    """Move the ended runs from before the window out of a copy of the stored runs. Returns both places' runs."""
+    table, archive_path = copied_target(spark, data_dir).table, workspace(spark, "run-archive")
+    archive.archive_runs(table, window.start, archive_path)
+    archived = archive.read_archive(table, archive_path).withColumn("archived", F.lit(True))
+    return table.read().withColumn("archived", F.lit(False)).unionByName(archived, allowMissingColumns=True)
+
+
+def _stream_into(
+    target: ingest.IngestTarget, spark: SparkSession, data_dir: str, records: Table = RUN_RECORDS
+) -> DataFrame:
+    record_stream, checkpoint_path = records.stream(spark, records.path_in(data_dir)), workspace(spark, "checkpoint")
+    start_ingest(event_stream(spark, data_dir), record_stream, target, checkpoint_path).awaitTermination()
     return target.table.read()
 
 

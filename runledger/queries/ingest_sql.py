@@ -1,6 +1,9 @@
 """The run table queries in DuckDB SQL. Wherever new runs get ids, which may be any, ``id`` is left out."""
 
 from runledger.queries.common_sql import (
+    ACCEPTED_EVENTS,
+    CUTOFF,
+    ENDED,
     EVENTS,
     HAS_KEYS,
     IS_STATE_CHANGE,
@@ -12,7 +15,7 @@ from runledger.queries.common_sql import (
     upserted,
     with_outcomes,
 )
-from runledger.queries.fields_sql import MAP_RUN_FIELDS
+from runledger.queries.fields_sql import EXPORTED_RUNS, MAP_RUN_FIELDS
 
 _ACCEPTED_RECORDS = f"(SELECT *, {NOW} AS recorded_at FROM {checked(current())} WHERE violations = '')"
 _ACCEPTED_EXPORTS = f"""(
@@ -38,13 +41,38 @@ STREAM_INGEST = INGEST_FIRST_LOAD
 
 INGEST_EVENT_STREAM = f"SELECT * FROM {upserted(announced())}"
 
+_LOOSE_RECORDS = f"""(
+    SELECT * REPLACE (if(bad_time, NULL, job_state) AS job_state), export_id AS record_id FROM ({MAP_RUN_FIELDS})
+)"""
+
+INGEST_LOOSE_RECORDS = f"SELECT * FROM {upserted(announced(records=_LOOSE_RECORDS))}"
+
+INGEST_CUSTOM_MAPPING = rf"""
+WITH records AS (
+    SELECT export_id AS record_id, run->>'JobName' AS job_name, run->>'Id' AS job_run_id,
+           run->>'JobRunState' AS job_state, run->'QueueClass' AS queue, run->'Arguments'->'--mode' AS mode,
+           run->>'WorkerType' AS worker
+    FROM {EXPORTED_RUNS}
+)
+SELECT job_name, job_run_id, job_state,
+       CASE WHEN json_type(queue) = 'VARCHAR' THEN upper(queue->>'$') END AS queue_class,
+       CASE WHEN json_type(mode) = 'VARCHAR' THEN mode->>'$' END AS run_mode,
+       CASE WHEN regexp_full_match(worker, 'W\.[0-9]{{1,4}}X') THEN worker[3:-2]::INTEGER END AS worker_size,
+       {NOW} AS recorded_at
+FROM {current("records")} SEMI JOIN {ACCEPTED_EVENTS} USING (job_name, job_run_id)
+WHERE length(job_name) <= 255 AND length(job_run_id) <= 255 AND length(job_state) <= 50
+"""
+
 REPLAY_EVENTS = f"SELECT * FROM {with_outcomes(announced())}"
 
 BACKFILL_RUN_EXPORTS = f"SELECT * FROM {upserted(_ACCEPTED_EXPORTS)}"
 
 UPSERT_RUNS = f"SELECT * FROM {upserted(_ACCEPTED_RECORDS)}"
 
-STAMP_RECORDED_AT = f"SELECT job_run_id, recorded_at, recorded_at = {NOW} AS written FROM ({UPSERT_RUNS})"
+STAMP_RECORDED_AT = f"""
+SELECT job_run_id, recorded_at, job_run_id IN (SELECT job_run_id FROM {_ACCEPTED_RECORDS}) AS written
+FROM ({UPSERT_RUNS})
+"""
 
 ASSIGN_RUN_IDS = """
 SELECT DISTINCT job_run_id, job_run_id NOT IN (SELECT job_run_id FROM job_runs) AS is_new
@@ -77,3 +105,9 @@ SELECT job_run_id, final.job_name, final.job_state, final.started_on, final.star
        stored.id IS NULL AS inserted
 FROM ({UPSERT_RUNS}) final LEFT JOIN job_runs stored USING (job_run_id)
 """
+
+ARCHIVE_OLD_RUNS = f"""
+SELECT *, coalesce(started_on, recorded_at) < {CUTOFF} AND job_state IN {ENDED} AS archived,
+       CASE WHEN archived THEN coalesce(started_on, recorded_at)::DATE END AS archive_date
+FROM job_runs
+"""

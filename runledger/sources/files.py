@@ -7,6 +7,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject, JavaPackage
 from pyspark.sql import SparkSession
 
+# The folders that this process has named itself. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -74,6 +77,36 @@ def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
     hadoop.fs.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another path. Raises ``FileExistsError`` rather than replace anything."""
+    system, location = _resolve(spark, path)
+    _, destination = _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise FileExistsError(target)
+
+
+def own_folder_name(parent: str, prefix: str) -> str:
+    """An unused name for a folder in ``parent``, whose content this process may :func:`discard` later."""
+    name = f"{prefix}{uuid4()}"
+    _own_folders.add(f"{parent}/{name}")
+    return name
+
+
+def is_own(path: str) -> bool:
+    """Whether ``path`` is a folder named by :func:`own_folder_name`, or lies directly in one."""
+    parent, _, name = path.rpartition("/")
+    return path in _own_folders or (parent in _own_folders and name != "..")
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made. Any other path is refused."""
+    if not is_own(path):
+        raise PermissionError(f"{path} was not made by this process")
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
     path = f"{parent}/temporary-{uuid4().hex}"

@@ -35,6 +35,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         rows.write.partitionBy(*partition_by).parquet(path)
 
 
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a table, which need not exist yet."""
+    with preferring(rows.sparkSession, _PARQUET_SETTINGS):
+        rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def write_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Write the partitions by ``column`` that ``rows`` fall into afresh, and leave all others as they are."""
     with preferring(rows.sparkSession, _PARQUET_SETTINGS):

@@ -1,12 +1,12 @@
 """The Parquet inputs, each with a declared schema, as tables or as streams."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from runledger.sources import files
 
@@ -16,7 +16,7 @@ BOUNDED_BATCHES = MappingProxyType({"maxBytesPerTrigger": str(256 * 1024**3)})
 
 @dataclass(frozen=True)
 class Table:
-    """A kind of input: its usual name and its schema as DDL. Nothing is inferred from the files."""
+    """A kind of input: its usual name and its schema as DDL. Declared columns are never inferred."""
 
     name: str
     schema: str
@@ -25,6 +25,16 @@ class Table:
         """Where the table lies in a folder that holds all inputs under their usual names."""
         return f"{data_dir}/{self.name}.parquet"
 
+    def including(self, spark: SparkSession, path: str, columns: Sequence[StructField]) -> "Table":
+        """This table with those ``columns`` that it does not declare, typed as in the files at ``path`` if there."""
+        schema = StructType.fromDDL(self.schema)
+        undeclared = [column for column in columns if column.name not in schema.names]
+        if not undeclared:
+            return self
+        stored = spark.read.parquet(path).schema if files.list_names(spark, path) else StructType()
+        added = [stored[column.name] if column.name in stored.names else column for column in undeclared]
+        return replace(self, schema=StructType(schema.fields + added).toDDL())
+
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder that holds all inputs under their usual names."""
         return self.read(spark, self.path_in(data_dir))

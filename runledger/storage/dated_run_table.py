@@ -5,53 +5,63 @@ That suits large, infrequent upserts; for many small ones use the plain run tabl
 """
 
 from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runledger.functions.times import utc_date
 from runledger.operators.constraints import to_stored_types
 from runledger.operators.joins import key_filter, overlay
-from runledger.operators.mapping import RUN_FIELDS, RUN_ID
+from runledger.operators.mapping import RUN_FIELDS, RUN_ID, FieldMapping
 from runledger.operators.upsert import resolve_updates
 from runledger.sources import files
 from runledger.sources.scratch import materialize
 from runledger.sources.sinks import gathered_by, write_table
 from runledger.sources.tables import no_rows
-from runledger.storage.versions import VersionLog, new_folder_name
+from runledger.storage.versions import VersionLog
 
 # What Spark calls the partition of null values.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DatedRunTable:
-    """The table at ``path``. Each version maps every start date to the folder that holds its runs.
+    """The table at ``path``, written through ``mapping``. Each version maps every start date to its folder.
 
-    All folders of an upsert change in one step, so a run that moves is never seen in two or in none.
+    All folders of an upsert change in one step, so :meth:`read` never sees a moving run in two or in none.
+    The superseded folders then leave ``data/``, where any Parquet reader finds each run once. To spare
+    readers that are still at work, those of some ``retained_versions`` can be left in place.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, mapping: FieldMapping = RUN_FIELDS, retained_versions: int = 0
+    ) -> None:
         self._spark = spark
+        self._path = path
+        self._mapping = mapping
+        self._retained_versions = retained_versions
         self._log = VersionLog(spark, path)
 
     def create_from(self, runs: DataFrame) -> None:
         """Create the table as a copy of ``runs``. Raises ``VersionConflict`` if it exists."""
-        self._log.publish(1, self._write(runs))
+        self._publish(1, runs, {})
 
     def read(self) -> DataFrame:
         """All runs, each with its folder's ``start_date``. Filters on that column skip folders."""
-        _, folders = self._log.latest()
-        return self._scan(folders.values())
+        _, version = self._log.latest()
+        return self._scan(version, version["folders"])
 
     def upsert(self, updates: DataFrame) -> DataFrame:
         """Insert or overwrite runs, and return for each whether it was ``inserted`` or ``moved``.
 
-        ``updates`` hold checked run fields and ``recorded_at``, once per run. They are matched
+        ``updates`` hold checked mapped fields and ``recorded_at``, once per run. They are matched
         across all dates, since an update may change the start.
         """
-        number, folders = self._log.latest()
-        stored = self._scan(folders.values()).drop("start_date")
-        typed = to_stored_types(updates.select(*RUN_FIELDS.columns, "recorded_at"))
+        number, version = self._log.latest()
+        folders = version["folders"]
+        stored = self._scan(version, folders).drop("start_date")
+        typed = to_stored_types(updates.select(*self._mapping.columns, "recorded_at"), self._mapping)
         known = key_filter(typed.select(RUN_ID))(stored)
         written = materialize(resolve_updates(known, typed, stored.agg(F.max("id")).scalar(), ["started_on"]))
 
@@ -61,32 +71,41 @@ class DatedRunTable:
         dates = written.select(F.explode(F.array(new_date, old_date).cast("array<string>"))).distinct()
         touched = {date or _NO_DATE for (date,) in dates.collect()}
 
-        affected = self._scan(folder for date, folder in folders.items() if date in touched)
-        rewritten = self._write(overlay(affected.drop("start_date"), written.drop("previous"), [RUN_ID]))
+        affected = self._scan(version, touched & folders.keys()).drop("start_date")
         untouched = {date: folder for date, folder in folders.items() if date not in touched}
-        self._log.publish(number + 1, untouched | rewritten)
+        self._publish(number + 1, overlay(affected, written.drop("previous"), [RUN_ID]), untouched)
+        self.retire_folders()
         return written.select(RUN_ID, (~new_date.eqNullSafe(old_date)).alias("moved"), inserted.alias("inserted"))
 
-    def unused_folders(self) -> list[str]:
-        """Date folders that the newest version does not list. They are left in place for running readers."""
-        used = set(self._log.latest()[1].values())
-        return [
-            self._log.locate(f"{parent}/{name}")
-            for parent in files.list_names(self._spark, self._log.data_path)
-            for name in files.list_names(self._spark, self._log.locate(parent))
-            if f"{parent}/{name}" not in used
-        ]
-
-    def _write(self, runs: DataFrame) -> dict[str, str]:
-        parent = new_folder_name()
+    def retire_folders(self) -> None:
+        """Take out of ``data/`` the date folders that no retained version lists, such as a crash leaves too.
+
+        Those that this application wrote are removed. It destroys nobody else's: they go to ``retired/``.
+        """
+        number = self._log.latest_number()
+        retained = range(max(number - self._retained_versions, 1), number + 1)
+        used = {folder for earlier in retained for folder in self._log.content(earlier)["folders"].values()}
+        for parent in files.list_names(self._spark, self._log.data_path):
+            for folder in set(self._date_folders(parent).values()) - used:
+                if files.is_own(self._log.locate(folder)):
+                    files.discard(self._spark, self._log.locate(folder))
+                else:
+                    files.move(self._spark, self._log.locate(folder), f"{self._path}/retired/{folder}")
+
+    def _publish(self, number: int, runs: DataFrame, untouched: dict[str, str]) -> None:
+        parent = self._log.new_folder()
         dated = gathered_by(runs.withColumn("start_date", utc_date("started_on")), "start_date")
         write_table(dated, self._log.locate(parent), ["start_date"])
+        folders = untouched | self._date_folders(parent)
+        self._log.publish(number, {"schema": runs.schema.toNullable().jsonValue(), "folders": folders})
+
+    def _date_folders(self, parent: str) -> dict[str, str]:
         names = files.list_names(self._spark, self._log.locate(parent))
         return {name.removeprefix("start_date="): f"{parent}/{name}" for name in names}
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        schema = RUN_FIELDS.table_schema.add("start_date", "date")
-        paths = [self._log.locate(folder) for folder in folders]
+    def _scan(self, version: dict[str, Any], dates: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(version["schema"]).add("start_date", "date")
+        paths = [self._log.locate(version["folders"][date]) for date in dates]
         if not paths:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._log.data_path)

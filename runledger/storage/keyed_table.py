@@ -1,28 +1,29 @@
 """A Parquet table with one row per key, which takes upserts without being rewritten.
 
-Plain Parquet has no ``MERGE``. The table is therefore a snapshot plus a few change sets: a write
-adds only the changed rows, a read joins them over the snapshot, and change sets are folded in from
-time to time.
+Plain Parquet has no ``MERGE``. The table is therefore a short list of folders: a write adds one with
+only the changed rows, a read takes each key from the newest folder that has it, and from time to time
+all are folded into one. A large folder is partitioned by a hash of the key, so that a few keys can be
+looked up in a few files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runledger.operators.joins import key_filter, overlay, within_range_of
-from runledger.operators.latest import latest_per_key
+from runledger.operators.joins import join_null_safe, key_filter, within_range_of
 from runledger.sources import files
-from runledger.sources.sinks import BatchId, write_table
+from runledger.sources.sinks import BatchId, gathered_by, write_table
 from runledger.sources.tables import no_rows
-from runledger.storage.versions import VersionConflict, VersionLog, new_folder_name
+from runledger.storage.versions import VersionConflict, VersionLog
 
-MAX_CHANGE_SETS = 16
-# Rewriting the snapshot only after it has grown by this share keeps the cost per written row constant.
-SNAPSHOT_REWRITE_SHARE = 0.2
+MAX_CHANGE_SETS = 64
+BUCKET_BYTES = 32 * 1024 * 1024
+MAX_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,8 @@ class _Version:
     snapshots: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
+    highest: int | None = None
 
     @property
     def struct(self) -> StructType:
@@ -44,13 +47,22 @@ class _Version:
 class KeyedTable:
     """The table at ``path``, unique on ``keys``. Null is a key like any other; without keys, rows only add up.
 
-    Snapshots are stored in the order of the time column ``cluster_by``, so that filters on it skip most files.
+    Files are in the order of the time column ``cluster_by``, so that filters on it skip most of each.
+    The table remembers the highest value that its integer column ``serial`` has ever held.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], cluster_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        cluster_by: str | None = None,
+        serial: str | None = None,
+    ) -> None:
         self.spark = spark
         self.keys = list(keys)
         self._cluster_by = cluster_by
+        self._serial = serial
         self._log = VersionLog(spark, path)
 
     def version(self) -> int:
@@ -64,40 +76,45 @@ class KeyedTable:
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table, empty. An existing table stays as it is."""
         if not self.exists():
-            self._log.publish(1, asdict(_Version(schema.toNullable().jsonValue())))
+            self._log.publish(1, asdict(_Version(schema.toNullable().jsonValue(), highest=0)))
 
     def create_from(self, rows: DataFrame) -> None:
         """Create the table as a copy of ``rows``. Raises ``VersionConflict`` if it exists."""
-        self._log.publish(1, asdict(_Version(rows.schema.toNullable().jsonValue(), [self._write(rows)])))
+        folder, buckets = self._write(rows)
+        created = _Version(rows.schema.toNullable().jsonValue(), [folder], buckets=buckets)
+        self._log.publish(1, asdict(replace(created, highest=self._highest_in(created, [folder]))))
 
     def read(self, around: DataFrame | None = None) -> DataFrame:
-        """The table as it is now; later writes do not show in the result.
+        """The table as it is now; later writes do not show in the result. Filters on it reach every folder.
 
-        With ``around``, rows whose key is not among those rows may be left out. A small batch can
-        then be joined to the table without the table being shuffled.
+        With ``around``, rows whose key is not among those rows may be left out. Only their buckets are
+        then read, and a small batch can be joined to the table without the table being shuffled.
         """
         _, version = self._latest()
-        if not self.keys:
-            return self._all_written(version)
-        snapshot, changes = self._scan(version.snapshots, version.struct), self._changes(version)
-        if around is not None and version.folders:
-            if self._cluster_by in self.keys:
-                near = within_range_of(around, self._cluster_by)
-                snapshot, changes = snapshot.filter(near), changes.filter(near)
-            keep = key_filter(around.select(*self.keys))
-            snapshot, changes = keep(snapshot), keep(changes)
-        if not version.change_sets:
-            return snapshot
-        if len(version.change_sets) > 1:
-            changes = latest_per_key(changes, self.keys, ["_version"])
-        if version.snapshots:
-            changes = overlay(snapshot.withColumn("_deleted", F.lit(False)), changes, self.keys)
-        return changes.filter(~F.col("_deleted")).select(*snapshot.columns)
-
-    def highest(self, column: str) -> DataFrame:
-        """One row with the maximum of a column that no upsert lowers. Reads that column alone."""
+        folders = version.folders
+        is_narrowed = bool(around is not None and self.keys and folders)
+        wanted = self._buckets_of(around, version) if is_narrowed else None
+        keep = key_filter(around.select(*self.keys)) if is_narrowed else lambda rows: rows
+        is_near = F.lit(True)
+        if is_narrowed and self._cluster_by in self.keys:
+            is_near = within_range_of(around, self._cluster_by)
+
+        def scan(some_folders: Sequence[str]) -> DataFrame:
+            return keep(self._scan(version, some_folders, wanted).filter(is_near))
+
+        if self.keys and len(folders) > 1:
+            rewrites = scan(folders[1:]).select(*self.keys, F.col("_version").alias("_rewritten_in"))
+            is_older = F.zeroifnull("_version") < F.col("_rewritten_in")
+            untouched = join_null_safe(scan(folders[:-1]), rewrites, self.keys, "left_anti", is_older)
+            rows = untouched.union(scan(folders[-1:]))
+        else:
+            rows = scan(folders)
+        return rows.filter(~F.col("_deleted").eqNullSafe(True)).drop("_version", "_deleted")
+
+    def highest(self) -> int:
+        """The highest value of the ``serial`` column so far, removed rows included, and 0 at least."""
         _, version = self._latest()
-        return self._all_written(version).agg(F.max(column).alias(column))
+        return self._highest_in(version, version.folders) if version.highest is None else version.highest
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch that ``writer`` has merged, if any."""
@@ -132,24 +149,25 @@ class KeyedTable:
         if removed is not None and version.folders:
             tombstones = removed.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        change_set = self._write(changes.withColumn("_version", F.lit(number + 1)))
+        folder, buckets = self._write(changes.withColumn("_version", F.lit(number + 1)))
         merged = replace(
             version,
             schema=schema.jsonValue(),
-            change_sets=[*version.change_sets, change_set],
+            change_sets=[*version.change_sets, folder],
             last_batches=version.last_batches | ({batch.writer: batch.number} if batch else {}),
+            buckets=version.buckets | buckets,
         )
-        self._log.publish(number + 1, asdict(merged))
+        highest = max(self.highest(), self._highest_in(merged, [folder]))
+        self._log.publish(number + 1, asdict(replace(merged, highest=highest)))
         if len(merged.change_sets) >= MAX_CHANGE_SETS:
-            self._tidy()
+            self.compact()
 
     def compact(self) -> None:
-        """Fold all change sets into a new snapshot."""
+        """Fold all folders into one."""
         number, version = self._latest()
-        rows = self.read()
-        if self._cluster_by:
-            rows = rows.orderBy(self._cluster_by, *self.keys)
-        self._log.publish(number + 1, asdict(replace(version, snapshots=[self._write(rows)], change_sets=[])))
+        folder, buckets = self._write(self.read(), sum(map(self._size, version.folders)))
+        compacted = replace(version, snapshots=[folder], change_sets=[], buckets=buckets, highest=self.highest())
+        self._log.publish(number + 1, asdict(compacted))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the newest version does not list.
@@ -160,42 +178,54 @@ class KeyedTable:
         names = files.list_names(self.spark, self._log.data_path)
         return [self._log.locate(name) for name in names if name not in version.folders]
 
-    def _tidy(self) -> None:
-        """Shorten the list of change sets, rewriting as little as possible."""
-        number, version = self._latest()
-        sizes = [self._size(folder) for folder in version.change_sets]
-        if sum(sizes) >= SNAPSHOT_REWRITE_SHARE * sum(map(self._size, version.snapshots)):
-            self.compact()
-            return
-        # An old change set is left alone for as long as it outweighs all newer ones together.
-        first = 0
-        while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
-            first += 1
-        newer = self._changes(replace(version, change_sets=version.change_sets[first:]))
-        combined = self._write(latest_per_key(newer, self.keys, ["_version"]) if self.keys else newer)
-        tidied = replace(version, change_sets=[*version.change_sets[:first], combined])
-        self._log.publish(number + 1, asdict(tidied))
-
     def _latest(self) -> tuple[int, _Version]:
         number, content = self._log.latest()
         return number, _Version(**content)
 
-    def _all_written(self, version: _Version) -> DataFrame:
-        return self._scan(version.folders, version.struct)
+    def _highest_in(self, version: _Version, folders: Sequence[str]) -> int:
+        if not self._serial:
+            return 0
+        return max(self._scan(version, folders).agg(F.max(self._serial)).first()[0] or 0, 0)
 
-    def _changes(self, version: _Version) -> DataFrame:
-        schema = version.struct.add("_version", "integer").add("_deleted", "boolean")
-        return self._scan(version.change_sets, schema)
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._log.locate, folders))
+    def _buckets_of(self, rows: DataFrame, version: _Version) -> list[int]:
+        """The buckets of ``rows`` in the finest partitioning. All are powers of two, so the coarser ones follow."""
+        if not version.buckets:
+            return []
+        keys = rows.select(*[F.col(key).cast(version.struct[key].dataType) for key in self.keys])
+        return [bucket for (bucket,) in keys.select(self._bucket(max(version.buckets.values()))).distinct().collect()]
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = new_folder_name()
-        write_table(rows, self._log.locate(folder))
-        return folder
+    def _scan(self, version: _Version, folders: Sequence[str], wanted: Sequence[int] | None = None) -> DataFrame:
+        schema = version.struct.add("_version", "integer").add("_deleted", "boolean")
+        small = [self._log.locate(folder) for folder in folders if folder not in version.buckets]
+        scans = [self.spark.read.schema(schema).parquet(*small) if small else no_rows(self.spark, schema)]
+        for folder in filter(version.buckets.__contains__, folders):
+            rows = self.spark.read.schema(schema).parquet(self._log.locate(folder))
+            if wanted is not None:
+                own = sorted({bucket % version.buckets[folder] for bucket in wanted})
+                rows = rows.filter(f"_bucket IN ({', '.join(map(str, own)) or 'NULL'})")
+            scans.append(rows.drop("_bucket"))
+        return reduce(DataFrame.union, scans)
+
+    def _write(self, rows: DataFrame, known_bytes: int | None = None) -> tuple[str, Mapping[str, int]]:
+        """Store ``rows`` in a new folder. Returns it, and its number of buckets if it is large enough to have any."""
+        folder = self._log.new_folder()
+        order = [self._cluster_by] if self._cluster_by in rows.columns else []
+        if self.keys and (known_bytes or 0) > BUCKET_BYTES:
+            buckets = min(1 << (known_bytes // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+            bucketed = gathered_by(rows.withColumn("_bucket", self._bucket(buckets)), "_bucket")
+            write_table(bucketed.sortWithinPartitions("_bucket", *order), self._log.locate(folder), ["_bucket"])
+            return folder, {folder: buckets}
+
+        write_table(rows.sortWithinPartitions(*order) if order else rows, self._log.locate(folder))
+        if not self.keys or self._size(folder) <= BUCKET_BYTES:
+            return folder, {}
+        draft = self._log.locate(folder)
+        rewritten = self._write(self.spark.read.schema(rows.schema).parquet(draft), self._size(folder))
+        files.discard(self.spark, draft)
+        return rewritten
 
     def _size(self, folder: str) -> int:
         return files.size_of(self.spark, self._log.locate(folder))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runledger.operators.constraints import to_stored_types
 from runledger.operators.mapping import RUN_FIELDS, RUN_ID, FieldMapping
@@ -20,7 +21,7 @@ class RunTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, mapping: FieldMapping = RUN_FIELDS) -> None:
-        super().__init__(spark, path, [RUN_ID], cluster_by="started_on" if "started_on" in mapping.columns else None)
+        super().__init__(spark, path, [RUN_ID], cluster_by="started_on", serial="id")
         self.mapping = mapping
 
     def ensure(self) -> None:
@@ -30,11 +31,11 @@ class RunTable(KeyedTable):
     def resolve(self, updates: DataFrame, previous: Sequence[str] = ()) -> DataFrame:
         """The rows that :meth:`upsert` would write, with the named columns' ``previous`` values.
 
-        The stored rows are scanned for the ids of known runs, but not shuffled unless the updates
-        are many.
+        Only the buckets of the updates are scanned for the ids of known runs, and those are not
+        shuffled unless the updates are many.
         """
         typed = to_stored_types(updates.select(*self.mapping.columns, "recorded_at"), self.mapping)
-        return resolve_updates(self.read(around=typed), typed, self.highest("id").scalar(), previous)
+        return resolve_updates(self.read(around=typed), typed, F.lit(self.highest()), previous)
 
     def upsert(self, updates: DataFrame, batch: BatchId | None = None) -> None:
         """Insert or overwrite runs. ``updates`` hold checked mapped fields and ``recorded_at``, once per run."""

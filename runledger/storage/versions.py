@@ -8,7 +8,6 @@ certain only on file systems such as HDFS, whose rename never replaces a file.
 
 import json
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +47,11 @@ class VersionLog:
         number = self.latest_number()
         if not number:
             raise FileNotFoundError(f"There is no table at {self._path}")
-        return number, json.loads(files.read_bytes(self._spark, self._file(number)))
+        return number, self.content(number)
+
+    def content(self, number: int) -> dict[str, Any]:
+        """The content of a version."""
+        return json.loads(files.read_bytes(self._spark, self._file(number)))
 
     def publish(self, number: int, content: dict[str, Any]) -> None:
         """Make a version visible. Raises :class:`VersionConflict` if another writer got there first."""
@@ -57,14 +60,13 @@ class VersionLog:
         except FileExistsError as error:
             raise VersionConflict(f"The table at {self._path} has a version {number} already") from error
 
+    def new_folder(self) -> str:
+        """An unused name for a data folder."""
+        return files.own_folder_name(self.data_path, "write=")
+
     def locate(self, folder: str) -> str:
         """The full path of a data folder."""
         return f"{self.data_path}/{folder}"
 
     def _file(self, number: int) -> str:
         return f"{self._path}/versions/{number:010d}.json"
-
-
-def new_folder_name() -> str:
-    """An unused name for a data folder."""
-    return f"write={uuid4()}"

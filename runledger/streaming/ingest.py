@@ -1,33 +1,60 @@
 """The live ingest."""
 
-from collections.abc import Callable
+import zlib
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runledger.operators.events import JOB_STATE_CHANGES, EventPattern
+from runledger.operators.latest import latest_per_key
+from runledger.operators.lookup import keyed_records
+from runledger.operators.mapping import RUN_ID, FieldMapping
 from runledger.plans.ingest import IngestTarget, ingest_events
 from runledger.sources.sinks import BatchId
+from runledger.storage.keyed_table import KeyedTable
 from runledger.streaming.batches import start_batches
 
 
 def start_ingest(
     events: DataFrame,
-    read_records: Callable[[], DataFrame],
+    records: DataFrame,
     target: IngestTarget,
     checkpoint_path: str,
     pattern: EventPattern = JOB_STATE_CHANGES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Upsert the current record of each run that a stream of events names. The run table is the only state.
+    """Upsert the current record of each run that a stream of ``events`` names.
 
-    ``read_records`` is called anew for every micro-batch, because a DataFrame keeps the file listing
-    that it began with and would never see later records.
+    ``records`` is a stream too, of typed run records or of JSON exports. Each micro-batch of events first
+    takes in the records that have arrived since the last one, and then reads only the buckets of its
+    own runs, among the records as in the run table. So it costs what it holds, however old the feed is.
     """
 
     def ingest(rows: DataFrame, batch: BatchId) -> None:
         if not target.table.has_merged(batch):
-            ingest_events(rows, read_records(), target, pattern, batch)
+            current = fold_records(records, target.table.mapping, f"{checkpoint_path}/records")
+            ingest_events(rows, current, target, pattern, batch)
 
     target.table.ensure()
     return start_batches(events, checkpoint_path, ingest, interval)
+
+
+def fold_records(records: DataFrame, mapping: FieldMapping, path: str) -> KeyedTable:
+    """Bring the table of each run's current record, under ``path``, up to date from a stream of ``records``.
+
+    It holds only what the mapping reads. A mapping that reads other columns starts a table of its own.
+    """
+    keyed = keyed_records(records, mapping)
+    own_path = f"{path}/{zlib.crc32(keyed.schema.simpleString().encode()):08x}"
+    table = KeyedTable(records.sparkSession, f"{own_path}/current", [RUN_ID])
+    table.create_if_absent(keyed.schema)
+
+    def fold(rows: DataFrame, batch: BatchId) -> None:
+        known = table.read(around=rows).select(RUN_ID, F.col("record_id").alias("_known_id"))
+        arrived = latest_per_key(rows, [RUN_ID], ["record_id"]).join(known, RUN_ID, "left")
+        newer = arrived.filter(F.col("_known_id").isNull() | (F.col("record_id") > F.col("_known_id")))
+        table.merge(newer.drop("_known_id"), batch)
+
+    start_batches(keyed, f"{own_path}/checkpoint", fold).awaitTermination()
+    return table

@@ -143,7 +143,7 @@ def _events(random: Random) -> list[dict]:
 def _exports(random: Random) -> list[dict]:
     payloads = [None, "", "7", "[]", '{"JobRun":null}', '{"JobRun":[]}', '{"JobRun":""}', '{"JobRun":{}}']
     payloads += ['{"jobrun":{"Id":"r1"}}', '{"JobRun":{"Id":"r1"}', '{"JobRun":{"Id":"r1"}} x', '[{"JobRun":{}}]']
-    for _ in range(200):
+    for number in range(200):
         run = {
             "JobName": random.choice([*JOBS, None, 17, "n" * 256]),
             "Id": random.choice([*RUN_IDS[:60], None, 70412]),
@@ -155,7 +155,11 @@ def _exports(random: Random) -> list[dict]:
         }
         for key in ("ExecutionTime", "MaxCapacity", "AllocatedCapacity", "DPUSeconds"):
             run[key] = random.choice(LOOSE_NUMBERS)
-        payloads.append(json.dumps({"JobRun": {key: value for key, value in run.items() if random.random() > 0.03}}))
+        run = {key: value for key, value in run.items() if random.random() > 0.03}
+        run["QueueClass"] = ["flex", "Gé", 5, None, ["a"]][number % 5]
+        run["Arguments"] = [{"--mode": "full"}, {"--mode": 1}, {}, "--mode"][number % 4]
+        run["WorkerType"] = ["W.2X", "W.0250X", "W.12345X", "w.2x", "W.2X\n", 2, None][number % 7]
+        payloads.append(json.dumps({"JobRun": run}))
     return [{"export_id": id_, "exported_at": _time(random), "payload": text} for id_, text in enumerate(payloads)]
 
 

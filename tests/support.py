@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from runledger.session import preferring
 from runledger.sources.events import flatten_events
 from runledger.sources.tables import ALL_TABLES, JOB_RUNS, RUN_RECORDS, STATE_EVENTS
 from runledger.storage.versions import VersionLog
@@ -143,3 +144,12 @@ def crash_at_commit(number: int, committed: bool = False) -> Iterator[None]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the file scans deliver while ``result`` is computed."""
+    with preferring(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size()) if "parquet" in leaves.apply(number).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

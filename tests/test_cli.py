@@ -63,6 +63,30 @@ def test_commands_that_write_the_run_table(spark, tmp_path, command, line, run_i
     assert rows_of(read_runs(spark, f"{tmp_path}/runs"), "job_run_id") == list(zip(run_ids))
 
 
+@pytest.mark.parametrize("job", ["ingest", "stream --checkpoint {0}/checkpoint"])
+@pytest.mark.parametrize("records", ["--records {0}/typed.parquet", "--records {0}/loose.parquet --loose"])
+def test_a_new_field_reaches_the_table_by_the_mapping_alone(spark, tmp_path, command, job, records):
+    (tmp_path / "mapping.py").write_text(
+        "from runledger.operators.mapping import RUN_FIELDS, Field\n"
+        "def shout(text): return text.upper() + '!'\n"
+        "MAPPING = RUN_FIELDS.adding(Field('LogGroupName', 'log_group', shout))\n"
+    )
+    typed = record(1, "a", "live", "RUNNING", log_group="jobs")
+    write_rows([typed], f"{RUN_RECORDS.schema}, log_group STRING", tmp_path / "typed.parquet")
+    payload = '{"JobRun": {"JobName": "a", "Id": "live", "JobRunState": "RUNNING", "LogGroupName": "jobs"}}'
+    write_rows([(1, NOON, payload)], RUN_EXPORTS.schema, tmp_path / "loose.parquet")
+
+    command(f"{job} --events {{0}}/state_events.parquet {records} {TARGET} --mapping {{0}}/mapping.py")
+    assert rows_of(read_runs(spark, f"{tmp_path}/runs"), "job_run_id", "log_group") == [("live", "JOBS!")]
+
+
+def test_old_runs_are_archived(spark, tmp_path, command):
+    command("import-runs --input {0}/job_runs.parquet --table {0}/runs")
+    command("archive --table {0}/runs --archive {0}/archive --cutoff 2024-02-01")
+    assert read_runs(spark, f"{tmp_path}/runs").isEmpty()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/archive"), "job_run_id") == [("stored",)]
+
+
 def test_report_history_from_a_plain_copy_of_the_table(spark, tmp_path, command):
     locations = "--table {0}/job_runs.parquet --reports {0}/reports"
     command(f"backfill-reports {locations} --days 3")

@@ -3,7 +3,6 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,13 +14,14 @@ from runledger.operators.lookup import audit_events
 from runledger.operators.mapping import RUN_FIELDS, TEXT, Field
 from runledger.operators.upsert import assign_ids
 from runledger.plans import backfill, extracts
-from runledger.plans.ingest import IngestTarget, ingest_events, replay_events
+from runledger.plans.ingest import IngestTarget, InputKind, ingest_events, replay_events
 from runledger.queries import ingest, ingest_sql
+from runledger.queries.dataset import AS_OF
 from runledger.sources.events import EventFormat, read_event_archive, read_events, stream_events
 from runledger.sources.sinks import BatchId
 from runledger.sources.tables import JOB_RUNS, RUN_EXPORTS, RUN_RECORDS, STATE_EVENTS, TRIGGER_RULES
 from runledger.storage.run_table import RunTable
-from runledger.streaming.ingest import start_ingest
+from runledger.streaming.ingest import fold_records, start_ingest
 from runledger.vocabulary import EVENT_DETAIL_TYPE, EVENT_SOURCE
 from tests.support import (
     NOON,
@@ -33,6 +33,7 @@ from tests.support import (
     record,
     records_frame,
     rows_of,
+    run,
     write_rows,
 )
 
@@ -68,7 +69,7 @@ def test_every_event_is_written_quarantined_or_filtered(spark, target):
     ingest_events(events, records, target)
 
     assert rows_of(target.table.read(), "job_run_id", "job_state", "recorded_at") == [("r1", "SUCCEEDED", NOON)]
-    quarantined = rows_of(spark.read.parquet(target.quarantine_path), "event_id", "reason")
+    quarantined = rows_of(target.read_quarantine(InputKind.EVENTS), "event_id", "reason")
     assert quarantined == [row for row in expected if row[1] not in ("written", "filtered")]
     audit = rows_of(audit_events(events, records), "event_json", "outcome")
     assert sorted((json.loads(text)["event_id"], outcome) for text, outcome in audit) == expected
@@ -101,12 +102,10 @@ def test_an_update_overwrites_every_field_but_keeps_the_id(spark, target):
 
 
 def test_new_ids_are_unused_nearly_dense_and_independent_of_partitioning(spark):
-    stored_id = F.when(F.col("id") < 100, F.col("id")).alias("id")
-    rows = spark.range(20_000).select(F.col("id").cast("string").alias("job_run_id"), stored_id)
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("job_run_id"))
     ids = dict(rows_of(assign_ids(rows, F.lit(99))))
     assert ids == dict(rows_of(assign_ids(rows.repartition(3), F.lit(99))))
-    assert all(ids[str(number)] == number for number in range(100))
-    assert len(set(ids.values())) == 20_000 and max(ids.values()) < 25_000
+    assert len(set(ids.values())) == 20_000 and 99 < min(ids.values()) < max(ids.values()) < 25_000
 
 
 @pytest.mark.parametrize("query", [ingest.ingest_event_stream, ingest.upsert_partitioned_runs])
@@ -136,7 +135,7 @@ def test_a_second_backfill_changes_only_the_write_time(spark, target, awkward_di
     exports = RUN_EXPORTS.load(spark, awkward_dir)
     backfill.backfill_exports(exports, target)
     first = target.table.read()
-    reasons = rows_of(spark.read.parquet(target.quarantine_path), "payload", "reason")
+    reasons = rows_of(target.read_quarantine(InputKind.EXPORTS), "payload", "reason")
     assert ('{"JobRun":null}', "unreadable") in reasons and ('{"JobRun":{}}', "refused") in reasons
 
     backfill.backfill_exports(exports, replace(target, write_time=LATER))
@@ -162,7 +161,67 @@ def test_a_record_feed_goes_on_with_the_first_unfinished_batch(spark, target, tm
 
     log = rows_of(backfill.read_change_log(target.table, log_path), "recorded_at", "previous_state", "job_state")
     assert [row[1:] for row in log] == [(None, "RUNNING"), ("RUNNING", "FAILED"), ("FAILED", "STOPPED")]
-    assert rows_of(spark.read.parquet(target.quarantine_path), "record_id", "violations") == [(3, "job_state")]
+    assert rows_of(target.read_quarantine(InputKind.RECORDS), "record_id", "violations") == [(3, "job_state")]
+
+
+def test_a_resumed_feed_takes_each_late_record_once(spark, target, tmp_path):
+    log_path, feed = str(tmp_path / "log"), [record(5, "a", "r1", "RUNNING")]
+    backfill.apply_record_feed(records_frame(spark, feed), target, log_path)
+    feed += [
+        record(6, "a", "r1", "FAILED"),
+        record(2, "a", "r2", "RUNNING", observed_at=NOON - timedelta(seconds=1)),
+        record(1, "a", "r3", None, observed_at=NOON - timedelta(days=30)),
+    ]
+    for _ in range(2):
+        backfill.apply_record_feed(records_frame(spark, feed * 2), target, log_path)
+
+    assert rows_of(target.table.read(), "job_run_id", "job_state") == [("r1", "FAILED"), ("r2", "RUNNING")]
+    writes = rows_of(backfill.read_change_log(target.table, log_path), "job_run_id", "job_state")
+    assert writes == [("r1", "FAILED"), ("r1", "RUNNING"), ("r2", "RUNNING")]
+    assert rows_of(target.read_quarantine(InputKind.RECORDS), "record_id") == [(1,)]
+
+
+def test_loads_keep_each_others_rejects_and_a_named_one_replaces_its_own(spark, target):
+    assert target.read_quarantine(InputKind.EVENTS).isEmpty()
+    for run_id, load_id in (("first", None), ("second", None), ("named", "night-7"), ("named", "night-7")):
+        events = events_frame(spark, [event("a", run_id)])
+        ingest_events(events, records_frame(spark, []), replace(target, load_id=load_id))
+    # A made-up export with a tail that is no JSON.
+    payload = '{"JobRun":{"JobName":"a","Id":"r1","JobRunState":"FAILED"}}],"x":[1'
+    backfill.backfill_exports(frame(spark, RUN_EXPORTS.schema, [(1, NOON, payload)]), target)
+
+    assert rows_of(target.read_quarantine(InputKind.EVENTS), "job_run_id") == [("first",), ("named",), ("second",)]
+    assert rows_of(target.read_quarantine(InputKind.EXPORTS), "payload", "reason") == [(payload, "unreadable")]
+    assert target.table.read().isEmpty()
+
+
+def test_an_untouched_run_is_not_written_whatever_its_write_time(spark, tmp_path):
+    stored = [run("untouched", "a", id=1, recorded_at=AS_OF), run("updated", "a", id=2)]
+    write_rows(stored, JOB_RUNS.schema, JOB_RUNS.path_in(str(tmp_path)))
+    write_rows([record(1, "a", "updated", "FAILED")], RUN_RECORDS.schema, RUN_RECORDS.path_in(str(tmp_path)))
+    stamped = rows_of(ingest.stamp_recorded_at(spark, str(tmp_path)))
+    assert stamped == [("untouched", AS_OF, False), ("updated", AS_OF, True)]
+
+
+def test_the_newest_whole_export_decides_even_if_it_is_refused(spark, target):
+    def export(export_id, run_id, **fields):
+        return export_id, NOON, json.dumps({"JobRun": {"JobName": "a", "Id": run_id, "JobRunState": "OLD"} | fields})
+
+    exports = [export(1, "cut"), (2, NOON, export(2, "cut", JobRunState="NEW")[2][:-1]), export(3, "refused")]
+    exports += [export(4, "refused", StartedOn=5), export(5, 7, AllocatedCapacity=4.8), export(6, "moved", JobName="b")]
+    events = events_frame(spark, [event("a", run_id) for run_id in ("cut", "refused", "7", "moved")])
+    rejected = ingest_events(events, frame(spark, RUN_EXPORTS.schema, exports), target)
+
+    stored = rows_of(target.table.read(), "job_run_id", "job_state", "allocated_capacity")
+    assert stored == [("7", "OLD", 4), ("cut", "OLD", None)]
+    assert rows_of(rejected, "job_run_id", "reason") == [("moved", "not_found"), ("refused", "refused")]
+
+
+def test_a_late_older_record_does_not_replace_the_current_one(spark, tmp_path):
+    for number, state in ((2, "FAILED"), (1, "RUNNING")):
+        write_rows([record(number, "a", "r1", state)], RUN_RECORDS.schema, tmp_path / "in" / f"{number}.parquet")
+        current = fold_records(RUN_RECORDS.stream(spark, str(tmp_path / "in")), RUN_FIELDS, str(tmp_path / "folded"))
+        assert rows_of(current.read(), "record_id", "job_state") == [(2, "FAILED")]
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -174,7 +233,7 @@ def test_a_stream_resumes_after_a_crash_and_sees_new_records(spark, target, tmp_
     def catch_up(write_time):
         start_ingest(
             stream_events(spark, str(tmp_path / "events")),
-            lambda: RUN_RECORDS.read(spark, str(tmp_path / "records")),
+            RUN_RECORDS.stream(spark, str(tmp_path / "records")),
             replace(target, write_time=write_time),
             str(tmp_path / "checkpoint"),
         ).awaitTermination()
@@ -193,15 +252,15 @@ def test_a_stream_resumes_after_a_crash_and_sees_new_records(spark, target, tmp_
     stored = target.table.read()
     assert rows_of(stored, "job_state", "recorded_at") == [("FAILED", LATER), ("SUCCEEDED", NOON)]
     assert rows_of(stored, "job_run_id", "id") == ids
-    assert rows_of(spark.read.parquet(target.quarantine_path), "job_run_id") == [("early",), ("unknown",)]
+    assert rows_of(target.read_quarantine(InputKind.EVENTS), "job_run_id") == [("early",), ("unknown",)]
 
 
 def test_a_running_stream_looks_runs_up_as_they_are_in_each_micro_batch(spark, target, tmp_path):
     inbox, records_path = tmp_path / "events", tmp_path / "records"
     inbox.mkdir()
-    read_records = partial(RUN_RECORDS.read, spark, str(records_path))
-    stream = stream_events(spark, str(inbox))
-    query = start_ingest(stream, read_records, target, str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    records_path.mkdir()
+    stream, records = stream_events(spark, str(inbox)), RUN_RECORDS.stream(spark, str(records_path))
+    query = start_ingest(stream, records, target, str(tmp_path / "checkpoint"), interval="100 milliseconds")
     try:
         for number, state in enumerate(["RUNNING", "FAILED"]):
             write_rows([record(number, "a", "r1", state)], RUN_RECORDS.schema, records_path / f"{number}.parquet")
@@ -219,18 +278,21 @@ def test_json_lines_are_ingested_and_corrupt_ones_quarantined(spark, target, tmp
         detail = {"jobName": "a", "jobRunId": run_id}
         return json.dumps({"source": EVENT_SOURCE, "detail-type": EVENT_DETAIL_TYPE, "detail": detail})
 
-    # Made-up lines: a good one, one with a number for its run id, a blank one, and one cut off.
+    # Made-up lines: a good one, one with a number for its run id, a blank one, one cut off, and one with a tail.
     archive = tmp_path / "events.jsonl"
-    archive.write_text("\n".join([line("r1"), line(7), "  ", line("r1")[:-1]]))
-    records = records_frame(spark, [record(1, "a", "r1", "RUNNING"), record(2, "a", "7", "RUNNING")])
+    corrupt = [line("r1")[:-1], line("r2") + '],"closed":true} junk']
+    archive.write_text("\n".join([line("r1"), line(7), "  ", *corrupt]))
+    known = [record(1, "a", "r1", "RUNNING"), record(2, "a", "7", "RUNNING"), record(3, "a", "r2", "RUNNING")]
+    write_rows(known, RUN_RECORDS.schema, tmp_path / "records.parquet")
+    records = RUN_RECORDS.stream(spark, str(tmp_path / "records.parquet"))
     stream = stream_events(spark, str(archive), EventFormat.JSON)
-    start_ingest(stream, lambda: records, target, str(tmp_path / "checkpoint")).awaitTermination()
+    start_ingest(stream, records, target, str(tmp_path / "checkpoint")).awaitTermination()
 
     assert rows_of(target.table.read(), "job_run_id") == [("r1",)]
-    quarantined = rows_of(spark.read.parquet(target.quarantine_path), "reason", "corrupt_line")
-    assert quarantined == [("corrupt", line("r1")[:-1]), ("invalid", None)]
-    assert rows_of(read_events(spark, str(archive), EventFormat.JSON), "job_run_id") == [(None,), (None,), ("r1",)]
-    assert rows_of(read_event_archive(spark, str(archive)), "job_run_id") == [(None,), ("7",), ("r1",)]
+    quarantined = rows_of(target.read_quarantine(InputKind.EVENTS), "reason", "corrupt_line")
+    assert quarantined == [("corrupt", corrupt[0]), ("corrupt", corrupt[1]), ("invalid", None)]
+    assert rows_of(read_events(spark, str(archive), EventFormat.JSON), "job_run_id") == [(None,)] * 3 + [("r1",)]
+    assert rows_of(read_event_archive(spark, str(archive)), "job_run_id") == [(None,), (None,), ("7",), ("r1",)]
 
 
 def test_rules_and_verdicts_get_folders_of_their_own(spark, tmp_path):

@@ -8,7 +8,6 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from runledger.functions.conversions import python_conversion
 from runledger.operators.constraints import to_stored_types, with_violations
 from runledger.operators.exports import map_exports
 from runledger.operators.mapping import RUN_FIELDS, TEXT, Field, map_records
@@ -66,10 +65,10 @@ def test_one_key_can_feed_two_columns(spark):
     assert rows_of(stored, "execution_time_seconds", "duration_as_sent") == [(None, "12s")]
 
 
-def converted_workers(spark, conversion, worker_types):
-    field = Field("WorkerType", "size", TEXT, IntegerType(), conversion=conversion, record_column="worker_type")
+def converted_workers(spark, worker_types, **steps):
+    mapping = RUN_FIELDS.adding(Field("WorkerType", "size", TEXT, IntegerType(), record_column="worker_type", **steps))
     records = [record(number, "load", "r1", "RUNNING", worker_type=text) for number, text in enumerate(worker_types)]
-    mapped = map_records(records_frame(spark, records), RUN_FIELDS.adding(field), "record_id")
+    mapped = to_stored_types(map_records(records_frame(spark, records), mapping, "record_id"), mapping)
     return [row.size for row in mapped.orderBy("record_id").collect()]
 
 
@@ -78,14 +77,28 @@ def test_a_python_conversion_skips_null_and_gives_null_for_value_and_type_errors
         assert text is not None
         return len(7) if text == "type" else int(text)
 
-    conversion = python_conversion(size, IntegerType())
-    assert converted_workers(spark, conversion, ["4", None, "four", "type"]) == [4, None, None, None]
+    assert converted_workers(spark, ["4", None, "four", "type"], conversion=size) == [4, None, None, None]
 
 
 def test_any_other_error_in_a_conversion_fails_the_job(spark):
     with pytest.raises(PythonException, match="ZeroDivisionError"):
-        converted_workers(spark, python_conversion(lambda text: 1 // int(text), IntegerType()), ["0"])
+        converted_workers(spark, ["0"], conversion=lambda text: 1 // int(text))
 
 
 def test_a_column_conversion_leaves_null_alone(spark):
-    assert converted_workers(spark, lambda text: F.zeroifnull(F.length(text)), ["abc", None]) == [3, None]
+    assert converted_workers(spark, ["abc", None], expression=lambda text: F.zeroifnull(F.length(text))) == [3, None]
+
+
+def test_a_plain_function_gets_the_value_as_it_was_sent(spark):
+    mapping = RUN_FIELDS.adding(Field("X", "upper", str.upper), Field("X", "number", int), Field("X", "length", len))
+    sent = ['a"]', "12", 4.8, True, {"k": [1]}, None, 10**30]
+    stored = checked_exports(spark, [{"X": value} for value in sent], mapping).orderBy("export_id")
+    assert list(map(tuple, stored.select("upper", "number", "length", "violations").collect())) == [
+        ('A"]', None, "3", ""),
+        ("12", 12, "2", ""),
+        (None, 4, None, ""),
+        (None, 1, None, ""),
+        (None, None, "1", ""),
+        (None, None, None, ""),
+        (None, None, None, "number"),
+    ]

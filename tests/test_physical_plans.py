@@ -5,11 +5,15 @@ import re
 import pytest
 
 from runledger.operators.events import accepted_events
+from runledger.operators.mapping import RUN_FIELDS
 from runledger.operators.metrics import summarize_jobs, trailing_window
 from runledger.queries import events, fields, performance, reliability, reports
 from runledger.queries.dataset import WINDOW, copied_target
 from runledger.sources.events import EventFormat, read_events
-from tests.support import physical_plan, run, runs_frame
+from runledger.sources.tables import RUN_RECORDS
+from runledger.storage import keyed_table
+from runledger.streaming.ingest import fold_records
+from tests.support import physical_plan, rows_scanned, run, runs_frame
 
 
 def test_the_report_scans_once_prunes_and_aggregates_before_its_one_shuffle(spark, settings, sample_dir):
@@ -20,20 +24,34 @@ def test_the_report_scans_once_prunes_and_aggregates_before_its_one_shuffle(spar
     assert "completed_on" not in plan
 
 
-def test_the_window_filter_reaches_the_snapshot_of_a_changed_table(spark, settings, sample_dir):
+def test_the_window_filter_reaches_every_wide_scan_of_a_changed_table(spark, settings, sample_dir):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     table = copied_target(spark, sample_dir).table
-    table.upsert(runs_frame(spark, [run("r1", "a")]))
+    for run_id in ("r1", "r2", "r1"):
+        table.upsert(runs_frame(spark, [run(run_id, "a")]))
     scans = re.findall("FileScan.*", physical_plan(summarize_jobs(trailing_window(table.read(), WINDOW))))
-    [snapshot_scan] = [scan for scan in scans if "job_name" in scan and "_deleted" not in scan]
-    assert "GreaterThanOrEqual(started_on" in snapshot_scan
+    wide_scans = [scan for scan in scans if "job_name" in scan]
+    assert wide_scans and all("GreaterThanOrEqual(started_on" in scan for scan in wide_scans)
+    assert "completed_on" not in "".join(scans)
 
 
-def test_a_small_upsert_reads_only_keys_and_ids_and_narrows_them_before_any_shuffle(spark, settings, sample_dir):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_a_small_upsert_reads_the_keys_and_ids_of_its_buckets_and_numbers_only_new_keys(
+    spark, settings, sample_dir, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 20_000)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(copied_target(spark, sample_dir).table.resolve(runs_frame(spark, [run("r1", "a")])))
-    assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {"id:bigint", "id:bigint,job_run_id:string"}
+    scans = re.findall("FileScan.*", plan)
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*_bucket", scan) for scan in scans)
+    assert "job_name" not in "".join(scans) and "max(id" not in plan
     assert re.search("BroadcastHashJoin.*LeftSemi", plan)
+    assert re.search(r"Window.*\n.*Sort.*\n.*Exchange.*\n.*Project \[job_run_id#\d+, pmod[^]]*\]\n.*LeftAnti", plan)
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_runs(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 20_000)
+    current = fold_records(RUN_RECORDS.stream(spark, RUN_RECORDS.path_in(sample_dir)), RUN_FIELDS, str(tmp_path))
+    assert 0 < rows_scanned(current.read(around=runs_frame(spark, [run("r1", "a")]))) < current.read().count() / 10
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):

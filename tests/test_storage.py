@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from runledger.operators.mapping import RUN_FIELDS, Field
+from runledger.sources import files
 from runledger.sources.scratch import materialize, shared_folder
 from runledger.sources.sinks import BatchId, write_table
 from runledger.storage import keyed_table
@@ -17,7 +19,7 @@ from runledger.storage.dated_run_table import DatedRunTable
 from runledger.storage.keyed_table import KeyedTable
 from runledger.storage.run_table import RunTable
 from runledger.storage.versions import VersionConflict
-from tests.support import frame, rows_of, run, runs_frame, utc
+from tests.support import crash_at_commit, frame, rows_of, rows_scanned, run, runs_frame, utc
 
 SCHEMA = "key INT, value STRING"
 REMOVE = "remove"
@@ -56,21 +58,22 @@ def test_a_table_behaves_like_a_dictionary(spark, tmp_path_factory, batches):
     assert rows_of(table.read()) == rows_of(frame(spark, SCHEMA, model.items()))
 
 
-def test_small_changes_are_combined_and_never_rewrite_a_large_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 3)
+def test_a_large_table_is_looked_up_in_the_buckets_of_the_keys_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 30_000)
     table, model = KeyedTable(spark, str(tmp_path), ["key"]), {key: f"value {key**3}" for key in range(30_000)}
     table.create_from(frame(spark, SCHEMA, model.items()))
-    snapshot = set(table.read().inputFiles())
-    for step in range(7):
-        apply(table, model, {step: REMOVE, 100: f"step {step}", step - 2: "back"})
+    apply(table, model, {key: f"changed {key**3}" for key in range(0, 30_000, 5)} | {None: "nobody's"})
+    apply(table, model, {1: REMOVE, 10: "last"})
+    assert rows_of(table.read()) == rows_of(frame(spark, SCHEMA, model.items())) and not table.unused_folders()
 
-    files = set(table.read().inputFiles())
-    assert snapshot <= files
-    assert len({Path(file).parent for file in files - snapshot}) < 3
-    assert rows_of(table.read()) == sorted(model.items())
+    for _ in ("as written", "compacted"):
+        found = table.read(around=frame(spark, "key BIGINT", [(1,), (10,), (None,)]))
+        assert rows_of(found) == [(None, "nobody's"), (10, "last")]
+        assert rows_scanned(table.read(around=frame(spark, "key INT", [(7,)]))) < len(model) / 5
+        table.compact()
 
 
-def test_changes_that_outgrow_the_snapshot_are_folded_into_it(spark, table, monkeypatch):
+def test_a_long_list_of_changes_is_folded_into_the_snapshot(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
     for value in "xy":
         table.merge(frame(spark, SCHEMA, [(2, value)]))
@@ -126,9 +129,8 @@ def test_an_upsert_that_another_overtakes_fails_instead_of_reusing_its_ids(spark
     assert rows_of(slow.read(), "job_run_id") == [("fast",)]
 
 
-def test_a_table_without_keys_keeps_every_row_through_tidying(spark, tmp_path, monkeypatch):
+def test_a_table_without_keys_keeps_every_row_through_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_REWRITE_SHARE", 100)
     log = KeyedTable(spark, str(tmp_path), keys=[])
     for _ in range(4):
         log.merge(frame(spark, SCHEMA, [(1, "a")]))
@@ -154,8 +156,36 @@ def test_a_dated_table_moves_runs_and_rewrites_only_the_dates_touched(spark, tmp
     }
     kept_files = files_before & set(table.read().inputFiles())
     assert [Path(file).parent.name for file in kept_files] == ["start_date=2024-01-01"]
-    assert table.read().count() == 4
-    assert len(table.unused_folders()) == 2
+    assert table.read().count() == spark.read.parquet(f"{tmp_path}/data").count() == 4
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_rerun_after_a_crash_leaves_each_run_in_one_folder(spark, tmp_path, monkeypatch, committed):
+    DatedRunTable(spark, str(tmp_path)).create_from(runs_frame(spark, [run("r1", "a", start=None)]))
+    with crash_at_commit(1, committed), pytest.raises(OSError, match="crash"):
+        DatedRunTable(spark, str(tmp_path)).upsert(runs_frame(spark, [run("r1", "a")]))
+    # The rerun is another process, which has made none of the folders and so removes none.
+    monkeypatch.setattr(files, "_own_folders", set())
+    DatedRunTable(spark, str(tmp_path)).upsert(runs_frame(spark, [run("r1", "a")]))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/data"), "job_run_id", "start_date") == [("r1", date(2024, 1, 30))]
+    assert spark.read.parquet(f"{tmp_path}/retired").count() == 2
+
+
+def test_a_dated_table_keeps_evolved_columns_and_the_versions_it_is_to_retain(spark, tmp_path):
+    table = DatedRunTable(spark, str(tmp_path), RUN_FIELDS.adding(Field("Queue", "queue")), retained_versions=1)
+    table.create_from(runs_frame(spark, [run("r1", "a"), run("r2", "a", start=None)]).withColumn("attempt", F.lit(3)))
+    before = table.read()
+    table.upsert(runs_frame(spark, [run("r1", "a")]).withColumn("queue", F.lit("fast")))
+    assert rows_of(table.read(), "job_run_id", "attempt", "queue") == [("r1", 3, "fast"), ("r2", 3, None)]
+    assert before.count() == 2
+
+
+def test_only_folders_made_by_this_process_can_be_discarded(spark, tmp_path):
+    own = f"{tmp_path}/{files.own_folder_name(str(tmp_path), 'own-')}"
+    for path in (str(tmp_path), f"{own}/.."):
+        with pytest.raises(PermissionError):
+            files.discard(spark, path)
+    assert tmp_path.exists()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
