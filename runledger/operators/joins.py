@@ -12,8 +12,6 @@ from runledger.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_HOT_KEYS = 8192
-# One task is done with this many rows sooner than their hot keys could be found.
-MIN_ROWS_TO_BALANCE = 4000
 _ROW_OVERHEAD_BYTES = 32
 _SAMPLES_PER_HOT_KEY = 64
 
@@ -50,11 +48,15 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
 
 
-def within_range_of(rows: DataFrame, time_column: str) -> Column:
-    """A condition that a scan can use to skip files: the time is within the span that ``rows`` have, or null."""
+def time_span(rows: DataFrame, time_column: str) -> list[Column]:
+    """The earliest and the latest time of ``rows``, as constants, by which a scan can skip files."""
     micros = F.unix_micros(time_column)
-    bounds = [F.timestamp_micros(F.lit(bound)) for bound in rows.agg(F.min(micros), F.max(micros)).first()]
-    return F.col(time_column).between(*bounds) | F.col(time_column).isNull()
+    return [F.timestamp_micros(F.lit(bound)) for bound in rows.agg(F.min(micros), F.max(micros)).first()]
+
+
+def within_range_of(rows: DataFrame, time_column: str) -> Column:
+    """Whether a time is within the :func:`time_span` of ``rows``, or null."""
+    return F.col(time_column).between(*time_span(rows, time_column)) | F.col(time_column).isNull()
 
 
 def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,7 +83,7 @@ class SkewedRows:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "SkewedRows":
         """Count ``rows``, and pick the hot keys from a sample of bounded size. The pick affects only speed."""
         count = rows.count()
-        if count < MIN_ROWS_TO_BALANCE:
+        if not count:
             return cls(rows, list(keys), count, None)
 
         limit = min(shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
@@ -95,15 +97,18 @@ class SkewedRows:
         """Inner or left join with a ``lookup`` that has one row per key, or a small fixed number.
 
         Rows of hot keys are not shuffled: their lookup rows, of at most ``MAX_HOT_KEYS`` keys, are
-        broadcast to them.
+        broadcast to them. Should even those be too large, the hot keys are salted.
         """
         if self.is_hot is None:
             return self.rows.join(lookup, self.keys, how)
-        hot = self.rows.filter(self.is_hot).join(F.broadcast(lookup.filter(self.is_hot)), self.keys, how)
+        hot_lookup = lookup.filter(self.is_hot)
+        if not fits_broadcast(hot_lookup):
+            return self.join_many(lookup, how)
+        hot = self.rows.filter(self.is_hot).join(F.broadcast(hot_lookup), self.keys, how)
         return self.rows.filter(~self.is_hot).join(lookup, self.keys, how).unionByName(hot)
 
-    def join_many(self, other: DataFrame) -> DataFrame:
-        """Inner join with any number of ``other`` rows per key.
+    def join_many(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner or left join with any number of ``other`` rows per key.
 
         The distinct rows of a hot key are salted over all tasks, and their partners copied to each.
         """
@@ -112,7 +117,7 @@ class SkewedRows:
         salts = F.when(self.is_hot, shuffle_partitions(other.sparkSession)).otherwise(1)
         salted = self.rows.withColumn("_salt", F.pmod(F.xxhash64(*self.rows.columns), salts))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copied, [*self.keys, "_salt"]).drop("_salt")
+        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

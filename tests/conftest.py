@@ -4,12 +4,10 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
-from runledger.operators import joins
 from runledger.session import build_session, preferring
 from runledger.sources.tables import ALL_TABLES
 from tests.awkward import awkward_tables
@@ -31,9 +29,7 @@ def spark() -> Iterator[SparkSession]:
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Test tables are far smaller than those that need help with hot keys, so let them ask for it too.
-    with patch.object(joins, "MIN_ROWS_TO_BALANCE", 64):
-        yield session
+    yield session
     session.stop()
 
 
@@ -47,6 +43,8 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with a few thousand runs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -27,6 +27,14 @@ def test_a_lookup_with_hot_and_null_keys_is_whole_and_balanced(spark, facts, how
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
 
 
+def test_the_lookup_rows_of_hot_keys_are_not_broadcast_if_they_are_long(spark, facts, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    lookup = frame(spark, "key BIGINT, text STRING", [(0, "x" * 2000), (1, "y")])
+    joined = joins.join_lookup(facts, lookup, ["key"], "left")
+    assert "Broadcast" not in physical_plan(joined)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
+
+
 def test_a_hot_key_with_many_partners_is_whole_and_balanced(spark, facts):
     partners = spark.range(30).select((F.col("id") % 3).alias("key"), F.col("id").alias("partner"))
     joined = joins.SkewedRows.measure(facts, ["key"]).join_many(partners)
