@@ -8,48 +8,35 @@ from pyspark.sql import functions as F
 from runledger.functions.runs import usage
 from runledger.functions.times import instant, utc_date
 
-HISTORY_DAYS = 21
+HALF_LIFE_DAYS = 5
 # The target's weekday outweighs the other six together, so it decides wherever its days agree.
-SAME_WEEKDAY_WEIGHT = 7
+SAME_WEEKDAY_WEIGHT = 11
 
 
 def capacity_forecast(runs: DataFrame, first_date: date, days: int = 7) -> DataFrame:
     """Every known job's forecast use on ``days`` dates, from earlier runs only, beside its actual use.
 
-    The forecast is a weighted median of the job's recent days, idle ones included, in which later
-    weeks and the same weekday weigh more. Unlike a mean, it gives a weekly job nothing on its days
-    off, and one runaway run does not move it.
+    The forecast is a weighted median of all earlier days, in which later days and the same weekday weigh
+    more. Unlike a mean, it gives a weekly job nothing on its days off, and one runaway run does not
+    move it. Idle days need no rows: the weight of all days together is a geometric series.
     """
     end = datetime.combine(first_date + timedelta(days=days), time())
-    # Days count from first_date. All older history shares one day, which only makes its job known.
-    day = F.greatest(F.date_diff(utc_date("started_on"), F.lit(first_date)), F.lit(-HISTORY_DAYS - 1))
-    jobs = (
+    daily = (
         runs.filter(F.col("started_on") < instant(end))
-        .groupBy("job_name", day.alias("day"))
+        .groupBy("job_name", F.date_diff(utc_date("started_on"), F.lit(first_date)).alias("day"))
         .agg(F.sum(usage()).cast("double").alias("used"))
-        .groupBy("job_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "used"))).alias("daily"), F.min("day").alias("since"))
-        .filter(F.col("since") < 0)
+        .repartition("job_name")
     )
 
-    target, past = F.col("target"), F.col("past")
-    weight = F.pow(2.0, F.floor(past / 7)) * F.when((target - past) % 7 == 0, SAME_WEEKDAY_WEIGHT).otherwise(1)
-    votes = (
-        jobs.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .withColumn("past", F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(-1))))
-        .select(
-            "job_name",
-            F.date_add(F.lit(first_date), target).alias("forecast_date"),
-            F.zeroifnull(F.try_element_at("daily", target)).alias("actual"),
-            F.zeroifnull(F.try_element_at("daily", past)).alias("used"),
-            weight.alias("weight"),
-        )
-    )
-    ballot = Window.partitionBy("job_name", "forecast_date")
-    past_half = F.sum("weight").over(ballot.orderBy("used")) * 2 >= F.sum("weight").over(ballot)
-    return (
-        votes.withColumn("past_half", past_half)
-        .filter("past_half")
-        .groupBy("job_name", "forecast_date")
-        .agg(F.max("actual").alias("actual_dpu_seconds"), F.min("used").alias("forecast_dpu_seconds"))
+    day, target, decay = F.col("day"), F.col("target"), 0.5 ** (1 / HALF_LIFE_DAYS)
+    weight = F.when(day < 0, F.pow(decay, -day) * F.when((target - day) % 7 == 0, SAME_WEEKDAY_WEIGHT).otherwise(1))
+    all_weights = decay / (1 - decay) + (SAME_WEEKDAY_WEIGHT - 1) * F.pow(decay, 7 - target % 7) / (1 - decay**7)
+    busiest_first = Window.partitionBy("job_name", target).orderBy(F.desc("used"))
+    votes = daily.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    votes = votes.withColumn("is_reached", (day < 0) & (2 * F.sum(weight).over(busiest_first) > all_weights))
+    forecasts = votes.groupBy("job_name", F.date_add(F.lit(first_date), target).alias("forecast_date")).agg(
+        F.zeroifnull(F.max(F.when(day == target, F.col("used")))).alias("actual_dpu_seconds"),
+        F.zeroifnull(F.max(F.when(F.col("is_reached"), F.col("used")))).alias("forecast_dpu_seconds"),
+        F.min(day).alias("since"),
     )
+    return forecasts.filter(F.col("since") < 0).drop("since")

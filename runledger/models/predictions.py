@@ -29,10 +29,10 @@ _SLOT = 5 * MINUTE
 _RECENT_SLOTS = 6
 
 
-def failure_features(runs: DataFrame, cutoff: datetime) -> DataFrame:
+def failure_features(runs: DataFrame) -> DataFrame:
     """The runs that succeeded or failed, with the model's inputs and its ``label``."""
     taken = runs.filter(decided()).select("job_run_id", "job_name", "job_state", "started_on", "completed_on")
-    known = with_track_record(taken, failed(), cutoff).withColumn("slot", period_number("started_on", _SLOT))
+    known = with_track_record(taken, failed()).withColumn("slot", period_number("started_on", _SLOT))
     known = known.join(broadcast_if_small(materialize(_fleet_failures(taken))), "slot", "left")
 
     failures, idle = F.col("past_sum"), F.log1p("idle_seconds")
@@ -50,7 +50,7 @@ def failure_features(runs: DataFrame, cutoff: datetime) -> DataFrame:
     return _examples(known, inputs, failed().cast("double"))
 
 
-def duration_features(runs: DataFrame, cutoff: datetime) -> DataFrame:
+def duration_features(runs: DataFrame) -> DataFrame:
     """The timed successes, with the model's inputs and their log duration as ``label``."""
     duration = "execution_time_seconds"
     taken = runs.filter(timed_success())
@@ -65,44 +65,48 @@ def duration_features(runs: DataFrame, cutoff: datetime) -> DataFrame:
         "capacity": capacity,
         "capacity_if_first": capacity * is_first,
     }
-    return _examples(with_track_record(taken, F.log1p(duration), cutoff), inputs, F.log1p(duration), duration)
+    return _examples(with_track_record(taken, F.log1p(duration)), inputs, F.log1p(duration), duration)
 
 
 def failure_risks(runs: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
-    """Train a logistic model, save it at the unused ``model_path``, and score the runs from ``cutoff`` on."""
-    examples = materialize(failure_features(runs, cutoff))
-    train(LogisticRegression(family="binomial", regParam=1e-3, maxIter=25), examples, cutoff, model_path)
-    return score(examples, cutoff, model_path).select(
-        "job_run_id",
-        "job_name",
-        F.col("label").cast("boolean").alias("failed"),
-        vector_to_array(F.col("probability"))[1].alias("failure_risk"),
-    )
+    """Train a logistic model, save it at the unused ``model_path``, and score the runs from ``cutoff`` on.
+
+    Without runs to learn from there is no model, and every risk is one half.
+    """
+    examples = materialize(failure_features(runs))
+    scored, risk = examples.filter(F.col("started_on") >= instant(cutoff)), F.lit(0.5)
+    if train(LogisticRegression(family="binomial", regParam=1e-3, maxIter=25), examples, cutoff, model_path):
+        scored, risk = score(scored, model_path), vector_to_array(F.col("probability"))[1]
+    outcome = F.col("label").cast("boolean").alias("failed")
+    return scored.select("job_run_id", "job_name", outcome, risk.alias("failure_risk"))
 
 
 def predicted_durations(runs: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
-    """Train a log-linear model, save it at the unused ``model_path``, and score the runs from ``cutoff`` on."""
-    examples = materialize(duration_features(runs, cutoff))
-    train(LinearRegression(solver="normal", regParam=1e-4), examples, cutoff, model_path)
-    seconds = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_seconds")
-    return score(examples, cutoff, model_path).select("job_run_id", "job_name", "execution_time_seconds", seconds)
+    """Train a log-linear model, save it at the unused ``model_path``, and score the runs from ``cutoff`` on.
+
+    Without runs to learn from there is no model, and every prediction is 0.
+    """
+    examples = materialize(duration_features(runs))
+    scored, seconds = examples.filter(F.col("started_on") >= instant(cutoff)), F.lit(0.0)
+    if train(LinearRegression(solver="normal", regParam=1e-4), examples, cutoff, model_path):
+        scored, seconds = score(scored, model_path), F.greatest(F.expm1("prediction"), seconds)
+    return scored.select("job_run_id", "job_name", "execution_time_seconds", seconds.alias("predicted_seconds"))
 
 
-def train(learner: Estimator, examples: DataFrame, cutoff: datetime, model_path: str) -> None:
-    """Fit ``learner`` to the examples started before ``cutoff``, and save the model."""
+def train(learner: Estimator, examples: DataFrame, cutoff: datetime, model_path: str) -> bool:
+    """Fit ``learner`` to the examples started before ``cutoff``, and save the model. False if there are none."""
     earlier = examples.filter(F.col("started_on") < instant(cutoff)).select("label", f"{_FEATURES}.*")
     if earlier.isEmpty():
         warnings.warn(f"No runs to learn from before {cutoff}: all predictions will be equal.", stacklevel=2)
-        blank_inputs = [F.lit(0.0).alias(name) for name in earlier.columns[1:]]
-        earlier = examples.sparkSession.range(2).select(F.col("id").cast("double").alias("label"), *blank_inputs)
+        return False
     assembler = VectorAssembler(inputCols=earlier.columns[1:], outputCol="features")
     Pipeline(stages=[assembler, learner]).fit(earlier).save(model_path)
+    return True
 
 
-def score(examples: DataFrame, since: datetime, model_path: str) -> DataFrame:
-    """Apply a saved model to the examples started at or after ``since``."""
-    later = examples.filter(F.col("started_on") >= instant(since))
-    return PipelineModel.load(model_path).transform(later.select("*", f"{_FEATURES}.*"))
+def score(examples: DataFrame, model_path: str) -> DataFrame:
+    """Apply a saved model."""
+    return PipelineModel.load(model_path).transform(examples.select("*", f"{_FEATURES}.*"))
 
 
 def _examples(runs: DataFrame, inputs: dict[str, Column], label: Column, *carried: str) -> DataFrame:

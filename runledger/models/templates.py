@@ -30,7 +30,8 @@ def mine_error_templates(runs: DataFrame, min_variants: int = 3) -> DataFrame:
     """Each failure with the ``template`` of its whole message, that template's id and its number of runs.
 
     A line that repeats the template of the line before, like the frames of a stack trace, is left
-    out. Name slots are made only where at least ``min_variants`` different lines fit them.
+    out. Name slots are made only where at least ``min_variants`` different lines fit them. Templates that
+    differ only after their first line, as by a trace, share a ``headline``, whose runs are counted too.
     """
     masked = mask(F.col("error_message"))
     failures = runs.filter(failed()).select("job_run_id", "job_name", masked.alias("message"))
@@ -45,11 +46,15 @@ def mine_error_templates(runs: DataFrame, min_variants: int = 3) -> DataFrame:
     unrepeated = F.filter("patterns", lambda pattern, index: ~pattern.eqNullSafe(F.get("patterns", index - 1)))
     templates = drafts.select("message_id", F.array_join(unrepeated, "\n").alias("template"))
     templates = templates.join(failures.groupBy("message_id").count(), "message_id")
-    templates = materialize(templates.withColumn("template_id", F.md5("template")))
-    sizes = templates.groupBy("template_id").agg(F.sum("count").alias("template_runs"))
-
-    assigned = join_lookup(failures, join_lookup(templates, sizes, ["template_id"]), ["message_id"])
-    return assigned.select("job_run_id", "job_name", "template_id", "template", "template_runs")
+    names = {"template_id": F.md5("template"), "headline": F.substring_index("template", "\n", 1)}
+    templates = materialize(templates.withColumns(names))
+    for key, total in (("template_id", "template_runs"), ("headline", "headline_runs")):
+        sizes = templates.groupBy(key).agg(F.sum("count").alias(total))
+        templates = materialize(join_lookup(templates, sizes, [key]))
+
+    assigned = join_lookup(failures, templates, ["message_id"])
+    described = ["template_id", "template", "template_runs", "headline", "headline_runs"]
+    return assigned.select("job_run_id", "job_name", *described)
 
 
 def _line_patterns(lines: DataFrame, min_variants: int) -> DataFrame:

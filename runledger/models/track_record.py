@@ -1,49 +1,62 @@
 """What was known about a job when one of its runs started. Nothing here looks at that run's own outcome."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.times import DAY, instant, seconds_between
+from runledger.functions.times import DAY, period_number, seconds_between
 from runledger.operators import ordered
+from runledger.sources.scratch import materialize
 
 HALF_LIFE_DAYS = 2
-# Keeps the recency weights inside a double's range, for over five years on either side of the origin.
-_MAX_HALF_LIVES = 960
+# Recency weights would outgrow a double, so they start over with every era of this many half-lives.
+_ERA = 512
+# After this many half-lives an outcome weighs too little to change even the last bit of a sum.
+_MEMORY = 128
 
 
-def with_track_record(runs: DataFrame, outcome: Column, origin: datetime) -> DataFrame:
+def with_track_record(runs: DataFrame, outcome: Column) -> DataFrame:
     """Add figures about the numeric ``outcome`` of the job's other ``runs`` that ended before each run began.
 
     They are ``past_runs``, ``past_sum``, the recency-weighted ``recent_mean``, the ``last_outcome``,
     and the ``idle_seconds`` since that one; the last three are null without any such run.
-    ``origin`` is any time near the runs and does not affect the result.
     """
     # A run that claims to end before its start must not see itself.
-    known_at = F.when(F.col("completed_on").isNotNull(), F.greatest("completed_on", "started_on"))
-    moments = F.stack(F.lit(2), F.col("started_on"), F.lit(None), known_at, outcome.cast("double"))
-    timeline = runs.select("*", moments.alias("at", "outcome")).filter(F.col("at").isNotNull())
+    known_at = F.when(F.col("completed_on").isNotNull(), F.greatest("completed_on", "started_on")).alias("at")
+    ends = runs.select("job_name", "job_run_id", known_at, outcome.cast("double").alias("outcome"))
+    ends = materialize(_with_recent_mean(ends.dropna(subset=["at", "outcome"])))
+    starts = runs.withColumn("at", F.col("started_on")).dropna(subset=["at"])
 
     is_end = F.col("outcome").isNotNull()
-    half_lives = (F.unix_micros("at") - F.unix_micros(instant(origin))) / (HALF_LIFE_DAYS * DAY)
-    half_lives = F.greatest(F.least(half_lives, F.lit(_MAX_HALF_LIVES)), F.lit(-_MAX_HALF_LIVES))
-    weight = F.when(is_end, F.pow(2.0, half_lives))
     scanned = ordered.scan(
-        timeline,
+        starts.unionByName(ends, allowMissingColumns=True),
         ["job_name"],
         ["at", is_end, "job_run_id"],
         past_runs=ordered.running_sum(is_end.cast("int")),
         past_sum=ordered.running_sum("outcome"),
-        weights=ordered.running_sum(weight),
-        weighted_sum=ordered.running_sum(weight * F.col("outcome")),
-        last=ordered.running_max(F.when(is_end, F.struct("at", "outcome"))),
+        last=ordered.running_max(F.when(is_end, F.struct("at", "outcome", "job_run_id", "recent_mean"))),
     )
     return scanned.filter(~is_end).select(
         *runs.columns,
         "past_runs",
         "past_sum",
-        F.try_divide("weighted_sum", "weights").alias("recent_mean"),
+        "last.recent_mean",
         F.col("last.outcome").alias("last_outcome"),
         seconds_between("last.at", "at").alias("idle_seconds"),
     )
+
+
+def _with_recent_mean(ends: DataFrame) -> DataFrame:
+    """The weighted mean of the job's outcomes up to each. Those late in an era count in the next one too."""
+    half_life = HALF_LIFE_DAYS * DAY
+    own_era = period_number("at", _ERA * half_life)
+    half_lives = F.unix_micros("at") / half_life - F.col("era") * _ERA
+    counted = ends.withColumn("era", F.explode(F.array(own_era, own_era + 1))).filter(half_lives > -_MEMORY)
+    scanned = ordered.scan(
+        counted.withColumn("weight", F.pow(2.0, half_lives)),
+        ["job_name", "era"],
+        ["at", "outcome", "job_run_id"],
+        weights=ordered.running_sum("weight"),
+        weighted_sum=ordered.running_sum(F.col("weight") * F.col("outcome")),
+    )
+    mean = (F.col("weighted_sum") / F.col("weights")).alias("recent_mean")
+    return scanned.filter(F.col("era") == own_era).select(*ends.columns, mean)

@@ -11,7 +11,7 @@ from runledger.functions.runs import decided, failed, timed_success, usage
 from runledger.models import predictions
 from runledger.models.anomalies import run_anomaly_scores
 from runledger.models.clusters import PROFILE_COLUMNS, cluster_jobs
-from runledger.models.forecast import capacity_forecast
+from runledger.models.forecast import HALF_LIFE_DAYS, SAME_WEEKDAY_WEIGHT, capacity_forecast
 from runledger.models.templates import mine_error_templates
 from runledger.models.track_record import with_track_record
 from runledger.queries import learning
@@ -55,11 +55,20 @@ def test_a_track_record_holds_only_other_runs_that_ended_before_the_start(spark)
         run(run_id, "a", "FAILED", NOON + timedelta(minutes=start), completed_on=end and NOON + timedelta(minutes=end))
         for run_id, (start, end) in minutes.items()
     ]
-    known = with_track_record(runs_frame(spark, rows), failed(), NOON)
+    known = with_track_record(runs_frame(spark, rows), failed())
     expected = {"first": 0, "at_its_end": 0, "backwards": 1, "endless": 2, "last": 3}
     assert dict(rows_of(known, "job_run_id", "past_runs")) == expected
 
 
+@pytest.mark.parametrize("first_day", ["1950-01-01", "2026-01-24"])
+def test_recency_weights_halve_every_two_days_in_any_year_and_after_any_pause(spark, first_day):
+    days = {"a": (0, "FAILED"), "b": (2, "STOPPED"), "c": (4, "STOPPED"), "d": (40_000, "FAILED"), "e": (40_001, "")}
+    times = {run_id: utc(first_day) + timedelta(days=day) for run_id, (day, _) in days.items()}
+    rows = [run(run_id, "a", state, times[run_id], completed_on=times[run_id]) for run_id, (_, state) in days.items()]
+    means = dict(rows_of(with_track_record(runs_frame(spark, rows), failed()), "job_run_id", "recent_mean"))
+    assert means == pytest.approx({"a": None, "b": 1, "c": 1 / 3, "d": 1 / 7, "e": 1})
+
+
 def test_risks_do_not_depend_on_outcomes_that_were_unknown_at_the_start(spark, awkward_dir, tmp_path):
     moment = utc("2024-01-30 07:00")
     runs = JOB_RUNS.load(spark, awkward_dir).filter(decided())
@@ -85,6 +94,7 @@ def test_models_answer_with_next_to_nothing_to_learn_from(spark, tmp_path, histo
     [risk] = predictions.failure_risks(runs_frame(spark, rows), WINDOW.start, str(tmp_path / "risk")).collect()
     [time] = predictions.predicted_durations(runs_frame(spark, rows), WINDOW.start, str(tmp_path / "time")).collect()
     assert 0 <= risk.failure_risk <= 1 and 0 <= time.predicted_seconds < 10
+    assert (tmp_path / "risk").exists() == (tmp_path / "time").exists() == bool(history)
 
 
 def test_forecasts_beat_each_jobs_mean(spark, sample_dir):
@@ -106,6 +116,23 @@ def test_a_weekly_job_is_forecast_for_its_weekday_from_the_past_alone(spark):
     assert [row[1:] for row in days if any(row[2:])] == [(date(2024, 1, 25), 9000, 0), (date(2024, 1, 26), 0, 50)]
 
 
+def test_the_forecast_is_the_weighted_median_of_all_earlier_days(spark):
+    random, ages = np.random.default_rng(0), np.arange(1, 400)
+    uses = random.integers(1, 999, (12, len(ages))) * (random.random((12, len(ages))) < 0.7) * (ages < 120)
+    rows = [
+        run(f"{job}-{age}", f"{job:02}", start=utc("2024-01-24") - timedelta(days=int(age)), dpu_seconds=Decimal(used))
+        for job, daily in enumerate(uses.tolist())
+        for age, used in zip(ages, daily)
+        if used
+    ]
+    expected = []
+    for daily in uses:
+        for target in range(7):
+            weights = 0.5 ** (ages / HALF_LIFE_DAYS) * np.where((target + ages) % 7, 1, SAME_WEEKDAY_WEIGHT)
+            expected.append(np.quantile(daily, 0.5, weights=weights, method="inverted_cdf"))
+    assert [row[3] for row in rows_of(capacity_forecast(runs_frame(spark, rows), date(2024, 1, 24)))] == expected
+
+
 def test_clusters_explain_half_of_the_variance(spark, sample_dir):
     jobs = as_pandas(learning.job_profile_clusters(spark, sample_dir))
     profiles = jobs[list(PROFILE_COLUMNS)]
@@ -139,6 +166,13 @@ def test_templates_get_slots_where_messages_vary_and_nowhere_else(spark):
     assert rows_of(found, "job_run_id", "template", "template_runs") == expected
 
 
+def test_a_cause_has_one_headline_with_or_without_its_trace(spark):
+    errors = ["Exit 1", "Exit 2\n  at line 7", "Disk is full"]
+    rows = [run(f"r{number}", "a", "FAILED", error_message=error) for number, error in enumerate(errors)]
+    found = rows_of(mine_error_templates(runs_frame(spark, rows)), "headline", "headline_runs", "template_runs")
+    assert found == [("Disk is full", 1, 1), ("Exit <num>", 2, 1), ("Exit <num>", 2, 1)]
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     def nightly(run_id, day, hour=2, seconds=None, capacity=10, waste=1):
         seconds = Decimal(seconds or 100 + day % 7)
