@@ -155,7 +155,8 @@ def _links(runs: DataFrame, parents: Column, *carried: Column, earlier_by: str |
     """Links from each run to those of its ``parents`` that exist and are strictly lower in ``earlier_by``."""
     named = runs.withColumn("parent", F.explode(parents)).filter(F.col("parent") != F.col(RUN_ID))
     known = runs.select(F.col(RUN_ID).alias("parent"), F.col(earlier_by or RUN_ID).alias("parent_value"))
-    links = join_lookup(named, known, ["parent"])
+    # Both sides are plain stored rows, so adaptive execution splits the links of a hot parent.
+    links = named.join(known, "parent")
     if earlier_by:
         links = links.filter(F.col("parent_value") < F.col(earlier_by))
     return links.select(F.col(RUN_ID).alias("node"), "parent", *carried)

@@ -2,41 +2,52 @@
 
 Each takes its graph as ``links``, with the columns ``node`` and ``parent``. Each runs until nothing
 is left to do, however deep the graph, and writes every pass to the shared folder, so that plans
-stay short and a lost executor costs one pass at most.
+stay short and a lost executor costs one pass at most. A pass rewrites only the work that is still open.
 """
 
 from collections.abc import Callable
 from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.numbers import floor_div
 from runledger.operators import ordered
-from runledger.operators.joins import SkewedRows, join_lookup
+from runledger.operators.joins import SkewedRows, join_lookup, key_filter
+from runledger.sources import files
 from runledger.sources.scratch import materialize, scratch_path
 from runledger.sources.sinks import write_table
+from runledger.sources.tables import read_or_empty
 
 _WORD_BITS = 64
+_JUMPS_PER_PASS = 3
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """The ``root`` of every ``node`` that has a parent in a forest, and its ``depth`` below it.
 
-    Pointer jumping: in each pass a node adopts its ancestor's ancestor, so depth d takes log d passes.
+    Pointer jumping: in each pass a node adopts its ancestor's ancestor three times over, so depth d takes
+    log4(d) passes. The ancestors are plain stored rows, which lets adaptive execution split a hot one.
     """
+    spark, path = links.sparkSession, scratch_path(links.sparkSession)
     start = [F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("settled")]
-    nodes = materialize(links.select("node", *start))
-    while (climbing := SkewedRows.measure(nodes.filter(~F.col("settled")), ["root"])).count:
-        ancestors = nodes.select(F.col("node").alias("root"), F.struct("root", "depth", "settled").alias("above"))
-        jumped = climbing.join(ancestors, "left").select(
-            "node",
-            F.coalesce("above.root", "root").alias("root"),
-            (F.col("depth") + F.zeroifnull("above.depth")).alias("depth"),
-            F.coalesce("above.settled", F.lit(True)).alias("settled"),
-        )
-        nodes = materialize(nodes.filter("settled").unionByName(jumped))
-    return nodes.drop("settled")
+    known = materialize(links.select("node", *start))
+    for number in count():
+        ancestors = known.select(F.col("node").alias("root"), F.struct("root", "depth", "settled").alias("above"))
+        climbing = known.filter(~F.col("settled"))
+        for _ in range(_JUMPS_PER_PASS):
+            climbing = climbing.join(ancestors, "root", "left").select(
+                "node",
+                F.coalesce("above.root", "root").alias("root"),
+                (F.col("depth") + F.zeroifnull("above.depth")).alias("depth"),
+                F.coalesce("above.settled", F.lit(True)).alias("settled"),
+            )
+        write_table(climbing, f"{path}/pass={number}", ["settled"])
+        passes = read_or_empty(spark, path, climbing.withColumn("pass", F.lit(number)).schema)
+        known = passes.filter(F.col("settled") | (F.col("pass") == number))
+        if not files.exists(spark, f"{path}/pass={number}/settled=false"):
+            return known.select("node", "root", "depth")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -86,11 +97,15 @@ def best_paths(
 
     A pass replaces each way through a parent by that parent's own ways, provided at most one of
     them is still open. Open ways never multiply, and chains halve in length with every pass.
+    Finished ways stay where they were written, and are taken along only while an open way leads to them.
     """
-    is_open = F.col("parent").isNotNull()
+    spark, path, numbers = terms.sparkSession, scratch_path(terms.sparkSession), count()
+    is_open, chosen = F.col("parent").isNotNull(), best(F.col("value")).alias("value")
 
     def choose(ways: DataFrame) -> DataFrame:
-        return materialize(ways.groupBy("node", "parent").agg(best(F.col("value")).alias("value")))
+        best_ways, folder = ways.groupBy("node", "parent").agg(chosen), f"{path}/pass={next(numbers)}"
+        write_table(best_ways, folder)
+        return read_or_empty(spark, folder, best_ways.schema)
 
     terms = choose(terms)
     while (waiting := SkewedRows.measure(terms.filter(is_open), ["parent"])).count:
@@ -104,8 +119,9 @@ def best_paths(
             F.when(stays, F.col("parent")).otherwise(F.col("above.parent")).alias("parent"),
             F.when(stays, F.col("value")).otherwise(extend(F.col("above.value"), F.col("value"))).alias("value"),
         )
-        terms = choose(terms.filter(~is_open).unionByName(advanced))
-    return terms.drop("parent")
+        awaited = waiting.rows.select(F.col("parent").alias("node")).distinct()
+        terms = choose(terms.filter(~is_open).join(awaited, "node", "left_semi").unionByName(advanced))
+    return read_or_empty(spark, path, terms.schema).filter(~is_open).groupBy("node").agg(chosen)
 
 
 def descendant_counts(links: DataFrame) -> DataFrame:
@@ -113,7 +129,7 @@ def descendant_counts(links: DataFrame) -> DataFrame:
 
     Cycles are allowed, and a node is never its own descendant. All breadth-first searches run at
     once, 64 to a machine word (Then et al., 2014), so that searches which pass through the same hub
-    share their rows.
+    share their rows. Leaves with a single parent are not searched, but counted at that parent.
     """
     edges = materialize(links.filter(F.col("node") != F.col("parent")).select("node", "parent").distinct())
     # Origins with a child in common share all its descendants, so they are put into the same word.
@@ -124,9 +140,15 @@ def descendant_counts(links: DataFrame) -> DataFrame:
     origins = origins.select(F.col("parent").alias("node"), *place)
 
     starts = origins.select("node", "word", F.expr("shiftleft(1L, bit)").alias("searches"))
-    visits = _breadth_first(starts, SkewedRows.measure(edges, ["parent"]))
-
-    arrivals = visits.filter(F.col("hops") > 0).groupBy("word", "searches", "hops").count()
+    only_parents = edges.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("parents"))
+    leaves = materialize(only_parents.filter(F.col("parents") == 1).join(origins, "node", "left_anti"))
+    searched = materialize(edges.join(leaves, ["node", "parent"], "left_anti"))
+    visits = _breadth_first(starts, SkewedRows.measure(searched, ["parent"]))
+
+    leaf_counts = leaves.groupBy(F.col("parent").alias("node")).count()
+    at_leaves = join_lookup(visits, leaf_counts, ["node"]).withColumn("hops", F.col("hops") + 1)
+    arrivals = visits.filter(F.col("hops") > 0).withColumn("count", F.lit(1)).unionByName(at_leaves)
+    arrivals = arrivals.groupBy("word", "searches", "hops").agg(F.sum("count").alias("count"))
     bits = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda bit: F.getbit("searches", bit) == 1)
     counts = arrivals.withColumn("bit", F.explode(bits)).groupBy("word", "bit", "hops")
     counts = counts.agg(F.sum("count").alias("descendants"))
@@ -146,5 +168,7 @@ def _breadth_first(starts: DataFrame, edges: SkewedRows) -> DataFrame:
         if frontier.isEmpty():
             return visits
         arrivals = edges.join_many(frontier.withColumnsRenamed({"node": "parent", "searches": "arriving"}))
-        old_and_new = visits.unionByName(arrivals, allowMissingColumns=True).groupBy("node", "word")
+        arrivals = materialize(arrivals.groupBy("node", "word").agg(F.bit_or("arriving").alias("arriving")))
+        earlier = key_filter(arrivals.select("node").distinct())(visits)
+        old_and_new = earlier.unionByName(arrivals, allowMissingColumns=True).groupBy("node", "word")
         reached, hops = old_and_new.agg(first_time.alias("searches")).filter(F.col("searches") != 0), hops + 1

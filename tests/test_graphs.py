@@ -13,12 +13,16 @@ LINKS = "node INT, parent INT"
 
 
 @pytest.fixture
-def passes(monkeypatch) -> list:
-    """Grows by one for every table that an algorithm writes."""
-    written = []
-    materialize = graphs.materialize
-    monkeypatch.setattr(graphs, "materialize", lambda rows: written.append(rows) or materialize(rows))
-    return written
+def passes(spark, monkeypatch) -> list[int]:
+    """Grows by the number of rows that each pass of an algorithm writes."""
+    sizes, write_table = [], graphs.write_table
+
+    def counted(rows, path, *partition_by):
+        write_table(rows, path, *partition_by)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(graphs, "write_table", counted)
+    return sizes
 
 
 def hops_from(origin: int, neighbours: dict[int, set[int]]) -> dict[int, int]:
@@ -34,7 +38,7 @@ def test_a_long_chain_and_a_star_are_traced_in_few_passes(spark, passes):
     chain, star = [(node, node - 1) for node in range(1, 500)], [(node, 1000) for node in range(1001, 1400)]
     traced = graphs.trace_roots(frame(spark, LINKS, chain + star))
     assert rows_of(traced) == [(node, 0, node) for node, _ in chain] + [(node, 1000, 1) for node, _ in star]
-    assert len(passes) <= 11
+    assert len(passes) == 5 and passes[0] == 898 and max(passes[1:]) < 500
 
 
 def test_components_match_a_flood_fill(spark):
@@ -69,9 +73,19 @@ def test_longest_paths_through_diamonds_and_a_long_chain(spark, passes):
     assert len(passes) <= 15
 
 
+def test_shallow_workflows_do_not_pay_for_a_deep_one(spark, passes):
+    shallow = [(node, node - 1 if node % 2 else None, 1) for node in range(1000, 3000)]
+    deep = [(0, None, 1), (1, None, 1)] + [(node, node // 2 * 2 - back, 1) for node in range(2, 14) for back in (1, 2)]
+    terms = frame(spark, f"{LINKS}, value INT", shallow + deep)
+    found = dict(rows_of(graphs.best_paths(terms, lambda above, step: above + step, F.max)))
+    assert (found[13], found[2999], len(found)) == (7, 2, 2014)
+    assert len(passes) > 4 and passes == sorted(passes, reverse=True) and passes[2] < len(deep)
+
+
 def test_descendants_in_a_graph_with_cycles_and_more_origins_than_a_word_has_bits(spark):
     random = Random(3)
     links = [(random.randrange(200), random.randrange(200)) for _ in range(900)]
+    links += [(random.randrange(200, 500), random.randrange(200)) for _ in range(400)]
     children = defaultdict(set)
     for node, parent in links:
         children[parent].add(node)
