@@ -1,13 +1,13 @@
 """The report's digest: figures over all jobs, labels, and the most-failed jobs."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.numbers import format_percentage, percentage
-from runledger.functions.times import DAY, period_number, utc_date
-from runledger.operators.joins import broadcast_if_small
+from runledger.functions.numbers import floor_div, format_percentage, percentage
+from runledger.functions.times import DAY, period_number, shifted, utc_date
+from runledger.operators.joins import broadcast_if_small, time_span
 from runledger.operators.latest import latest_per_key
 from runledger.operators.metrics import COUNT_COLUMNS, outcome_counts, rank_order, top_failed_jobs
 from runledger.vocabulary import REPORT_FILE_PREFIX, TOP_JOBS, WINDOW_DAYS
@@ -51,16 +51,26 @@ def report_digest(metrics: DataFrame, report_date: date, top_jobs: int = TOP_JOB
 def firing_digests(runs: DataFrame, firings: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """One digest per UTC date: that of the date's last firing with runs in the ``days`` before it.
 
-    A firing is listed under each day that its window touches. A run thus meets only the firings of
-    the days after it, and all firings are served by one scan of the runs.
+    One scan, of just the time that the firings cover, serves them all. Runs are tallied in the slices
+    between midnights and window edges, and only those tallies meet the firings of the days after them.
     """
+    first, last = time_span(firings, "fired_at")
+    start, fired = F.col("started_on"), F.unix_micros("fired_at")
+    covered = runs.filter((start >= shifted(first, timedelta(days=-days))) & (start < last))
+    edges = firings.select(F.explode(F.array(fired - days * DAY, fired)).alias("edge"))
+    edges = edges.groupBy(floor_div(F.col("edge"), DAY).alias("day")).agg(F.collect_set("edge").alias("edges"))
+    dated = covered.withColumn("day", period_number(start, DAY)).join(broadcast_if_small(edges), "day", "left")
+    passed = F.filter("edges", lambda edge: edge <= F.unix_micros(start))
+    since = F.coalesce(F.array_max(passed), F.col("day") * DAY).alias("since")
+    slices = dated.groupBy("day", since, "job_name").agg(*outcome_counts())
+
     fired_day = period_number("fired_at", DAY)
     calendar = firings.select("fired_at", F.explode(F.sequence(fired_day - days, fired_day)).alias("day")).distinct()
-    age = F.unix_micros("fired_at") - F.unix_micros("started_on")
-    covered = runs.withColumn("day", period_number("started_on", DAY)).join(broadcast_if_small(calendar), "day")
-    jobs = covered.filter(age.between(1, days * DAY)).groupBy("fired_at", "job_name").agg(*outcome_counts())
+    counted = slices.join(broadcast_if_small(calendar), "day").filter((fired - F.col("since")).between(1, days * DAY))
+    totals = [F.sum(column).alias(column) for column in COUNT_COLUMNS]
+    jobs = counted.groupBy("fired_at", "job_name").agg(*totals)
     digests = jobs.groupBy(utc_date("fired_at").alias("report_date"), "fired_at").agg(
-        *[F.sum(column).alias(column) for column in COUNT_COLUMNS],
+        *totals,
         percentage(F.sum("success_count"), F.sum("total_runs")).alias("success_rate"),
         F.count("*").alias("distinct_jobs"),
         F.min_by("job_name", F.struct(*rank_order())).alias("top_job"),

@@ -103,16 +103,20 @@ def tally(runs: DataFrame, *keys: Column | str) -> DataFrame:
     return runs.groupBy(*keys).agg(*outcome_counts(), *duration_totals(), F.max(run_summary()).alias("last_run"))
 
 
+def add_up(tallies: DataFrame, *keys: str) -> DataFrame:
+    """The :func:`tally` of each group, from the tallies of its parts."""
+    sums = [F.sum(column).alias(column) for column in (*COUNT_COLUMNS, "duration_sum", "timed_runs")]
+    return tallies.groupBy(*keys).agg(*sums, F.max("last_run").alias("last_run"))
+
+
 def rolling_tally(runs: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The :func:`tally` of every job for every ``report_date``, over the ``days`` before that day's report.
 
-    Runs are tallied per day first. That leaves few enough rows per job to bring them together, so
-    their copies for the windows are never shuffled.
+    Runs are tallied per day first. That leaves few enough rows to store and to bring together by job, so
+    their copies for the windows are never shuffled, and the result is cheap to read again.
     """
     daily = tally(runs.filter(F.col("started_on").isNotNull()), "job_name", next_report_date("started_on").alias("day"))
-    sums = [F.sum(column).alias(column) for column in (*COUNT_COLUMNS, "duration_sum", "timed_runs")]
-    windows = into_windows(daily.repartition("job_name"), days)
-    return windows.groupBy("report_date", "job_name").agg(*sums, F.max("last_run").alias("last_run"))
+    return add_up(into_windows(materialize(daily).repartition("job_name"), days), "report_date", "job_name")
 
 
 def into_windows(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
@@ -147,8 +151,9 @@ def job_metrics(runs: DataFrame, window: ReportWindow) -> DataFrame:
 
 def rolling_metrics(runs: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Every day's ranked metrics at once. Each window ends when that day's report is due."""
-    # Stored first, because a distributed sort reads its input twice.
-    return rank_jobs(materialize(_report_columns(rolling_tally(runs, days), "report_date")), ["report_date"])
+    # The passes that line up the ranks read the counts alone. The wide rows are made and shuffled just once.
+    metrics = _report_columns(rolling_tally(runs, days), "report_date")
+    return ordered.scan(metrics, ["report_date"], rank_order(), job_rank=ordered.position())
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str, ascending: bool = True) -> DataFrame:

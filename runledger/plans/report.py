@@ -19,6 +19,8 @@ from runledger.sources.tables import Table, read_or_empty
 from runledger.vocabulary import TOP_JOBS, WINDOW_DAYS
 
 METRICS = Table("metrics", f"report_date DATE, {REPORT_SCHEMA}, job_rank BIGINT")
+# Rolling windows end at their report's time and the daily one has no end, so their figures are kept apart.
+ROLLING_METRICS = Table("rolling_metrics", METRICS.schema)
 DIGESTS = Table(
     "digests",
     """report_date DATE, job_rank BIGINT, job_name STRING, total_runs BIGINT, success_count BIGINT,
@@ -80,7 +82,7 @@ def ingest_then_report(
 
 def publish_rolling_metrics(runs: DataFrame, folder: ReportFolder, days: int = WINDOW_DAYS) -> None:
     """Backfill the metrics of every report date, from the runs' present states."""
-    folder.publish(METRICS, rolling_metrics(runs, days))
+    folder.publish(ROLLING_METRICS, rolling_metrics(runs, days))
 
 
 def publish_scheduled_reports(

@@ -158,7 +158,7 @@ def rolling_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the metrics of every report date in one job, and return them."""
     folder = _new_folder(spark)
     report.publish_rolling_metrics(stored_runs(spark, data_dir), folder)
-    return folder.read(report.METRICS)
+    return folder.read(report.ROLLING_METRICS)
 
 
 def reports_as_known(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runledger.analytics.failures import BURST_GAP, failure_bursts
 from runledger.functions.times import shifted, utc_hour
 from runledger.operators.events import EVENT_IDENTITY, RUN_KEYS, accepted_events
-from runledger.operators.joins import join_lookup, within_range_of
+from runledger.operators.joins import join_lookup, time_span, within_range_of
 from runledger.sources.scratch import cached
 from runledger.sources.sinks import BatchId
 from runledger.streaming.monitor import Monitor, first_sightings, plus_stored
@@ -64,6 +64,7 @@ class FailureBursts(Monitor):
 
     schema = "job_name STRING, first_failed_at TIMESTAMP, last_failed_at TIMESTAMP, failed_runs BIGINT"
     keys = ("job_name", "first_failed_at")
+    cluster_by = "last_failed_at"
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = BURST_GAP) -> None:
         super().__init__(spark, path)
@@ -79,7 +80,10 @@ class FailureBursts(Monitor):
         since, until = F.col("since"), F.col("until")
         news = changes.groupBy("job_name").agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
         near = (shifted("last_failed_at", self._gap) >= since) & (shifted("first_failed_at", -self._gap) <= until)
-        touched = self.result.read().join(news, "job_name").filter(near)
+        earliest, latest = time_span(changes, "event_time")
+        stored = self.result.read().filter(F.col("last_failed_at") >= shifted(earliest, -self._gap))
+        stored = stored.filter(F.col("first_failed_at") <= shifted(latest, self._gap))
+        touched = stored.join(news, "job_name").filter(near)
         spans = news.union(touched.select("job_name", "first_failed_at", "last_failed_at")).groupBy("job_name")
 
         with cached(spans.agg(F.min(since).alias("since"), F.max(until).alias("until"))) as stretches:

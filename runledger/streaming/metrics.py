@@ -1,30 +1,31 @@
 """The report's per-job metrics, kept current from a stream of run records."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.numbers import finite
-from runledger.functions.times import instant, shifted
+from runledger.functions.times import DAY, instant, period_number, shifted
 from runledger.operators.joins import key_filter
 from runledger.operators.latest import current_records
 from runledger.operators.mapping import RUN_ID
-from runledger.operators.metrics import REPORT_COLUMNS, last_run_columns, outcome_counts, run_summary
+from runledger.operators.metrics import REPORT_COLUMNS, ReportWindow, add_up, last_run_columns, tally
 from runledger.sources.scratch import cached
 from runledger.sources.sinks import BatchId
 from runledger.streaming.monitor import Monitor
 from runledger.vocabulary import WINDOW_DAYS
 
 _RUN_COLUMNS = (RUN_ID, "job_name", "job_state", "started_on", "execution_time_seconds", "error_message")
+_JOB_DAY = ["job_name", "day"]
 
 
 class LiveJobMetrics(Monitor):
-    """Metrics over the ``days`` before ``as_of``; without that, before the time of each micro-batch.
+    """Metrics over the ``days`` before ``as_of``; without that, before the moment at which they are read.
 
     A run counts by its current record only. A new record can move it to another job or out of the
     window, and a job's last run cannot be worked out by subtraction. So the runs of the window are
-    stored, and each micro-batch recomputes the jobs that gain or lose one.
+    stored, with a tally per job and day, and each micro-batch recounts the days that gain or lose one.
     """
 
     schema = """job_name STRING, total_runs BIGINT, success_count BIGINT, failure_count BIGINT,
@@ -37,6 +38,16 @@ class LiveJobMetrics(Monitor):
         self._as_of = as_of
         self._days = days
         self._runs = self._table("runs", [RUN_ID], cluster_by="started_on")
+        self._tallies = self._table("tallies", _JOB_DAY)
+
+    def read(self) -> DataFrame:
+        """The metrics. A moving window is cut off here, since runs leave it even while no record arrives."""
+        if self._as_of or not self._tallies.exists():
+            return super().read()
+        window = ReportWindow(datetime.now(timezone.utc), self._days)
+        first_day = period_number(instant(window.start), DAY)
+        edge = self._runs.read().filter(window.covers() & (F.col("started_on") < _midnight(first_day + 1)))
+        return _summarize(self._tallies.read().filter(F.col("day") > first_day).unionByName(_daily(edge)))
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         # In a stream, current_timestamp is the micro-batch's time and stays the same on a repeat.
@@ -44,26 +55,45 @@ class LiveJobMetrics(Monitor):
         return current_records(stream, *_RUN_COLUMNS).withColumn("cutoff", shifted(now, timedelta(days=-self._days)))
 
     def _store(self, changes: DataFrame, batch: BatchId) -> None:
+        start = F.col("started_on")
         cutoff = F.timestamp_micros(F.lit(changes.select(F.unix_micros("cutoff")).first()[0]))
-        is_counted = F.col("job_name").isNotNull() & (F.col("started_on") >= cutoff)
-        entering = changes.filter(is_counted).select(*_RUN_COLUMNS)
+        entering = changes.filter(F.col("job_name").isNotNull() & (start >= cutoff)).select(*_RUN_COLUMNS)
         self._runs.create_if_absent(entering.schema)
-        stored = self._runs.read()
-        replaced = self._runs.read(around=changes).join(changes, RUN_ID, "left_semi").filter(is_counted)
-        expired = stored.filter(~is_counted)
-
-        with cached(replaced.unionByName(expired).select(RUN_ID, "job_name")) as leaving:
-            jobs = leaving.select("job_name").union(entering.select("job_name")).distinct()
-            staying = key_filter(jobs)(stored).join(leaving, RUN_ID, "left_anti")
-            with cached(_summarize(staying.unionByName(entering))) as metrics:
-                self.result.merge(metrics, batch, removed=jobs.join(metrics, "job_name", "left_anti"))
+        self._tallies.create_if_absent(_daily(entering).schema)
+        replaced = self._runs.read(around=changes).join(changes, RUN_ID, "left_semi").filter(start >= cutoff)
+        expired = self._runs.read().filter(start < cutoff)
+
+        with cached(replaced.unionByName(expired).select(RUN_ID, "job_name", start)) as leaving:
+            touched = _with_day(leaving.union(entering.select(*leaving.columns))).select(*_JOB_DAY).distinct()
+            first_day, last_day = map(F.lit, touched.agg(F.min("day"), F.max("day")).first())
+            nearby = self._runs.read().filter((start >= _midnight(first_day)) & (start < _midnight(last_day + 1)))
+            staying = key_filter(touched)(_with_day(nearby)).join(leaving, RUN_ID, "left_anti").drop("day")
+            with cached(_daily(staying.unionByName(entering))) as recounted:
+                self._store_metrics(recounted, touched, batch)
+                self._tallies.merge(recounted, batch, removed=touched.join(recounted, _JOB_DAY, "left_anti"))
             self._runs.merge(entering, batch, removed=leaving.join(entering, RUN_ID, "left_anti"))
 
+    def _store_metrics(self, recounted: DataFrame, touched: DataFrame, batch: BatchId) -> None:
+        renewed = touched.union(recounted.select(*_JOB_DAY))
+        jobs = renewed.select("job_name").distinct()
+        other_days = self._tallies.read().join(jobs, "job_name", "left_semi").join(renewed, _JOB_DAY, "left_anti")
+        metrics = _summarize(other_days.unionByName(recounted))
+        self.result.merge(metrics, batch, removed=jobs.join(metrics, "job_name", "left_anti"))
+
+
+def _midnight(day: Column) -> Column:
+    return F.timestamp_micros(day.cast("bigint") * DAY)
+
+
+def _with_day(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("day", period_number("started_on", DAY))
+
+
+def _daily(runs: DataFrame) -> DataFrame:
+    timed = runs.withColumn("execution_time_seconds", finite(F.col("execution_time_seconds")))
+    return tally(_with_day(timed), *_JOB_DAY)
+
 
-def _summarize(runs: DataFrame) -> DataFrame:
-    jobs = runs.groupBy("job_name").agg(
-        *outcome_counts(),
-        F.avg(finite(F.col("execution_time_seconds"))).alias("avg_execution_time_seconds"),
-        F.max(run_summary()).alias("last_run"),
-    )
-    return jobs.select("*", *last_run_columns()).select(*REPORT_COLUMNS)
+def _summarize(tallies: DataFrame) -> DataFrame:
+    mean = F.try_divide("duration_sum", "timed_runs").alias("avg_execution_time_seconds")
+    return add_up(tallies, "job_name").select("*", mean, *last_run_columns()).select(*REPORT_COLUMNS)

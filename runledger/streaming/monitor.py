@@ -25,11 +25,12 @@ class Monitor(ABC):
 
     schema: ClassVar[str]
     keys: ClassVar[Sequence[str]]
+    cluster_by: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.result = self._table("result", self.keys)
+        self.result = self._table("result", self.keys, self.cluster_by)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume. Without an ``interval`` the query ends once it has caught up."""

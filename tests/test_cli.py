@@ -91,7 +91,7 @@ def test_report_history_from_a_plain_copy_of_the_table(spark, tmp_path, command)
     locations = "--table {0}/job_runs.parquet --reports {0}/reports"
     command(f"backfill-reports {locations} --days 3")
     command(f"scheduled-reports {locations} --firings {{0}}/report_firings.parquet")
-    assert spark.read.parquet(f"{tmp_path}/reports/metrics").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/reports/rolling_metrics").count() == 3
     assert spark.read.parquet(f"{tmp_path}/reports/firing_digests").count() == 1
 
 

@@ -1,5 +1,6 @@
 """Live views end up right whatever the order and batching of their input, and whenever they crash."""
 
+import re
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
@@ -10,12 +11,13 @@ from runledger.queries import live_sql
 from runledger.queries.dataset import AS_OF
 from runledger.sources.events import stream_events
 from runledger.sources.tables import RUN_RECORDS, STATE_EVENTS
+from runledger.storage import keyed_table
 from runledger.streaming.events import CleanEventLog, HourlyStateCounts
 from runledger.streaming.failures import FailureBursts, FailureRateAlerts
 from runledger.streaming.metrics import LiveJobMetrics
 from runledger.streaming.runs import ActiveRuns, RunLifecycles
 from tests.awkward import awkward_tables
-from tests.support import NOON, assert_matches_sql, crash_at_commit, event, record, rows_of, write_rows
+from tests.support import NOON, assert_matches_sql, crash_at_commit, event, physical_plan, record, rows_of, write_rows
 
 
 class Feed:
@@ -96,3 +98,36 @@ def test_runs_leave_the_metrics_when_they_change_job_or_the_window_moves_on(spar
     assert rows_of(feed.catch_up(*first, as_of=NOON), "job_name") == [("misnamed",), ("old",)]
     current = feed.catch_up(record(3, "renamed", "r2", "SUCCEEDED", started_on=now))
     assert rows_of(current, "job_name", "total_runs", "last_run_state") == [("renamed", 1, "SUCCEEDED")]
+
+
+def test_runs_leave_a_moving_window_while_no_record_arrives(spark, tmp_path):
+    now = datetime.now(timezone.utc)
+    ages = [timedelta(days=7, minutes=5), timedelta(days=7, minutes=-30), timedelta(days=8), timedelta(days=1)]
+    records = [record(number, "a", f"r{number}", "FAILED", started_on=now - age) for number, age in enumerate(ages)]
+    feed = Feed(spark, tmp_path, LiveJobMetrics, RUN_RECORDS)
+    assert rows_of(feed.catch_up(*records, as_of=now - timedelta(days=2)), "total_runs") == [(4,)]
+    assert rows_of(feed.catch_up(), "total_runs") == [(2,)]
+
+
+def test_a_batch_recounts_only_the_days_that_it_touches(spark, tmp_path):
+    week = [record(day, "a", f"r{day}", "RUNNING", started_on=NOON - timedelta(days=day)) for day in range(5)]
+    feed = Feed(spark, tmp_path, partial(LiveJobMetrics, as_of=NOON), RUN_RECORDS)
+    feed.catch_up(*week)
+    assert rows_of(feed.catch_up(record(9, "a", "r0", "FAILED")), "total_runs", "failure_count") == [(5, 1)]
+    assert spark.read.parquet(f"{tmp_path}/view/tallies/data").count() == 5 + 1
+
+
+def test_stored_bursts_are_read_with_a_bound_on_their_time(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    feed, plans, write_table = Feed(spark, tmp_path, FailureBursts), [], keyed_table.write_table
+    feed.catch_up(event("a", "r1", "FAILED"))
+    feed.catch_up(event("a", "r2", "FAILED", minute(100)))
+
+    def watched(rows, path):
+        plans.append(physical_plan(rows))
+        write_table(rows, path)
+
+    monkeypatch.setattr(keyed_table, "write_table", watched)
+    assert feed.catch_up(event("a", "r3", "FAILED", minute(200))).num_rows == 3
+    scans = re.findall(r"FileScan parquet \[[^]]*last_failed_at.*", "".join(plans))
+    assert scans and all("GreaterThanOrEqual(last_failed_at" in scan for scan in scans)

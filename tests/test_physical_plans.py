@@ -4,16 +4,17 @@ import re
 
 import pytest
 
+from runledger.operators.digest import firing_digests
 from runledger.operators.events import accepted_events
 from runledger.operators.mapping import RUN_FIELDS
 from runledger.operators.metrics import summarize_jobs, trailing_window
 from runledger.queries import events, fields, performance, reliability, reports
-from runledger.queries.dataset import WINDOW, copied_target
+from runledger.queries.dataset import WINDOW, copied_target, stored_runs
 from runledger.sources.events import EventFormat, read_events
 from runledger.sources.tables import RUN_RECORDS
 from runledger.storage import keyed_table
 from runledger.streaming.ingest import fold_records
-from tests.support import physical_plan, rows_scanned, run, runs_frame
+from tests.support import NOON, frame, physical_plan, rows_scanned, run, runs_frame
 
 
 def test_the_report_scans_once_prunes_and_aggregates_before_its_one_shuffle(spark, settings, sample_dir):
@@ -54,6 +55,12 @@ def test_a_lookup_reads_only_the_buckets_of_its_runs(spark, sample_dir, tmp_path
     assert 0 < rows_scanned(current.read(around=runs_frame(spark, [run("r1", "a")]))) < current.read().count() / 10
 
 
+def test_a_pending_firing_reads_only_its_own_week(spark, settings, sample_dir):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = physical_plan(firing_digests(stored_runs(spark, sample_dir), frame(spark, "fired_at TIMESTAMP", [(NOON,)])))
+    assert re.search(r"GreaterThanOrEqual\(started_on,2024-01-23.*LessThan\(started_on,2024-01-30", plan)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert "TakeOrderedAndProject" in physical_plan(reports.top_failed_jobs(spark, sample_dir))
     assert "TakeOrderedAndProject" in physical_plan(reports.recently_recorded_runs(spark, sample_dir))

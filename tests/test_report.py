@@ -93,6 +93,15 @@ def test_a_rerun_replaces_its_own_date_only(runs, folder):
     assert Path(folder.csv_path(date(2024, 1, 30))).read_text().count("\n") == 8
 
 
+def test_a_backfill_leaves_a_published_date_as_it_was(runs, folder):
+    report.publish_daily_report(runs, WINDOW, folder)
+    published = rows_of(folder.read(report.METRICS))
+    report.publish_rolling_metrics(runs, folder)
+    assert rows_of(folder.read(report.METRICS)) == published
+    that_day = folder.read(report.ROLLING_METRICS).filter("report_date = '2024-01-31'")
+    assert rows_of(that_day, "job_rank", "job_name") == list(enumerate(["alpha", "beta", "delta", "gamma", "zeta"], 1))
+
+
 def test_a_csv_file_written_and_read_in_many_parts_gives_back_the_metrics(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "9000"})
     errors = ['"\n"', "a,b\r\nc\n", " padded ", "\\", "#", "x" * 30_000 + "\n" * 50, *[None] * 200]
