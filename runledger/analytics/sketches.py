@@ -17,7 +17,7 @@ from runledger.vocabulary import WINDOW_DAYS
 _KLL_SIZE = 4096
 _HLL_LOG_SIZE = 15
 _TRACKED_PER_NOMINEE = 6
-_MAX_SKETCHES = 8192
+_MERGE_GROUPS = 512
 
 
 def approx_duration_quantiles(
@@ -71,9 +71,13 @@ def frequent_errors(runs: DataFrame, one_in: int = 500) -> DataFrame:
     messages = runs.filter(failed() & non_empty(F.col("error_message")))
     hashed = messages.select("error_message", F.xxhash64("error_message").alias("item"))
     nominees = 2 * one_in
-    sketch = F.call_function("approx_top_k", F.col("item"), F.lit(nominees), F.lit(_TRACKED_PER_NOMINEE * nominees))
-    # Every task's sketch goes to one last task, so the number of tasks is bounded.
-    summary = materialize(hashed.coalesce(_MAX_SKETCHES).agg(F.count("*").alias("all_failures"), sketch.alias("top")))
+    tracked = F.lit(_TRACKED_PER_NOMINEE * nominees)
+    # The tasks' sketches are merged in groups first, so that the last task gets a bounded number.
+    sketch = F.call_function("approx_top_k_accumulate", F.col("item"), tracked).alias("sketch")
+    groups = hashed.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(F.count("*").alias("failures"), sketch)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(nominees)).alias("top")
+    summary = materialize(groups.groupBy(F.lit("all")).agg(F.sum("failures").alias("all_failures"), top))
 
     nominated = hashed.join(F.broadcast(summary.select("all_failures", F.inline("top"))), "item")
     counted = nominated.groupBy("error_message").agg(
