@@ -16,7 +16,7 @@ from runledger.functions.numbers import floor_div
 from runledger.operators import ordered
 from runledger.operators.joins import SkewedRows, join_lookup, key_filter
 from runledger.sources import files
-from runledger.sources.scratch import materialize, scratch_path
+from runledger.sources.scratch import materialize, scratch_path, stores_result
 from runledger.sources.sinks import write_table
 from runledger.sources.tables import read_or_empty
 
@@ -50,6 +50,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
             return known.select("node", "root", "depth")
 
 
+@stores_result
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` label, itself one of the component's nodes, for every ``node`` linked to another.
 
@@ -70,8 +71,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
-        relabelled = join_lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = materialize(relabelled.select("node", F.coalesce("component", "leader").alias("component")))
+        relabelled = join_lookup(leaders, materialize(labels).toDF("leader", "component"), ["leader"], "left")
+        labels = relabelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
@@ -86,6 +87,7 @@ def _elect_leaders(edges: SkewedRows, seed: int) -> DataFrame:
     return within_two.agg(F.min("best")["holder"].alias("leader"))
 
 
+@stores_result
 def best_paths(
     terms: DataFrame, extend: Callable[[Column, Column], Column], best: Callable[[Column], Column]
 ) -> DataFrame:
@@ -124,6 +126,7 @@ def best_paths(
     return read_or_empty(spark, path, terms.schema).filter(~is_open).groupBy("node").agg(chosen)
 
 
+@stores_result
 def descendant_counts(links: DataFrame) -> DataFrame:
     """For every ``node`` with children: the number of ``descendants`` that are exactly ``hops`` links away.
 

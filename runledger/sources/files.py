@@ -109,7 +109,7 @@ def discard(spark: SparkSession, path: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
-    path = f"{parent}/temporary-{uuid4().hex}"
+    path = f"{parent}/{own_folder_name(parent, 'temporary-')}"
     system, location = _resolve(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)

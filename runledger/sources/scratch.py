@@ -1,8 +1,11 @@
 """Intermediate results that survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,11 @@ from runledger.session import preferring
 from runledger.sources import files
 from runledger.sources.sinks import write_table
 
+Arguments = ParamSpec("Arguments")
+
+# The scratch folders of the innermost running function that stores its result.
+_interim_folders: ContextVar[list[str]] = ContextVar("interim_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach: ``spark.checkpoint.dir``.
@@ -28,7 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, for data that is needed only while the application runs."""
-    return f"{files.make_temporary_folder(spark, shared_folder(spark))}/data"
+    folder = files.make_temporary_folder(spark, shared_folder(spark))
+    _interim_folders.get([]).append(folder)
+    return f"{folder}/data"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,6 +51,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stores_result(compute: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Materialize what a function returns, and then free all the scratch tables that it made on the way."""
+
+    @wraps(compute)
+    def stored(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        outer = _interim_folders.set(interim := [])
+        try:
+            rows = compute(*arguments, **options)
+        finally:
+            _interim_folders.reset(outer)
+        result = materialize(rows)
+        for folder in interim:
+            files.discard(rows.sparkSession, folder)
+        return result
+
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` between the actions of a block and leave nothing behind, as endless streams need."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runledger.operators.mapping import RUN_FIELDS, Field
 from runledger.sources import files
-from runledger.sources.scratch import materialize, shared_folder
+from runledger.sources.scratch import materialize, shared_folder, stores_result
 from runledger.sources.sinks import BatchId, write_table
 from runledger.storage import keyed_table
 from runledger.storage.dated_run_table import DatedRunTable
@@ -192,6 +192,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_the_tables_on_the_way_to_a_stored_result_are_freed(spark):
+    interim = []
+
+    @stores_result
+    def doubled(rows, times):
+        interim.append(doubled(rows, times - 1) if times > 1 else materialize(rows))
+        return interim[-1].union(interim[-1])
+
+    given = materialize(spark.range(3))
+    assert doubled(given, 2).count() == 12 and given.count() == 3
+    assert not any(files.exists(spark, file) for rows in interim for file in rows.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
