@@ -46,7 +46,7 @@ def odd_rows() -> list[Row]:
         (9003, " \t\n\r\x0b\x0c "),
         (9004, prose("long", 60_000)),
         (9005, "x" * 30_000),
-        (9006, "a b   c\x00d \U0001f600 İß\u0085 e　 \n\n\x1c f's  <|endoftext|> 12 \r\n"),
+        (9006, "a\u00a0b \u2003 c\x00d \U0001f600 İß\u0085 e\u3000 \n\n\x1c f's  <|endoftext|> 12 \r\n"),
         (9007, prose("twice", 70)),
         (9007, prose("twice", 70)),
         (9008, prose("one text", 70)),

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from runledger.llm.bpe import PrefixEncoder, decode_documents, encode_documents
 from tests.llm.corpus import documents, in_any_order, odd_rows
 
-FRAGMENTS = [*"ab1 .'\n\té", " ", "'s", "'ll", "<|endoftext|>", "<|end", *"  　\x85\x1c語՘\U0001f600"]
+FRAGMENTS = [*"ab1 .'\n\té", " ", "'s", "'ll", "<|endoftext|>", "<|end", *"\u00a0\u2003\u3000\x85\x1c語\u0558\U0001f600"]
 
 
 def merged_pair_by_pair(text: str, merges: list[list[str]]) -> list[str]:

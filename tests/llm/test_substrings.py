@@ -61,7 +61,8 @@ def test_odd_rows_come_back_as_they_were(spark):
 
 def test_removal_keeps_the_layout_and_all_columns(spark):
     passage = prose("passage", 50)
-    rows = [(1, passage), (2, f" Before:\n\n{passage.replace(' ', '  ')}\nafter\tit.\n"), (3, f"{passage}\n"), (4, None)]
+    spaced = passage.replace(" ", "  ")
+    rows = [(1, passage), (2, f" Before:\n\n{spaced}\nafter\tit.\n"), (3, f"{passage}\n"), (4, None)]
     docs = documents(spark, [*rows, rows[1]]).withColumn("n_chars", F.lit(-1).cast("bigint"))
     result = remove_repeated_passages(docs, length="n_chars")
     left = (2, " Before:\n\nafter\tit.\n", 20)
