@@ -82,7 +82,8 @@ def test_only_one_whole_json_object_is_parsed(spark):
     whole = {'{"a":"x"}': "x", ' {"A":1} ': None, '{"a":1,"a":2}': "2", '{"is_marker":true, "a" : "b\\":"}': 'b":'}
     broken = ['{"a":"x"', '{"a":"x"} junk', '{"a":"x"}]', "{},{}", '[{"a":"x"}]', "{'a':'x'}", "null", "7", "", None]
     broken += ['{"id":"a"}],"x":[1', '{"id":"b"}],"closed":true} junk', '{},{"is_marker":true}]} junk', "{1:2}"]
-    broken += ['{}],"items":[{"is_marker":true},{}', '{"a":01}', '{"a":1.}', '{"a":truetrue}', '{"a":NaN}', '{"a":"\n"}']
+    broken += ['{}],"items":[{"is_marker":true},{}', '{"a":01}', '{"a":1.}', '{"a":truetrue}']
+    broken += ['{"a":NaN}', '{"a":"\n"}']
     parsed = json_values.parse_object(F.col("x"), "a STRING")
     assert evaluate(spark, parsed.isNull(), "STRING", [*whole, *broken]) == [False] * len(whole) + [True] * len(broken)
     assert evaluate(spark, json_values.to_text(parsed["a"]), "STRING", whole) == list(whole.values())
