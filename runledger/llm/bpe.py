@@ -10,7 +10,6 @@ carried out, and the time is linear however long a word is.
 import json
 import math
 import re
-import struct
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from runledger.llm.batches import binaries, bytes_of, map_batches
 from runledger.llm.documents import keyed
-from runledger.llm.tokens import SegmentCache, TokenIds, ids_type, share_tokenizer, splits_at_words
+from runledger.llm.tokens import ID_TYPE, SegmentCache, TokenIds, ids_type, share_tokenizer, splits_at_words
 
 # A byte-level vocabulary writes these bytes as themselves, and all others as the characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -32,12 +31,15 @@ _UNMERGED = -1
 _CACHED_PAIRS = 1 << 16
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, packed: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str | None = None, packed: bool = False, decode: bool = False
+) -> DataFrame:
     """The ``doc_id``, ``n_tokens`` and ``ids`` of every row, as the tokenizers library encodes its whole text.
 
     No special tokens are added, but their strings in a text are recognised. Truncation and padding in
     the file are not applied. The ids are an array or, if ``packed``, little-endian unsigned 32-bit
-    integers as bytes. Null and empty texts have no ids. Nothing is shuffled.
+    integers as bytes. With ``decode``, :func:`decode_documents` follows in the same Python worker.
+    Null and empty texts have no ids. Nothing is shuffled.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     _parse(tokenizer.value)
@@ -45,9 +47,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, packed:
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = _cached_encoder(tokenizer.value).encode(batch["text"])
         columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(ids.offsets), "ids": ids.to_arrow(packed)}
-        return pa.record_batch(columns)
+        return pa.record_batch(columns | ({"text": _decode(ids, tokenizer.value)} if decode else {}))
 
-    return map_batches(keyed(docs).drop("variant"), encode, f"doc_id BIGINT, n_tokens BIGINT, ids {ids_type(packed)}")
+    schema = f"doc_id BIGINT, n_tokens BIGINT, ids {ids_type(packed)}"
+    return map_batches(keyed(docs).drop("variant"), encode, f"{schema}, text STRING" if decode else schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -60,11 +63,9 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     rows = encoded.select(encoded["doc_id"].cast("bigint"), "ids")
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        spellings, ids = _spellings(tokenizer.value), TokenIds.from_arrow(batch["ids"])
-        data, token_offsets = bytes_of(spellings.take(np.minimum(ids.values, len(spellings) - 1)))
-        texts = [raw.decode(errors="replace") for raw in binaries(data, token_offsets[ids.offsets]).to_pylist()]
+        ids = TokenIds.from_arrow(batch["ids"])
         counted = batch.add_column(1, "n_tokens", pa.array(np.diff(ids.offsets)))
-        return counted.append_column("text", pa.array(texts, pa.string()))
+        return counted.append_column("text", _decode(ids, tokenizer.value))
 
     id_type = rows.schema["ids"].dataType.simpleString()
     return map_batches(rows, decode, f"doc_id BIGINT, n_tokens BIGINT, ids {id_type}, text STRING")
@@ -150,17 +151,26 @@ def _cached_encoder(tokenizer_json: str) -> SegmentCache:
     longest_first = sorted(map(re.escape, added), key=len, reverse=True)
     split_at_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
-    def encode_segment(segment: str) -> bytes:
-        ids = []
-        for part in split_at_added(segment):
-            if part in added:
-                ids.append(added[part])
-            else:
-                for piece, _ in pieces_of(part):
-                    ids += encode_piece(piece)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    return SegmentCache(lambda segments: map(encode_segment, segments))
+    def encode_segments(segments: list[str]) -> TokenIds:
+        ids, offsets = [], [0]
+        for segment in segments:
+            for part in split_at_added(segment):
+                if part in added:
+                    ids.append(added[part])
+                else:
+                    for piece, _ in pieces_of(part):
+                        ids += encode_piece(piece)
+            offsets.append(len(ids))
+        return TokenIds(np.array(ids, ID_TYPE), np.array(offsets))
+
+    return SegmentCache(encode_segments)
+
+
+def _decode(ids: TokenIds, tokenizer_json: str) -> pa.Array:
+    spellings = _spellings(tokenizer_json)
+    data, token_offsets = bytes_of(spellings.take(np.minimum(ids.values, len(spellings) - 1)))
+    texts = binaries(data, token_offsets[ids.offsets]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 @lru_cache(maxsize=1)

@@ -33,7 +33,7 @@ def is_held_out() -> Column:
 
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode every text. Gives the packed ``ids``, and the SHA-256 of them and of the decoded text."""
-    return bpe.decode_documents(bpe.encode_documents(docs, packed=True)).select(
+    return bpe.encode_documents(docs, packed=True, decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

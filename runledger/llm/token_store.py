@@ -146,10 +146,10 @@ def _library_encoder(tokenizer_json: str) -> Callable[[pa.Array], TokenIds]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_segments(segments: list[str]) -> np.ndarray:
+    def encode_segments(segments: list[str]) -> TokenIds:
         encoding = tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(segments))
-        return binaries(np.array(encoding.ids, ID_TYPE), offsets_of(counts)).to_numpy(zero_copy_only=False)
+        return TokenIds(np.array(encoding.ids, ID_TYPE), offsets_of(counts))
 
     def encode_whole(texts: pa.Array) -> TokenIds:
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]

@@ -1,7 +1,8 @@
 """What the tokenising operators share: finding a tokenizer's file, and encoding each word only once."""
 
 import os
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -10,16 +11,20 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from runledger.llm.batches import binaries, bytes_of, offsets_of
-from runledger.llm.words import is_space
+from runledger.llm.batches import binaries, bytes_of, offsets_of, ranges
+from runledger.llm.words import is_space, mix
 from runledger.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_SEGMENTS = 340_000
-_LONGEST_CACHED_SEGMENT = 64
+_SLOT_BITS = 21
+_POOL_IDS = 8 * 1024 * 1024
+# A key is three 64-bit numbers: the bytes of a segment, and its length in the last byte.
+_KEY_BYTES = 23
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_CLOSING_MARKS = ".,!?;:"
 
 
 class TokenIds(NamedTuple):
@@ -60,51 +65,63 @@ def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
 def splits_at_words(tokenizer: Mapping[str, Any]) -> bool:
     """Whether a tokenizer, given as parsed JSON, is byte-level and never looks past the end of a word."""
     splitter = tokenizer.get("pre_tokenizer") or {}
-    reaching = [
-        token
-        for token in tokenizer.get("added_tokens", [])
-        if token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]
-    ]
+    reaching = any(
+        own["lstrip"] or own["rstrip"] or own["single_word"] or re.search(rf"[\s{_CLOSING_MARKS}]", own["content"])
+        for own in tokenizer.get("added_tokens", [])
+    )
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     return is_byte_level and not (splitter["add_prefix_space"] or tokenizer.get("normalizer") or reaching)
 
 
 class SegmentCache:
-    """Encodes texts segment by segment, and remembers a bounded number of segments.
+    """Encodes texts segment by segment, and remembers the short ones in about 100 MB of arrays.
 
-    A segment is a word with the white space before it. For a tokenizer that :func:`splits_at_words`, the
-    ids of a text are exactly those of its segments, of which more than nine in ten have been seen before.
+    A segment is a word with the white space before it, or the punctuation after one. For a tokenizer that
+    :func:`splits_at_words` the ids of a text are exactly those of its segments, of which nearly all have been
+    seen before. A segment's hash gives it one slot, which holds its bytes and the place of its ids in a pool.
     """
 
-    def __init__(self, encode_segments: Callable[[list[str]], Iterable[bytes]]) -> None:
+    def __init__(self, encode_segments: Callable[[list[str]], TokenIds]) -> None:
         self._encode_segments = encode_segments
-        self._known: dict[bytes, bytes] = {}
+        self._forget(_POOL_IDS)
 
     def encode(self, texts: pa.Array) -> TokenIds:
         """The ids of ``texts``. A null has none."""
         data, text_offsets = bytes_of(texts)
+        # No byte gives more than three ids, even if it has to be replaced by U+FFFD.
+        if self._pooled + 3 * len(data) > len(self._pool):
+            self._forget(_POOL_IDS + 3 * len(data))
         cuts = _segment_offsets(data, text_offsets)
-        segments = pc.dictionary_encode(binaries(data, cuts))
-        packed = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False))
-        ids = TokenIds.from_arrow(pa.array(packed, pa.large_binary()).take(segments.indices))
-        return TokenIds(ids.values, ids.offsets[np.searchsorted(cuts, text_offsets)])
-
-    def _look_up(self, segments: np.ndarray) -> list[bytes]:
-        packed = list(map(self._known.get, segments))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        # Frequent words turn up early, so it is the newest entries that make room.
-        while self._known and len(self._known) + len(missing) > _CACHED_SEGMENTS:
-            self._known.popitem()
-        encoded = self._encode_segments([segment.decode(errors="replace") for segment in segments[missing]])
-        for place, ids in zip(missing, encoded, strict=True):
-            packed[place] = ids
-            if len(segments[place]) <= _LONGEST_CACHED_SEGMENT:
-                self._known[segments[place]] = ids
-        return packed
+        keys = _keys(data, cuts)
+        slots = (mix(keys[0] + mix(keys[1] + 3 * keys[2])) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        entries = self._slots.take(slots, axis=0)
+        differs = (entries[:, 0] != keys[0]) | (entries[:, 1] != keys[1]) | (entries[:, 2] != keys[2])
+        missing = np.flatnonzero(differs | (np.diff(cuts) > _KEY_BYTES))
+
+        places = entries[:, 3].astype(np.int64)
+        places[missing] = self._add_to_pool(binaries(data, cuts).take(missing))
+        self._slots[slots[missing]] = np.stack([*keys[:, missing], places[missing].view(np.uint64)], axis=1)
+        counts = places & 0xFFFF_FFFF
+        ids = self._pool.take(ranges(places >> 32, counts))
+        return TokenIds(ids, offsets_of(counts)[np.searchsorted(cuts, text_offsets)])
+
+    def _add_to_pool(self, segments: pa.Array) -> np.ndarray:
+        """Encode the distinct ``segments``. Gives each one's start in the pool and its count, 32 bits apiece."""
+        encoded = pc.dictionary_encode(segments)
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        ids = self._encode_segments([segment.decode(errors="replace") for segment in distinct])
+        places = (self._pooled + ids.offsets[:-1]) << 32 | np.diff(ids.offsets)
+        self._pool[self._pooled :][: len(ids.values)] = ids.values
+        self._pooled += len(ids.values)
+        return places[encoded.indices.to_numpy()]
+
+    def _forget(self, pool_ids: int) -> None:
+        self._slots = np.zeros((1 << _SLOT_BITS, 4), np.uint64)
+        self._pool, self._pooled = np.empty(pool_ids, ID_TYPE), 0
 
 
 def _segment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut where a text starts, and where ASCII white space follows what is surely no white space.
+    """Cut at each text, before white space that surely follows none, and before a mark after an ASCII letter.
 
     All white space beyond ASCII starts with the byte C2 and has two bytes, or with E1 to E3 and has three.
     """
@@ -112,5 +129,18 @@ def _segment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut[1:] &= data > 0x20
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    lowered = data[:-1] | 0x20
+    is_mark = np.logical_or.reduce([data[1:] == mark for mark in _CLOSING_MARKS.encode()])
+    is_cut[1:-1] |= is_mark & (lowered >= ord("a")) & (lowered <= ord("z"))
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The three parts of every segment's key. All segments that are too long for one get the same length."""
+    padded = np.append(data, np.zeros(_KEY_BYTES + 1, np.uint8))
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    lengths = np.minimum(np.diff(cuts), _KEY_BYTES + 1)
+    keys = np.array([eight_bytes[cuts[:-1] + at] & _BYTE_MASKS.take(lengths - at, mode="clip") for at in (0, 8, 16)])
+    keys[2] = keys[2] & _BYTE_MASKS[7] | lengths.view(np.uint64) << np.uint64(56)
+    return keys
