@@ -78,7 +78,8 @@ def custom_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
         Field("WorkerType", "worker_size", worker_size, IntegerType(), record_column="worker_type"),
         Field("ErrorMessage", "error_headline", TEXT, expression=headline, record_column="error_message"),
     )
-    return map_records(RUN_RECORDS.load(spark, data_dir), FieldMapping(fields), "record_id").distinct()
+    mapping = FieldMapping(fields)
+    return to_stored_types(map_records(RUN_RECORDS.load(spark, data_dir), mapping, "record_id"), mapping).distinct()
 
 
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
