@@ -201,8 +201,9 @@ class KeyedTable:
         schema = version.struct.add("_version", "integer").add("_deleted", "boolean")
         small = [self._log.locate(folder) for folder in folders if folder not in version.buckets]
         scans = [self.spark.read.schema(schema).parquet(*small) if small else no_rows(self.spark, schema)]
-        for folder in filter(version.buckets.__contains__, folders):
-            rows = self.spark.read.schema(schema).parquet(self._log.locate(folder))
+        partitioned = StructType([*schema.fields]).add("_bucket", "integer")
+        for folder in sorted(version.buckets.keys() & folders):
+            rows = self.spark.read.schema(partitioned).parquet(self._log.locate(folder))
             if wanted is not None:
                 own = sorted({bucket % version.buckets[folder] for bucket in wanted})
                 rows = rows.filter(f"_bucket IN ({', '.join(map(str, own)) or 'NULL'})")

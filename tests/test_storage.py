@@ -72,6 +72,10 @@ def test_a_large_table_is_looked_up_in_the_buckets_of_the_keys_alone(spark, tmp_
         assert rows_scanned(table.read(around=frame(spark, "key INT", [(7,)]))) < len(model) / 5
         table.compact()
 
+    table.merge(frame(spark, SCHEMA, []), removed=table.read())
+    table.compact()
+    assert table.read(around=frame(spark, "key INT", [(7,)])).isEmpty()
+
 
 def test_a_long_list_of_changes_is_folded_into_the_snapshot(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
