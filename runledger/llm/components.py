@@ -16,8 +16,8 @@ LINKS_PER_TASK = 1_000_000
 def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """A ``component``, named by one of its nodes, for both ends of all stored links from ``node`` to ``parent``.
 
-    The links are counted. More than one task should hold are contracted by rounds of joins, and fewer
-    are spared those rounds. The components are the same either way.
+    The links are counted. More than one task should hold are contracted by repeated joins, and fewer
+    are spared those joins. The components are the same either way.
     """
     if links.count() > links_per_task:
         return connected_components(links)

@@ -28,18 +28,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def attach(docs: DataFrame, results: DataFrame, name: str, how: str) -> DataFrame:
-    """Join ``results``, at most one per ``KEY``, to the rows of ``docs`` as the struct column ``name``.
-
-    The results are measured, so they should be stored. If they are small the texts are not shuffled.
-    """
+    """Join ``results``, at most one per ``KEY``, to the rows of ``docs`` as the struct column ``name``."""
     result = F.col(name)
     same_document = _doc_id().eqNullSafe(result["doc_id"]) & (_variant() == result["variant"])
-    return docs.join(broadcast_if_small(results.select(F.struct("*").alias(name))), same_document, how)
+    return docs.join(results.select(F.struct("*").alias(name)), same_document, how)
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``KEY`` is not among ``keys``."""
-    return attach(docs, keys.select(*KEY), unused_name(docs, "key"), "left_anti")
+    """The rows of ``docs`` whose ``KEY`` is not among the stored ``keys``. If those are few, no text is shuffled."""
+    return attach(docs, broadcast_if_small(keys.select(*KEY)), unused_name(docs, "key"), "left_anti")
 
 
 def _doc_id() -> Column:

@@ -30,7 +30,7 @@ from runledger.llm.components import component_labels
 from runledger.llm.documents import KEY, KEY_SCHEMA, attach, keyed, unused_name, without
 from runledger.llm.shingle_sets import Resemblance, register_matrix, shingle_sets, spanning_links
 from runledger.operators.joins import broadcast_if_small, join_measured
-from runledger.sources.scratch import materialize
+from runledger.sources.scratch import materialize, stores_result
 
 # What a node weighs in a block besides its shingles. This bounds the number of short texts in a tile.
 _NODE_WEIGHT = 1000
@@ -56,10 +56,11 @@ def drop_near_duplicates(docs: DataFrame, settings: Resemblance = Resemblance())
     counted = _with_heads(docs, settings).groupBy(*KEY, is_head.alias("is_head")).count()
     surplus = materialize(counted.filter(~F.col("is_head") | (F.col("count") > 1)))
     key = unused_name(docs, "key")
-    repeated_heads = attach(docs, surplus.filter("is_head"), key, "inner").dropDuplicates([key]).drop(key)
-    return without(docs, surplus).union(repeated_heads)
+    repeated_heads = attach(docs, broadcast_if_small(surplus.filter("is_head")), key, "inner")
+    return without(docs, surplus).union(repeated_heads.dropDuplicates([key]).drop(key))
 
 
+@stores_result
 def _with_heads(docs: DataFrame, settings: Resemblance) -> DataFrame:
     """Every row's ``KEY`` and ``n_shingles``, and the ``head`` of its group."""
     rows = keyed(docs)
@@ -88,7 +89,8 @@ def _components(rows: DataFrame, nodes: DataFrame, settings: Resemblance) -> Dat
     members = materialize(_shared_buckets(nodes, settings))
     homes = materialize(_tiles_by_leader(members, settings))
     wanted = nodes.join(broadcast_if_small(homes.select("node")), "node", "left_semi")
-    texts = attach(rows, materialize(wanted.select(*KEY, "node")), "wanted", "inner").select("wanted.node", "text")
+    keys = broadcast_if_small(materialize(wanted.select(*KEY, "node")))
+    texts = attach(rows, keys, "wanted", "inner").select("wanted.node", "text")
     candidates = materialize(texts.dropDuplicates(["node"]).join(wanted.drop(*KEY), "node"))
 
     guests = homes.select(F.explode(F.array("node", "leader")).alias("node"), "tile").distinct()

@@ -20,8 +20,8 @@ from runledger.llm.chunking import CONTEXT, RollingHash
 from runledger.llm.documents import KEY, KEY_SCHEMA, attach, keyed, unused_name
 from runledger.llm.expressions import WORD, bind
 from runledger.llm.words import Words
-from runledger.operators.joins import join_measured
-from runledger.sources.scratch import materialize
+from runledger.operators.joins import join_lookup
+from runledger.sources.scratch import materialize, stores_result
 
 MIN_WORDS = 50
 
@@ -66,6 +66,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, length
     return cut.drop(name)
 
 
+@stores_result
 def _repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
     """The sorted, disjoint ``spans`` to remove, of the documents that have any."""
     # With this horizon a passage's first and last cut lie at least a third of its words apart.
@@ -73,9 +74,7 @@ def _repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
     if horizon < 2:
         raise ValueError(f"Passages of {min_words} words are too short to be found by chunks")
     rows = keyed(docs)
-    chunks = map_batches(rows, partial(_chunk, horizon=horizon), _PIECES)
-    stretches = materialize(_stretches(_with_first_occurrence(chunks)))
-
+    stretches = _stretches(rows, horizon)
     texts = attach(rows, materialize(_edges(stretches, min_words, horizon)), "edges", "inner")
     windows = map_batches(texts.select(*KEY, "text", "edges.ranges"), partial(_windows, length=min_words), _PIECES)
     long_stretches = stretches.filter(F.col("stop") - F.col("start") >= min_words)
@@ -84,24 +83,26 @@ def _repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
         found.filter(is_copy).select(*KEY, "start", "stop")
         for found in (long_stretches, _with_first_occurrence(windows))
     )
-    return materialize(_merged(by_chunks.union(by_windows)))
+    return _merged(by_chunks.union(by_windows))
 
 
 def _with_first_occurrence(pieces: DataFrame) -> DataFrame:
     """The pieces whose digest several documents have, with the first as ``source`` and the ``shift`` to there."""
     pieces = materialize(pieces)
-    repeated = materialize(pieces.groupBy("digest").count().filter(F.col("count") > 1).select("digest"))
-    pieces = materialize(join_measured(pieces, repeated, ["digest"]))
-
     place = F.struct(F.struct(*KEY).alias("source"), F.col("start").alias("origin"))
     digests = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.max(F.struct(*KEY)).alias("last"))
     firsts = materialize(digests.filter(F.col("first.source") != F.col("last")).select("digest", "first.*"))
     shift = F.col("origin") - F.col("start")
-    return join_measured(pieces, firsts, ["digest"]).select(*KEY, "start", "stop", "source", shift.alias("shift"))
+    return join_lookup(pieces, firsts, ["digest"]).select(*KEY, "start", "stop", "source", shift.alias("shift"))
+
 
+@stores_result
+def _stretches(rows: DataFrame, horizon: int) -> DataFrame:
+    """Repeated chunks in a row with one source and shift. ``run_stop`` is where those of any source end."""
+    all_chunks = materialize(map_batches(rows, partial(_chunk, horizon=horizon), _PIECES))
+    repeated = materialize(all_chunks.groupBy("digest").count().filter(F.col("count") > 1).select("digest"))
+    chunks = _with_first_occurrence(join_lookup(all_chunks, repeated, ["digest"]))
 
-def _stretches(chunks: DataFrame) -> DataFrame:
-    """Join neighbours with one source and shift. ``run_stop`` is where neighbours of any source end."""
     in_order = Window.partitionBy(*KEY).orderBy("start")
     is_adjacent = F.lag("stop").over(in_order) == F.col("start")
     is_aligned = F.lag(F.struct("source", "shift")).over(in_order) == F.struct("source", "shift")
