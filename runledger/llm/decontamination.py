@@ -10,6 +10,7 @@ that similarity. This loses no match, and spares nearly all windows of a corpus.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from runledger.llm.documents import KEY, attach, keyed, without
 from runledger.llm.expressions import bind, explode_shingles, indices, plain_words, shingle_hashes
 from runledger.operators.joins import broadcast_if_small, join_null_safe
-from runledger.sources.scratch import materialize
+from runledger.sources.scratch import materialize, stores_result
 
 BLOCKS = 4
 BLOCK_BITS = 16
 
 # The lowest bit of each 16-bit quarter of a number, which can so hold the votes on four bits at once.
 _LANES = 0x0001_0001_0001_0001
+_LANE_BITS = 16
 _CARRY_BIT = 14
 _HEAVIEST_WORD = 16
 
@@ -62,7 +64,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """For every row: ``doc_id``, whether it is ``contaminated``, by ``n_items``, and the best ``similarity`` or 0."""
     totals = [F.count("*").alias("n_items"), F.max("similarity").alias("similarity")]
-    found = materialize(_leaks(docs, benchmark, search).groupBy(*KEY).agg(*totals))
+    found = _leaks(docs, benchmark, search).groupBy(*KEY).agg(*totals)
     return join_null_safe(keyed(docs).select(*KEY), broadcast_if_small(found), KEY, "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -73,31 +75,25 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSear
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    return without(docs, materialize(_leaks(docs, benchmark, search).select(*KEY).distinct()))
+    return without(docs, _leaks(docs, benchmark, search))
 
 
-def simhash(words: Column) -> Column:
-    """Each bit as most of the words' hashes have it. A word has as many votes as letters, up to 16."""
+def simhash(words: DataFrame, *keys: str) -> DataFrame:
+    """The ``fingerprint`` of each group of ``keys``: every bit as most hashes of its ``word`` have it.
 
-    def vote(word: Column) -> Column:
-        return F.struct(F.xxhash64(word).alias("hash"), F.least(F.length(word), F.lit(_HEAVIEST_WORD)).alias("weight"))
-
-    def majorities(votes: Column) -> Column:
-        def with_lanes(head_start: Column, fingerprint: Column, shift: Column) -> Column:
-            def count(tally: Column, own: Column) -> Column:
-                return tally + _shifted("shiftrightunsigned", own["hash"], shift).bitwiseAND(_LANES) * own["weight"]
-
-            carried = F.shiftright(F.aggregate(votes, head_start, count), _CARRY_BIT).bitwiseAND(_LANES)
-            return fingerprint.bitwiseOR(_shifted("shiftleft", carried, shift))
-
-        def all_bits(head_start: Column) -> Column:
-            shifts, nothing = indices(F.lit(BLOCK_BITS)), F.lit(0).cast("bigint")
-            return F.aggregate(shifts, nothing, lambda fingerprint, shift: with_lanes(head_start, fingerprint, shift))
+    A word has as many votes as letters, up to 16, and a group may have up to 1023 words.
+    """
+    weight = F.least(F.length("word"), F.lit(_HEAVIEST_WORD)).alias("weight")
+    votes = words.select(*keys, F.xxhash64("word").alias("hash"), weight)
+    # From this head start, a lane reaches its carry bit with more than half of the votes.
+    head_start = (2**_CARRY_BIT - 1 - F.shiftright(F.sum("weight"), 1)) * _LANES
 
-        # From this head start, a lane reaches its carry bit with more than half of the votes.
-        return bind((2**_CARRY_BIT - 1 - F.shiftright(_total(votes["weight"]), 1)) * F.lit(_LANES), all_bits)
+    def four_bits(shift: int) -> Column:
+        tally = head_start + F.sum(F.shiftrightunsigned("hash", shift).bitwiseAND(_LANES) * F.col("weight"))
+        return F.shiftleft(F.shiftright(tally, _CARRY_BIT).bitwiseAND(_LANES), shift)
 
-    return bind(F.transform(words, vote), majorities)
+    fingerprint = reduce(lambda bits, more: bits.bitwiseOR(more), map(four_bits, range(_LANE_BITS)))
+    return votes.groupBy(*keys).agg(fingerprint.alias("fingerprint"))
 
 
 def weighted_similarity(words: Column, other_words: Column, shingle_words: int) -> Column:
@@ -133,11 +129,19 @@ def within_radius(probes: DataFrame, targets: DataFrame, radius: int) -> DataFra
     return found.drop("block", "value", "target")
 
 
+@stores_result
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     pieces = materialize(_pieces(benchmark, search))
-    windows = _windows(keyed(docs), pieces, search).withColumn("fingerprint", simhash(F.col("window")))
-    candidates = within_radius(windows, pieces.select("piece", "size", "fingerprint"), search.radius)
-    paired = candidates.join(broadcast_if_small(pieces.select("piece", "item_id", "words")), "piece")
+    suspects = materialize(_suspects(keyed(docs), pieces, search))
+    window = F.slice("words", F.col("start") + 1, F.col("size"))
+    window_words = suspects.select(*KEY, "words", F.inline("windows")).withColumn("word", F.explode(window))
+    targets = materialize(simhash(pieces.withColumn("word", F.explode("words")), "piece", "size"))
+    near = within_radius(simhash(window_words, *KEY, "start", "size"), targets, search.radius)
+
+    listed = near.groupBy(*KEY).agg(F.collect_list(F.struct("start", "size", "piece")).alias("near"))
+    candidates = join_null_safe(suspects, listed, KEY, "inner").select(*KEY, "words", F.inline("near"))
+    candidates = candidates.select(*KEY, "start", "piece", window.alias("window"))
+    paired = candidates.join(broadcast_if_small(pieces.drop("size")), "piece")
 
     similarity = weighted_similarity(F.col("window"), F.col("words"), search.shingle_words).alias("similarity")
     stop = (F.col("start") + F.size("window")).alias("stop")
@@ -147,7 +151,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
 
 
 def _pieces(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """The ``words``, ``size`` and ``fingerprint`` of each ``piece`` of an item. Most items are a single piece."""
+    """The ``words`` and the ``size`` of each ``piece`` of an item. Most items are a single piece."""
 
     def cut(words: Column) -> Column:
         count = F.ceil(F.array_size(words) / search.max_window_words)
@@ -159,12 +163,11 @@ def _pieces(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
 
     pieces = benchmark.select("item_id", F.explode(bind(plain_words("text"), cut)).alias("words")).distinct()
     described = {"piece": F.xxhash64("item_id", "words"), "size": F.size("words")}
-    usable = pieces.withColumns(described).filter(F.col("size") >= search.shingle_words)
-    return usable.withColumn("fingerprint", simhash(F.col("words")))
+    return pieces.withColumns(described).filter(F.col("size") >= search.shingle_words)
 
 
-def _windows(rows: DataFrame, pieces: DataFrame, search: LeakSearch) -> DataFrame:
-    """The words of every ``window`` with enough shingles of the items of its ``size`` to resemble one of them."""
+def _suspects(rows: DataFrame, pieces: DataFrame, search: LeakSearch) -> DataFrame:
+    """The ``words`` of the documents that have ``windows`` with enough shingles of the items of their size."""
     width, positions, needed = search.shingle_words, F.col("positions"), F.col("needed")
     shingles = explode_shingles(rows.select(*KEY, plain_words("text").alias("words")), width)
     hits = shingles.join(broadcast_if_small(materialize(_vocabulary(pieces, search))), "shingle").groupBy(*KEY, "size")
@@ -178,9 +181,8 @@ def _windows(rows: DataFrame, pieces: DataFrame, search: LeakSearch) -> DataFram
 
     starts = hits.withColumn("start", F.explode(F.flatten(F.array_compact(F.transform(positions, starts_before)))))
     suspects = materialize(starts.groupBy(*KEY).agg(F.collect_list(F.struct("start", "size")).alias("windows")))
-    texts = attach(rows, suspects, "suspect", "inner").withColumn("words", plain_words("text"))
-    placed = texts.select(*KEY, "words", F.inline("suspect.windows"))
-    return placed.withColumn("window", F.slice("words", F.col("start") + 1, F.col("size"))).drop("words")
+    texts = attach(rows, broadcast_if_small(suspects), "suspect", "inner").dropDuplicates(KEY)
+    return texts.select(*KEY, plain_words("text").alias("words"), "suspect.windows")
 
 
 def _vocabulary(pieces: DataFrame, search: LeakSearch) -> DataFrame:
@@ -215,10 +217,5 @@ def _blocks(fingerprint: Column) -> Column:
     return F.array(*[bits.bitwiseAND(2**BLOCK_BITS - 1).cast("int") for bits in shifted])
 
 
-def _shifted(direction: str, bits: Column, distance: Column) -> Column:
-    """The Python forms of the shift functions take no column as the distance."""
-    return F.call_function(direction, bits, distance)
-
-
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
