@@ -20,7 +20,7 @@ from runledger.llm.chunking import CONTEXT, RollingHash
 from runledger.llm.documents import KEY, KEY_SCHEMA, attach, keyed, unused_name
 from runledger.llm.expressions import WORD, bind
 from runledger.llm.words import Words
-from runledger.operators.joins import join_lookup
+from runledger.operators.joins import broadcast_if_small, join_lookup
 from runledger.sources.scratch import materialize, stores_result
 
 MIN_WORDS = 50
@@ -43,7 +43,7 @@ def deduplicate_substrings(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     rows = docs.select("doc_id", "text")
     spans = F.coalesce("repeats.spans", F.array())
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
-    return attach(rows, _repeated_spans(docs, min_words), "repeats", "left").select(
+    return attach(rows, broadcast_if_small(_repeated_spans(docs, min_words)), "repeats", "left").select(
         "doc_id",
         _without_spans(F.col("text"), F.col("repeats.spans")).alias("text"),
         removed.alias("n_removed_words"),
@@ -58,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, length
     """
     name = unused_name(docs, "repeats")
     spans = F.col(name)["spans"]
-    joined = attach(docs, _repeated_spans(docs, min_words), name, "left")
+    joined = attach(docs, broadcast_if_small(_repeated_spans(docs, min_words)), name, "left")
     is_whole = (spans[0]["start"] == 0) & (spans[0]["stop"] == F.regexp_count("text", F.lit(WORD)))
     cut = joined.filter(spans.isNull() | ~is_whole).withColumn("text", _without_spans(F.col("text"), spans))
     if length:
