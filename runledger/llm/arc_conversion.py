@@ -23,7 +23,7 @@ _URL_NAMESPACE = bytes.fromhex("6ba7b8119dad11d180b400c04fd430c8")
 
 @dataclass(frozen=True)
 class Conversion:
-    """The paths of the WARC ``files`` written, and the ``file``, ``offset`` and ``error`` of all that was ``damaged``."""
+    """The paths of the WARC ``files``, and the ``file``, ``offset`` and ``error`` of all that was ``damaged``."""
 
     files: list[str]
     damaged: DataFrame

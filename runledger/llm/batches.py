@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import runledger
 from runledger.sources import files
-from runledger.sources.scratch import scratch_path
+from runledger.sources.scratch import shared_folder
 
 BATCH_BYTES = 2 * 1024 * 1024
 
@@ -84,7 +84,7 @@ def _supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_path(spark)}/{package.name}-sources.zip"
+    path = f"{files.make_temporary_folder(spark, shared_folder(spark))}/{package.name}-sources.zip"
     files.create_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.uri_of(spark, path))
     _supplied.add(spark.sparkContext)
