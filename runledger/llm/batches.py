@@ -15,7 +15,8 @@ import runledger
 from runledger.sources import files
 from runledger.sources.scratch import shared_folder
 
-BATCH_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -23,9 +24,22 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def map_partitions(rows: DataFrame, function: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` over batches of about ``BATCH_BYTES``, so that a task's memory does not follow its input."""
-    _supply_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: iter(function(_bounded(batches))), schema)
+    """``mapInArrow`` over batches of about ``BATCH_BYTES``, so that a task's memory does not follow its input.
+
+    Spark's own batches are held several times over, outside the JVM's heap. Unless the session's owner
+    has chosen a size for them, they are made as small, from now on. No result depends on that.
+    """
+    spark = rows.sparkSession
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(_bounded(batches))
+        # The worker waits for further tasks, and should not sit on this one's buffers meanwhile.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_task, schema)
 
 
 def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

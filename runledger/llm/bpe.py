@@ -163,7 +163,8 @@ def _cached_encoder(tokenizer_json: str) -> SegmentCache:
             offsets.append(len(ids))
         return TokenIds(np.array(ids, ID_TYPE), np.array(offsets))
 
-    return SegmentCache(encode_segments)
+    # The automaton takes memory too, so the cache gets half its usual size.
+    return SegmentCache(encode_segments, slot_bits=20)
 
 
 def _decode(ids: TokenIds, tokenizer_json: str) -> pa.Array:

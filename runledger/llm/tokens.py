@@ -19,8 +19,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 ID_TYPE = np.dtype("<u4")
 
-_SLOT_BITS = 21
-_POOL_IDS = 8 * 1024 * 1024
+_POOL_IDS_PER_SLOT = 4
 # A key is three 64-bit numbers: the bytes of a segment, and its length in the last byte.
 _KEY_BYTES = 23
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -74,26 +73,27 @@ def splits_at_words(tokenizer: Mapping[str, Any]) -> bool:
 
 
 class SegmentCache:
-    """Encodes texts segment by segment, and remembers the short ones in about 100 MB of arrays.
+    """Encodes texts segment by segment, and remembers the short ones in ``2 ** slot_bits`` slots of 48 bytes.
 
     A segment is a word with the white space before it, or the punctuation after one. For a tokenizer that
     :func:`splits_at_words` the ids of a text are exactly those of its segments, of which nearly all have been
     seen before. A segment's hash gives it one slot, which holds its bytes and the place of its ids in a pool.
     """
 
-    def __init__(self, encode_segments: Callable[[list[str]], TokenIds]) -> None:
+    def __init__(self, encode_segments: Callable[[list[str]], TokenIds], slot_bits: int = 21) -> None:
         self._encode_segments = encode_segments
-        self._forget(_POOL_IDS)
+        self._slot_bits = slot_bits
+        self._forget(0)
 
     def encode(self, texts: pa.Array) -> TokenIds:
         """The ids of ``texts``. A null has none."""
         data, text_offsets = bytes_of(texts)
         # No byte gives more than three ids, even if it has to be replaced by U+FFFD.
         if self._pooled + 3 * len(data) > len(self._pool):
-            self._forget(_POOL_IDS + 3 * len(data))
+            self._forget(3 * len(data))
         cuts = _segment_offsets(data, text_offsets)
         keys = _keys(data, cuts)
-        slots = (mix(keys[0] + mix(keys[1] + 3 * keys[2])) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        slots = (mix(keys[0] + mix(keys[1] + 3 * keys[2])) >> np.uint64(64 - self._slot_bits)).view(np.int64)
         entries = self._slots.take(slots, axis=0)
         differs = (entries[:, 0] != keys[0]) | (entries[:, 1] != keys[1]) | (entries[:, 2] != keys[2])
         missing = np.flatnonzero(differs | (np.diff(cuts) > _KEY_BYTES))
@@ -115,9 +115,9 @@ class SegmentCache:
         self._pooled += len(ids.values)
         return places[encoded.indices.to_numpy()]
 
-    def _forget(self, pool_ids: int) -> None:
-        self._slots = np.zeros((1 << _SLOT_BITS, 4), np.uint64)
-        self._pool, self._pooled = np.empty(pool_ids, ID_TYPE), 0
+    def _forget(self, spare_ids: int) -> None:
+        self._slots = np.zeros((1 << self._slot_bits, 4), np.uint64)
+        self._pool, self._pooled = np.empty(_POOL_IDS_PER_SLOT * len(self._slots) + spare_ids, ID_TYPE), 0
 
 
 def _segment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
