@@ -113,7 +113,7 @@ class SkewedRows:
         The distinct rows of a hot key are salted over all tasks, and their partners copied to each.
         """
         if self.is_hot is None:
-            return self.rows.join(other, self.keys)
+            return self.rows.join(other, self.keys, how)
         salts = F.when(self.is_hot, shuffle_partitions(other.sparkSession)).otherwise(1)
         salted = self.rows.withColumn("_salt", F.pmod(F.xxhash64(*self.rows.columns), salts))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

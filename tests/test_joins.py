@@ -42,6 +42,13 @@ def test_a_hot_key_with_many_partners_is_whole_and_balanced(spark, facts):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < joined.count() / 2
 
 
+def test_a_left_join_without_hot_keys_keeps_the_rows_that_have_no_partner(spark):
+    rows = joins.SkewedRows.measure(frame(spark, "key INT", [(1,), (2,)]), ["key"])
+    partners = frame(spark, "key INT, partner STRING", [(1, "a"), (1, "b")])
+    assert rows.is_hot is None
+    assert set(rows_of(rows.join_many(partners, "left"))) == {(1, "a"), (1, "b"), (2, None)}
+
+
 def test_a_key_filter_keeps_matching_rows_without_a_shuffle(spark, facts):
     kept = joins.key_filter(frame(spark, "key BIGINT", [(7,), (None,)]))(facts)
     assert "hashpartitioning" not in physical_plan(kept)
