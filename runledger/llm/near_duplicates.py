@@ -26,9 +26,9 @@ from xxhash import xxh3_128_digest
 
 from runledger.llm import hyperminhash
 from runledger.llm.batches import Batches, map_batches, map_partitions
-from runledger.llm.components import component_labels
 from runledger.llm.documents import KEY, KEY_SCHEMA, attach, keyed, unused_name, without
 from runledger.llm.shingle_sets import Resemblance, register_matrix, shingle_sets, spanning_links
+from runledger.operators.graphs import connected_components
 from runledger.operators.joins import broadcast_if_small, join_measured
 from runledger.sources.scratch import materialize, stores_result
 
@@ -95,14 +95,14 @@ def _components(rows: DataFrame, nodes: DataFrame, settings: Resemblance) -> Dat
 
     guests = homes.select(F.explode(F.array("node", "leader")).alias("node"), "tile").distinct()
     links = _confirm(guests.withColumn("component", F.col("node")), candidates, settings)
-    labels = component_labels(links)
+    labels = connected_components(links)
 
     known = homes.join(broadcast_if_small(labels), "node", "left")
     known = known.select("node", "tile", F.coalesce("component", "node").alias("component"))
     undecided = _undecided(members.join(broadcast_if_small(known), "node"))
     hopeful = _undecided(_may_be_linked(undecided, candidates, settings))
     more_links = _confirm(_tiles_by_bucket(hopeful, settings), candidates, settings)
-    return labels if more_links.isEmpty() else component_labels(links.union(more_links))
+    return labels if more_links.isEmpty() else connected_components(links.union(more_links))
 
 
 def _shared_buckets(nodes: DataFrame, settings: Resemblance) -> DataFrame:

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from runledger.llm import hyperminhash
-from runledger.llm.components import component_labels
 from runledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from runledger.llm.shingle_sets import Resemblance
 from tests.llm.corpus import documents, edited, in_any_order, odd_rows, prose, words_of
@@ -83,12 +82,3 @@ def test_disjoint_sets_collide_as_often_as_the_correction_expects(size):
     pairs = np.array([sketches_of_a_pair(draw, 0, size) for _ in range(6000)])
     collisions = np.count_nonzero((pairs[:, 0] == pairs[:, 1]) & (pairs[:, 0] > 0))
     assert collisions / len(pairs) == pytest.approx(hyperminhash.expected_collisions(size, size), rel=0.2)
-
-
-@pytest.mark.parametrize("links_per_task", [1000, 10])
-def test_components_are_the_same_in_one_task_and_in_many(spark, links_per_task):
-    path = random.Random(8).sample(range(100), 100)
-    links = [*zip(path, path[1:]), *[(200, leaf) for leaf in range(201, 230)], (300, 301)]
-    labels = component_labels(spark.createDataFrame(links, "node BIGINT, parent BIGINT"), links_per_task).collect()
-    assert len(labels) == 132 and len({row.component for row in labels}) == 3
-    assert all(row.node // 100 == row.component // 100 for row in labels)
