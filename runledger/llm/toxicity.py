@@ -8,20 +8,22 @@ get a vector; all others count in the average as zero. That keeps the model from
 languages by heart, and leaves a training matrix that is small enough for NumPy.
 """
 
+import io
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.batches import Batches, map_batches, map_partitions, offsets_of, ranges, sums_between
 from runledger.llm.documents import KEY_SCHEMA, keyed, without
 from runledger.llm.words import Words
+from runledger.sources import files
 from runledger.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -96,6 +98,18 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     return ToxicityModel(buckets, *_fit(bags, _VECTOR_UNIT * strengths / strengths.max(), settings))
 
 
+def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write ``model`` as a new NumPy archive. Raises ``FileExistsError`` rather than replace one."""
+    archive = io.BytesIO()
+    np.savez(archive, **asdict(model))
+    files.create_bytes(spark, path, archive.getvalue())
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that :func:`save_model` wrote to ``path``."""
+    return ToxicityModel(**np.load(io.BytesIO(files.read_bytes(spark, path))))
+
+
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The ``doc_id`` and the ``score``, from 0 to 1, of every row.
 

@@ -62,6 +62,14 @@ def test_training_is_repeatable(training_set, model):
     assert np.array_equal(toxicity.train(docs.repartition(5), labels).vectors, model.vectors)
 
 
+def test_a_saved_model_gives_the_same_scores_and_is_never_replaced(spark, model, tmp_path):
+    path, texts = str(tmp_path / "model.npz"), pa.array([text_of(1, INSULTS), text_of(2, None), "", None])
+    toxicity.save_model(spark, model, path)
+    assert np.array_equal(toxicity.load_model(spark, path).scores(texts), model.scores(texts))
+    with pytest.raises(FileExistsError):
+        toxicity.save_model(spark, model, path)
+
+
 def test_a_small_sample_is_enough(training_set):
     model = toxicity.train(*training_set, toxicity.Training(max_documents_per_class=40, max_subwords=150))
     clean, toxic = model.scores(pa.array([text_of(2000, None), text_of(2000, INSULTS)]))
