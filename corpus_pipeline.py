@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.llm import decontamination, near_duplicates, substrings, toxicity
 from runledger.llm.queries import is_held_out, round_trip_digests
 from runledger.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from runledger.sources.scratch import materialize
+from runledger.sources.scratch import stores_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is stored as Parquet under ``spark.checkpoint.dir``."""
-    docs = DOCUMENTS.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+@stores_result
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    """What the first ``count`` stages leave. Storing it frees their earlier results, so copies do not pile up."""
+    _, stage = STAGES[count - 1]
+    docs = _after_stages(spark, sf_dir, count - 1) if count > 1 else DOCUMENTS.load(spark, sf_dir)
+    return stage(spark, docs, sf_dir)
