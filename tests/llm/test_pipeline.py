@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from runledger.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from runledger.sources import scratch
 from runledger.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, in_any_order, odd_rows, prose
 
@@ -52,3 +53,17 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_a_run_applies_all_stages(spark, tmp_path, rows, kept):
     write_tables(spark, str(tmp_path), rows)
     assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == kept
+
+
+def test_a_stage_finds_only_the_result_before_it_on_disk(spark, tmp_path, monkeypatch):
+    write_tables(spark, str(tmp_path), CLEAN)
+    shared, tables_seen = tmp_path / "shared", []
+
+    def drop_one(spark, docs, data_dir):
+        tables_seen.append(len(list(shared.glob("*/data"))))
+        return materialize(docs).filter(F.col("doc_id") != len(tables_seen))
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(shared))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_one", drop_one)] * 4)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(CLEAN) - 4
+    assert tables_seen == [0, 1, 1, 1] and len(list(shared.glob("*/data"))) == 1
