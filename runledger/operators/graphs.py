@@ -143,12 +143,13 @@ def descendant_counts(links: DataFrame) -> DataFrame:
     origins = origins.select(F.col("parent").alias("node"), *place)
 
     starts = origins.select("node", "word", F.expr("shiftleft(1L, bit)").alias("searches"))
-    only_parents = edges.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("parents"))
-    leaves = materialize(only_parents.filter(F.col("parents") == 1).join(origins, "node", "left_anti"))
-    searched = materialize(edges.join(leaves, ["node", "parent"], "left_anti"))
-    visits = _breadth_first(starts, SkewedRows.measure(searched, ["parent"]))
+    ways_in = edges.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("parents"))
+    only_ways = materialize(ways_in.filter(F.col("parents") == 1).drop("parents"))
+    joining = edges.join(only_ways, ["node", "parent"], "left_anti").withColumn("may_recur", F.lit(True))
+    passing = only_ways.join(origins, "node", "left_semi").withColumn("may_recur", F.lit(False))
+    visits = _breadth_first(starts, SkewedRows.measure(materialize(joining.unionByName(passing)), ["parent"]))
 
-    leaf_counts = leaves.groupBy(F.col("parent").alias("node")).count()
+    leaf_counts = only_ways.join(origins, "node", "left_anti").groupBy(F.col("parent").alias("node")).count()
     at_leaves = join_lookup(visits, leaf_counts, ["node"]).withColumn("hops", F.col("hops") + 1)
     arrivals = visits.filter(F.col("hops") > 0).withColumn("count", F.lit(1)).unionByName(at_leaves)
     arrivals = arrivals.groupBy("word", "searches", "hops").agg(F.sum("count").alias("count"))
@@ -159,19 +160,23 @@ def descendant_counts(links: DataFrame) -> DataFrame:
 
 
 def _breadth_first(starts: DataFrame, edges: SkewedRows) -> DataFrame:
-    """Which ``searches`` of each ``word`` first reach each ``node`` after how many ``hops``."""
-    spark = starts.sparkSession
-    path, schema = scratch_path(spark), starts.withColumn("hops", F.lit(0)).schema
+    """Which ``searches`` of each ``word`` first reach each ``node`` after how many ``hops``.
+
+    A visit ``may_recur`` only where a search started, or at a node with several parents. The others
+    lie in partitions of their own, which no later hop reads.
+    """
+    spark, path = starts.sparkSession, scratch_path(starts.sparkSession)
     first_time = F.bit_or("arriving").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("searches"))))
-    reached, hops = starts, 0
-    while True:
-        write_table(reached, f"{path}/hops={hops}")
-        visits = spark.read.schema(schema).parquet(path)
-        frontier = visits.filter(F.col("hops") == hops)
-        if frontier.isEmpty():
-            return visits
-        arrivals = edges.join_many(frontier.withColumnsRenamed({"node": "parent", "searches": "arriving"}))
-        arrivals = materialize(arrivals.groupBy("node", "word").agg(F.bit_or("arriving").alias("arriving")))
-        earlier = key_filter(arrivals.select("node").distinct())(visits)
+    reached = starts.withColumn("may_recur", F.lit(True))
+    for hops in count():
+        write_table(reached, f"{path}/hops={hops}", ["may_recur"])
+        visits = read_or_empty(spark, path, reached.withColumn("hops", F.lit(hops)).schema)
+        if not files.list_names(spark, f"{path}/hops={hops}"):
+            return visits.drop("may_recur")
+        frontier = visits.filter(F.col("hops") == hops).selectExpr("node AS parent", "word", "searches")
+        arrivals = edges.join_many(frontier).groupBy("node", "word", "may_recur")
+        arrivals = materialize(arrivals.agg(F.bit_or("searches").alias("arriving")))
+        earlier = key_filter(arrivals.select("node").distinct())(visits.filter("may_recur").drop("may_recur"))
         old_and_new = earlier.unionByName(arrivals, allowMissingColumns=True).groupBy("node", "word")
-        reached, hops = old_and_new.agg(first_time.alias("searches")).filter(F.col("searches") != 0), hops + 1
+        reached = old_and_new.agg(first_time.alias("searches"), F.max("may_recur").alias("may_recur"))
+        reached = reached.filter(F.col("searches") != 0)

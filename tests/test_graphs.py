@@ -92,3 +92,17 @@ def test_descendants_in_a_graph_with_cycles_and_more_origins_than_a_word_has_bit
     expected = Counter((node, hops) for node in range(200) for hops in hops_from(node, children).values() if hops)
     found = rows_of(graphs.descendant_counts(frame(spark, LINKS, links)))
     assert found == sorted((node, hops, count) for (node, hops), count in expected.items())
+
+
+def test_a_hop_looks_back_only_at_visits_that_could_recur(spark, monkeypatch):
+    looked_at = []
+
+    def counted(visits):
+        looked_at.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(graphs, "key_filter", lambda keys: counted)
+    ring = [(node, (node + 1) % 5) for node in range(5)]
+    found = rows_of(graphs.descendant_counts(frame(spark, LINKS, ring)))
+    assert found == [(node, hops, 1) for node in range(5) for hops in range(1, 5)]
+    assert looked_at == [len(ring)] * 5
