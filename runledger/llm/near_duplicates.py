@@ -94,15 +94,21 @@ def _components(rows: DataFrame, nodes: DataFrame, settings: Resemblance) -> Dat
     candidates = materialize(texts.dropDuplicates(["node"]).join(wanted.drop(*KEY), "node"))
 
     guests = homes.select(F.explode(F.array("node", "leader")).alias("node"), "tile").distinct()
-    links = _confirm(guests.withColumn("component", F.col("node")), candidates, settings)
-    labels = connected_components(links)
+    labels = connected_components(_confirm(guests.withColumn("component", F.col("node")), candidates, settings))
 
     known = homes.join(broadcast_if_small(labels), "node", "left")
     known = known.select("node", "tile", F.coalesce("component", "node").alias("component"))
     undecided = _undecided(members.join(broadcast_if_small(known), "node"))
     hopeful = _undecided(_may_be_linked(undecided, candidates, settings))
-    more_links = _confirm(_tiles_by_bucket(hopeful, settings), candidates, settings)
-    return labels if more_links.isEmpty() else connected_components(links.union(more_links))
+    bridges = _confirm(_tiles_by_bucket(hopeful, settings), candidates, settings)
+    return labels if bridges.isEmpty() else _merged(labels, connected_components(bridges))
+
+
+def _merged(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """The ``labels`` after ``merges``, whose nodes name components or had no link before."""
+    renamed = join_measured(labels, merges.toDF("component", "merged"), ["component"], "left")
+    relabelled = renamed.select("node", F.coalesce("merged", "component").alias("component"))
+    return materialize(relabelled.union(merges).distinct())
 
 
 def _shared_buckets(nodes: DataFrame, settings: Resemblance) -> DataFrame:

@@ -64,15 +64,15 @@ def register_matrix(column: pa.Array) -> np.ndarray:
 def spanning_links(tile: pa.RecordBatch, settings: Resemblance) -> Iterator[tuple[int, int]]:
     """Just enough confirmed links between the nodes of a tile to connect all of them that are similar.
 
-    Nodes of the same ``component`` are connected already. Any other pair must share a band, then pass
-    the estimate, and last reach the similarity on its full sets.
+    Nodes of the same ``component`` are connected already, so a link names the two components that it joins.
+    Any other pair must share a band, then pass the estimate, and last reach the similarity on its full sets.
     """
-    nodes, sizes = tile["node"].to_pylist(), tile["n_shingles"].to_numpy()
+    names, sizes = tile["component"].to_pylist(), tile["n_shingles"].to_numpy()
     components = tile["component"].to_numpy().copy()
     sketches = register_matrix(tile["registers"])
     bands = hyperminhash.band_keys(sketches, settings.band_registers)
     sets = []
-    for own in range(len(nodes) - 1):
+    for own in range(tile.num_rows - 1):
         others = own + np.flatnonzero(components[own:] != components[own])
         if not len(others):
             return
@@ -86,7 +86,7 @@ def spanning_links(tile: pa.RecordBatch, settings: Resemblance) -> Iterator[tupl
         for other in others[100 * shared >= settings.min_percent * (sizes[own] + sizes[others] - shared)]:
             if components[other] != components[own]:
                 components[components == components[other]] = components[own]
-                yield nodes[other], nodes[own]
+                yield names[other], names[own]
 
 
 def _intersection_sizes(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
