@@ -5,8 +5,12 @@ A window of a document, as long as an item, gets a 64-bit SimHash (Charikar, 200
 blocks, and two that are close must be closer still in one block. The exact weighted Jaccard similarity
 of their shingles then decides.
 
+Fingerprints find the close copies, but no radius holds all edited or shortened ones. So every window that
+has enough of an item's shingles to equal its best close copy, or without one to reach the least similarity,
+is compared as well. The result is that of comparing every window with every item.
+
 A window is not fingerprinted if too few of its shingles occur in the benchmark at all for it to reach
-that similarity. This loses no match, and spares nearly all windows of a corpus.
+the least similarity. This loses no match, and spares nearly all windows of a corpus.
 """
 
 from dataclasses import dataclass
@@ -35,7 +39,7 @@ class LeakSearch:
     """The settings of :func:`find_leaks`.
 
     Attributes:
-        radius: The bits in which the fingerprints of a window and an item may differ.
+        radius: The bits in which the fingerprints of an item and a close copy may differ. It affects only speed.
         shingle_words: The words in a shingle. Items with fewer match nothing.
         min_similarity: The least weighted Jaccard similarity. A shingle weighs its letters, times its occurrences.
         max_window_words: Longer items are cut into even pieces, each of which is searched for as an item is.
@@ -133,14 +137,35 @@ def within_radius(probes: DataFrame, targets: DataFrame, radius: int) -> DataFra
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     pieces = materialize(_pieces(benchmark, search))
     suspects = materialize(_suspects(keyed(docs), pieces, search))
-    window = F.slice("words", F.col("start") + 1, F.col("size"))
-    window_words = suspects.select(*KEY, "words", F.inline("windows")).withColumn("word", F.explode(window))
+    close = materialize(_best_windows(_close_windows(suspects, pieces, search), suspects, pieces, search))
+    return _best_windows(_contending_windows(suspects, pieces, close, search), suspects, pieces, search)
+
+
+def _close_windows(suspects: DataFrame, pieces: DataFrame, search: LeakSearch) -> DataFrame:
+    """The windows whose fingerprint is within the radius of that of a ``piece``."""
+    window_words = suspects.select(*KEY, "words", F.inline("windows")).withColumn("word", F.explode(_window()))
     targets = materialize(simhash(pieces.withColumn("word", F.explode("words")), "piece", "size"))
-    near = within_radius(simhash(window_words, *KEY, "start", "size"), targets, search.radius)
+    return within_radius(simhash(window_words, *KEY, "start", "size"), targets, search.radius)
 
-    listed = near.groupBy(*KEY).agg(F.collect_list(F.struct("start", "size", "piece")).alias("near"))
-    candidates = join_null_safe(suspects, listed, KEY, "inner").select(*KEY, "words", F.inline("near"))
-    candidates = candidates.select(*KEY, "start", "piece", window.alias("window"))
+
+def _contending_windows(suspects: DataFrame, pieces: DataFrame, close: DataFrame, search: LeakSearch) -> DataFrame:
+    """The windows with enough shingles of a ``piece`` to be a match, and as good as any ``close`` one of its item."""
+    width = search.shingle_words
+    own_shingles = F.array_distinct(shingle_hashes(F.col("words"), width))
+    index = materialize(pieces.select("piece", F.explode(own_shingles).alias("shingle")))
+    hits = explode_shingles(suspects.select(*KEY, "words"), width).join(broadcast_if_small(index), "shingle")
+    hits = hits.groupBy(*KEY, "piece").agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    hits = hits.join(broadcast_if_small(pieces), "piece")
+    hits = join_null_safe(hits, close.select(*KEY, "item_id", "similarity"), [*KEY, "item_id"], "left")
+    needed = _needed(F.col("words"), F.coalesce("similarity", F.lit(search.min_similarity)), width)
+    return hits.select(*KEY, "size", "piece", F.explode(_window_starts(needed, width)).alias("start"))
+
+
+def _best_windows(windows: DataFrame, suspects: DataFrame, pieces: DataFrame, search: LeakSearch) -> DataFrame:
+    """For each document and item, the most similar of the ``windows``, if it is a match."""
+    listed = windows.groupBy(*KEY).agg(F.collect_list(F.struct("start", "size", "piece")).alias("listed"))
+    candidates = join_null_safe(suspects, listed, KEY, "inner").select(*KEY, "words", F.inline("listed"))
+    candidates = candidates.select(*KEY, "start", "piece", _window().alias("window"))
     paired = candidates.join(broadcast_if_small(pieces.drop("size")), "piece")
 
     similarity = weighted_similarity(F.col("window"), F.col("words"), search.shingle_words).alias("similarity")
@@ -168,18 +193,11 @@ def _pieces(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
 
 def _suspects(rows: DataFrame, pieces: DataFrame, search: LeakSearch) -> DataFrame:
     """The ``words`` of the documents that have ``windows`` with enough shingles of the items of their size."""
-    width, positions, needed = search.shingle_words, F.col("positions"), F.col("needed")
+    width = search.shingle_words
     shingles = explode_shingles(rows.select(*KEY, plain_words("text").alias("words")), width)
     hits = shingles.join(broadcast_if_small(materialize(_vocabulary(pieces, search))), "shingle").groupBy(*KEY, "size")
     hits = hits.agg(F.sort_array(F.collect_set("position")).alias("positions"), F.min("needed").alias("needed"))
-
-    def starts_before(position: Column, index: Column) -> Column:
-        """The windows that have this hit as their first, and still reach as many more as are needed."""
-        last_needed = F.get(positions, index + needed - 1)
-        earliest = F.greatest(last_needed + width - F.col("size"), F.get(positions, index - 1) + 1, F.lit(0))
-        return F.when(last_needed.isNotNull() & (earliest <= position), F.sequence(earliest, position))
-
-    starts = hits.withColumn("start", F.explode(F.flatten(F.array_compact(F.transform(positions, starts_before)))))
+    starts = hits.withColumn("start", F.explode(_window_starts(F.col("needed"), width)))
     suspects = materialize(starts.groupBy(*KEY).agg(F.collect_list(F.struct("start", "size")).alias("windows")))
     texts = attach(rows, broadcast_if_small(suspects), "suspect", "inner").dropDuplicates(KEY)
     return texts.select(*KEY, plain_words("text").alias("words"), "suspect.windows")
@@ -188,13 +206,47 @@ def _suspects(rows: DataFrame, pieces: DataFrame, search: LeakSearch) -> DataFra
 def _vocabulary(pieces: DataFrame, search: LeakSearch) -> DataFrame:
     """For each shingle and ``size`` of item: how many shingles are ``needed`` for a match, were they the heaviest."""
     width = search.shingle_words
-    weights = F.transform(_shingle_texts(F.col("words"), width), lambda shingle: F.length(shingle) - (width - 1))
-    needed = bind(weights, lambda own: F.floor(search.min_similarity * _total(own) / F.array_max(own)).cast("int"))
-    bounded = pieces.select("size", "words", F.greatest(needed, F.lit(1)).alias("needed"))
+    needed = _needed(F.col("words"), F.lit(search.min_similarity), width)
+    bounded = pieces.select("size", "words", needed.alias("needed"))
     shingles = bounded.withColumn("shingle", F.explode(shingle_hashes(F.col("words"), width)))
     return shingles.groupBy("shingle", "size").agg(F.min("needed").alias("needed"))
 
 
+def _needed(words: Column, similarity: Column, width: int) -> Column:
+    """The fewest shingles of ``words`` that a window of that ``similarity`` has: the heaviest, and at least one."""
+    weights = F.transform(_shingle_texts(words, width), lambda shingle: F.length(shingle) - (width - 1))
+
+    def count(heaviest_first: Column) -> Column:
+        def take(taken: Column, weight: Column) -> Column:
+            more = taken.withField("count", taken["count"] + 1).withField("weight", taken["weight"] + weight)
+            return F.when(taken["weight"] / taken["total"] < similarity, more).otherwise(taken)
+
+        nothing = F.struct(F.lit(0).alias("count"), F.lit(0).alias("weight"), _total(heaviest_first).alias("total"))
+        return F.aggregate(heaviest_first, nothing, take)["count"]
+
+    return F.greatest(bind(F.sort_array(weights, asc=False), count), F.lit(1))
+
+
+def _window_starts(needed: Column, width: int) -> Column:
+    """The starts of the windows of ``size`` words that hold ``needed`` of the sorted ``positions`` of hits."""
+    positions = F.col("positions")
+
+    def starts(count: Column) -> Column:
+        def starts_before(position: Column, index: Column) -> Column:
+            """The windows that have this hit as their first, and still reach as many more as are needed."""
+            last_needed = F.get(positions, index + count - 1)
+            earliest = F.greatest(last_needed + width - F.col("size"), F.get(positions, index - 1) + 1, F.lit(0))
+            return F.when(last_needed.isNotNull() & (earliest <= position), F.sequence(earliest, position))
+
+        return F.flatten(F.array_compact(F.transform(positions, starts_before)))
+
+    return bind(needed, starts)
+
+
+def _window() -> Column:
+    return F.slice("words", F.col("start") + 1, F.col("size"))
+
+
 def _shingle_texts(words: Column, width: int) -> Column:
     starts = indices(F.size(words) - (width - 1))
     return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, width)))

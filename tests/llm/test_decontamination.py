@@ -3,11 +3,10 @@
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runledger.llm.decontamination import contamination_report, drop_contaminated, find_leaks, within_radius
+from runledger.llm.decontamination import LeakSearch, contamination_report, drop_contaminated, find_leaks, within_radius
 from tests.llm.corpus import documents, edited, in_any_order, odd_rows, prose
 
 BENCHMARK = "item_id BIGINT, text STRING"
@@ -19,11 +18,6 @@ def plain_similarity(words: list[str], others: list[str]) -> float:
     return shared / either
 
 
-def plain_simhash(words: list[str], hashes: dict[str, int]) -> np.ndarray:
-    bits = (np.array([hashes[word] for word in words])[:, None] >> np.arange(64)) & 1
-    return np.array([min(len(word), 16) for word in words]) @ (2 * bits - 1) > 0
-
-
 def test_leaks_equal_those_of_comparing_everything(spark, jvm_only):
     draw = random.Random(5)
     items = [prose(f"item {size}", size) for size in (6, 14, 30, 31, 59)] + [" ".join([prose("refrain", 4)] * 5)]
@@ -31,23 +25,37 @@ def test_leaks_equal_those_of_comparing_everything(spark, jvm_only):
     for number in range(90):
         leak = edited(draw.choice(items), number % 5, number).split()[number % 3 :]
         rows.append((number, " ".join([prose(number, number % 4 * 9), *leak, prose(-number, number % 7 * 3)])))
-    vocabulary = {word for text in items + [text for _, text in rows] for word in text.split()}
-    words = spark.createDataFrame([(word,) for word in vocabulary], "word STRING")
-    hashes = dict(words.select("word", F.xxhash64("word")).collect())
 
     expected = {}
     for item_id, item in enumerate(map(str.split, items)):
-        fingerprint = plain_simhash(item, hashes)
         for doc_id, text in rows:
             windows = [text.split()[start : start + len(item)] for start in range(len(text.split()))]
-            near = [window for window in windows if (plain_simhash(window, hashes) != fingerprint).sum() <= 11]
-            if (best := max((plain_similarity(window, item) for window in near), default=0)) >= 0.6:
+            if (best := max((plain_similarity(window, item) for window in windows), default=0)) >= 0.6:
                 expected[doc_id, item_id] = best
     leaks = find_leaks(documents(spark, rows), spark.createDataFrame(list(enumerate(items)), BENCHMARK)).collect()
     assert {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks} == pytest.approx(expected)
     assert sum(similarity < 0.9 for similarity in expected.values()) >= 15
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(radius=0, min_similarity=0.4)])
+def test_edited_and_shortened_items_are_found_beyond_the_radius(spark, search):
+    # Made-up items, damaged on purpose: a word changed, the end cut off, or the end drowned in one long word.
+    items = [prose(f"item {number}", 15 + number % 20).split() for number in range(60)]
+    rows, expected = [], {}
+    for number, item in enumerate(items):
+        opening = " ".join(item[: len(item) * 4 // 5])
+        leak = [edited(" ".join(item), 1, number), opening, opening + " fillerword" * 9][number % 3]
+        words = f"{prose(number, 12)} {leak} {prose(-number - 1, 12)}".split()
+        rows.append((number, " ".join(words)))
+        scores = [plain_similarity(words[start : start + len(item)], item) for start in range(len(words))]
+        if max(scores) >= search.min_similarity:
+            expected[number, number] = (max(scores), scores.index(max(scores)))
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK)
+    leaks = find_leaks(documents(spark, rows), benchmark, search).collect()
+    assert len(leaks) == len(expected) >= 40
+    assert {(leak.doc_id, leak.item_id): (leak.similarity, leak.start) for leak in leaks} == expected
+
+
 @pytest.mark.parametrize("radius", [0, 3, 11])
 def test_the_blocks_find_each_fingerprint_within_the_radius_once(spark, radius):
     draw, target = random.Random(6), -0x1234_5678_9ABC_DEF0
