@@ -29,6 +29,7 @@ class QualityRules:
         max_line_documents: A line is removed if more documents of the host than this have it,
         max_line_share: and if they are also more than this share of the host's documents.
         min_left_percent: A document is depleted if less than this share of its words is left.
+        max_spared_documents: The share spares no line that more documents than this have, however large the host.
     """
 
     min_words: int = 10
@@ -36,6 +37,7 @@ class QualityRules:
     max_line_documents: int = 3
     max_line_share: float = 0.002
     min_left_percent: int = 50
+    max_spared_documents: int = 20
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -118,8 +120,9 @@ def _boilerplate_per_row(rows: DataFrame, rules: QualityRules) -> DataFrame:
     common = lines.groupBy("host", "line").agg(documents.alias("documents"))
     common = materialize(common.filter(F.col("documents") > rules.max_line_documents))
     hosts = materialize(lines.groupBy("host").agg(documents.alias("host_documents")))
-    above_share = F.col("documents") > rules.max_line_share * F.col("host_documents")
-    boilerplate = materialize(join_measured(common, hosts, ["host"]).filter(above_share).select("host", "line"))
+    spared = F.least(rules.max_line_share * F.col("host_documents"), F.lit(rules.max_spared_documents))
+    too_common = F.col("documents") > spared
+    boilerplate = materialize(join_measured(common, hosts, ["host"]).filter(too_common).select("host", "line"))
 
     hits = join_measured(lines, boilerplate, ["host", "line"]).select(*_ROW, "number", "n_words").distinct()
     return hits.groupBy(*_ROW).agg(

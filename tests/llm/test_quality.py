@@ -52,5 +52,12 @@ def test_a_line_must_be_above_the_share_as_well(spark):
         assert result.agg(F.sum("n_removed_lines")).first()[0] == removed
 
 
+def test_a_large_host_does_not_hide_its_footers(spark):
+    footers = [prose("footer", 15)] * 21 + [prose("rarer line", 15)] * 20 + [""] * 11_000
+    rows = [(number, f"{prose(number, 10)}\n{footer}") for number, footer in enumerate(footers)]
+    changed = apply_quality_rules(documents(spark, rows)).filter(F.col("n_removed_lines") > 0)
+    assert in_any_order(changed.select("doc_id", "depleted")) == in_any_order((number, True) for number in range(21))
+
+
 def test_no_rows(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
