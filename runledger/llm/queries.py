@@ -99,5 +99,5 @@ def jump_hash_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of 50 words or more that an earlier document has too."""
+    """Each document without the passages of 50 words or more that came before, in it or in an earlier document."""
     return substrings.deduplicate_substrings(DOCUMENTS.load(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Cutting out passages that an earlier document has too, by content-defined chunks.
+"""Cutting out passages that came before, in an earlier document or the same one, by content-defined chunks.
 
 Chunks are deduplicated by digest. Neighbouring chunks whose first occurrences are neighbours as well
 form a stretch, and a long stretch is a repeated passage as it stands. Passages rarely begin or end at
@@ -33,7 +33,8 @@ def deduplicate_substrings(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """For every row: ``doc_id``, the ``text`` that is left, ``n_removed_words`` and the ``removed_spans``.
 
     A word goes, with the white space after it, exactly if it lies in ``min_words`` words in a row that an
-    earlier document has too. So the first occurrence stays, and so do repeats within one document.
+    earlier document has too, or that its own has wholly before them. Words never count as a repeat of
+    words that they overlap, so a text of one phrase over and over keeps its first passage.
     Words compare exactly, by 64-bit digests, and the spacing between them does not matter. Spans count
     words, from ``start`` to before ``stop``.
 
@@ -78,7 +79,7 @@ def _repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
     texts = attach(rows, materialize(_edges(stretches, min_words, horizon)), "edges", "inner")
     windows = map_batches(texts.select(*KEY, "text", "edges.ranges"), partial(_windows, length=min_words), _PIECES)
     long_stretches = stretches.filter(F.col("stop") - F.col("start") >= min_words)
-    is_copy = F.struct(*KEY) != F.col("source")
+    is_copy = (F.struct(*KEY) != F.col("source")) | (F.col("shift") <= -min_words)
     by_chunks, by_windows = (
         found.filter(is_copy).select(*KEY, "start", "stop")
         for found in (long_stretches, _with_first_occurrence(windows))
@@ -87,11 +88,11 @@ def _repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _with_first_occurrence(pieces: DataFrame) -> DataFrame:
-    """The pieces whose digest several documents have, with the first as ``source`` and the ``shift`` to there."""
+    """The pieces whose digest occurs in several places, with the ``source`` of the first and the ``shift`` to it."""
     pieces = materialize(pieces)
     place = F.struct(F.struct(*KEY).alias("source"), F.col("start").alias("origin"))
-    digests = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.max(F.struct(*KEY)).alias("last"))
-    firsts = materialize(digests.filter(F.col("first.source") != F.col("last")).select("digest", "first.*"))
+    digests = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = materialize(digests.filter(F.col("first") != F.col("last")).select("digest", "first.*"))
     shift = F.col("origin") - F.col("start")
     return join_lookup(pieces, firsts, ["digest"]).select(*KEY, "start", "stop", "source", shift.alias("shift"))
 

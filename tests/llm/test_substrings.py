@@ -14,11 +14,12 @@ from tests.llm.corpus import documents, edited, in_any_order, odd_rows, prose, w
 
 
 def plainly_deduplicated(texts, length):
-    seen = set()
-    for words in map(words_of, texts):
-        windows = [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
-        gone = {start + step for start, window in enumerate(windows) if window in seen for step in range(length)}
-        seen.update(windows)
+    firsts = {}
+    for number, words in enumerate(map(words_of, texts)):
+        gone = set()
+        for start in range(len(words) - length + 1):
+            if firsts.setdefault(tuple(words[start : start + length]), (number, start)) <= (number, start - length):
+                gone.update(range(start, start + length))
         yield [word for place, word in enumerate(words) if place not in gone], len(gone)
 
 
@@ -45,6 +46,14 @@ def test_exactly_the_words_of_repeated_windows_go(spark, length):
     assert [(words_of(row.text), row.n_removed_words) for row in result] == list(plainly_deduplicated(texts, length))
 
 
+def test_repeats_within_one_text_go_and_the_first_stays(spark):
+    passage, short = prose("passage", 50), prose("short", 49)
+    texts = [f"{passage} between {passage} after {passage}", f"{short} between {short}", "again " * 500]
+    result = deduplicate_substrings(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    expected = [(f"{passage} between after ", 100), (texts[1], 0), ("again " * 50, 450)]
+    assert [(row.text, row.n_removed_words) for row in result] == expected
+
+
 def test_an_insertion_changes_only_the_chunks_beside_it():
     words = prose("text", 2000).split()
     texts = pa.array([" ".join(words), " ".join(["new", *words[:1000], "words", "here", *words[1000:]])])
