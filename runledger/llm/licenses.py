@@ -10,6 +10,7 @@ leaving them out both raises the similarity of true matches and empties nearly a
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class LicenseSearch:
     """The settings of :func:`scan_licenses`.
 
     Attributes:
-        shingle_words: The words in a shingle. Templates with fewer match nothing.
+        shingle_words: The words in a shingle. A template with fewer is one shorter shingle.
         min_containment: The share of a template's shingles that a window must have.
         rows_per_band: The MinHash values in a band.
         max_miss_chance: How likely the bands may miss a match at worst. The number of bands follows from it.
@@ -92,12 +93,17 @@ def band_keys(shingles: Column, search: LicenseSearch) -> Column:
 
 def _prepare(templates: DataFrame, search: LicenseSearch) -> DataFrame:
     """Each template's shingles as ``wanted``, and as ``stride`` the first power of two that holds it with room."""
-    hashed = templates.select("license", "category", shingle_hashes(plain_words("text"), search.shingle_words))
-    usable = hashed.toDF("license", "category", "shingles").filter(F.col("license").isNotNull()).distinct()
+    words, width = F.col("words"), F.col("width")
+    split = templates.select("license", "category", plain_words("text").alias("words"))
+    split = split.withColumn("width", F.least(F.array_size(words), F.lit(search.shingle_words)))
+    by_width = [F.when(width == own, shingle_hashes(words, own)) for own in range(1, search.shingle_words + 1)]
+    hashed = split.select("license", "category", "width", F.coalesce(*by_width).alias("shingles"))
+    usable = hashed.filter(F.col("license").isNotNull()).distinct()
     return usable.filter(F.array_size("shingles") > 0).select(
         F.xxhash64(*usable.columns).alias("template"),
         "license",
         "category",
+        "width",
         F.array_distinct("shingles").alias("wanted"),
         F.pow(2, F.ceil(F.log2(F.size("shingles") * _STRETCH))).cast("int").alias("stride"),
     )
@@ -105,12 +111,15 @@ def _prepare(templates: DataFrame, search: LicenseSearch) -> DataFrame:
 
 def _windows(rows: DataFrame, templates: DataFrame, search: LicenseSearch) -> DataFrame:
     """The template shingles, as ``hits``, of each window that has enough of them for the smallest match."""
-    sizes = templates.select(F.explode("wanted").alias("shingle"), "stride", F.size("wanted").alias("size"))
-    vocabulary = materialize(sizes.groupBy("shingle", "stride").agg(F.min("size").alias("size")))
-    shingles = explode_shingles(rows.select(*KEY, plain_words("text").alias("words")), search.shingle_words)
+    sizes = templates.select(F.explode("wanted").alias("shingle"), "width", "stride", F.size("wanted").alias("size"))
+    vocabulary = materialize(sizes.groupBy("shingle", "width", "stride").agg(F.min("size").alias("size")))
+    widths = {search.shingle_words, *templates.agg(F.collect_set("width")).first()[0]}
+    split = rows.select(*KEY, plain_words("text").alias("words"))
+    shingles = reduce(lambda some, more: some.union(more), [explode_shingles(split, own) for own in sorted(widths)])
     block = F.floor(F.col("position") / F.col("stride"))
     hits = shingles.join(broadcast_if_small(vocabulary), "shingle")
-    windows = hits.withColumn("window", F.explode(F.array(block - 1, block))).groupBy(*KEY, "stride", "window")
+    windows = hits.withColumn("window", F.explode(F.array(block - 1, block)))
+    windows = windows.groupBy(*KEY, "width", "stride", "window")
     windows = windows.agg(F.collect_set(F.struct("position", "shingle")).alias("hits"), F.min("size").alias("size"))
     enough = F.size("hits") / F.col("size") >= search.min_containment
     return windows.filter(enough).select(*KEY, "stride", F.sort_array("hits").alias("hits")).distinct()
@@ -139,7 +148,7 @@ def _matches(rows: DataFrame, templates: DataFrame, search: LicenseSearch) -> Da
         "containment",
         F.size("shared").alias("n_shingles"),
         F.array_min(positions).alias("start"),
-        (F.array_max(positions) + search.shingle_words).alias("stop"),
+        (F.array_max(positions) + F.col("width")).alias("stop"),
     )
 
 
@@ -150,10 +159,15 @@ def _per_document(matches: DataFrame) -> DataFrame:
     best = matches.groupBy(*KEY, "template").agg(F.max_by(match, merit).alias("match"))
     listed = best.groupBy(*KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
 
+    def evidence(own: Column) -> Column:
+        """Of two lone shingles the longer says more, as "LGPL v2.1" does than "LGPL v2"."""
+        length = F.when(own["n_shingles"] == 1, own["stop"] - own["start"]).otherwise(0)
+        return F.struct((own["containment"] * own["n_shingles"]).alias("weight"), length.alias("length"))
+
     def is_unbeaten(own: Column) -> Column:
         def beats(other: Column) -> Column:
             overlaps = (other["start"] < own["stop"]) & (own["start"] < other["stop"])
-            return overlaps & (other["containment"] * other["n_shingles"] > own["containment"] * own["n_shingles"])
+            return overlaps & (evidence(other) > evidence(own))
 
         return ~F.exists("matches", beats)
 

@@ -25,6 +25,30 @@ def test_every_standard_notice_is_found_and_not_taken_for_another(spark, jvm_onl
     assert in_any_order(result) == in_any_order(expected + [(doc_id, [], None) for doc_id, _ in odd_rows()])
 
 
+def test_titles_tags_other_versions_and_edited_notices_are_found(spark):
+    cases = [
+        ("# MIT License", ["MIT"]),
+        ("SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
+        ("under the terms of the MIT License", ["MIT"]),
+        ("under CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
+        ("GPLv2", ["GPL-2.0"]),
+        ("a license from MIT for an Apache 2.0 server", []),
+    ]
+    notices = {
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+        "the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    }
+    # Made-up damage: each word of a notice is replaced in turn.
+    for name, notice in notices.items():
+        words = notice.split()
+        cases += [(" ".join([*words[:n], "changed", *words[n + 1 :]]), [name]) for n in range(len(words))]
+    rows = [(n, f"{prose(n, n)}\n{text}\n{prose(-n, 9)}") for n, (text, _) in enumerate(cases)]
+    result = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [text for (text, names), row in zip(cases, result, strict=True) if row.licenses != names] == []
+
+
 def test_notices_are_placed_and_the_strictest_names_the_category(spark):
     text = f"Released under the MIT License. {prose(1, 30_000)} All rights\nreserved. Under the MIT license."
     first, second = scan_licenses(documents(spark, [(None, text), (None, text)])).collect()
