@@ -3,14 +3,14 @@
 A text is the bag of the character n-grams of its words. Their vectors are averaged, and a linear
 softmax turns the average into a score. A misspelled word keeps most of its n-grams, and so its meaning.
 
-Spark hashes and counts the subwords and scores the corpus. Only the subwords that go with toxic texts
-get a vector; all others count in the average as zero. That keeps the model from learning topics and
-languages by heart, and leaves a training matrix that is small enough for NumPy.
+Spark hashes and counts the subwords and scores the corpus. Every subword that goes with toxic texts
+gets a vector, however many do; all others count in the average as zero. That keeps the model from learning
+topics and languages by heart. Gradients are summed in NumPy, or in Spark if the bags are too large to collect.
 """
 
 import io
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -36,9 +36,12 @@ SMALLEST_BAG = 256
 _SPACE = ord(" ")
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _DOCUMENTS_PER_TASK = 2000
+_MAX_COLLECTED_ENTRIES = 4_000_000
 # A telling subword makes up about a thousandth of a bag, so vectors are trained in units of this size.
 _VECTOR_UNIT = 1000.0
 
+_Slopes = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -46,7 +49,7 @@ class Training:
 
     Attributes:
         max_documents_per_class: The bound on the sample that the model is fitted to.
-        max_subwords: How many subwords get a vector. Times the sample, this bounds the training matrix.
+        max_subwords: For a smaller model, only so many of the most telling subwords get a vector.
         dimensions: The length of a vector.
         epochs: Passes of Adam over the whole sample.
         learning_rate: Adam's step size.
@@ -54,7 +57,7 @@ class Training:
     """
 
     max_documents_per_class: int = 8000
-    max_subwords: int = 2048
+    max_subwords: int | None = None
     dimensions: int = 16
     epochs: int = 200
     learning_rate: float = 0.05
@@ -93,9 +96,9 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     if not len(buckets):
         nothing = np.zeros((0, settings.dimensions)), np.zeros((settings.dimensions, 2)), np.zeros(2)
         return ToxicityModel(buckets, *nothing)
-    schema = "draw BIGINT, toxic INT, subwords ARRAY<SMALLINT>, shares ARRAY<FLOAT>"
-    bags = map_batches(examples, partial(_bags, known=buckets), schema).toArrow().sort_by("draw")
-    return ToxicityModel(buckets, *_fit(bags, _VECTOR_UNIT * strengths / strengths.max(), settings))
+    schema = "draw BIGINT, toxic INT, subwords ARRAY<INT>, shares ARRAY<FLOAT>"
+    bags = materialize(map_batches(examples, partial(_bags, known=buckets), schema))
+    return ToxicityModel(buckets, *_fit(_slopes_over(bags), _VECTOR_UNIT * strengths / strengths.max(), settings))
 
 
 def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
@@ -167,8 +170,8 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     return materialize(copies.withColumn("draw", F.xxhash64("text")).repartition(tasks))
 
 
-def _telling_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that the G-test ties most closely to toxic texts, and the strength of each tie."""
+def _telling_subwords(examples: DataFrame, limit: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that go with toxic texts, in order of the G-test, and the strength of each tie."""
     counts = materialize(map_partitions(examples, _count_documents, "bucket INT, clean INT, toxic INT"))
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not (all_clean and all_toxic):
@@ -183,7 +186,8 @@ def _telling_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
         (surprise(toxic, share) + surprise(clean, 1 - share)).alias("g"),
         F.log((toxic / share + 2) / (clean / (1 - share) + 2)).alias("log_ratio"),
     )
-    best = tested.filter(F.col("log_ratio") > 1).orderBy(F.desc("g"), "bucket").limit(limit).toArrow()
+    telling = tested.filter(F.col("log_ratio") > 1).toArrow()
+    best = telling.sort_by([("g", "descending"), ("bucket", "ascending")]).slice(0, limit)
     return best["bucket"].to_numpy(), np.sqrt(best["g"].to_numpy()) * best["log_ratio"].to_numpy()
 
 
@@ -212,34 +216,62 @@ def _bags(batch: pa.RecordBatch, known: np.ndarray) -> pa.RecordBatch:
     places[known] = np.arange(len(known))
     found, shares = [], []
     for bag in _each_bag(batch["text"]):
-        counts = np.bincount(places[bag], minlength=len(known))[: len(known)]
-        found.append(np.flatnonzero(counts))
-        shares.append(counts[found[-1]] / max(len(bag), SMALLEST_BAG))
-    columns = {"subwords": pa.array(found, pa.list_(pa.int16())), "shares": pa.array(shares, pa.list_(pa.float32()))}
+        own = places[bag]
+        present, counts = np.unique(own[own < len(known)], return_counts=True)
+        found.append(present)
+        shares.append(counts / max(len(bag), SMALLEST_BAG))
+    columns = {"subwords": pa.array(found, pa.list_(pa.int32())), "shares": pa.array(shares, pa.list_(pa.float32()))}
     return pa.record_batch({"draw": batch["draw"], "toxic": batch["toxic"]} | columns)
 
 
-def _fit(bags: pa.Table, units: np.ndarray, settings: Training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimise the cross-entropy over vectors, weights and bias jointly. A vector's penalty is in its own ``units``."""
+def _slopes_over(bags: DataFrame) -> _Slopes:
+    """:func:`_slopes` of all ``bags``. Unless they are small they stay in Spark, and each call is a job."""
+    toxic = F.sum("toxic")
+    *class_sizes, entries = bags.agg(F.count("*") - toxic, toxic, F.sum(F.size("subwords"))).first()
+    if entries <= _MAX_COLLECTED_ENTRIES:
+        return _slopes(bags.toArrow().sort_by("draw"), class_sizes)
+
+    def summed(margins: np.ndarray) -> np.ndarray:
+        def of_task(batches: Batches) -> Iterator[pa.RecordBatch]:
+            total = sum((_slopes(batch, class_sizes)(margins) for batch in batches), np.zeros(len(margins)))
+            yield pa.record_batch({"place": np.flatnonzero(total), "slope": total[total != 0]})
+
+        parts = map_partitions(bags, of_task, "place BIGINT, slope DOUBLE")
+        sums = parts.groupBy("place").agg(F.sum("slope").alias("slope")).toArrow()
+        return np.bincount(sums["place"].to_numpy(), sums["slope"].to_numpy(), len(margins))
+
+    return summed
+
+
+def _slopes(bags: pa.Table | pa.RecordBatch, class_sizes: list[int]) -> _Slopes:
+    """The gradient of the cross-entropy of ``bags``, as a function of the margins of each subword and of the bias."""
     labels = bags["toxic"].to_numpy()
-    example_weights = 0.5 / np.bincount(labels)[labels]
+    example_weights = 0.5 / np.array(class_sizes)[labels]
     rows = np.repeat(np.arange(len(labels)), pc.list_value_length(bags["subwords"]).to_numpy())
-    columns = pc.list_flatten(bags["subwords"]).to_numpy()
-    entries = pc.list_flatten(bags["shares"]).to_numpy() * units[columns]
+    columns, shares = (pc.list_flatten(bags[name]).to_numpy() for name in ("subwords", "shares"))
+
+    def at(margins: np.ndarray) -> np.ndarray:
+        totals = np.bincount(rows, shares * margins[columns], len(labels)) + margins[-1]
+        errors = (_toxic_share(totals) - labels) * example_weights
+        return np.append(np.bincount(columns, shares * errors[rows], len(margins) - 1), errors.sum())
+
+    return at
 
+
+def _fit(slopes_at: _Slopes, units: np.ndarray, settings: Training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimise the cross-entropy over vectors, weights and bias jointly. A vector's penalty is in its own ``units``."""
     random = np.random.default_rng(0)
     vectors = random.normal(0, 0.01, (len(units), settings.dimensions))
     weights, bias = random.normal(0, 0.1, (settings.dimensions, 2)), np.zeros(2)
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in (vectors, weights, bias)]
     toward_toxic = np.array([-1.0, 1.0])
     for epoch in range(1, settings.epochs + 1):
-        margins = np.bincount(rows, entries * (vectors @ _margin(weights))[columns], len(labels)) + _margin(bias)
-        errors = (_toxic_share(margins) - labels) * example_weights
-        blame = np.bincount(columns, entries * errors[rows], len(units))
+        slopes = slopes_at(np.append(units * (vectors @ _margin(weights)), _margin(bias)))
+        blame = units * slopes[:-1]
         gradients = (
             np.outer(blame, _margin(weights)) + settings.weight_decay * vectors,
             np.outer(blame @ vectors, toward_toxic) + settings.weight_decay * weights,
-            errors.sum() * toward_toxic,
+            slopes[-1] * toward_toxic,
         )
         for part, gradient, (mean, square) in zip((vectors, weights, bias), gradients, moments):
             mean += 0.1 * (gradient - mean)

@@ -70,6 +70,26 @@ def test_a_saved_model_gives_the_same_scores_and_is_never_replaced(spark, model,
         toxicity.save_model(spark, model, path)
 
 
+def test_the_rarer_of_hundreds_of_insults_are_learned_too(spark):
+    # Made-up insults of random letters. The first hundred are twice as frequent as the rest.
+    insults = ["".join(word) for word in np.random.default_rng(1).choice(list("bcdfghjklmnpqrstvwxz"), (300, 8))]
+    planted = insults * 5 + insults[:100] * 5 + [""] * 2000
+    rows = [(number, f"{prose(number, 20)} {insult}") for number, insult in enumerate(planted)]
+    labels = labels_of(spark, [(number, int(bool(insult))) for number, insult in enumerate(planted)])
+    model = toxicity.train(documents(spark, rows), labels)
+    toxic = model.scores(pa.array([f"{prose(insult, 20)} {insult}" for insult in insults[100:]]))
+    clean = model.scores(pa.array([prose(insult, 21) for insult in insults[100:]]))
+    assert np.sum(toxic >= toxicity.THRESHOLD) >= 194 and np.sum(clean >= toxicity.THRESHOLD) <= 2
+
+
+def test_bags_too_large_to_collect_give_the_same_model(training_set, monkeypatch):
+    settings = toxicity.Training(epochs=3)
+    collected = toxicity.train(*training_set, settings)
+    monkeypatch.setattr(toxicity, "_MAX_COLLECTED_ENTRIES", 0)
+    spread = toxicity.train(*training_set, settings)
+    assert np.allclose(spread.vectors, collected.vectors) and np.allclose(spread.bias, collected.bias)
+
+
 def test_a_small_sample_is_enough(training_set):
     model = toxicity.train(*training_set, toxicity.Training(max_documents_per_class=40, max_subwords=150))
     clean, toxic = model.scores(pa.array([text_of(2000, None), text_of(2000, INSULTS)]))
