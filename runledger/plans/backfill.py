@@ -10,11 +10,12 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from runledger.functions.times import instant, utc_date
 from runledger.operators.constraints import is_accepted, with_violations
 from runledger.operators.exports import map_exports
+from runledger.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
 from runledger.operators.latest import current_records, latest_per_key
 from runledger.operators.mapping import RUN_FIELDS, RUN_ID, FieldMapping, map_records
 from runledger.operators.upsert import stamp_recorded_at
 from runledger.plans.ingest import IngestTarget, InputKind
-from runledger.sources.scratch import materialize
+from runledger.sources.scratch import cached, materialize
 from runledger.sources.sinks import BatchId, append_rows, log_batch
 from runledger.sources.tables import read_or_empty
 from runledger.storage.run_table import RunTable
@@ -68,10 +69,13 @@ def apply_record_feed(records: DataFrame, target: IngestTarget, change_log_path:
     for number, week_start in sorted(open_batches.collect()):
         batch, monday = BatchId(_FEED_WRITER, number), datetime.combine(week_start, time())
         week = checked.filter(F.col("observed_at").between(instant(monday), instant(monday + timedelta(days=7))))
-        own = materialize(week.join(members.filter(F.col("number") == number), "record_id", "left_semi"))
+        ids = members.filter(F.col("number") == number).select("record_id")
+        is_large = not fits_broadcast(ids)
+        own = _without_others(week, ids) if is_large else week.join(F.broadcast(ids), "record_id", "left_semi")
         target.quarantine(InputKind.RECORDS, _refused(own).distinct(), batch)
         log = partial(_log_changes, week_start=week_start, path=change_log_path, label=batch.label)
-        target.table.upsert_and_log(_last_writes(own), ["job_state"], log, batch)
+        with cached(_last_writes(own), keep_partitions=is_large) as updates:
+            target.table.upsert_and_log(updates, ["job_state"], log, batch, run_ids=materialize(updates.select(RUN_ID)))
 
 
 def read_change_log(table: RunTable, change_log_path: str) -> DataFrame:
@@ -82,9 +86,15 @@ def read_change_log(table: RunTable, change_log_path: str) -> DataFrame:
     return read_or_empty(table.spark, change_log_path, schema)
 
 
+def _without_others(week: DataFrame, ids: DataFrame) -> DataFrame:
+    """The records that have one of many ``ids``. If the week's other records are few, only ids are shuffled."""
+    others = materialize(week.select("record_id").join(ids, "record_id", "left_anti"))
+    return join_null_safe(week, broadcast_if_small(others), ["record_id"], "left_anti")
+
+
 def _last_writes(checked: DataFrame) -> DataFrame:
     accepted = checked.filter(is_accepted()).drop("violations").withColumnRenamed("observed_at", "recorded_at")
-    return materialize(latest_per_key(accepted, [RUN_ID], ["record_id"]))
+    return latest_per_key(accepted, [RUN_ID], ["record_id"])
 
 
 def _log_changes(resolved: DataFrame, week_start: date, path: str, label: str) -> DataFrame:

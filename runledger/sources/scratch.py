@@ -70,10 +70,14 @@ def stores_result(compute: Callable[Arguments, DataFrame]) -> Callable[Arguments
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` between the actions of a block and leave nothing behind, as endless streams need."""
-    # Otherwise even a tiny batch would keep all its shuffle partitions, and be written as that many files.
-    with preferring(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+def cached(rows: DataFrame, keep_partitions: bool = False) -> Iterator[DataFrame]:
+    """Share ``rows`` between the actions of a block and leave nothing behind, as endless streams need.
+
+    With ``keep_partitions``, a join on the key that they were last shuffled by does not move them again.
+    That is for large batches: a tiny one would be written as one file for each shuffle partition.
+    """
+    may_merge = str(not keep_partitions).lower()
+    with preferring(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": may_merge}):
         rows.persist()
     try:
         yield rows

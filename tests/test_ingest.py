@@ -17,6 +17,7 @@ from runledger.plans import backfill, extracts
 from runledger.plans.ingest import IngestTarget, InputKind, ingest_events, replay_events
 from runledger.queries import ingest, ingest_sql
 from runledger.queries.dataset import AS_OF
+from runledger.sources import scratch
 from runledger.sources.events import EventFormat, read_event_archive, read_events, stream_events
 from runledger.sources.sinks import BatchId
 from runledger.sources.tables import JOB_RUNS, RUN_EXPORTS, RUN_RECORDS, STATE_EVENTS, TRIGGER_RULES
@@ -181,6 +182,27 @@ def test_a_resumed_feed_takes_each_late_record_once(spark, target, tmp_path):
     assert rows_of(target.read_quarantine(InputKind.RECORDS), "record_id") == [(1,)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 60])
+def test_a_feed_sets_aside_only_ids_whatever_the_size_of_a_batch(spark, target, tmp_path, monkeypatch, broadcast_bytes):
+    set_aside, write_table = set(), scratch.write_table
+
+    def watched(rows, path):
+        set_aside.update(rows.columns)
+        write_table(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", watched)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    log_path, feed = str(tmp_path / "log"), [record(9, "a", "r1", "RUNNING")]
+    backfill.apply_record_feed(records_frame(spark, feed), target, log_path)
+    feed += [record(1, "a", "r1", "FAILED"), record(2, "a", "r2", "RUNNING"), record(3, "a", "r2", None)]
+    backfill.apply_record_feed(records_frame(spark, feed * 2), target, log_path)
+
+    log = rows_of(backfill.read_change_log(target.table, log_path), "job_run_id", "job_state", "previous_state")
+    assert log == [("r1", "FAILED", "RUNNING"), ("r1", "RUNNING", None), ("r2", "RUNNING", None)]
+    assert rows_of(target.read_quarantine(InputKind.RECORDS), "record_id") == [(3,)]
+    assert set_aside == {"record_id", "week_start", "job_run_id"}
+
+
 def test_loads_keep_each_others_rejects_and_a_named_one_replaces_its_own(spark, target):
     assert target.read_quarantine(InputKind.EVENTS).isEmpty()
     for run_id, load_id in (("first", None), ("second", None), ("named", "night-7"), ("named", "night-7")):

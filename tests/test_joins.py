@@ -55,6 +55,15 @@ def test_a_key_filter_keeps_matching_rows_without_a_shuffle(spark, facts):
     assert rows_of(kept) == rows_of(facts.filter("key = 7 OR key IS NULL"))
 
 
+def test_a_sieve_of_too_many_keys_loses_no_row_of_theirs_and_drops_most_others(spark, facts, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "_SIEVE_SLOTS", 8)
+    wanted = facts.filter("key < 50 OR key IS NULL")
+    kept = joins.key_sieve(wanted.select("key"))(facts)
+    assert rows_of(kept.filter("key < 50 OR key IS NULL")) == rows_of(wanted)
+    assert kept.filter("key >= 50").count() < facts.filter("key >= 50").count() / 10
+
+
 def test_nothing_too_large_is_broadcast(spark, facts, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     few_but_long = frame(spark, "key BIGINT, text STRING", [(1, "x" * 2000)])

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from runledger.operators import joins
 from runledger.operators.mapping import RUN_FIELDS, Field
 from runledger.sources import files
 from runledger.sources.scratch import materialize, shared_folder, stores_result
@@ -19,7 +20,7 @@ from runledger.storage.dated_run_table import DatedRunTable
 from runledger.storage.keyed_table import KeyedTable
 from runledger.storage.run_table import RunTable
 from runledger.storage.versions import VersionConflict
-from tests.support import crash_at_commit, frame, rows_of, rows_scanned, run, runs_frame, utc
+from tests.support import crash_at_commit, frame, physical_plan, rows_of, rows_scanned, run, runs_frame, utc
 
 SCHEMA = "key INT, value STRING"
 REMOVE = "remove"
@@ -77,6 +78,39 @@ def test_a_large_table_is_looked_up_in_the_buckets_of_the_keys_alone(spark, tmp_
     assert table.read(around=frame(spark, "key INT", [(7,)])).isEmpty()
 
 
+def test_stored_rows_reach_their_buckets_in_one_write_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, source = [], str(tmp_path / "100% of the runs")
+
+    def watched(rows, *place):
+        plans.append(physical_plan(rows))
+        write_table(rows, *place)
+
+    write_table(runs_frame(spark, [run(f"r{number}", "a") for number in range(500)]).coalesce(1), source)
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(keyed_table, "write_table", watched)
+    table, runs = RunTable(spark, str(tmp_path / "table")), spark.read.parquet(source)
+    table.create_from(runs)
+    table.upsert_and_log(runs.withColumn("job_name", F.lit("b")), previous=(), log=materialize)
+    assert len(plans) == 2 and all("_bucket" in plan and "Exchange" not in plan for plan in plans)
+    assert rows_of(table.read()) == rows_of(runs.withColumn("job_name", F.lit("b")))
+
+
+def test_very_many_buckets_are_gathered_into_one_file_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(keyed_table, "MAX_UNGATHERED_BUCKETS", 1)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.create_from(materialize(spark.range(1000, numPartitions=4)))
+    folders = [Path(file).parent for file in table.read().inputFiles()]
+    assert len(folders) == len(set(folders)) > 1 and table.read().count() == 1000
+
+
+def test_a_lookup_of_too_many_keys_to_broadcast_still_leaves_out_other_rows(spark, table, monkeypatch):
+    table.merge(frame(spark, SCHEMA, [(key, "new") for key in (None, *range(2, 1000))]))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
+    found = table.read(around=frame(spark, "key BIGINT", [(1,), (2,), (2,), (None,), (2**40,)]))
+    assert rows_of(found) == [(None, "new"), (1, "a"), (2, "new")]
+
+
 def test_a_long_list_of_changes_is_folded_into_the_snapshot(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
     for value in "xy":
