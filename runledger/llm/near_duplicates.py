@@ -141,10 +141,12 @@ def _undecided(members: DataFrame) -> DataFrame:
 
 def _may_be_linked(members: DataFrame, candidates: DataFrame, settings: Resemblance) -> DataFrame:
     """The members that would be similar to their bucket's smallest if it had all they share with any member."""
-    texts = candidates.join(broadcast_if_small(materialize(members.select("node").distinct())), "node", "left_semi")
+    homes = broadcast_if_small(materialize(members.select("node", "tile").distinct()))
+    # Near copies share a tile. Side by side, they list what they have in common once, instead of once each.
+    texts = candidates.select("node", "text").join(homes, "node").repartition("tile").sortWithinPartitions("tile")
     listed = partial(_list_shingles, width=settings.shingle_words)
-    shingles = map_batches(texts.select("node", "text"), listed, "node BIGINT, shingle BIGINT")
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+    shingles = map_batches(texts.select("node", "text"), listed, "node BIGINT, shingle BIGINT, holders BIGINT")
+    holders = shingles.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("node").alias("node"))
     private = materialize(holders.filter(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private")))
 
     shared = F.col("n_shingles") - F.zeroifnull("private")
@@ -201,9 +203,11 @@ def _band(batch: pa.RecordBatch, settings: Resemblance) -> pa.RecordBatch:
 
 
 def _list_shingles(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Each distinct ``shingle`` of the texts, with the number of its ``holders`` and the ``node`` of one."""
     sets = shingle_sets(batch["text"], width)
     nodes = np.repeat(batch["node"].to_numpy(), [len(shingles) for shingles in sets])
-    return pa.record_batch({"node": nodes, "shingle": np.concatenate(sets).view(np.int64)})
+    shingles, firsts, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+    return pa.record_batch({"node": nodes[firsts], "shingle": shingles.view(np.int64), "holders": holders})
 
 
 def _link_tiles(batches: Batches, settings: Resemblance) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from runledger.llm import hyperminhash
+from runledger.llm import hyperminhash, near_duplicates
+from runledger.llm.batches import map_batches
 from runledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from runledger.llm.shingle_sets import Resemblance
 from tests.llm.corpus import documents, edited, in_any_order, odd_rows, prose, words_of
@@ -47,6 +48,22 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, block_shingles):
     assert in_any_order(result) == in_any_order(plain_groups(mixed_rows()))
 
 
+def test_what_a_large_group_has_in_common_is_not_listed_for_each_member(spark, monkeypatch):
+    listed = []
+
+    def watched(*arguments):
+        made = map_batches(*arguments)
+        if "shingle" in made.columns:
+            listed.extend(row.shingle for row in made.collect())
+        return made
+
+    monkeypatch.setattr(near_duplicates, "map_batches", watched)
+    rows = [(number, edited(prose("cloud", 200), 1 + number % 12, number)) for number in range(120)]
+    result = near_duplicate_groups(documents(spark, rows), Resemblance(block_shingles=50_000))
+    assert in_any_order(result) == in_any_order(plain_groups(rows))
+    assert 0 < len(listed) < 1.5 * len(set(listed))
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose("base", 200)
     docs = documents(spark, [*odd_rows(), (2, text), (1, edited(text, 1, 1)), (1, edited(text, 1, 2)), (None, text)])
